@@ -69,6 +69,12 @@ def due_time(file_date: date) -> datetime:
     return datetime.combine(file_date, WINDOW_ANCHOR.timetz())
 
 
+def due_dates(first: date, last: date) -> list[date]:
+    """List the dates from `first` to `last`, both included, on which a delivery is due."""
+    days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
+    return [day for day in days if not (due_time(day) - WINDOW_ANCHOR) % WINDOW_LENGTH]
+
+
 def as_utc(moment: datetime) -> datetime:
     """Convert a moment to UTC; one without a zone is taken to be UTC already."""
     if moment.tzinfo is None:

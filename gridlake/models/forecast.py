@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.operators.joins import join_groups
 from gridlake.operators.ordered import rank_within
 from gridlake.storage import materialize
 
@@ -12,69 +13,90 @@ from gridlake.storage import materialize
 LAST_SEASON_WEIGHT = 0.5
 PRIOR_RACES = 2
 
+# Where a club's races are numbered in calendar order, this is the same for all of its season.
+_SERIES = "try_subtract(race_id, round) AS series"
+
 
 def final_standings(results: DataFrame, races: DataFrame) -> DataFrame:
     """Forecast each driver's points and rank at the end of the latest season that has results.
 
-    The forecast is the points so far plus form times the races left. The calendar does not say
-    whose a race is, so the races left are an expectation. Each round after the driver's last counts
-    by the share of clubs that have yet to run it, scaled by how regularly the driver has started.
-
-    `results` has one row per car, with its `race_year` and `round`.
+    The forecast is the `points` so far plus `form`, in points per race, times the expected
+    `races_left`. `results` has one row per car, with its `race_year` and `round`.
     """
-    entries = materialize(results.select("race_id", "driver_id", "race_year", "round", "points"))
-    season = entries.selectExpr("coalesce(max(race_year), 0)").first()[0]
-    this_season = f"race_year = {season}"
-    weight = f"IF({this_season}, 1, {LAST_SEASON_WEIGHT}D)"
-    drivers = (
-        entries.where(f"race_year >= {season - 1}")
-        .groupBy("driver_id")
-        .agg(
-            F.expr(f"count_if({this_season}) AS races"),
-            F.expr(f"sum(coalesce(points, 0F)) FILTER (WHERE {this_season}) AS points"),
-            F.expr(f"min(round) FILTER (WHERE {this_season}) AS first_round"),
-            F.expr(f"max(round) FILTER (WHERE {this_season}) AS last_round"),
-            F.expr(f"sum({weight} * coalesce(points, 0F)) AS form_points"),
-            F.expr(f"sum({weight}) AS form_races"),
+    entries = materialize(
+        results.selectExpr(
+            "race_id", "driver_id", "race_year", "round", _SERIES, "coalesce(points, 0F) AS points"
         )
-        .where("races > 0")
     )
-    season_entries = entries.where(this_season)
-    in_context = drivers.withColumns(
-        {
-            "mean_points": season_entries.selectExpr("avg(coalesce(points, 0F))").scalar(),
-            "calendar": _calendar(races.where(this_season), season_entries).scalar(),
-        }
+    season = entries.selectExpr("coalesce(max(race_year), 0)").first()[0]
+    recent = entries.where(f"race_year >= {season - 1}")
+    forecasts = (
+        _form(recent, season)
+        .join(_races_left(recent, races, season), "driver_id")
+        .selectExpr(f"{season} AS race_year", "*", "points + form * races_left AS forecast_points")
     )
-    offered = _expected_rounds("run", since="first_round", which=">=")
-    remaining = _expected_rounds("open", since="last_round", which=">")
-    projected = in_context.selectExpr(
-        f"{season} AS race_year",
-        "driver_id",
-        "races",
-        "points",
-        f"{remaining} * races / greatest({offered}, races) AS races_left",
-        f"(form_points + {PRIOR_RACES} * mean_points) / (form_races + {PRIOR_RACES}) AS form",
-    ).withColumn("forecast_points", F.expr("points + form * races_left"))
-    return rank_within(projected, [], ["forecast_points"], descending=True, name="forecast_rank")
+    return rank_within(forecasts, [], ["forecast_points"], descending=True, name="forecast_rank")
 
 
-def _calendar(races: DataFrame, entries: DataFrame) -> DataFrame:
-    """Return one map from each round to its numbers of races `held`, `run` and still `open`."""
-    run = entries.selectExpr("race_id", "true AS run").distinct()
-    rounds = (
-        races.where("round IS NOT NULL")
-        .join(run, "race_id", "left")
-        .groupBy("round")
-        .agg(F.expr("struct(count(*) AS held, count(run) AS run, count_if(run IS NULL) AS open) AS n"))
+def _form(recent: DataFrame, season: int) -> DataFrame:
+    running = f"race_year = {season}"
+    weight = f"IF({running}, 1, {LAST_SEASON_WEIGHT}D)"
+    totals = recent.groupBy("driver_id").agg(
+        F.expr(f"count_if({running}) AS races"),
+        F.expr(f"sum(points) FILTER (WHERE {running}) AS points"),
+        F.expr(f"sum({weight} * points) AS scored"),
+        F.expr(f"sum({weight}) AS started"),
     )
-    return rounds.selectExpr("map_from_entries(sort_array(collect_list(struct(round, n))))")
+    mean = recent.where(running).selectExpr("avg(points)").scalar()
+    form = (F.col("scored") + PRIOR_RACES * mean) / (F.col("started") + PRIOR_RACES)
+    return totals.select("driver_id", "races", "points", form.alias("form"))
+
 
+def _races_left(recent: DataFrame, races: DataFrame, season: int) -> DataFrame:
+    """Estimate how many of the calendar's races without results each driver will start.
 
-def _expected_rounds(state: str, since: str, which: str) -> str:
-    """Return SQL for how many rounds in a `state` a club that holds the round `since` can expect."""
-    share = f"r.value.{state} / greatest(r.value.held, calendar[{since}].held)"
+    The calendar does not say which club holds a race, so two estimates are blended: the open races
+    in the driver's own series of race ids, and those of an average club at the driver's round. The
+    first is trusted as far as drivers have in fact stayed within one series. Both are scaled by the
+    share of races that the driver has attended.
+    """
+    entries = recent.where(f"race_year = {season}")
+    finished = entries.selectExpr("race_id", "true AS run").distinct()
+    calendar = races.where(f"race_year = {season} AND round IS NOT NULL")
+    calendar = calendar.join(finished, "race_id", "left")
+    tally = "struct(count(*) AS held, count(run) AS run, count_if(run IS NULL) AS open)"
+    by_series = calendar.groupBy(F.expr(_SERIES)).agg(F.expr(f"{tally} AS own"))
+    by_round = calendar.groupBy("round").agg(F.expr(f"{tally} AS races"))
+    rounds = by_round.selectExpr("map_from_entries(sort_array(collect_list(struct(round, races))))")
+    trust = (
+        recent.groupBy("driver_id", "race_year")
+        .agg(F.expr("count(series) AS starts"), F.expr("count(DISTINCT series) AS series"))
+        .where("starts > 1")
+        .selectExpr("coalesce(sum(starts - series) / sum(starts - 1), 0)")
+    )
+    drivers = entries.groupBy("driver_id").agg(
+        F.expr("count(*) AS starts"),
+        F.expr("min(round) AS first_round"),
+        F.expr("max(round) AS last_round"),
+        F.expr("max(struct(round, series)).series AS series"),
+    )
+    in_own_series = "coalesce(own.open, 0) / greatest(own.run, starts)"
+    in_average_club = (
+        f"{_average_rounds('open', '>', 'last_round')} "
+        f"/ greatest({_average_rounds('run', '>=', 'first_round')}, starts)"
+    )
     return (
-        f"aggregate(map_entries(calendar), 0D, "
-        f"(total, r) -> total + IF(r.key {which} {since}, {share}, 0))"
+        join_groups(drivers, by_series, ["series"], "left")
+        .withColumns({"rounds": rounds.scalar(), "trust": trust.scalar()})
+        .selectExpr(
+            "driver_id",
+            f"starts * (trust * {in_own_series} + (1 - trust) * {in_average_club}) AS races_left",
+        )
     )
+
+
+def _average_rounds(state: str, comparison: str, own_round: str) -> str:
+    """Return SQL for the mean number of `run` or `open` rounds of a club that holds `own_round`."""
+    share = f"r.value.{state} / greatest(r.value.held, rounds[{own_round}].held)"
+    counted = f"IF(r.key {comparison} {own_round}, {share}, 0)"
+    return f"aggregate(map_entries(rounds), 0D, (total, r) -> total + {counted})"

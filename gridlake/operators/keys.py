@@ -51,14 +51,9 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
 
 
-def split_ambiguous(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows into those safe to merge and those that share a null-free key with another.
-
-    The check runs at once, so `rows` should be cached. The second part is None if all are safe.
-    """
+def split_ambiguous(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those safe to merge and those that share a null-free key with another."""
     clashes = duplicate_keys(rows.where(has_key(keys)), keys)
-    if clashes.isEmpty():
-        return rows, None
     return (
         join_groups(rows, clashes, keys, "left_anti"),
         join_groups(rows, clashes, keys, "left_semi"),

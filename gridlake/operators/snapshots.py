@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,6 +70,25 @@ class SnapshotHistory(Dimension):
             )
         )
 
+    def spells(self, columns: Sequence[str]) -> DataFrame:
+        """Collapse the snapshots into one row per key and unbroken spell of equal `columns`.
+
+        A spell runs from `valid_from` up to but not including `valid_to`, which is null while it
+        lasts. The window spans the snapshots of one key, so the calendar bounds it.
+        """
+        calendar = F.lit(list(self.dates)).cast("ARRAY<DATE>")
+        number = F.array_position(calendar, F.col("file_date"))
+        alike = Window.partitionBy(self.key, *columns).orderBy("file_date")
+        return (
+            self.rows.withColumns({"_number": number, "_spell": number - F.rank().over(alike)})
+            .groupBy(self.key, *columns, "_spell")
+            .agg(
+                F.expr("min(file_date) AS valid_from"),
+                F.get(calendar, F.expr("int(max(_number))")).alias("valid_to"),
+            )
+            .drop("_spell")
+        )
+
     def _date_in_force(self) -> Column:
         cases = [f"WHEN file_date >= DATE'{day}' THEN DATE'{day}'" for day in reversed(self.dates)]
         return F.expr(f"CASE {' '.join(cases)} END" if cases else "CAST(NULL AS DATE)")

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.operators.keys import first_by_key
-from gridlake.plans.loading import clock, merge_delivery, set_aside_ambiguous
-from gridlake.session import cached
+from gridlake.plans.loading import clock, merge_delivery
 from gridlake.sources.archive import Archive
 from gridlake.sources.feeds import CAR, FEEDS, RESULTS, Feed
 from gridlake.sources.raw import RawZone
@@ -56,10 +55,9 @@ def ingest_feed(
     rows = feed.conform((source or lake.raw).read(feed, file_date))
     if table.spec.snapshot:
         table.overwrite(stamp_audit(rows, data_source, file_date))
-        return
-    rows = one_result_per_car(rows) if feed is RESULTS else rows.distinct()
-    with cached(stamp_audit(rows, data_source, file_date)) as delivery:
-        merge_delivery(table, set_aside_ambiguous(table, delivery, file_date), file_date)
+    else:
+        delivery = stamp_audit(_without_repeats(rows, feed), data_source, file_date)
+        merge_delivery(table, delivery, file_date)
 
 
 def ingest_delivery(
@@ -87,3 +85,11 @@ def ingest_delivery(
         lake.transform_log.reopen(file_date)
         lake.ingest_log.run(file_date, steps)
     return delivered
+
+
+def _without_repeats(rows: DataFrame, feed: Feed) -> DataFrame:
+    if feed is not RESULTS:
+        return rows.distinct()
+    # Every column is stored, and choosing one struct takes half the time of choosing each column.
+    packed = rows.selectExpr(*CAR, "result_id", "struct(*) AS result")
+    return one_result_per_car(packed).select("result.*")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+import operator
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from gridlake.functions.times import as_utc
 from gridlake.operators.keys import split_ambiguous
 from gridlake.operators.merge import upsert_batch
+from gridlake.session import cached, run_together
 from gridlake.tables.schemas import quarantine_of
-from gridlake.tables.table import Table
+from gridlake.tables.table import Footprint, Table
 
 logger = logging.getLogger(__name__)
 
@@ -24,24 +26,28 @@ def clock(now: datetime | None = None) -> Column:
     return F.lit(as_utc(now or datetime.now().astimezone()))
 
 
-def set_aside_ambiguous(table: Table, rows: DataFrame, file_date: date) -> DataFrame:
-    """Move rows that share a merge key to the table's quarantine, and return the others.
+def merge_delivery(
+    table: Table,
+    rows: DataFrame,
+    file_date: date,
+    before_write: Callable[[Footprint], None] | None = None,
+) -> None:
+    """Upsert a delivery's rows so that a second attempt adds nothing, even where keys are null.
 
-    Nothing says which of two such rows is right, so neither is merged and any stored row stays.
+    Nothing says which of two rows with one key is right. Both go to the table's quarantine, and any
+    stored row stays. `before_write` is told what the merge will touch while the table is unchanged.
     """
-    accepted, rejected = split_ambiguous(rows, table.spec.keys)
     quarantine = Table(table.database, quarantine_of(table.spec))
-    if rejected is None:
-        quarantine.drop_partitions([str(file_date)])
-    else:
-        logger.info("delivery %s: rows with ambiguous keys are in %s", file_date, quarantine.name)
-        quarantine.overwrite(rejected)
-    return accepted
-
-
-def merge_delivery(
-    table: Table, rows: DataFrame, file_date: date, vacated: Collection = ()
-) -> None:
-    """Upsert a delivery's rows so that a second attempt adds nothing, even where keys are null."""
-    same_delivery = F.col("file_date") == str(file_date)
-    table.merge(rows, partial(upsert_batch, same_batch=same_delivery), vacated)
+    combine = partial(upsert_batch, same_batch=F.col("file_date") == str(file_date))
+    with cached(rows):
+        footprint = table.footprint(rows)
+        if before_write:
+            before_write(footprint)
+        if footprint.ambiguous:
+            logger.info("delivery %s: ambiguous rows go to %s", file_date, quarantine.name)
+            accepted, rejected = split_ambiguous(rows, table.spec.keys)
+            set_aside = partial(quarantine.overwrite, rejected)
+        else:
+            accepted, set_aside = rows, partial(quarantine.drop_partitions, [str(file_date)])
+        merge = partial(table.merge_within, footprint, accepted, combine)
+        run_together(table.spark, operator.call, [merge, set_aside])

@@ -72,9 +72,11 @@ def with_whole_points(scored: DataFrame) -> DataFrame:
     return scored.withColumn("points", F.expr("try_cast(points AS INT)"))
 
 
-def rank_standings(totals: DataFrame, by: Sequence[str] = ("race_year",)) -> DataFrame:
+def rank_standings(
+    totals: DataFrame, by: Sequence[str], census: DataFrame | None = None
+) -> DataFrame:
     """Rank by `total_points`, then `wins`. Full ties share a rank and leave a gap."""
-    return rank_within(totals, by, ["total_points", "wins"], descending=True)
+    return rank_within(totals, by, ["total_points", "wins"], descending=True, census=census)
 
 
 def standings(race_results: DataFrame, competitor: Sequence[str]) -> DataFrame:
@@ -82,4 +84,4 @@ def standings(race_results: DataFrame, competitor: Sequence[str]) -> DataFrame:
     totals = race_results.groupBy("race_year", *competitor).agg(
         F.expr("sum(points) AS total_points"), count_wins().alias("wins")
     )
-    return rank_standings(totals)
+    return rank_standings(totals, ["race_year"], census=race_results)

@@ -5,13 +5,16 @@ The windows here span the versions of one key, of which there is at most one per
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlake.functions.times import due_dates
 from gridlake.operators.keys import has_key
 from gridlake.operators.snapshots import SnapshotHistory
+from gridlake.operators.summaries import union_labelled
 from gridlake.sources.feeds import RESULT_KEY
 
 
@@ -22,6 +25,34 @@ def first_rows(rows: DataFrame, order: str, count: int) -> DataFrame:
     return first.orderBy("file_date", order)
 
 
+def arrivals(feeds: Mapping[str, DataFrame], file_dates: Sequence[date]) -> DataFrame:
+    """Say for each feed and date whether it was `delivered`, `missing` or came `off_schedule`.
+
+    `file_dates` are those on which anything came. Every due date between the first and the last is
+    reported too. `growth` compares a delivery's size with the feed's previous one.
+    """
+    due = due_dates(min(file_dates), max(file_dates)) if file_dates else []
+    rows = union_labelled({name: f.select("file_date") for name, f in feeds.items()}, "feed")
+    expected = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(feeds))).alias("feed")
+    )
+    expected = expected.withColumn("file_date", F.explode(F.lit(due).cast("ARRAY<DATE>")))
+    counts = (
+        rows.selectExpr("*", "false AS due")
+        .union(expected.selectExpr("*", "true"))
+        .groupBy("feed", "file_date")
+        .agg(F.expr("count_if(NOT due) AS row_count"), F.expr("bool_or(due) AS due"))
+    )
+    earlier = Window.partitionBy("feed", F.expr("row_count > 0")).orderBy("file_date")
+    return counts.withColumn("previous", F.lag("row_count").over(earlier)).selectExpr(
+        "feed",
+        "string(file_date) AS file_date",
+        "IF(row_count = 0, 'missing', IF(due, 'delivered', 'off_schedule')) AS status",
+        "row_count",
+        "try_divide(row_count, previous) - 1 AS growth",
+    )
+
+
 def seasons_touched(results: DataFrame, races: SnapshotHistory) -> DataFrame:
     """Count the races of each season in each delivery, by the calendar then in force."""
     mentioned = results.select("file_date", "race_id").distinct()

@@ -58,6 +58,13 @@ def assign_batch_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return races.select("race_id", "race_timestamp").withColumns(window_columns("race_timestamp"))
 
 
+def delivery_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show which feeds came in each week and how their size moved, to catch gaps and cut files."""
+    archive = Archive(spark, sf_dir)
+    delivered = {feed.name: archive.rows(feed) for feed in feeds.FEEDS}
+    return deliveries.arrivals(delivered, archive.dates(*feeds.FEEDS))
+
+
 def touched_seasons(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the seasons that each delivery touches, which sizes the recomputation it causes."""
     archive = Archive(spark, sf_dir)
@@ -87,6 +94,17 @@ def driver_snapshot_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drivers.changes(["name", "number", "nationality"])
 
 
+def race_snapshot_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log the races added, cancelled, postponed or moved, which merged marts do not follow."""
+    races = Archive(spark, sf_dir).snapshots(feeds.RACES)
+    return races.changes(["race_year", "circuit_id", "date"])
+
+
+def constructor_name_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the names each team has had and when, to reunite standings that a renaming splits."""
+    return Archive(spark, sf_dir).snapshots(feeds.CONSTRUCTORS).spells(["name"])
+
+
 def partition_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the stored rows of each race in the four fact tables, newest race first."""
     archive = Archive(spark, sf_dir)
@@ -134,3 +152,8 @@ def lap_result_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     archive = Archive(spark, sf_dir)
     laps, results = history.stored_laps(archive), history.current_results(archive)
     return reconcile.laps_against_results(laps, results)
+
+
+def classification_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the races that corrections have left with shared places, gaps or no single winner."""
+    return reconcile.broken_classifications(history.current_results(Archive(spark, sf_dir)))

@@ -103,6 +103,21 @@ def laps_against_results(laps: DataFrame, results: DataFrame) -> DataFrame:
     return cars.withColumn("status", F.expr(status)).drop("has_result")
 
 
+def broken_classifications(results: DataFrame) -> DataFrame:
+    """List the races whose places do not run 1, 2, 3 and so on, with exactly one winner.
+
+    A correction moves one car without renumbering the others, which shares places or leaves gaps.
+    """
+    places = results.groupBy("race_id", "position").agg(F.expr("count(*) AS cars"))
+    races = places.groupBy("race_id").agg(
+        F.expr("sum(cars) AS entries"),
+        F.expr("sum(IF(position = 1, cars, 0)) AS winners"),
+        F.expr("count_if(position >= 1 AND cars > 1) AS shared_places"),
+        F.expr("greatest(max(position), 0) - count_if(position >= 1) AS missing_places"),
+    )
+    return races.where("winners != 1 OR shared_places > 0 OR missing_places > 0")
+
+
 def _look_up(results: DataFrame, dimensions: Mapping[Feed, Dimension]) -> DataFrame:
     rows = dimensions[RACES].attach(results, "circuit_id", "true AS has_race", how="left")
     rows = dimensions[CIRCUITS].attach(rows, "true AS has_circuit", how="left")

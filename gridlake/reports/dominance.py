@@ -24,19 +24,22 @@ class Contest:
         competitor: The column that names a competitor.
         rank_column: The name of the rank in a ranking.
         min_races: The fewest scored finishes that make a mean worth comparing.
+        top: The lowest rank that a trend follows; ties can make that more than `top` competitors.
         years: The first and last season that count, or None for all.
     """
 
     competitor: str
     rank_column: str
     min_races: int
+    top: int
     years: tuple[int, int] | None = None
 
 
 # The terms of the standard reports.
-DRIVERS_OF_THE_DECADE = Contest("driver_name", "driver_rank", min_races=50, years=(2011, 2020))
-TEAMS_OF_THE_DECADE = Contest("team_name", "team_rank", min_races=100, years=(2011, 2020))
-TEAMS_OF_ALL_TIME = Contest("team_name", "team_rank", min_races=100)
+THE_DECADE = (2011, 2020)
+DRIVERS_OF_THE_DECADE = Contest("driver_name", "driver_rank", 50, top=10, years=THE_DECADE)
+TEAMS_OF_THE_DECADE = Contest("team_name", "team_rank", 100, top=5, years=THE_DECADE)
+TEAMS_OF_ALL_TIME = Contest("team_name", "team_rank", 100, top=5)
 
 
 def season_totals(scored: DataFrame, competitor: str) -> DataFrame:
@@ -54,10 +57,10 @@ def ranking(scored: DataFrame, contest: Contest) -> DataFrame:
     return _ranked(_finishes(scored), contest).orderBy(F.desc("avg_points"))
 
 
-def trend(scored: DataFrame, contest: Contest, top: int) -> DataFrame:
-    """Trace those ranked `top` or better through all their seasons, also outside the contest's."""
+def trend(scored: DataFrame, contest: Contest) -> DataFrame:
+    """Trace a contest's top competitors through all their seasons, also those outside it."""
     seasons = materialize(season_totals(scored, contest.competitor))
-    leaders = _ranked(seasons, contest).where(f"{contest.rank_column} <= {top}")
+    leaders = _ranked(seasons, contest).where(f"{contest.rank_column} <= {contest.top}")
     return (
         seasons.join(leaders, contest.competitor, "left_semi")
         .selectExpr(*seasons.columns)

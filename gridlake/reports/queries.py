@@ -37,14 +37,14 @@ def ranked_teams(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table(extracts.expose(ranking, "team_ranking"))
 
 
-def driver_trend(spark: SparkSession, sf_dir: str, top: int = 10) -> DataFrame:
+def driver_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trace the best drivers of 2011 to 2020 through every season of their careers."""
-    return dominance.trend(_scored(spark, sf_dir), DRIVERS_OF_THE_DECADE, top)
+    return dominance.trend(_scored(spark, sf_dir), DRIVERS_OF_THE_DECADE)
 
 
-def team_trend(spark: SparkSession, sf_dir: str, top: int = 5) -> DataFrame:
+def team_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trace the best teams of all time season by season."""
-    return dominance.trend(_scored(spark, sf_dir), TEAMS_OF_ALL_TIME, top)
+    return dominance.trend(_scored(spark, sf_dir), TEAMS_OF_ALL_TIME)
 
 
 def dominance_by_decade(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,11 +89,10 @@ def season_count_views(spark: SparkSession, sf_dir: str, season: int = 2020) ->
         query = f"SELECT count(*) AS row_count FROM {view} WHERE race_year = :season"
         return session.sql(query, {"season": season})
 
-    counts = {
-        "session": count(spark, extracts.expose(mart, "results_mart")),
-        "global": count(spark.newSession(), extracts.expose(mart, "results_mart", shared=True)),
-    }
-    return union_labelled(counts, "view_scope")
+    own = count(spark, extracts.expose(mart, "results_mart"))
+    shared = count(spark.newSession(), extracts.expose(mart, "results_mart", shared=True))
+    # Storing the second count makes the other session run it, and not merely resolve the view.
+    return union_labelled({"session": own, "global": storage.materialize(shared)}, "view_scope")
 
 
 def _scored(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -115,12 +115,9 @@ def _filled_lines(files: DataFrame, skip: int = 0) -> DataFrame:
 
 
 def _document_objects(files: DataFrame) -> DataFrame:
-    """Give one `line` of JSON per object of each document, and a null one for a broken document."""
-    arrays = files.where(r"body RLIKE r'\S'").withColumn(
-        "body", F.expr(r"IF(body RLIKE r'\A\s*\[', body, concat('[', body, ']'))")
-    )
-    objects = "coalesce(filter(items, item -> startswith(item, '{')), array(string(NULL)))"
-    parsed = _with_json(arrays, "items", "body", "ARRAY<STRING>")
+    """Give one `line` per object of a document that is an array, and any other document whole."""
+    parsed = _with_json(files.where(r"body RLIKE r'\S'"), "items", "body", "ARRAY<STRING>")
+    objects = "coalesce(filter(items, item -> startswith(item, '{')), array(body))"
     return parsed.selectExpr("* EXCEPT (body, items)", f"explode({objects}) AS line")
 
 

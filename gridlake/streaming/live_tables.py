@@ -9,6 +9,8 @@ Each function returns a writer; give it a checkpoint location and a trigger, the
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,7 +20,6 @@ from gridlake.operators.merge import upsert_newest
 from gridlake.operators.snapshots import Dimension
 from gridlake.plans.history import newest_first_id
 from gridlake.plans.marts import standings
-from gridlake.session import cached
 from gridlake.sources.feeds import CAR, LAP_KEY, LAP_TIMES
 from gridlake.tables.schemas import BY_RACE_BLOCK, stored_fields
 from gridlake.tables.table import Table, TableSpec
@@ -108,9 +109,7 @@ def car_progress(laps: DataFrame) -> DataFrame:
     )
 
 
-def _merge_newest(table: Table, batch: DataFrame, version: str) -> set:
+def _merge_newest(table: Table, batch: DataFrame, version: str) -> frozenset:
     """Merge a batch so that the greatest `version` of each key wins. Return its partitions."""
     newest = last_by_key(batch.selectExpr(*table.spec.columns), table.spec.keys, version)
-    with cached(newest):
-        table.merge(newest, lambda target, source, keys: upsert_newest(target, source, keys, version))
-        return table.partitions_of(newest)
+    return table.merge(newest, partial(upsert_newest, version=version)).incoming

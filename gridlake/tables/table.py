@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridlake import storage
 from gridlake.operators.joins import join_groups
+from gridlake.operators.keys import has_key
 from gridlake.operators.merge import upsert
 from gridlake.session import cached
 from gridlake.sources.feeds import ddl
@@ -23,6 +24,8 @@ from gridlake.tables.database import Database, sql_literal
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -32,7 +35,8 @@ class TableSpec:
         columns: Column names and types, in order. Written rows are cast to these.
         keys: The columns on which rows are merged.
         partition_by: The partition column. It must have a bounded number of values.
-        partition_value: SQL for the INT partition column, if it is not one of `columns`.
+        partition_value: SQL that derives an INT partition column from the key, if it is none of
+            `columns`.
         sort_by: The order of rows within files, which lets readers skip row groups.
         snapshot: Whether an overwrite replaces the whole table rather than single partitions.
     """
@@ -46,6 +50,27 @@ class TableSpec:
     snapshot: bool = False
 
 
+@dataclass(frozen=True)
+class Footprint:
+    """What merging some rows would do to the partitions of a table.
+
+    Attributes:
+        incoming: The partitions that the rows fall in.
+        vacated: The partitions that a stored row would leave for another.
+        emptied: Those of `vacated` that would have no row left.
+        ambiguous: Whether any rows share a null-free key. Such rows count in none of the above.
+    """
+
+    incoming: frozenset
+    vacated: frozenset
+    emptied: frozenset
+    ambiguous: bool
+
+
+class AmbiguousMerge(ValueError):
+    """Several source rows share one merge key, so no outcome of the merge would be right."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A declared table within a database. It is created by its first write."""
@@ -108,8 +133,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set:
         """Return the partitions in which rows would be stored."""
-        values = rows.selectExpr(self.spec.partition_value or self.spec.partition_by)
-        return {value for (value,) in values.distinct().collect()}
+        return {value for (value,) in rows.selectExpr(self._partition).distinct().collect()}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
@@ -126,34 +150,64 @@ class Table:
         self._write(rows, overwrite=True)
         self.drop_partitions(emptied)
 
-    def merge(self, source: DataFrame, combine: Combine = upsert, vacated: Collection = ()) -> None:
-        """Merge rows in by key, rewriting only the partitions they touch.
+    def merge(self, source: DataFrame, combine: Combine = upsert) -> Footprint:
+        """Merge rows in by key, with a function of `operators.merge`, and say what that touched.
 
-        `combine` is a function of `operators.merge`. Where a key can move between partitions,
-        `vacated` must name those that hold its stored row; see `partitions_vacated_by`.
+        Raises:
+            AmbiguousMerge: If source rows share a key. Nothing is written then.
         """
-        if self._is_new():
-            self.overwrite(source)
-            return
         with cached(source):
-            incoming = self.partitions_of(source)
-            if incoming:
-                target = self.read(incoming | set(vacated))
-                merged = combine(target, self._typed(source), self.spec.keys)
-                self.overwrite(merged, set(vacated) - incoming)
-
-    def partitions_vacated_by(self, source: DataFrame) -> set:
-        """Return the partitions that hold a row which `source` would move to another one."""
-        if self._is_new():
-            return set()
-        keys, partition = list(self.spec.keys), self.spec.partition_by
-        arrivals = source.selectExpr(*keys, f"{partition} AS _destination")
-        moved = self.read().join(arrivals, keys).where(f"NOT {partition} <=> _destination")
-        return self.partitions_of(moved)
+            footprint = self.footprint(source)
+            if footprint.ambiguous:
+                raise AmbiguousMerge(f"rows for {self.name} share a key {tuple(self.spec.keys)}")
+            self.merge_within(footprint, source, combine)
+        return footprint
+
+    def footprint(self, source: DataFrame) -> Footprint:
+        """Check the source's keys and find the partitions that its merge touches, in one job.
+
+        Stored keys are read only if a row can change partition, that is, if the partition column is
+        an ordinary column outside the key. The job returns a few rows per partition.
+        """
+        spec, keys = self.spec, list(self.spec.keys)
+        arrivals = (
+            source.groupBy(*keys, F.when(~has_key(keys), F.expr(self._partition)).alias("_apart"))
+            .agg(F.expr("count(*) AS _rows"), F.expr(f"first({self._partition}) AS _to"))
+            .withColumn("_clash", has_key(keys) & F.expr("_rows > 1"))
+        )
+        events = arrivals.selectExpr("_to AS part", "IF(_clash, 'clashes', 'arrives') AS event")
+        if not (spec.partition_value or spec.partition_by in keys or self._is_new()):
+            matched = self.read().join(arrivals.where("NOT _clash"), keys, "left")
+            fate = f"IF(_rows IS NULL OR _to <=> {self._partition}, 'stays', 'leaves')"
+            events = events.union(matched.selectExpr(self._partition, fate))
+        found = events.distinct().collect()
+
+        def where_a_row(*events: str) -> frozenset:
+            return frozenset(part for part, event in found if event in events)
+
+        return Footprint(
+            incoming=where_a_row("arrives"),
+            vacated=where_a_row("leaves"),
+            emptied=where_a_row("leaves") - where_a_row("arrives", "stays"),
+            ambiguous=bool(where_a_row("clashes")),
+        )
+
+    def merge_within(self, footprint: Footprint, source: DataFrame, combine: Combine) -> None:
+        """Merge unambiguous rows whose footprint is known, rewriting no other partition."""
+        if not footprint.incoming:
+            return
+        if not self._is_new():
+            target = self.read(footprint.incoming | footprint.vacated)
+            source = combine(target, self._typed(source), self.spec.keys)
+        self._write(source, overwrite=True)
+        self.drop_partitions(footprint.emptied)
 
     def replace_groups(self, rows: DataFrame, by: str) -> None:
         """Replace all stored rows of each `by` value in `rows`. `by` must decide the partition."""
-        self.merge(rows, lambda target, source, _: _without(target, source, by).union(source))
+        if not self._is_new():
+            others = _without(self.read(self.partitions_of(rows)), rows, by)
+            rows = others.union(self._typed(rows))
+        self.overwrite(rows)
 
     def delete_groups(self, rows: DataFrame, by: str) -> None:
         """Delete all stored rows of each `by` value in `rows`. `by` must decide the partition."""
@@ -165,14 +219,29 @@ class Table:
         """Take whole partitions out of the table. A missing table or partition is no error."""
         if not partitions or self._is_new():
             return
-        column = self.spec.partition_by
-        clauses = [f"PARTITION ({column} = {sql_literal(value)})" for value in partitions]
         if self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
-            # The catalog keeps an adopted table's files, so their rows would return on reopening.
-            values = {name: kind for name, kind in self.spec.columns.items() if name != column}
-            for clause in clauses:
-                self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} {self._no_rows(values)}")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+            self._empty_partitions(partitions)
+        clauses = ", ".join(map(self._partition_clause, partitions))
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+
+    def _empty_partitions(self, partitions: Collection) -> None:
+        """Overwrite partitions with no rows, since a drop leaves an adopted table's files behind."""
+        values = {c: kind for c, kind in self.spec.columns.items() if c != self.spec.partition_by}
+        # Only with lenient casts can an INSERT name the partition of null values.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.storeAssignmentPolicy", "LEGACY")
+        session.conf.set("spark.sql.legacy.skipTypeValidationOnAlterPartition", "true")
+        for value in partitions:
+            clause = self._partition_clause(_NULL_PARTITION if value is None else value)
+            session.sql(f"INSERT OVERWRITE {self.name} {clause} {self._no_rows(values)}")
+
+    def _partition_clause(self, value: object) -> str:
+        return f"PARTITION ({self.spec.partition_by} = {sql_literal(value)})"
+
+    @property
+    def _partition(self) -> str:
+        """SQL for the partition of a row that has the declared columns."""
+        return self.spec.partition_value or self.spec.partition_by
 
     def _is_new(self) -> bool:
         """Say from the catalog alone whether a partitioned table has never received a row."""
@@ -202,10 +271,13 @@ class Table:
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         self.create()
         stored, partition = self._stored_form(rows), self.spec.partition_by
+        # Rebalancing gives a small partition one file and spreads a hot one over many tasks. It also
+        # has all input read before a snapshot's old files go, so bad input cannot empty a table.
         if partition:
-            # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
             stored = stored.hint("rebalance", partition)
             stored = stored.sortWithinPartitions(partition, *self.spec.sort_by)
+        else:
+            stored = stored.hint("rebalance")
         stored.write.insertInto(self.name, overwrite)
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name)

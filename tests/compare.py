@@ -1,16 +1,20 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's, with each other and with rows written by hand."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridlake import crosscheck
 from gridlake.sources.feeds import FEEDS
+from gridlake.tables.table import Table
+
+Rows = DataFrame | pa.Table
 
 
 def duck(folder: str | Path, sql: str) -> pa.Table:
@@ -26,40 +30,45 @@ def stated(folder: str | Path, name: str) -> pa.Table:
     return duck(folder, crosscheck.statement(name))
 
 
-def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+def tuples(rows: Rows) -> list[tuple]:
     """Return rows in their order, with timestamps as UTC without a zone."""
-    table = _plain(rows)
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _plain(rows).columns)))
 
 
-def in_any_order(rows: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
-    """Return rows in an order that nulls and rounding noise do not disturb."""
+def assert_rows(actual: Rows, expected: Iterable[tuple]) -> None:
+    """Assert that a table holds exactly these rows, in any order."""
+    got, expected = _plain(actual), list(expected)
+    assert all(len(row) == got.num_columns for row in expected), got.schema.names
+    columns = [pa.array([row[i] for row in expected], f.type) for i, f in enumerate(got.schema)]
+    assert_same_table(got, pa.table(columns, names=got.schema.names))
 
-    def key(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [value for value in row if isinstance(value, float)]
 
-    return sorted(rows if isinstance(rows, list) else tuples(rows), key=key)
+def assert_same_table(actual: Rows, expected: Rows) -> None:
+    """Assert the same column names, types and rows, in any order; fractions may differ by noise."""
+    got, wanted = _sorted(_plain(actual)), _sorted(_plain(expected))
+    assert got.schema.names == wanted.schema.names, f"{got.schema.names} != {wanted.schema.names}"
+    assert got.schema.types == wanted.schema.types, f"{got.schema.types} != {wanted.schema.types}"
+    if got.num_rows != wanted.num_rows or not all(map(_same, got.columns, wanted.columns)):
+        left, right = set(tuples(got)), set(tuples(wanted))
+        raise AssertionError(
+            f"got {got.num_rows} rows, expected {wanted.num_rows}; "
+            f"unexpected: {sorted(left - right, key=repr)[:3]}; "
+            f"missing: {sorted(right - left, key=repr)[:3]}"
+        )
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
-    """Assert the same rows, as often each, in any order; fractions may differ by rounding."""
-    got, wanted = in_any_order(actual), in_any_order(expected)
-    for left, right in zip(got, wanted):
-        assert left == right or all(map(_same, left, right)), f"got {left}, expected {right}"
-        assert len(left) == len(right), f"got {left}, expected {right}"
-    assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
+def local_path(location: str) -> Path:
+    """Turn the location of a local table into a path."""
+    return Path(location.removeprefix("file:"))
 
 
-def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Assert the same column names, types and rows."""
-    got, wanted = _plain(actual), _plain(expected)
-    assert got.schema.names == wanted.schema.names, f"{got.schema.names} != {wanted.schema.names}"
-    assert got.schema.types == wanted.schema.types, f"{got.schema.types} != {wanted.schema.types}"
-    assert_rows(got, tuples(wanted))
+def files_by_partition(table: Table) -> dict[str, set[str]]:
+    """List a table's data files. Each write names its files anew, so equal names mean untouched."""
+    folders = local_path(table.location).glob("*=*")
+    return {folder.name: {file.name for file in folder.glob("*.parquet")} for folder in folders}
 
 
-def _plain(rows: DataFrame | pa.Table) -> pa.Table:
+def _plain(rows: Rows) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
@@ -68,7 +77,14 @@ def _plain(rows: DataFrame | pa.Table) -> pa.Table:
     return pa.table(columns, names=table.schema.names)
 
 
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+def _sorted(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_float64(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def _same(left: pa.ChunkedArray, right: pa.ChunkedArray) -> bool:
+    if not pa.types.is_float64(left.type):
+        return left.equals(right)
+    return left.is_null().equals(right.is_null()) and np.allclose(
+        left.fill_null(0), right.fill_null(0), rtol=1e-9, atol=1e-11
+    )
