@@ -61,8 +61,11 @@ def team_standings_by_delivery(deliveries: DataFrame, file_dates: Sequence[date]
     `deliveries` holds what every delivery offered the reporting mart. Its rows are totalled by the
     span of deliveries they were in force for, and only these totals are repeated per delivery.
     """
+    offered = deliveries.select(
+        *RACE_RESULTS.keys, "file_date", "driver_id", "race_year", "team", "points", "position"
+    )
     spans = (
-        merge_timeline(deliveries, RACE_RESULTS.keys, "file_date", until="replaced_on")
+        merge_timeline(offered, RACE_RESULTS.keys, "file_date", until="replaced_on")
         .groupBy("race_year", "team", "file_date", "replaced_on")
         .agg(F.expr("sum(points) AS points"), count_wins().alias("wins"))
     )

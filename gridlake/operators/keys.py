@@ -38,14 +38,6 @@ def last_by_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return _pick(rows, keys, "max_by", order)
 
 
-def only_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows that are alone in having their key."""
-    columns = rows.columns
-    picks = [F.expr(f"first({c}) AS {c}") for c in columns if c not in keys]
-    counted = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"), *picks)
-    return counted.where("_rows = 1").selectExpr(*columns)
-
-
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List the keys held by more than one row, with their `row_count`."""
     return rows.groupBy(*keys).agg(F.expr("count(*) AS row_count")).where("row_count > 1")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.operators.keys import has_key, last_by_key, only_by_key
+from gridlake.operators.keys import has_key, last_by_key
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,7 +38,10 @@ def upsert_newest(
 
     The outcome is the same for any order or repetition of batches. Keys must not be null.
     """
-    return last_by_key(target.unionByName(source), keys, version)
+    sent = source.selectExpr(*keys)
+    contested = target.join(sent, list(keys), "left_semi").unionByName(source)
+    kept = target.join(sent, list(keys), "left_anti")
+    return kept.unionByName(last_by_key(contested, keys, version)).selectExpr(*target.columns)
 
 
 def upsert_selective(
@@ -69,16 +72,28 @@ def upsert_selective(
 def merge_all(batches: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
     """Compute in one pass what upserting every batch in order would leave.
 
-    Rows that share a key within a batch are rejected, and the key keeps its earlier row.
+    Identical rows of a batch count once. Differing rows of a batch that share a key are rejected,
+    and the key keeps its earlier row.
     """
-    accepted = only_by_key(batches.where(has_key(keys)), [*keys, batch])
-    return last_by_key(accepted, keys, batch).unionByName(batches.where(~has_key(keys)))
+    latest = last_by_key(_accepted_versions(batches, keys, batch), [*keys, "_keyless"], batch)
+    return latest.selectExpr(*keys, batch, "_values.*").selectExpr(*batches.columns)
 
 
 def merge_timeline(batches: DataFrame, keys: Sequence[str], batch: str, until: str) -> DataFrame:
     """Like `merge_all`, but keep every accepted row and add the batch that replaced it, if any."""
-    accepted = only_by_key(batches.where(has_key(keys)), [*keys, batch])
-    successor = F.lead(batch).over(Window.partitionBy(*keys).orderBy(batch))
-    return accepted.withColumn(until, successor).unionByName(
-        batches.where(~has_key(keys)), allowMissingColumns=True
+    successor = F.lead(batch).over(Window.partitionBy(*keys, "_keyless").orderBy(batch))
+    versions = _accepted_versions(batches, keys, batch).withColumn(until, successor)
+    return versions.selectExpr(*keys, batch, until, "_values.*").selectExpr(*batches.columns, until)
+
+
+def _accepted_versions(batches: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
+    """Give one row per key and batch. `_keyless` sets each row that cannot match apart from all."""
+    values = F.struct(*[column for column in batches.columns if column not in (*keys, batch)])
+    keyless = F.when(~has_key(keys), F.struct(batch, values)).alias("_keyless")
+    return (
+        batches.select(*keys, keyless, batch, values.alias("_values"))
+        .groupBy(*keys, "_keyless", batch)
+        .agg(F.expr("min(_values) AS _values"), F.expr("min(_values) <=> max(_values) AS _agreed"))
+        .where("_agreed")
+        .drop("_agreed")
     )

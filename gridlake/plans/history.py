@@ -6,7 +6,7 @@ rows with a fixed number of shuffles and no writes, which suits rebuilds, audits
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.times import due_timestamp
@@ -20,9 +20,15 @@ from gridlake.sources.archive import Archive
 from gridlake.tables.schemas import RACE_RESULTS, SCORED_RESULTS
 
 
-def delivered_results(archive: Archive) -> DataFrame:
-    """Return the results that each delivery loads: one per race and driver."""
-    return one_result_per_car(archive.history(feeds.RESULTS), within=["file_date"])
+def delivered_results(archive: Archive, races: Column | None = None) -> DataFrame:
+    """Return the results that each delivery loads: one per race and driver.
+
+    `races` is a condition on the calendar; it keeps the races that met it in any snapshot.
+    """
+    results = archive.history(feeds.RESULTS)
+    if races is not None:
+        results = results.join(archive.history(feeds.RACES).where(races), "race_id", "left_semi")
+    return one_result_per_car(results, within=["file_date"])
 
 
 def stored_results(archive: Archive) -> DataFrame:
@@ -66,15 +72,20 @@ def calendar_results(archive: Archive) -> DataFrame:
     return calendar.attach(current_results(archive), "race_year", "round", "circuit_id")
 
 
-def race_result_deliveries(archive: Archive) -> DataFrame:
-    """Return what each delivery offers the reporting mart, described by the snapshots of its day."""
-    return marts.describe_results(delivered_results(archive), archive.dimensions())
+def race_result_deliveries(archive: Archive, races: Column | None = None) -> DataFrame:
+    """Return what each delivery offers the reporting mart, as the snapshots of its day put it."""
+    return marts.describe_results(delivered_results(archive, races), archive.dimensions())
+
 
+def race_results(archive: Archive, races: Column | None = None) -> DataFrame:
+    """Return the reporting mart, or its rows of some `races`; see `delivered_results`.
 
-def race_results(archive: Archive) -> DataFrame:
-    """Return the reporting mart."""
-    merged = merge_all(race_result_deliveries(archive), RACE_RESULTS.keys, "file_date")
-    return merged.withColumns({"file_date": F.expr("string(file_date)"), "created_date": clock()})
+    Spark cannot push a filter on a season or a name below the merge, because a later delivery may
+    change either. Passing it as `races` too spares the work on all races that never matched it.
+    """
+    merged = merge_all(race_result_deliveries(archive, races), RACE_RESULTS.keys, "file_date")
+    audit = {"file_date": F.expr("string(file_date)"), "created_date": clock()}
+    return merged.withColumns(audit).selectExpr(*RACE_RESULTS.columns)
 
 
 def scored_results(archive: Archive) -> DataFrame:

@@ -38,7 +38,7 @@ def describe_results(results: DataFrame, dimensions: Mapping[Feed, Dimension]) -
     )
     rows = dimensions[CONSTRUCTORS].attach(rows, "name AS team")
     return rows.selectExpr(
-        "race_id",
+        *CAR,
         "race_year",
         "race_name",
         "race_date",

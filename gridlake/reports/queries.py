@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake import storage
 from gridlake.operators.summaries import union_labelled
@@ -56,7 +57,8 @@ def race_classification(
     spark: SparkSession, sf_dir: str, season: int = 2020, race_name: str = "Lantern Finale"
 ) -> DataFrame:
     """Look up how a named race of one season ended."""
-    return extracts.classification(_race_results(spark, sf_dir), season, race_name)
+    races = (F.col("race_year") == season) & (F.col("name") == race_name)
+    return extracts.classification(_race_results(spark, sf_dir, races), season, race_name)
 
 
 def publish_race_results(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,7 +78,7 @@ def season_extract_table(
     spark: SparkSession, sf_dir: str, seasons: Sequence[int] = (2019, 2020)
 ) -> DataFrame:
     """Extract each season in turn into one table, which ends up holding only the last."""
-    mart = storage.materialize(_race_results(spark, sf_dir))
+    mart = storage.materialize(_race_results(spark, sf_dir, F.col("race_year").isin(*seasons)))
     database = Database.scratch(spark, "extracts")
     return [extracts.extract_season(mart, season, database) for season in seasons][-1]
 
@@ -99,5 +101,5 @@ def _scored(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.scored_results(Archive(spark, sf_dir))
 
 
-def _race_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return history.race_results(Archive(spark, sf_dir))
+def _race_results(spark: SparkSession, sf_dir: str, races: Column | None = None) -> DataFrame:
+    return history.race_results(Archive(spark, sf_dir), races)

@@ -68,9 +68,10 @@ def judge_result_lines(uploads: DataFrame) -> DataFrame:
         .selectExpr("fileId", f"posexplode({_LINES}) AS (offset, line)")
         .where("trim(line) != ''")
     )
+    points = _json_type("schema_of_variant(record.points)")
     reason = f"""CASE WHEN record IS NULL THEN 'malformed'
                       WHEN {" OR ".join(f"record.{key} IS NULL" for key in keys)} THEN 'bad_key'
-                      WHEN {_json_type("record.points")} NOT IN ('null', 'number') THEN 'bad_points'
+                      WHEN {points} NOT IN ('null', 'number') THEN 'bad_points'
                  END"""
     return _with_json(lines, "record", "line", f"STRUCT<{checked}>").selectExpr(
         "fileId AS file_id", "offset + 1 AS line_no", f"{reason} AS reason", "line"
@@ -102,8 +103,10 @@ def observed_json_fields(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame
     return (
         lines.select("feed", "file_date", F.try_parse_json(_enveloped("line")).alias("parsed"))
         .selectExpr("feed", "file_date", f"explode({members}) AS (field, value)")
-        .groupBy("feed", "field", F.expr(f"{_json_type('value')} AS json_type"))
+        .groupBy("feed", "field", F.expr("schema_of_variant(value) AS kind"))
         .agg(F.expr("count(*) AS records"), F.expr("min(file_date) AS first_seen"))
+        .groupBy("feed", "field", F.expr(f"{_json_type('kind')} AS json_type"))
+        .agg(F.expr("sum(records) AS records"), F.expr("min(first_seen) AS first_seen"))
         .withColumn("declared", F.concat_ws(".", "feed", "field").isin(declared))
     )
 
@@ -138,13 +141,13 @@ def _with_json(rows: DataFrame, name: str, text: str, kind: str) -> DataFrame:
     )
 
 
-def _json_type(variant: str) -> str:
-    """Return SQL for the JSON name of a variant's type; null if there is no value at all."""
-    return f"""CASE regexp_substr(schema_of_variant({variant}), '[A-Z]+')
+def _json_type(kind: str) -> str:
+    """Return SQL for the JSON name of a variant's SQL type; null if there is no value at all."""
+    return f"""CASE substring_index({kind}, '<', 1)
                    WHEN 'VOID' THEN 'null'
                    WHEN 'STRING' THEN 'string'
                    WHEN 'BOOLEAN' THEN 'boolean'
                    WHEN 'OBJECT' THEN 'object'
                    WHEN 'ARRAY' THEN 'array'
-                   ELSE IF({variant} IS NULL, NULL, 'number')
+                   ELSE IF({kind} IS NULL, NULL, 'number')
                END"""

@@ -20,12 +20,12 @@ from gridlake.sources.raw import dated_subfolders
 MIN_PARTITION_BYTES = 2**20
 MAX_PARTITION_BYTES = 2**26
 
-# State is kept on disk rather than on the heap, and only its changes are checkpointed.
+# State is kept on disk rather than on the heap. Changelog checkpoints stay off: a job that stops
+# after each batch would replay the whole log at every start.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

@@ -109,7 +109,7 @@ def car_progress(laps: DataFrame) -> DataFrame:
     )
 
 
-def _merge_newest(table: Table, batch: DataFrame, version: str) -> frozenset:
+def _merge_newest(table: Table, batch: DataFrame, version: str) -> set:
     """Merge a batch so that the greatest `version` of each key wins. Return its partitions."""
     newest = last_by_key(batch.selectExpr(*table.spec.columns), table.spec.keys, version)
-    return table.merge(newest, partial(upsert_newest, version=version)).incoming
+    return set(table.merge(newest, partial(upsert_newest, version=version)).incoming)

@@ -8,6 +8,7 @@ time, and the swap is not atomic across partitions.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from gridlake import storage
 from gridlake.operators.joins import join_groups
 from gridlake.operators.keys import has_key
+from gridlake.operators.layout import cluster_for_write
 from gridlake.operators.merge import upsert
 from gridlake.session import cached
 from gridlake.sources.feeds import ddl
@@ -55,16 +57,16 @@ class Footprint:
     """What merging some rows would do to the partitions of a table.
 
     Attributes:
-        incoming: The partitions that the rows fall in.
+        incoming: The partitions that the rows fall in, each with its number of rows.
         vacated: The partitions that a stored row would leave for another.
         emptied: Those of `vacated` that would have no row left.
         ambiguous: Whether any rows share a null-free key. Such rows count in none of the above.
     """
 
-    incoming: frozenset
-    vacated: frozenset
-    emptied: frozenset
-    ambiguous: bool
+    incoming: Counter
+    vacated: frozenset = frozenset()
+    emptied: frozenset = frozenset()
+    ambiguous: bool = False
 
 
 class AmbiguousMerge(ValueError):
@@ -131,13 +133,13 @@ class Table:
             rows = rows.where(self._within(partitions))
         return rows.selectExpr(*self.spec.columns)
 
-    def partitions_of(self, rows: DataFrame) -> set:
-        """Return the partitions in which rows would be stored."""
-        return {value for (value,) in rows.selectExpr(self._partition).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> Counter:
+        """Count rows by the partition in which they would be stored."""
+        return Counter(dict(rows.groupBy(F.expr(self._partition)).count().collect()))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to the table."""
-        self._write(rows, overwrite=False)
+        """Add rows to a partitioned table."""
+        self._write(rows, self.partitions_of(rows), overwrite=False)
 
     def overwrite(self, rows: DataFrame, vacated: Collection = ()) -> None:
         """Replace a snapshot table whole, or else just the partitions that the rows fall in.
@@ -146,8 +148,9 @@ class Table:
         """
         emptied = set(vacated)
         if emptied:
-            emptied -= self.partitions_of(self._stored_form(rows).where(self._within(vacated)))
-        self._write(rows, overwrite=True)
+            remaining = self._stored_form(rows).where(self._within(vacated))
+            emptied.difference_update(self.partitions_of(remaining))
+        self._write(rows)
         self.drop_partitions(emptied)
 
     def merge(self, source: DataFrame, combine: Combine = upsert) -> Footprint:
@@ -180,13 +183,13 @@ class Table:
             matched = self.read().join(arrivals.where("NOT _clash"), keys, "left")
             fate = f"IF(_rows IS NULL OR _to <=> {self._partition}, 'stays', 'leaves')"
             events = events.union(matched.selectExpr(self._partition, fate))
-        found = events.distinct().collect()
+        found = events.groupBy("part", "event").count().collect()
 
         def where_a_row(*events: str) -> frozenset:
-            return frozenset(part for part, event in found if event in events)
+            return frozenset(part for part, event, _ in found if event in events)
 
         return Footprint(
-            incoming=where_a_row("arrives"),
+            incoming=Counter({part: rows for part, event, rows in found if event == "arrives"}),
             vacated=where_a_row("leaves"),
             emptied=where_a_row("leaves") - where_a_row("arrives", "stays"),
             ambiguous=bool(where_a_row("clashes")),
@@ -196,24 +199,28 @@ class Table:
         """Merge unambiguous rows whose footprint is known, rewriting no other partition."""
         if not footprint.incoming:
             return
+        sizes = footprint.incoming
         if not self._is_new():
-            target = self.read(footprint.incoming | footprint.vacated)
+            target = self.read(footprint.vacated.union(footprint.incoming))
+            sizes = sizes + self.partitions_of(target)
             source = combine(target, self._typed(source), self.spec.keys)
-        self._write(source, overwrite=True)
+        self._write(source, sizes)
         self.drop_partitions(footprint.emptied)
 
     def replace_groups(self, rows: DataFrame, by: str) -> None:
         """Replace all stored rows of each `by` value in `rows`. `by` must decide the partition."""
-        if not self._is_new():
-            others = _without(self.read(self.partitions_of(rows)), rows, by)
-            rows = others.union(self._typed(rows))
-        self.overwrite(rows)
+        footprint = Footprint(incoming=self.partitions_of(rows))
+        self.merge_within(footprint, rows, lambda old, new, _: _without(old, new, by).union(new))
 
     def delete_groups(self, rows: DataFrame, by: str) -> None:
         """Delete all stored rows of each `by` value in `rows`. `by` must decide the partition."""
-        if not self._is_new():
-            touched = self.partitions_of(rows)
-            self.overwrite(_without(self.read(touched), rows, by), vacated=touched)
+        if self._is_new():
+            return
+        touched = self.partitions_of(rows)
+        others = _without(self.read(touched), rows, by)
+        sizes = self.partitions_of(others)
+        self._write(others, sizes)
+        self.drop_partitions(touched.keys() - sizes.keys())
 
     def drop_partitions(self, partitions: Collection) -> None:
         """Take whole partitions out of the table. A missing table or partition is no error."""
@@ -268,13 +275,13 @@ class Table:
         partition = f"{spec.partition_value or spec.partition_by} AS {spec.partition_by}"
         return self._typed(rows).selectExpr(*values, partition)
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> None:
+    def _write(self, rows: DataFrame, sizes: Counter | None = None, overwrite: bool = True) -> None:
         self.create()
         stored, partition = self._stored_form(rows), self.spec.partition_by
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks. It also
-        # has all input read before a snapshot's old files go, so bad input cannot empty a table.
+        # The shuffle has all input read before a snapshot's old files go, so bad input cannot
+        # leave the table empty.
         if partition:
-            stored = stored.hint("rebalance", partition)
+            stored = cluster_for_write(stored, partition, sizes)
             stored = stored.sortWithinPartitions(partition, *self.spec.sort_by)
         else:
             stored = stored.hint("rebalance")

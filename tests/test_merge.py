@@ -17,7 +17,6 @@ def test_a_chosen_row_keeps_its_nulls(spark):
     rows = spark.createDataFrame([(1, "old", 1), (1, None, 2), (1, None, 2), (None, "x", 1)], VERSIONS)
     assert_rows(keys.last_by_key(rows, ["id"], "batch"), [(1, None, 2), (None, "x", 1)])
     assert_rows(keys.first_by_key(rows, ["id"], "batch"), [(1, "old", 1), (None, "x", 1)])
-    assert_rows(keys.only_by_key(rows, ["id"]), [(None, "x", 1)])
     assert_rows(keys.duplicate_keys(rows, ["id"]), [(1, 3)])
 
 
@@ -56,7 +55,7 @@ def test_selective_upsert_changes_only_the_listed_columns(spark):
 
 def test_merging_all_batches_at_once_skips_ambiguous_ones(spark):
     rows = [(1, "a", 1), (1, "b", 2), (1, "c", 3), (1, "d", 3), (None, "e", 1), (None, "e", 2)]
-    batches = spark.createDataFrame(rows, VERSIONS)
+    batches = spark.createDataFrame(rows * 2, VERSIONS)
     assert_rows(merge.merge_all(batches, ["id"], "batch"), [(1, "b", 2), *rows[-2:]])
     assert_rows(
         merge.merge_timeline(batches, ["id"], "batch", "until"),

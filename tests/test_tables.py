@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gridlake.operators import layout
 from gridlake.operators.merge import upsert
 from gridlake.session import scoped_settings
 from gridlake.sources.feeds import LAP_TIMES
 from gridlake.tables.schemas import BY_RACE_BLOCK, MAX_RACE_BLOCKS
 from gridlake.tables.table import AmbiguousMerge, Table, TableSpec
-from tests.compare import assert_rows, files_by_partition, local_path
+from tests.compare import assert_rows, assert_same_table, files_by_partition, local_path
 
 COLUMNS = {"race_id": "BIGINT", "race_year": "INT", "note": "STRING"}
 BY_BLOCK = TableSpec("notes", COLUMNS, ("race_id",), **BY_RACE_BLOCK)
@@ -129,13 +130,21 @@ def test_scattered_ids_make_a_bounded_number_of_partitions(spark, database):
     assert len(Table(database, BY_BLOCK).partitions_of(scattered)) <= MAX_RACE_BLOCKS
 
 
-def test_a_hot_partition_is_written_by_several_tasks(spark, database):
+@pytest.mark.parametrize(("task_bytes", "rows_per_file"), [("200k", 10**6), ("64m", 100)])
+def test_only_a_hot_partition_is_spread_by_its_bytes_or_by_its_share(
+    spark, database, monkeypatch, task_bytes, rows_per_file
+):
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_FILE", rows_per_file)
     table = Table(database, BY_BLOCK)
-    laps = spark.range(40_000, numPartitions=8)
-    one_race = laps.selectExpr("1 AS race_id", "2020 AS race_year", "sha(string(id)) AS note")
-    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
-        table.append(one_race)
-    assert len(files_by_partition(table)["race_block=0"]) > 1
+    rows = spark.range(150_000, numPartitions=8).selectExpr(
+        "IF(id % 1000 = 0, 1001, 1) AS race_id", "2020 AS race_year", "sha(string(id)) AS note"
+    )
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}):
+        table.append(rows)
+    files = files_by_partition(table)
+    assert len(files["race_block=0"]) > 1
+    assert len(files["race_block=1"]) == 1
+    assert_same_table(table.read(), rows.withColumn("race_id", F.expr("bigint(race_id)")))
 
 
 def test_only_an_external_table_outlives_its_drop(spark, database, notes, tmp_path):
