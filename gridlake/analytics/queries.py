@@ -25,7 +25,7 @@ def standings_by_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_distinct_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store a small sketch per delivery and season, and estimate from them how many drivers raced."""
+    """Store a small sketch per delivery and season, and estimate driver counts from them."""
     archive = Archive(spark, sf_dir)
     sketches = Table(Database.scratch(spark, "sketches"), seasons.DRIVER_SKETCHES)
     delivered = archive.latest(RACES).attach(archive.history(RESULTS), "race_year")

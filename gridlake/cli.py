@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.plans import ingest, transform, weekly
-from gridlake.plans.restore import land_archive
+from gridlake.plans.restore import backfill, land_archive
 from gridlake.reports import dominance
 from gridlake.reports.dominance import DRIVERS_OF_THE_DECADE, TEAMS_OF_ALL_TIME, TEAMS_OF_THE_DECADE
 from gridlake.session import build_session
@@ -55,6 +55,8 @@ def _run(lake: Lakehouse, options: argparse.Namespace) -> DataFrame | None:
         case "land":
             landed = land_archive(Archive(lake.spark, options.archive), lake.raw)
             logger.info("landed the deliveries of %s", ", ".join(map(str, landed)))
+        case "backfill":
+            backfill(Archive(lake.spark, options.archive), lake, options.data_source)
         case "ingest":
             ingest.ingest_delivery(lake, options.file_date, options.data_source)
         case "transform":
@@ -84,15 +86,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     loads = argparse.ArgumentParser(add_help=False)
-    loads.add_argument("--data-source", default=ingest.DEFAULT_DATA_SOURCE, help="who sent the data")
+    loads.add_argument("--data-source", default=ingest.DEFAULT_DATA_SOURCE, help="who sent it")
     prints = argparse.ArgumentParser(add_help=False)
     prints.add_argument("--show", type=int, default=100, help="how many rows to print")
     prints.add_argument("--output", help="write all rows to this new Parquet folder instead")
 
-    def command(name: str, purpose: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        return commands.add_parser(name, help=purpose, description=purpose, parents=shared)
+    def command(name: str, about: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        return commands.add_parser(name, help=about, description=about, parents=shared)
 
     command("land", "restore raw deliveries from an archive").add_argument("archive")
+    command("backfill", "build all tables from an archive", loads).add_argument("archive")
     ingesting = command("ingest", "load one delivery into the processed layer", loads)
     ingesting.add_argument("file_date", type=date.fromisoformat)
     transforming = command("transform", "refresh the marts for one ingested delivery")

@@ -19,7 +19,7 @@ _STARTS = ("k-means||", *["random"] * 9)
 
 def finishing_rates(results: DataFrame, min_entries: int) -> DataFrame:
     """Return each regular driver's shares of podiums, top-ten finishes and non-finishes."""
-    outcomes = (finished_within(PODIUM_PLACES), finished_within(SCORED_PLACES), F.isnull("position"))
+    outcomes = finished_within(PODIUM_PLACES), finished_within(SCORED_PLACES), F.isnull("position")
     rates = [F.avg(outcome.cast("int")).alias(name) for name, outcome in zip(RATES, outcomes)]
     drivers = results.groupBy("driver_id").agg(F.expr("count(*) AS entries"), *rates)
     return drivers.where(f"entries >= {min_entries}")

@@ -48,14 +48,14 @@ def hops_from(source: int, memberships: DataFrame) -> DataFrame:
     reached = memberships.sparkSession.range(1, numPartitions=1).select(
         F.lit(source).cast(node_type).alias("node"), F.expr("0 AS hops")
     )
+    fewest = F.expr("min(hops) AS hops")
     frontier, depth = reached, 0
     while not frontier.isEmpty():
         for _ in range(HOPS_PER_PASS):
-            entered = links.join(frontier, "node").groupBy("clique").agg(F.expr("min(hops) AS hops"))
+            entered = links.join(frontier, "node").groupBy("clique").agg(fewest)
             spread = join_groups(links, entered, ["clique"])
             frontier = spread.groupBy("node").agg(F.expr("min(hops + cost) AS hops"))
-        reached = reached.union(frontier).groupBy("node").agg(F.expr("min(hops) AS hops"))
-        reached = materialize(reached)
+        reached = materialize(reached.union(frontier).groupBy("node").agg(fewest))
         depth += HOPS_PER_PASS
         frontier = reached.where(f"hops = {depth}")
     return reached

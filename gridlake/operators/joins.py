@@ -14,8 +14,8 @@ def join_groups(
     """Join rows to a table of their groups, treating null as a key value like any other.
 
     Prefer this to a plain join whenever `groups` is an aggregate. A plain join would reuse the
-    aggregate's partitioning, and adaptive execution cannot split a hot key in such a join. Null-safe
-    keys get a shuffle of their own, which it can split, or replace by a broadcast if small enough.
+    aggregate's partitioning, and adaptive execution cannot split a hot key in such a join.
+    Null-safe keys get a shuffle of their own, which it can split, or broadcast if small enough.
     """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

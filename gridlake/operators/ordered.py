@@ -95,6 +95,8 @@ def scan_groups(
     if crowded.isEmpty():
         return _scan_whole(rows, by, order, measures)
     crowded = materialize(crowded)
+    if rows is not census:
+        rows = materialize(rows)
     ordinary = _scan_whole(join_groups(rows, crowded, by, "left_anti"), by, order, measures)
     sliced = _scan_in_slices(join_groups(rows, crowded, by, "left_semi"), by, order, measures)
     return ordinary.unionByName(sliced)

@@ -38,7 +38,7 @@ def stored_results(archive: Archive) -> DataFrame:
 
 def stored_pit_stops(archive: Archive) -> DataFrame:
     """Return the processed pit stops, without those rejected for an ambiguous key."""
-    return merge_all(archive.history(feeds.PIT_STOPS).distinct(), feeds.PIT_STOP_KEY, "file_date")
+    return merge_all(archive.history(feeds.PIT_STOPS), feeds.PIT_STOP_KEY, "file_date")
 
 
 def stored_laps(archive: Archive) -> DataFrame:
@@ -51,6 +51,19 @@ def stored_qualifying(archive: Archive) -> DataFrame:
     return last_by_key(archive.history(feeds.QUALIFYING), feeds.QUALIFYING_KEY, "file_date")
 
 
+def stored(archive: Archive, feed: feeds.Feed) -> DataFrame:
+    """Return the processed rows of any feed."""
+    if feed in feeds.DIMENSIONS:
+        return archive.latest(feed).rows
+    facts = {
+        feeds.RESULTS: stored_results,
+        feeds.PIT_STOPS: stored_pit_stops,
+        feeds.LAP_TIMES: stored_laps,
+        feeds.QUALIFYING: stored_qualifying,
+    }
+    return facts[feed](archive)
+
+
 def newest_first_id(id_column: str) -> str:
     """Return SQL that is greatest for the latest delivery and, within it, for the lowest id."""
     return f"struct(file_date, ~{id_column})"
@@ -67,7 +80,7 @@ def current_qualifying(archive: Archive) -> DataFrame:
 
 
 def calendar_results(archive: Archive) -> DataFrame:
-    """Return the current results of races on the latest calendar, with season, round and circuit."""
+    """Return current results with the season, round and circuit given by the latest calendar."""
     calendar = archive.latest(feeds.RACES)
     return calendar.attach(current_results(archive), "race_year", "round", "circuit_id")
 

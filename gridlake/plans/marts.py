@@ -79,9 +79,12 @@ def rank_standings(
     return rank_within(totals, by, ["total_points", "wins"], descending=True, census=census)
 
 
-def standings(race_results: DataFrame, competitor: Sequence[str]) -> DataFrame:
-    """Total each competitor's points and wins per season, and rank them within it."""
-    totals = race_results.groupBy("race_year", *competitor).agg(
+def standings(race_results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Total points and wins by `keys`, which are `race_year` and a competitor, and rank them.
+
+    `race_results` is read twice, so it should be a stored table.
+    """
+    totals = race_results.groupBy(*keys).agg(
         F.expr("sum(points) AS total_points"), count_wins().alias("wins")
     )
     return rank_standings(totals, ["race_year"], census=race_results)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.times import WINDOW_ANCHOR, as_utc, due_time, window_ends
 from gridlake.operators.summaries import union_labelled
 from gridlake.plans import drill, history, ingest, marts, transform, weekly
-from gridlake.plans.restore import land_archive
+from gridlake.plans.restore import backfill, land_archive
 from gridlake.sources import feeds
 from gridlake.sources.archive import Archive
 from gridlake.sources.feeds import Feed
@@ -181,7 +181,7 @@ def resume_failed_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     windows = [due_time(day) for day in land_archive(Archive(spark, sf_dir), lake.raw)]
     within_ingestion = (feeds.LAP_TIMES.name, feeds.QUALIFYING.name)
-    before_standings = (schemas.DRIVER_STANDINGS.name, schemas.CONSTRUCTOR_STANDINGS.name)
+    before_standings = [spec.name for spec in schemas.STANDINGS]
     for window_end in windows:
         if window_end == windows[-1]:
             drill.process_until(lake, window_end, within_ingestion)
@@ -210,6 +210,13 @@ def reset_and_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     return before.join(load_and_count(earliest, "rows_after"), ["layer", "table_name"])
 
 
+def backfill_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build all twelve tables in one pass instead of delivery by delivery, and total them."""
+    lake = Lakehouse.scratch(spark)
+    backfill(Archive(spark, sf_dir), lake)
+    return lake.totals().drop("seasons")
+
+
 def overwrite_race_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reload laps without merging: each delivery replaces the whole of every race it mentions."""
     table = Table(Database.scratch(spark, "reload"), _RELOADED_LAPS)
@@ -272,8 +279,8 @@ def _maintain_standings(archive: Archive, spec: TableSpec) -> DataFrame:
         transform.refresh_race_results(lake, file_date)
         transform.refresh_standings(lake, spec, file_date)
     stored = lake.mart(spec).read()
-    per_season = sorted(map(tuple, stored.groupBy("race_year").count().collect()), reverse=True)
-    logger.info("%s rows per season, newest first: %s", spec.name, per_season)
+    per_season = stored.groupBy("race_year").count().orderBy(F.desc("race_year")).collect()
+    logger.info("%s rows per season, newest first: %s", spec.name, dict(per_season))
     return stored
 
 

@@ -1,16 +1,23 @@
-"""Restoring raw deliveries from the archive, so that they can be loaded again."""
+"""Restoring a lakehouse from the archive: its raw deliveries, or its tables directly."""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from gridlake.plans import history, marts
+from gridlake.plans.ingest import DEFAULT_DATA_SOURCE
+from gridlake.plans.loading import clock
 from gridlake.session import run_together
 from gridlake.sources.archive import Archive
 from gridlake.sources.feeds import FEEDS, Feed
 from gridlake.sources.raw import RawZone
+from gridlake.tables.lakehouse import Lakehouse
+from gridlake.tables.schemas import RACE_RESULTS, SCORED_RESULTS, STANDINGS
 
 
 def land_archive(
@@ -28,3 +35,32 @@ def land_archive(
         return raw.land(feed, rows)
 
     return sorted({day for landed in run_together(raw.spark, land, feeds) for day in landed})
+
+
+def backfill(archive: Archive, lake: Lakehouse, data_source: str = DEFAULT_DATA_SOURCE) -> None:
+    """Fill empty layers with the tables that processing every archived delivery would leave.
+
+    Each table is written once, however long the history is. Weekly runs can then carry on from it.
+    """
+    if stored := [table.name for table in lake.tables() if table.exists()]:
+        raise FileExistsError(f"a backfill needs empty layers, but found {', '.join(stored)}")
+
+    def fill_processed(feed: Feed) -> None:
+        audit = {"data_source": F.lit(data_source), "ingestion_date": clock()}
+        rows = feed.as_delivered(history.stored(archive, feed))
+        lake.table(feed).overwrite(rows.withColumns(audit))
+
+    def fill_results_and_standings() -> None:
+        mart = lake.mart(RACE_RESULTS)
+        mart.overwrite(history.race_results(archive))
+        for spec in STANDINGS:
+            lake.mart(spec).overwrite(marts.standings(mart.read(), spec.keys))
+
+    def fill_scored() -> None:
+        lake.mart(SCORED_RESULTS).overwrite(history.scored_results(archive))
+
+    archive.dates(*FEEDS)
+    lake.processed.create()
+    lake.presentation.create()
+    jobs = [fill_results_and_standings, fill_scored, *(partial(fill_processed, f) for f in FEEDS)]
+    run_together(lake.spark, operator.call, jobs)

@@ -5,7 +5,8 @@ WITH in_force AS (
            (SELECT max(s.file_date) FROM races s WHERE s.file_date <= d.file_date) AS of_races,
            (SELECT max(s.file_date) FROM circuits s WHERE s.file_date <= d.file_date) AS of_tracks,
            (SELECT max(s.file_date) FROM drivers s WHERE s.file_date <= d.file_date) AS of_drivers,
-           (SELECT max(s.file_date) FROM constructors s WHERE s.file_date <= d.file_date) AS of_teams
+           (SELECT max(s.file_date) FROM constructors s WHERE s.file_date <= d.file_date)
+               AS of_teams
     FROM (SELECT DISTINCT file_date FROM results) d
 )
 SELECT r.*,

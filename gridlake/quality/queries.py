@@ -108,15 +108,10 @@ def constructor_name_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def partition_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the stored rows of each race in the four fact tables, newest race first."""
     archive = Archive(spark, sf_dir)
-    stored = {
-        feeds.RESULTS: history.stored_results(archive),
-        feeds.PIT_STOPS: history.stored_pit_stops(archive),
-        feeds.LAP_TIMES: history.stored_laps(archive),
-        feeds.QUALIFYING: history.stored_qualifying(archive),
-    }
+    row_count = F.expr("count(*) AS row_count")
     counts = {
-        feed.name: rows.groupBy("race_id").agg(F.expr("count(*) AS row_count"))
-        for feed, rows in stored.items()
+        feed.name: history.stored(archive, feed).groupBy("race_id").agg(row_count)
+        for feed in feeds.FACTS
     }
     return union_labelled(counts, "table_name").orderBy("table_name", F.desc("race_id"))
 

@@ -96,7 +96,8 @@ def laps_against_results(laps: DataFrame, results: DataFrame) -> DataFrame:
     )
     status = """CASE WHEN has_result IS NULL THEN 'no_result'
                      WHEN result_laps != lap_count THEN 'lap_count_differs'
-                     WHEN result_laps IS NULL OR lap_ms IS NULL OR result_ms IS NULL THEN 'unchecked'
+                     WHEN result_laps IS NULL OR lap_ms IS NULL OR result_ms IS NULL
+                          THEN 'unchecked'
                      WHEN lap_ms != result_ms THEN 'time_differs'
                      ELSE 'ok' END"""
     cars = timed.join(official, list(CAR), "full").fillna(0, ["lap_count"])

@@ -1,7 +1,8 @@
 -- Each feed's deliveries, and the Sundays between the first and the last on which it did not come.
 -- uses: delivered_row_counts, stored_tables
 WITH days AS (
-    SELECT unnest(generate_series(min(file_date), max(file_date), INTERVAL 1 DAY))::DATE AS file_date
+    SELECT unnest(generate_series(min(file_date), max(file_date), INTERVAL 1 DAY))::DATE
+               AS file_date
     FROM delivered_row_counts
 ), due AS (
     SELECT table_name, file_date FROM stored_tables JOIN days ON dayname(file_date) = 'Sunday'

@@ -86,9 +86,6 @@ class Archive:
         return [feed for feed in feeds if file_date in self._dates[feed]]
 
     def read(self, feed: Feed, file_date: date) -> DataFrame:
-        """Read one delivery as its raw files would give it: CSV cannot tell empty from null."""
-        rows = self.rows(feed).where(F.col("file_date") == file_date).drop("file_date")
-        if feed.format.source != "csv":
-            return rows
-        texts = feed.fields_of_type("STRING")
-        return rows.withColumns({name: F.expr(f"nullif({name}, '')") for name in texts})
+        """Read one delivery of a feed, just as its raw files would give it."""
+        rows = self.rows(feed).where(F.col("file_date") == file_date)
+        return feed.as_delivered(rows.drop("file_date"))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gridlake.functions.names import full_name, snake_case
 from gridlake.functions.times import start_timestamp
@@ -24,7 +25,8 @@ class FileFormat:
     options: Mapping[str, str]
 
 
-CSV_DIALECT = {"escape": '"', "dateFormat": "yyyy-MM-dd"}
+# Standard CSV, where a quote is escaped by doubling it, and standard JSON.
+CSV_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "dateFormat": "yyyy-MM-dd"}
 JSON_DIALECT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -67,6 +69,13 @@ class Feed:
         """List the delivered fields that have one of the given types."""
         return [name for name, kind in self.fields.items() if kind in kinds]
 
+    def as_delivered(self, rows: DataFrame) -> DataFrame:
+        """Give archived rows the values that raw files would: CSV cannot tell empty from null."""
+        if self.format.source != "csv":
+            return rows
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        return rows.withColumns({name: F.expr(f"nullif({name}, '')") for name in texts})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give delivered rows their processed column names and add the derived columns."""
         named = rows.toDF(*[self.renamed.get(name, snake_case(name)) for name in rows.columns])

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake import storage
-from gridlake.sources.feeds import CSV_WITH_HEADER, FEEDS, JSON_DOCUMENTS, Feed
+from gridlake.sources.feeds import CSV_LINES, CSV_WITH_HEADER, FEEDS, JSON_DOCUMENTS, Feed
 
 # A file that cannot be split is read by a single task, so such files are written small.
 ROWS_PER_DOCUMENT = 20_000
@@ -31,12 +31,20 @@ def write_files(rows: DataFrame, feed: Feed, folder: str, split_by: Sequence[str
         documents = _as_documents(rows, feed, split_by)
         documents.write.partitionBy(*split_by).option("maxRecordsPerFile", 1).text(folder)
         return
+    if feed.format is CSV_LINES:
+        rows = rows.withColumns({name: _one_line(name) for name in feed.fields_of_type("STRING")})
     writer = rows.write.partitionBy(*split_by).options(**feed.format.options, **_KEEP_SPACES)
     if feed.format is CSV_WITH_HEADER:
         writer = writer.option("maxRecordsPerFile", ROWS_PER_HEADED_CSV)
     writer.save(folder, feed.format.source)
 
 
+def _one_line(field: str) -> Column:
+    """Refuse text with a line break, which a splittable file would read back as two rows."""
+    problem = f"raise_error('{field} holds a line break, which this format cannot carry')"
+    return F.expr(rf"IF(contains({field}, '\n') OR contains({field}, '\r'), {problem}, {field})")
+
+
 def _as_documents(rows: DataFrame, feed: Feed, split_by: Sequence[str]) -> DataFrame:
     """Pack rows into JSON arrays of at most `ROWS_PER_DOCUMENT` objects, one object per line.
 

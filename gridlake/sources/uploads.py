@@ -1,13 +1,13 @@
 """Parsing uploaded files that are held as text, one file per row of a table.
 
-Uploads have the columns `fileId`, `feed`, `file_name`, `body` and `file_date`. They are parsed where
-they are read, by Spark's own CSV and JSON parsers and without a shuffle. Nothing here fails on bad
-input: a bad value becomes null on its own, and an unreadable line or document is one row of nulls.
+Uploads have the columns `fileId`, `feed`, `file_name`, `body` and `file_date`. They are parsed
+where they are read, by Spark's own CSV and JSON parsers and without a shuffle. Bad input never
+fails: a bad value becomes null on its own, and an unreadable line or document is one row of nulls.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from gridlake.sources.feeds import (
     ddl,
 )
 
+_PARSER_MAX_FIELDS = 20_480
 _LINES = r"split(body, '\r?\n')"
 _FILLED_LINES = f"filter({_LINES}, line -> trim(line) != '')"
 
@@ -34,7 +35,7 @@ def parse_uploads(uploads: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> D
     else:
         records = _filled_lines(files, skip=1 if feed.format is CSV_WITH_HEADER else 0)
     if feed.format.source == "csv":
-        parsed = records.withColumn("record", F.from_csv("line", feed.schema, CSV_DIALECT))
+        parsed = records.withColumn("record", _from_csv("line", feed.fields))
     else:
         parsed = _with_json(records, "record", "line", f"STRUCT<{feed.schema}>")
     fractions = feed.fields_of_type("FLOAT", "DOUBLE")
@@ -49,9 +50,9 @@ def parse_uploads(uploads: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> D
 
 def parse_untyped_csv(uploads: DataFrame, feed: Feed) -> DataFrame:
     """Split every line of a CSV feed's uploads, headers too, into text columns `_c0`, `_c1`, ..."""
-    schema = ddl({f"_c{index}": "STRING" for index in range(len(feed.fields))})
+    fields = {f"_c{index}": "STRING" for index in range(len(feed.fields))}
     lines = _filled_lines(uploads.where(F.col("feed") == feed.name))
-    parsed = lines.withColumn("record", F.from_csv("line", schema, CSV_DIALECT))
+    parsed = lines.withColumn("record", _from_csv("line", fields))
     return parsed.selectExpr("record.*", "string(file_date) AS file_date")
 
 
@@ -124,6 +125,14 @@ def _document_objects(files: DataFrame) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (body, items)", f"explode({objects}) AS line")
 
 
+def _from_csv(line: str, fields: Mapping[str, str]) -> Column:
+    """Parse a CSV line. Spark fails on thousands of surplus fields, so a long line sheds them."""
+    declared = rf'(?s)\A((?:(?:"[^"]*+")*+[^,]*+,){{{len(fields)}}}).*'
+    fitted = f"""IF(octet_length({line}) < {_PARSER_MAX_FIELDS}, {line},
+                    regexp_replace({line}, r'{declared}', '$1'))"""
+    return F.from_csv(F.expr(fitted), ddl(fields), CSV_DIALECT)
+
+
 def _enveloped(text: str) -> Column:
     """Wrap JSON text as the `value` of an object whose last member is `complete`.
 

@@ -92,7 +92,7 @@ def team_standings(
         in_seasons = races.attach(batch, "race_year")
         if seasons := _merge_newest(live_results, in_seasons, newest_first_id("result_id")):
             named = teams.attach(live_results.read(seasons), "name AS team")
-            table.overwrite(standings(named, ["team"]), vacated=seasons)
+            table.overwrite(standings(named, table.spec.keys), vacated=seasons)
 
     return results.writeStream.foreachBatch(on_batch)
 

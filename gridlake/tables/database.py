@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake import storage
 from gridlake.sources.feeds import Feed
 
-_OWNER_COMMENT = "Maintained by gridlake"
-
 
 def sql_literal(value: object) -> str:
     """Quote a value for the DDL clauses that take no expressions."""
@@ -41,37 +39,50 @@ class Database:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Database:
         """Return a uniquely named database in a scratch folder."""
-        return cls(spark, f"{label}_{uuid4().hex[:12]}", storage.scratch_folder(spark, label))
+        location = f"{storage.scratch_folder(spark, label)}/tables"
+        return cls(spark, f"{label}_{uuid4().hex[:12]}", location)
 
     def qualified(self, table: str) -> str:
         """Return the name by which SQL knows one of this database's tables."""
         return f"{self.name}.{_identifier(table)}"
 
     def create(self) -> None:
-        """Create the database if the catalog lacks it."""
+        """Create the database if the catalog lacks it, noting whether its folder is new."""
+        comment = "" if storage.exists(self.spark, self.location) else self._made_here
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.name} COMMENT {sql_literal(_OWNER_COMMENT)} "
+            f"CREATE DATABASE IF NOT EXISTS {self.name} COMMENT {sql_literal(comment)} "
             f"LOCATION {sql_literal(self.location)}"
         )
 
-    def reset(self) -> None:
-        """Have the catalog drop the database with its tables, if it has it, and create it again.
+    def check_resettable(self) -> None:
+        """Raise PermissionError unless the database is absent or this application made its folder.
 
-        A database of this name that something else created is refused and left alone.
+        A drop takes the whole folder with it, so discarding older data is left to its owner.
         """
         catalog = self.spark.catalog
         if catalog.databaseExists(self.name):
-            if catalog.getDatabase(self.name).description != _OWNER_COMMENT:
-                raise PermissionError(f"database {self.name} was not created by gridlake")
-            self.spark.sql(f"DROP DATABASE {self.name} CASCADE")
-        elif storage.list_names(self.spark, self.location):
-            raise FileExistsError(f"{self.location} holds files that the catalog does not know")
+            resettable = catalog.getDatabase(self.name).description == self._made_here
+        else:
+            resettable = not storage.exists(self.spark, self.location)
+        if not resettable:
+            raise PermissionError(
+                f"{self.location} was not made by this application; to discard it, "
+                f"run DROP DATABASE {self.name} CASCADE yourself"
+            )
+
+    def reset(self) -> None:
+        """Drop the database with its tables and their data, and create it again, empty."""
+        self.check_resettable()
+        self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
         self.create()
 
     def register_feed(self, feed: Feed, path: str) -> str:
         """Define, or define again, an external table over a feed's raw files. Return its name."""
         self.create()
         table = self.qualified(feed.name)
+        catalog = self.spark.catalog
+        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+            raise PermissionError(f"{table} is not external, so replacing it would delete its data")
         options = ", ".join(f"{k} {sql_literal(v)}" for k, v in feed.format.options.items())
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(
@@ -93,3 +104,7 @@ class Database:
         self.create()
         rows.write.saveAsTable(self.qualified(table), "parquet", path=path)
         return self.spark.table(self.qualified(table))
+
+    @property
+    def _made_here(self) -> str:
+        return f"Created by gridlake in application {self.spark.sparkContext.applicationId}"

@@ -64,7 +64,11 @@ class Lakehouse:
                 table.create()
 
     def reset(self) -> None:
-        """Empty the processed and presentation layers ahead of a full reload. Raw files stay."""
+        """Empty the processed and presentation layers ahead of a full reload. Raw files stay.
+
+        Either both layers are reset or, if one is older than this application, neither is.
+        """
+        self.processed.check_resettable()
         self.presentation.reset()
         self.processed.reset()
 

@@ -124,7 +124,8 @@ SCORED_RESULTS = TableSpec(
     sort_by=("race_year",),
     **BY_RACE_BLOCK,
 )
-MARTS = (RACE_RESULTS, DRIVER_STANDINGS, CONSTRUCTOR_STANDINGS, SCORED_RESULTS)
+STANDINGS = (DRIVER_STANDINGS, CONSTRUCTOR_STANDINGS)
+MARTS = (RACE_RESULTS, *STANDINGS, SCORED_RESULTS)
 
 WINDOW_LOG = TableSpec(
     "window_log",

@@ -232,7 +232,7 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
     def _empty_partitions(self, partitions: Collection) -> None:
-        """Overwrite partitions with no rows, since a drop leaves an adopted table's files behind."""
+        """Overwrite partitions with no rows, since a drop keeps an adopted table's files."""
         values = {c: kind for c, kind in self.spec.columns.items() if c != self.spec.partition_by}
         # Only with lenient casts can an INSERT name the partition of null values.
         session = self.spark.newSession()

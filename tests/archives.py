@@ -193,7 +193,8 @@ def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
 
     def attempt(key: tuple[int, tuple[int, int]]) -> dict:
         number, (race_id, driver_id) = key
-        times = ("1:20.982", "01:20.982", "1:19.000", "1:60.000", "1:20.982\n", "１:20.982", "", None)
+        times = ("1:20.982", "01:20.982", "1:19.000", "1:60.000", "1:20.982\n", "１:20.982")
+        times += ("", None)
         ids = {"qualifyId": number, "raceId": race_id, "driverId": driver_id, "constructorId": 1}
         return {**ids, "q1": pick(*times), "q2": pick(*times), "q3": pick(*times)}
 
@@ -219,7 +220,8 @@ def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
 def _awkward_uploads(chance: random.Random) -> list[dict]:
     cells = ("1", '"2"', "-3", "2.5", "99999999999", "\\N", "", '""', '" a, ""b"" "', "é", "n/a")
     cells += ("2020-02-29", "2021-02-29")
-    values = (1, 1, 1, -3, 99999999999, None, "2", "\\N", "", "é\n", True, "2020-02-29", "2021-02-29")
+    values = (1, 1, 1, -3, 99999999999, None, "2", "\\N", "", "é\n", True)
+    values += ("2020-02-29", "2021-02-29")
 
     def record(feed) -> dict:
         kept = [name for name in [*feed.fields, "extra", "RaceId"] if chance.random() < 0.9]
@@ -241,7 +243,9 @@ def _awkward_uploads(chance: random.Random) -> list[dict]:
             return chance.choice([text, text, f"\n {text}\r\n", text[:-2], f"{text} x", "", " \n"])
         else:
             whole = [json.dumps(record(feed)) for _ in range(count)]
-            lines = [chance.choice([*[t] * 8, f" {t} ", t[:-1], t + t, f"[{t}]", "5"]) for t in whole]
+            lines = [
+                chance.choice([*[t] * 8, f" {t} ", t[:-1], t + t, f"[{t}]", "5"]) for t in whole
+            ]
         for blank in ("", "  "):
             lines.insert(chance.randint(0, len(lines)), blank)
         return chance.choice(["\n", "\r\n"]).join(lines)

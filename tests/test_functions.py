@@ -51,8 +51,8 @@ def test_only_an_exact_time_of_day_makes_a_start(spark):
 
 
 def test_only_an_exact_lap_time_is_parsed(spark):
-    cases = {"1:20.982": 80982, "12:00.001": 720001}
-    cases |= dict.fromkeys([None, "", "1:60.000", "1:20.98", "100:20.982", "1:20.982\n", "١:20.982"])
+    bad = [None, "", "1:60.000", "1:20.98", "100:20.982", "1:20.982\n", "١:20.982"]
+    cases = {"1:20.982": 80982, "12:00.001": 720001, **dict.fromkeys(bad)}
     texts = spark.createDataFrame([(text,) for text in cases], "text STRING")
     assert_rows(texts.select("text", lap_time_ms("text")), cases.items())
 

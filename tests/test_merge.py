@@ -14,7 +14,8 @@ VERSIONS = "id INT, value STRING, batch INT"
 
 
 def test_a_chosen_row_keeps_its_nulls(spark):
-    rows = spark.createDataFrame([(1, "old", 1), (1, None, 2), (1, None, 2), (None, "x", 1)], VERSIONS)
+    versions = [(1, "old", 1), (1, None, 2), (1, None, 2), (None, "x", 1)]
+    rows = spark.createDataFrame(versions, VERSIONS)
     assert_rows(keys.last_by_key(rows, ["id"], "batch"), [(1, None, 2), (None, "x", 1)])
     assert_rows(keys.first_by_key(rows, ["id"], "batch"), [(1, "old", 1), (None, "x", 1)])
     assert_rows(keys.duplicate_keys(rows, ["id"]), [(1, 3)])
@@ -22,7 +23,8 @@ def test_a_chosen_row_keeps_its_nulls(spark):
 
 def test_null_keys_are_never_ambiguous(spark):
     clashing, safe = [(1, "a", 1), (1, "b", 1)], [(2, "c", 1), (None, "d", 1), (None, "e", 1)]
-    accepted, rejected = keys.split_ambiguous(spark.createDataFrame(clashing + safe, VERSIONS), ["id"])
+    rows = spark.createDataFrame(clashing + safe, VERSIONS)
+    accepted, rejected = keys.split_ambiguous(rows, ["id"])
     assert_rows(accepted, safe)
     assert_rows(rejected, clashing)
 

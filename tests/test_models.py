@@ -63,8 +63,10 @@ def test_teammate_groups_match_a_search_from_every_driver(spark, folder):
 
 def test_components_span_a_long_shuffled_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(1000, 1300), 300)
-    edges = [*pairwise(chain), *((50, leaf) for leaf in range(-3, 60)), (70, 70), (81, 80), (80, 81)]
-    expected = [*((n, 1000) for n in range(1001, 1300)), *((n, -3) for n in range(-2, 60)), (81, 80)]
+    hub = [(50, leaf) for leaf in range(-3, 60)]
+    edges = [*pairwise(chain), *hub, (70, 70), (81, 80), (80, 81)]
+    expected = [(node, 1000) for node in range(1001, 1300)]
+    expected += [(node, -3) for node in range(-2, 60)] + [(81, 80)]
     assert_rows(graph.connected_components(spark.createDataFrame(edges, "a INT, b INT")), expected)
 
 
@@ -136,9 +138,8 @@ def test_podium_chances_beat_the_grid_and_the_base_rate_on_later_seasons(spark,
     results = stated(sample, "calendar_results").to_pandas()
     results["top_three"] = results.position.between(1, 3)
     chances = queries.predict_podium(spark, sample)
-    later = results[results.race_year > 2018].merge(
-        chances.toPandas(), "outer", left_on=["raceId", "driverId"], right_on=["race_id", "driver_id"]
-    )
+    predicted = chances.toPandas().rename(columns={"race_id": "raceId", "driver_id": "driverId"})
+    later = results[results.race_year > 2018].merge(predicted, "outer")
     assert (later.podium == later.top_three).all() and later.probability.between(0, 1).all()
 
     labels = later.podium.to_numpy(bool)
@@ -192,12 +193,14 @@ def test_the_forecast_beats_standing_still_on_a_held_out_half_season(spark, samp
     archive = Archive(spark, sample)
     results = history.calendar_results(archive)
     known = results.where("race_year < 2019 OR (race_year = 2019 AND round <= 4)")
-    final = results.where("race_year = 2019").groupBy("driver_id").agg(F.sum("points").alias("final"))
+    season = results.where("race_year = 2019")
+    final = season.groupBy("driver_id").agg(F.sum("points").alias("final"))
     forecasts = forecast.final_standings(known, archive.latest(RACES).rows)
     rows = forecasts.join(final, "driver_id").toPandas()
     assert set(rows.race_year) == {2019} and (rows.forecast_points >= rows.points).all()
     assert (rows.forecast_rank == rows.forecast_points.rank(method="min", ascending=False)).all()
-    error, naive = ((rows[name] - rows.final).abs().mean() for name in ("forecast_points", "points"))
+    error = (rows.forecast_points - rows.final).abs().mean()
+    naive = (rows.points - rows.final).abs().mean()
     assert error < 0.6 * naive
 
 

@@ -68,7 +68,8 @@ def test_uploads_are_parsed_without_a_shuffle(spark, sample, plan_of):
 def test_reading_some_seasons_prunes_the_others(spark, lake, awkward, plan_of):
     mart = lake.mart(RACE_RESULTS)
     mart.overwrite(history.race_results(Archive(spark, awkward)))
-    assert re.search(r"PartitionFilters: .*race_year.* IN \(2019,2020\)", plan_of(mart.read({2019, 2020})))
+    plan = plan_of(mart.read({2019, 2020}))
+    assert re.search(r"PartitionFilters: .*race_year.* IN \(2019,2020\)", plan)
 
 
 def test_copies_are_reduced_before_the_shuffle(spark, plan_of):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import random
+import re
 from datetime import date
 
 import pytest
@@ -13,7 +15,7 @@ from gridlake.sources.archive import UPLOADS_SCHEMA, Archive
 from gridlake.tables.schemas import quarantine_of
 from gridlake.tables.table import Table
 from tests.archives import WEEK_1, WEEK_2
-from tests.compare import assert_rows, local_path
+from tests.compare import assert_rows, assert_same_table, local_path
 
 
 @pytest.fixture
@@ -43,6 +45,39 @@ def test_landing_and_reading_is_an_exact_round_trip(spark, lake, awkward, feed):
     assert sorted(landed.collect(), key=repr) == sorted(archived.collect(), key=repr)
 
 
+def noise(seed, count, longest):
+    """Return texts made of the characters that CSV and JSON treat specially."""
+    chance = random.Random(seed)
+    pieces = [*'",\\{}[]:# \t\r\n\0\x7f\ufeff\uffff\u2028a1.-é😀', '"name":', "null", "1e999"]
+    return ["".join(chance.choices(pieces, k=chance.randint(1, longest))) for _ in range(count)]
+
+
+@pytest.mark.parametrize("feed", [feeds.RACES, feeds.CONSTRUCTORS, feeds.QUALIFYING])
+def test_any_text_survives_landing(spark, tmp_path, feed):
+    first, *_, last = feed.fields_of_type("STRING")
+    key = next(iter(feed.fields))
+    texts = [{key: n, first: text, last: text} for n, text in enumerate(noise(1, 3000, 5))]
+    rows = spark.createDataFrame(texts, feed.schema)
+    raw.write_files(rows, feed, str(tmp_path / "feed"))
+    assert_same_table(raw.read_files(spark, feed, str(tmp_path / "feed")), rows)
+
+
+def test_a_line_break_in_a_lap_is_refused_rather_than_split(spark, tmp_path):
+    laps = spark.createDataFrame([(1, 1, 1, 1, "1:30\n.000", 1)], feeds.LAP_TIMES.schema)
+    with pytest.raises(Exception, match="line break"):
+        raw.write_files(laps, feeds.LAP_TIMES, str(tmp_path / "laps"))
+
+
+@pytest.mark.parametrize("feed", [feeds.LAP_TIMES, feeds.DRIVERS, feeds.RESULTS])
+def test_every_line_of_garbage_gives_exactly_one_row(upload, feed):
+    body = "\n".join([*noise(2, 3000, 12), "1," * 50_000, "[" * 5000, '{"a":' * 5000, "9" * 5000])
+    lines = [line for line in re.split(r"\r?\n", body) if line.strip(" ")]
+    files = upload(feed, body)
+    assert uploads.parse_uploads(files, feed).toArrow().num_rows == len(lines)
+    assert uploads.judge_result_lines(files).where("reason IS NULL").isEmpty()
+    assert uploads.observed_json_fields(files, [feed]).count() < 10
+
+
 def test_a_landed_delivery_is_never_overwritten(spark, lake, awkward):
     circuits = Archive(spark, awkward).rows(feeds.CIRCUITS)
     lake.raw.land(feeds.CIRCUITS, circuits)
@@ -73,7 +108,8 @@ def test_bad_values_and_keys_in_raw_results_lose_no_row(deliver):
 
 def test_conflicting_stops_wait_in_quarantine_until_they_are_corrected(lake, deliver):
     def document(*laps):
-        return json.dumps([{"raceId": 1, "driverId": 1, "stop": 1, "lap": n} for n in laps], indent=1)
+        stops = [{"raceId": 1, "driverId": 1, "stop": 1, "lap": lap} for lap in laps]
+        return json.dumps(stops, indent=1)
 
     quarantine = Table(lake.processed, quarantine_of(lake.table(feeds.PIT_STOPS).spec))
     assert_rows(deliver(feeds.PIT_STOPS, WEEK_1, document(5, 5)).select("stop", "lap"), [("1", 5)])

@@ -62,9 +62,10 @@ def test_a_delivery_split_over_batches_pairs_each_row_once(spark, tmp_path):
     car = {"raceId": 1, "driverId": 1}
     laps = [{**car, "lap": lap, "milliseconds": 100} for lap in (1, 1, 2, 3)]
     stops = [{**car, "lap": lap, "milliseconds": 20 + lap} for lap in (3, 2, 2, 1)]
+    streams = []
     for feed in (PIT_STOPS, LAP_TIMES):
         (tmp_path / feed.name).mkdir()
-    streams = [read_stream(spark, feed, str(tmp_path / feed.name)) for feed in (PIT_STOPS, LAP_TIMES)]
+        streams.append(read_stream(spark, feed, str(tmp_path / feed.name)))
     output = str(tmp_path / "pairs")
     job = event_time.stops_with_laps(*streams).writeStream.format("parquet").option("path", output)
     for part, rows in enumerate(zip(stops, laps)):

@@ -50,7 +50,8 @@ def test_a_merge_leaves_the_files_of_other_partitions(spark, database, notes, se
     assert after["race_block=0"] == before["race_block=0"]
     assert after["race_block=1"] != before["race_block=1"]
     assert_rows(
-        table.read().drop("race_year"), [(1, "a"), (1001, None), (1002, "c"), (2001, "d"), (None, "e")]
+        table.read().drop("race_year"),
+        [(1, "a"), (1001, None), (1002, "c"), (2001, "d"), (None, "e")],
     )
 
 
@@ -114,7 +115,8 @@ def test_groups_are_replaced_or_deleted_whole(database, notes):
     resent = notes((1, 2020, "new"), (1, 2020, "new"), (1001, 2020, "new"))
     others = [(2, 2020, "c"), (2001, 2020, "e")]
     table.delete_groups(resent, by="race_id")
-    table.replace_groups(notes((1, 2020, "a"), (1, 2020, "b"), (1001, 2020, "d"), *others), "race_id")
+    first = notes((1, 2020, "a"), (1, 2020, "b"), (1001, 2020, "d"), *others)
+    table.replace_groups(first, by="race_id")
     untouched = files_by_partition(table)["race_block=2"]
     for _ in range(2):
         table.replace_groups(resent.select("note", "race_year", "race_id"), by="race_id")
@@ -174,6 +176,24 @@ def test_reset_refuses_a_database_that_is_not_its_own(spark, database, notes):
     assert kept.count() == 1
 
 
+def test_reset_refuses_a_folder_that_it_did_not_make(database):
+    older = local_path(database.location) / "older.txt"
+    older.parent.mkdir(parents=True)
+    older.write_text("keep")
+    for _ in ("before the catalog knows the folder", "and after"):
+        with pytest.raises(PermissionError):
+            database.reset()
+        database.create()
+    assert older.exists()
+
+
+def test_raw_files_cannot_take_the_name_of_a_managed_table(database, notes, tmp_path):
+    kept = database.save_managed(LAP_TIMES.name, notes((1, 2020, "a")))
+    with pytest.raises(PermissionError):
+        database.register_feed(LAP_TIMES, str(tmp_path))
+    assert kept.count() == 1
+
+
 def test_names_that_are_not_identifiers_are_refused(database):
     with pytest.raises(ValueError, match="not a valid"):
         database.qualified("notes; DROP TABLE other")
