@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.scoring import PODIUM_PLACES, SCORED_PLACES, finished_within
-from gridlake.session import cached
-from gridlake.storage import materialize
+from gridlake.storage import materialize, staged
 
 RATES = ("podium_rate", "top_ten_rate", "unclassified_rate")
 
@@ -42,7 +41,7 @@ def driver_types(results: DataFrame, clusters: int = 4, min_entries: int = 10) -
 def _centres(drivers: DataFrame, clusters: int) -> list[tuple[float, ...]]:
     """Run k-means on the distinct points, each weighted by the drivers who share it."""
     points = drivers.groupBy(*RATES).agg(F.expr("double(count(*)) AS weight"))
-    with cached(points.withColumn("features", array_to_vector(F.array(*RATES)))) as points:
+    with staged(points.withColumn("features", array_to_vector(F.array(*RATES)))) as points:
         few = points.select(*RATES).take(clusters + 1)
         if len(few) <= clusters:
             return [tuple(point) for point in few]

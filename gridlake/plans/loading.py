@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from gridlake.functions.times import as_utc
 from gridlake.operators.keys import split_ambiguous
 from gridlake.operators.merge import upsert_batch
-from gridlake.session import cached, run_together
+from gridlake.session import run_together
+from gridlake.storage import staged
 from gridlake.tables.schemas import quarantine_of
 from gridlake.tables.table import Footprint, Table
 
@@ -39,7 +40,7 @@ def merge_delivery(
     """
     quarantine = Table(table.database, quarantine_of(table.spec))
     combine = partial(upsert_batch, same_batch=F.col("file_date") == str(file_date))
-    with cached(rows):
+    with staged(rows) as rows:
         footprint = table.footprint(rows)
         if before_write:
             before_write(footprint)

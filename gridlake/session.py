@@ -1,4 +1,4 @@
-"""Spark sessions, scoped settings, caching and concurrent jobs."""
+"""Spark sessions, scoped settings and concurrent jobs."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -18,11 +18,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Size the partitions of a cached delivery by its bytes, not by the shuffle partition count.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A weekly run repeats a few hundred small plans, more than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
+    # With the UI off, a detailed plan text for every re-planned stage is wasted work.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -52,15 +52,6 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lineage is kept, so lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(located))
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List the paths under a folder that match a glob pattern."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    files, located = _locate(spark, f"{literal}/{pattern}")
+    return [entry.getPath().toString() for entry in files.globStatus(located) or []]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Return the size of a file, or of everything under a folder."""
     files, located = _locate(spark, path)
@@ -112,9 +121,23 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor, and it gives the
     optimizer the true size of the rows when it chooses between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block, so that a long-running job leaves none behind."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    files, own_folder = _locate(rows.sparkSession, folder)
+    try:
+        yield _store(rows, folder)
+    finally:
+        files.delete(own_folder, True)
+        files.cancelDeleteOnExit(own_folder)
+
+
+def _store(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(folder, mode="append", partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

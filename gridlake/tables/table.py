@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE, so a change is a join followed by a dynamic overwrite of the partitions
 it touches. Spark writes the new files aside and swaps them in only when every task has succeeded,
 so a lost executor or a failed job leaves the table as it was. A table must have one writer at a
-time, and the swap is not atomic across partitions.
+time. The swap itself is not atomic; if it is cut off, the next write says so and stops.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from gridlake.operators.joins import join_groups
 from gridlake.operators.keys import has_key
 from gridlake.operators.layout import cluster_for_write
 from gridlake.operators.merge import upsert
-from gridlake.session import cached
 from gridlake.sources.feeds import ddl
 from gridlake.tables.database import Database, sql_literal
 
@@ -60,12 +59,14 @@ class Footprint:
         incoming: The partitions that the rows fall in, each with its number of rows.
         vacated: The partitions that a stored row would leave for another.
         emptied: Those of `vacated` that would have no row left.
+        stored: The rows that stay in each touched partition, if they were counted on the way.
         ambiguous: Whether any rows share a null-free key. Such rows count in none of the above.
     """
 
     incoming: Counter
     vacated: frozenset = frozenset()
     emptied: frozenset = frozenset()
+    stored: Counter | None = None
     ambiguous: bool = False
 
 
@@ -159,7 +160,7 @@ class Table:
         Raises:
             AmbiguousMerge: If source rows share a key. Nothing is written then.
         """
-        with cached(source):
+        with storage.staged(source) as source:
             footprint = self.footprint(source)
             if footprint.ambiguous:
                 raise AmbiguousMerge(f"rows for {self.name} share a key {tuple(self.spec.keys)}")
@@ -179,20 +180,22 @@ class Table:
             .withColumn("_clash", has_key(keys) & F.expr("_rows > 1"))
         )
         events = arrivals.selectExpr("_to AS part", "IF(_clash, 'clashes', 'arrives') AS event")
-        if not (spec.partition_value or spec.partition_by in keys or self._is_new()):
+        can_move = not (spec.partition_value or spec.partition_by in keys or self._is_new())
+        if can_move:
             matched = self.read().join(arrivals.where("NOT _clash"), keys, "left")
             fate = f"IF(_rows IS NULL OR _to <=> {self._partition}, 'stays', 'leaves')"
             events = events.union(matched.selectExpr(self._partition, fate))
         found = events.groupBy("part", "event").count().collect()
-
-        def where_a_row(*events: str) -> frozenset:
-            return frozenset(part for part, event, _ in found if event in events)
-
+        arrives, stays, leaves, clashes = (
+            Counter({part: rows for part, event, rows in found if event == wanted})
+            for wanted in ("arrives", "stays", "leaves", "clashes")
+        )
         return Footprint(
-            incoming=Counter({part: rows for part, event, rows in found if event == "arrives"}),
-            vacated=where_a_row("leaves"),
-            emptied=where_a_row("leaves") - where_a_row("arrives", "stays"),
-            ambiguous=bool(where_a_row("clashes")),
+            incoming=arrives,
+            vacated=frozenset(leaves),
+            emptied=frozenset(leaves).difference(arrives, stays),
+            stored=Counter({part: stays[part] for part in arrives | leaves}) if can_move else None,
+            ambiguous=bool(clashes),
         )
 
     def merge_within(self, footprint: Footprint, source: DataFrame, combine: Combine) -> None:
@@ -202,7 +205,7 @@ class Table:
         sizes = footprint.incoming
         if not self._is_new():
             target = self.read(footprint.vacated.union(footprint.incoming))
-            sizes = sizes + self.partitions_of(target)
+            sizes = sizes + (footprint.stored or self.partitions_of(target))
             source = combine(target, self._typed(source), self.spec.keys)
         self._write(source, sizes)
         self.drop_partitions(footprint.emptied)
@@ -277,6 +280,7 @@ class Table:
 
     def _write(self, rows: DataFrame, sizes: Counter | None = None, overwrite: bool = True) -> None:
         self.create()
+        self._refuse_interrupted_swap()
         stored, partition = self._stored_form(rows), self.spec.partition_by
         # The shuffle has all input read before a snapshot's old files go, so bad input cannot
         # leave the table empty.
@@ -289,6 +293,14 @@ class Table:
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name)
 
+    def _refuse_interrupted_swap(self) -> None:
+        """Stop if the application died while swapping partitions, as one may now be missing."""
+        for marker in storage.find(self.spark, self.location, ".spark-staging-*/_SUCCESS"):
+            raise OSError(
+                f"a write to {self.name} was cut off while replacing partitions; move those left "
+                f"in {marker.rpartition('/')[0]} into place and remove that folder, then run again"
+            )
+
     @staticmethod
     def _no_rows(columns: Mapping[str, str]) -> str:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())

@@ -20,6 +20,7 @@ from tests import archives
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,12 +32,37 @@ def stated_queries(*modules):
     return [query for query in queries_of(*modules) if query.__name__ in crosscheck.names()]
 
 
-def check(spark, folder, query):
+def check(rows, folder, query):
     expected = stated(folder, query.__name__)
-    assert_same_table(query(spark, folder), expected)
+    assert_same_table(rows, expected)
     return expected.num_rows
 
 
+@pytest.fixture(scope="module")
+def started():
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(spark, request, started):
+    """Return a query's rows. Small inputs leave cores idle, so a test's cases run side by side."""
+    pool, futures = started
+    cases = [item for item in request.session.items if item.function is request.function]
+
+    def compute(query, folder):
+        return query(spark.newSession(), folder).toArrow()
+
+    def rows_of(query, folder):
+        for job in ((case.callspec.params["query"], folder) for case in cases):
+            if job not in futures:
+                futures[job] = pool.submit(compute, *job)
+        return futures[query, folder].result()
+
+    return rows_of
+
+
 READ_ONLY = stated_queries(sources, reports, quality, analytics, models)
 STAMPED_LOADS = [
     (plans.ingest_circuits, "stored_circuits", "ingestion_date"),
@@ -57,34 +83,31 @@ ROWS_WITHOUT_INPUT = {
     plans.replay_weekly_deliveries: 72,
     plans.resume_failed_delivery: 12,
     plans.reset_and_reload: 12,
+    plans.backfill_from_archive: 12,
     reports.season_count_views: 2,
     quality.profile_feed_columns: 13,
     analytics.approx_distinct_drivers: 1,
 }
 
 
-@pytest.mark.parametrize("query", READ_ONLY)
-def test_query_on_the_sample(spark, sample, query):
-    assert check(spark, sample, query) > 0
+@pytest.mark.parametrize("query", [plans.process_delivery, *READ_ONLY])
+def test_query_on_the_sample(run, sample, query):
+    assert check(run(query, sample), sample, query) > 0
 
 
-@pytest.mark.parametrize("query", READ_ONLY + stated_queries(plans, streaming))
-def test_query_on_awkward_rows(spark, awkward, query):
-    check(spark, awkward, query)
+@pytest.mark.parametrize("query", stated_queries(plans, streaming) + READ_ONLY)
+def test_query_on_awkward_rows(run, awkward, query):
+    check(run(query, awkward), awkward, query)
 
 
 @pytest.mark.parametrize(("query", "statement", "stamp"), STAMPED_LOADS)
-def test_load_on_awkward_rows(spark, awkward, query, statement, stamp):
-    stored = query(spark, awkward).toArrow()
+def test_load_on_awkward_rows(run, awkward, query, statement, stamp):
+    stored = run(query, awkward)
     assert stored.num_rows > 0
     assert stored[stamp].null_count == 0
     assert_same_table(stored.drop_columns(stamp), stated(awkward, statement))
 
 
-def test_weekly_job_on_the_sample(spark, sample):
-    assert check(spark, sample, plans.process_delivery) == 12
-
-
 @pytest.mark.usefixtures("crowded")
 @pytest.mark.parametrize(
     "query",
@@ -99,12 +122,12 @@ def test_weekly_job_on_the_sample(spark, sample):
     ],
 )
 def test_query_is_unchanged_when_groups_are_sliced(spark, awkward, query):
-    assert check(spark, awkward, query) > 0
+    assert check(query(spark, awkward), awkward, query) > 0
 
 
 @pytest.mark.usefixtures("crowded")
 def test_ranking_is_unchanged_when_sliced(spark, sample):
-    assert check(spark, sample, reports.ranked_drivers) > 3
+    assert check(reports.ranked_drivers(spark, sample), sample, reports.ranked_drivers) > 3
 
 
 def test_both_published_tables_hold_the_whole_mart(spark, awkward):
@@ -142,7 +165,7 @@ def test_report_rows_come_in_order(spark, sample, query, columns, order):
 @pytest.mark.parametrize(
     "query", queries_of(sources, plans, reports, quality, analytics, streaming, models)
 )
-def test_an_empty_archive_gives_no_rows_or_zeros(spark, empty, query):
-    rows = tuples(query(spark, empty))
+def test_an_empty_archive_gives_no_rows_or_zeros(run, empty, query):
+    rows = tuples(run(query, empty))
     assert len(rows) == ROWS_WITHOUT_INPUT.get(query, 0)
     assert not any(value for row in rows for value in row if not isinstance(value, str))

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gridlake import storage
 from gridlake.operators import layout
 from gridlake.operators.merge import upsert
 from gridlake.session import scoped_settings
@@ -89,6 +90,23 @@ def test_a_merge_that_fails_while_writing_leaves_the_table_whole(database, notes
     assert_rows(table.read(), [(1, 2020, "a")])
 
 
+def test_a_swap_that_was_cut_off_stops_the_next_merge(database, notes):
+    table = Table(database, BY_BLOCK)
+    table.merge(notes((1, 2020, "a")))
+    notes((1, 2020, "b")).write.parquet(f"{table.location}/.spark-staging-1")
+    with pytest.raises(OSError, match="cut off"):
+        table.merge(notes((2, 2020, "c")))
+
+
+def test_a_merge_leaves_no_staged_rows_behind(spark, database, notes):
+    def staged_folders():
+        return storage.find(spark, storage.shared_folder(spark), "gridlake-staged-*")
+
+    before = staged_folders()
+    Table(database, BY_BLOCK).merge(notes((1, 2020, "a")))
+    assert staged_folders() == before
+
+
 @pytest.mark.parametrize("partition_by", [None, "race_year"])
 def test_a_snapshot_that_fails_to_load_leaves_the_last_one(database, notes, partition_by):
     table = Table(database, TableSpec("notes", COLUMNS, partition_by=partition_by, snapshot=True))
