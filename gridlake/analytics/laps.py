@@ -1,7 +1,8 @@
 """Pace, gaps, stints and records. `laps` always has one row per car and lap number.
 
-The race distance bounds the laps of a car, so those may share a task. The field of a race has no
-such bound, so anything that orders a field goes through `operators.ordered`.
+Neither the field of a race nor the laps of a car are taken to be few, so both are ordered through
+`operators.ordered`, which counts them first. Where the input is costly to compute, pass as `census`
+a cheaper table that holds at least its rows, such as the laps as they were delivered.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from gridlake.operators.ordered import (
     first_value,
+    group_total,
     median_by_group,
     previous_value,
     rank_within,
+    running_max,
     running_sum,
     scan_groups,
 )
@@ -25,12 +28,11 @@ QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
-def race_pace(laps: DataFrame) -> DataFrame:
+def race_pace(laps: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Summarise each car's race: best and median lap, consistency, laps led and places gained."""
-    car = Window.partitionBy(*CAR).orderBy("lap")
-    steps = laps.withColumns(
-        {"lap_before": F.lag("lap").over(car), "position_before": F.lag("position").over(car)}
-    )
+    before = {"lap_before": previous_value("lap"), "position_before": previous_value("position")}
+    timed = laps.selectExpr(*LAP_KEY, "position", "milliseconds")
+    steps = scan_groups(timed, CAR, ["lap"], before, census or laps)
     gained = "IF(lap_before + 1L = lap, greatest(bigint(position_before) - position, 0), 0)"
     return steps.groupBy(*CAR).agg(
         F.expr("count(*) AS laps"),
@@ -48,13 +50,12 @@ def race_trace(laps: DataFrame, census: DataFrame | None = None) -> DataFrame:
 
     A missing or untimed lap ends a car's trace, since its elapsed time is unknown from there on.
     """
-    so_far = Window.partitionBy(*CAR).orderBy("lap")
+    census = census or laps
+    timed = laps.where("lap >= 1 AND milliseconds IS NOT NULL").selectExpr(*LAP_KEY, "milliseconds")
+    so_far = {"elapsed_ms": running_sum("milliseconds"), "laps_timed": running_sum("1")}
     elapsed = (
-        laps.where("lap >= 1 AND milliseconds IS NOT NULL")
-        .withColumns(
-            {"elapsed_ms": F.sum("milliseconds").over(so_far), "timed": F.count("*").over(so_far)}
-        )
-        .where("timed = lap")
+        scan_groups(timed, CAR, ["lap"], so_far, census)
+        .where("laps_timed = lap")
         .selectExpr(*LAP_KEY, "elapsed_ms")
     )
     measures = {
@@ -71,28 +72,41 @@ def race_trace(laps: DataFrame, census: DataFrame | None = None) -> DataFrame:
     )
 
 
-def with_stints(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Add each lap's `stint` from 1, its `tyre_age` in laps and whether it `is_pit_lap`.
+def with_stints(
+    laps: DataFrame, pit_stops: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
+    """Give each lap its `stint`, whether it `is_pit_lap`, and its car's best time `car_best_ms`.
 
-    A pit lap is the last of its stint.
+    A pit lap is the last of its stint. `tyre_age` counts the laps since a stop, and is 0 on a pit
+    lap. Stops are sorted in among the laps rather than joined to them, so the work stays linear.
     """
-    pit_laps = pit_stops.groupBy(*CAR).agg(F.expr("collect_set(lap) AS pit_laps"))
+    stops = pit_stops.selectExpr(*LAP_KEY).dropna().distinct()
+    events = laps.selectExpr(*LAP_KEY, "milliseconds", "true AS is_lap").union(
+        stops.selectExpr(*LAP_KEY, "NULL", "false")
+    )
+    measures = {
+        "stops": running_sum("int(NOT is_lap)"),
+        "last_stop": running_max("IF(is_lap, NULL, lap)"),
+        "car_best_ms": group_total("min", "milliseconds"),
+    }
     return (
-        laps.join(pit_laps, list(CAR), "left")
-        .withColumn("earlier", F.expr("filter(coalesce(pit_laps, array()), pit -> pit < lap)"))
+        scan_groups(events, CAR, ["lap", "is_lap"], measures, census or events)
+        .where("is_lap")
         .selectExpr(
-            *laps.columns,
-            "size(earlier) + 1 AS stint",
-            "bigint(lap) - coalesce(array_max(earlier), 0) AS tyre_age",
-            "coalesce(array_contains(pit_laps, lap), false) AS is_pit_lap",
+            *LAP_KEY,
+            "milliseconds",
+            "car_best_ms",
+            "int(stops + IF(last_stop <=> lap, 0, 1)) AS stint",
+            "bigint(lap) - coalesce(last_stop, 0) AS tyre_age",
+            "last_stop <=> lap AS is_pit_lap",
         )
     )
 
 
-def stints(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
+def stints(laps: DataFrame, pit_stops: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Measure the pace of each stint. Pit laps belong to it but do not count toward its pace."""
     return (
-        with_stints(laps, pit_stops)
+        with_stints(laps, pit_stops, census)
         .groupBy(*CAR, "stint")
         .agg(
             F.expr("min(lap) AS first_lap"),

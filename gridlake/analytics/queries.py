@@ -56,7 +56,8 @@ def qualifying_gap_to_best(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def race_pace_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarise every car's race from its laps."""
-    return laps.race_pace(history.stored_laps(Archive(spark, sf_dir)))
+    archive = Archive(spark, sf_dir)
+    return laps.race_pace(history.stored_laps(archive), archive.history(LAP_TIMES))
 
 
 def lap_gap_to_leader(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def lap_gap_to_leader(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stint_pace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split each car's race at its pit stops, and measure the pace of each stint."""
     archive = Archive(spark, sf_dir)
-    return laps.stints(history.stored_laps(archive), history.stored_pit_stops(archive))
+    stops = history.stored_pit_stops(archive)
+    return laps.stints(history.stored_laps(archive), stops, history.timing_census(archive))
 
 
 def team_pit_stop_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:

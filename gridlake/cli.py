@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.plans import ingest, transform, weekly
 from gridlake.plans.restore import backfill, land_archive
+from gridlake.query_index import queries_of
 from gridlake.reports import dominance
 from gridlake.reports.dominance import DRIVERS_OF_THE_DECADE, TEAMS_OF_ALL_TIME, TEAMS_OF_THE_DECADE
 from gridlake.session import build_session
@@ -34,12 +35,14 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. A failed delivery gives exit status 1, for a scheduler to alert on."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if not options.root and options.command != "query":
+        parser.error(f"{options.command} needs --root")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridlake").setLevel(logging.INFO)
-    lake = Lakehouse(spark or build_session(options.master), options.root, options.name)
     try:
-        rows = _run(lake, options)
+        rows = _run(spark or build_session(options.master), options)
     except DeliveryFailed as failure:
         logger.error("%s; run the same command again to resume", failure)
         return 1
@@ -50,7 +53,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def _run(lake: Lakehouse, options: argparse.Namespace) -> DataFrame | None:
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    if options.command == "query":
+        return queries_of()[options.query](spark, options.archive)
+    lake = Lakehouse(spark, options.root, options.name)
     match options.command:
         case "land":
             landed = land_archive(Archive(lake.spark, options.archive), lake.raw)
@@ -80,7 +86,7 @@ def _run(lake: Lakehouse, options: argparse.Namespace) -> DataFrame | None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridlake", description=__doc__)
-    parser.add_argument("--root", required=True, help="the folder of the lakehouse")
+    parser.add_argument("--root", help="the folder of the lakehouse")
     parser.add_argument("--name", default="racing", help="the prefix of its database names")
     parser.add_argument("--master", help="a Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -110,4 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     command("totals", "count every stored table", prints)
     command("report", "run a dominance report", prints).add_argument("report", choices=REPORTS)
     command("sql", "query the stored tables", prints).add_argument("query")
+    querying = command("query", "run one of the queries on an archive", prints)
+    querying.add_argument("query", choices=sorted(queries_of()), metavar="query")
+    querying.add_argument("archive")
     return parser

@@ -57,7 +57,7 @@ def tyre_wear_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit for each circuit the lap time that a car loses per lap since its last stop."""
     archive = Archive(spark, sf_dir)
     laps, stops = history.stored_laps(archive), history.stored_pit_stops(archive)
-    return tyres.wear_by_circuit(laps, stops, archive.latest(RACES))
+    return tyres.wear_by_circuit(laps, stops, archive.latest(RACES), history.timing_census(archive))
 
 
 def forecast_final_standings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.analytics.laps import with_stints
@@ -13,17 +13,17 @@ from gridlake.sources.feeds import CAR
 CLEAN_LAP_PERCENT = 107
 
 
-def wear_by_circuit(laps: DataFrame, pit_stops: DataFrame, races: Dimension) -> DataFrame:
+def wear_by_circuit(
+    laps: DataFrame, pit_stops: DataFrame, races: Dimension, census: DataFrame | None = None
+) -> DataFrame:
     """Fit milliseconds lost per lap of tyre age, with a slope per circuit and an intercept per car.
 
     That slope is a ratio of two sums of within-car moments, so the fit is two aggregations.
     """
-    best = F.min("milliseconds").over(Window.partitionBy(*CAR))
     cars = (
-        with_stints(laps, pit_stops)
-        .withColumn("best_ms", best)
+        with_stints(laps, pit_stops, census)
         .where("lap > 1 AND NOT is_pit_lap")
-        .where(f"milliseconds * 100L <= best_ms * {CLEAN_LAP_PERCENT}L")
+        .where(f"milliseconds * 100L <= car_best_ms * {CLEAN_LAP_PERCENT}L")
         .groupBy(*CAR)
         .agg(
             F.expr("count(*) AS clean_laps"),

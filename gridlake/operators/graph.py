@@ -52,7 +52,7 @@ def hops_from(source: int, memberships: DataFrame) -> DataFrame:
     frontier, depth = reached, 0
     while not frontier.isEmpty():
         for _ in range(HOPS_PER_PASS):
-            entered = links.join(frontier, "node").groupBy("clique").agg(fewest)
+            entered = join_groups(links, frontier, ["node"]).groupBy("clique").agg(fewest)
             spread = join_groups(links, entered, ["clique"])
             frontier = spread.groupBy("node").agg(F.expr("min(hops + cost) AS hops"))
         reached = materialize(reached.union(frontier).groupBy("node").agg(fewest))

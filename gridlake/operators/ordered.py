@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,7 +30,14 @@ _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function together with the way to assemble it from slices of its group."""
+    """A window function together with the way to assemble it from slices of its group.
+
+    Attributes:
+        within_slice: The function over the rows of one slice, or of a whole group.
+        slice_summary: A SQL aggregate of one slice. `_row` is a row's place within the slice.
+        across_slices: What a slice takes over from the summaries of its group's slices.
+        combined: SQL for the final value, from the `{local}` one and the `{carried}` one.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     slice_summary: str
@@ -47,12 +55,22 @@ def running_sum(value: str) -> Measure:
     )
 
 
-def group_sum(value: str) -> Measure:
-    """Sum an expression over the whole group."""
+def running_max(value: str) -> Measure:
+    """Take the greatest value of an expression up to and including each row, nulls aside."""
     return Measure(
-        lambda rows: F.expr(f"sum({value})").over(rows.rowsBetween(*_ALL)),
-        f"sum({value})",
-        lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_ALL)),
+        lambda rows: F.expr(f"max({value})").over(rows.rowsBetween(*_SO_FAR)),
+        f"max({value})",
+        lambda summary, slices: F.max(summary).over(slices.rowsBetween(*_BEFORE)),
+        "greatest({local}, {carried})",
+    )
+
+
+def group_total(function: Literal["sum", "min", "max"], value: str) -> Measure:
+    """Aggregate an expression over the whole group."""
+    return Measure(
+        lambda rows: F.expr(f"{function}({value})").over(rows.rowsBetween(*_ALL)),
+        f"{function}({value})",
+        lambda summary, slices: F.expr(f"{function}({summary})").over(slices.rowsBetween(*_ALL)),
         "{carried}",
     )
 
@@ -131,7 +149,7 @@ def count_rivals(
     else:
         # A tie can be as crowded as its group, so each distinct score is scanned as one row.
         ties = rows.groupBy(*by, *scores).agg(F.expr("count(*) AS _tied"))
-        measures = {"_through": running_sum("_tied"), "_size": group_sum("_tied")}
+        measures = {"_through": running_sum("_tied"), "_size": group_total("sum", "_tied")}
         ties = scan_groups(ties, by, order, measures)
         counted = join_groups(rows, ties, [*by, *scores])
         counted = counted.withColumn("_before", F.expr("_through - _tied"))
@@ -159,7 +177,7 @@ def rank_within(
 def median_by_group(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Return each group's `value_count`, `minimum` and exact `median` of a column, nulls aside."""
     tally = rows.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(F.expr("count(*) AS _tied"))
-    measures = {"_through": running_sum("_tied"), "_size": group_sum("_tied")}
+    measures = {"_through": running_sum("_tied"), "_size": group_total("sum", "_tied")}
     spans_middle = "2 * (_through - _tied) <= _size AND _size <= 2 * _through"
     return (
         scan_groups(tally, by, [value], measures)

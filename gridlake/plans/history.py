@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.times import due_timestamp
 from gridlake.operators.keys import last_by_key
 from gridlake.operators.merge import merge_all
+from gridlake.operators.summaries import union_all
 from gridlake.plans import marts
 from gridlake.plans.ingest import one_result_per_car
 from gridlake.plans.loading import clock
@@ -64,6 +65,12 @@ def stored(archive: Archive, feed: feeds.Feed) -> DataFrame:
     return facts[feed](archive)
 
 
+def timing_census(archive: Archive) -> DataFrame:
+    """Return the car of each lap and stop ever delivered, a cheap bound on a car's stored rows."""
+    timed = (feeds.LAP_TIMES, feeds.PIT_STOPS)
+    return union_all(archive.history(feed).selectExpr(*feeds.CAR) for feed in timed)
+
+
 def newest_first_id(id_column: str) -> str:
     """Return SQL that is greatest for the latest delivery and, within it, for the lowest id."""
     return f"struct(file_date, ~{id_column})"

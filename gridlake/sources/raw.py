@@ -13,7 +13,7 @@ from gridlake import storage
 from gridlake.sources.feeds import CSV_LINES, CSV_WITH_HEADER, FEEDS, JSON_DOCUMENTS, Feed
 
 # A file that cannot be split is read by a single task, so such files are written small.
-ROWS_PER_DOCUMENT = 20_000
+ROWS_PER_DOCUMENT = 10_000
 ROWS_PER_HEADED_CSV = 500_000
 
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import time
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -62,8 +63,12 @@ class RunLog:
             DeliveryFailed: If any step fails, once all the others have ended.
         """
         due = self.unfinished(file_date, steps)
+        written = Counter(step for step, _, _ in self._entries(file_date))
         errors: dict[str, Exception] = {}
 
+        def announce(step: str) -> None:
+            self._record(file_date, step, written[step] + 1, PENDING)
+
         def attempt(step: str) -> None:
             started = time.monotonic()
             try:
@@ -71,20 +76,20 @@ class RunLog:
             except Exception as error:
                 logger.error("delivery %s: step %s failed: %s", file_date, step, error)
                 errors[step] = error
-                self._record(file_date, step, FAILED, time.monotonic() - started, str(error))
-            else:
-                self._record(file_date, step, SUCCESS, time.monotonic() - started)
+            status, message = (FAILED, str(errors[step])) if step in errors else (SUCCESS, None)
+            seconds = round(time.monotonic() - started, 3)
+            self._record(file_date, step, written[step] + 2, status, seconds, message)
 
         # Steps are announced first, so that a run which is killed does not look complete.
-        run_together(self.spark, lambda step: self._record(file_date, step, PENDING), due)
+        run_together(self.spark, announce, due)
         run_together(self.spark, attempt, due)
         if errors:
             raise DeliveryFailed(file_date, errors) from next(iter(errors.values()))
 
     def reopen(self, file_date: date) -> None:
         """Mark every step of a delivery as pending, so that the next run repeats them all."""
-        for step in self.statuses(file_date):
-            self._record(file_date, step, PENDING)
+        for step, written in Counter(step for step, _, _ in self._entries(file_date)).items():
+            self._record(file_date, step, written + 1, PENDING)
 
     def remember(self, file_date: date, topic: str, values: Collection) -> None:
         """Durably add to a small set of values that a later step of the delivery will need."""
@@ -115,11 +120,11 @@ class RunLog:
         self,
         file_date: date,
         step: str,
+        entry: int,
         status: str,
         seconds: float | None = None,
         error: str | None = None,
     ) -> None:
-        entry = 1 + sum(name == step for name, _, _ in self._entries(file_date))
         outcome = {
             "file_date": str(file_date),
             "step": step,

@@ -43,7 +43,7 @@ def teammates(results):
 def distances(mates, source):
     hops, queue = {source: 0}, [source]
     for driver in queue:
-        for mate in mates[driver] - hops.keys():
+        for mate in mates[driver].difference(hops):
             hops[mate] = hops[driver] + 1
             queue.append(mate)
     return hops
@@ -54,11 +54,14 @@ def area_under_roc(scores, labels):
     return ((hits > misses) + (hits == misses) / 2).mean()
 
 
-def test_teammate_groups_match_a_search_from_every_driver(spark, folder):
+def test_teammate_groups_match_a_search_of_each_group(spark, folder):
     mates = teammates(stated(folder, "current_results").to_pylist())
-    groups = {driver: distances(mates, driver) for driver in mates}
-    expected = [(driver, min(group), len(group)) for driver, group in groups.items()]
-    assert_rows(queries.teammate_groups(spark, folder), expected)
+    expected = {}
+    for lowest in sorted(mates):
+        if lowest not in expected:
+            group = distances(mates, lowest)
+            expected |= {driver: (driver, lowest, len(group)) for driver in group}
+    assert_rows(queries.teammate_groups(spark, folder), expected.values())
 
 
 def test_components_span_a_long_shuffled_chain_and_a_hub(spark):
@@ -122,12 +125,13 @@ def test_effects_match_a_direct_solution(spark, folder):
     pairs = [[("driver", c["driverId"]), ("constructor", c["constructorId"])] for c in results]
     entries = Counter(entity for pair in pairs for entity in pair)
     index = {entity: number for number, entity in enumerate(entries)}
-    design = np.zeros((len(results), len(index)))
-    for row, pair in enumerate(pairs):
-        design[row, [index[entity] for entity in pair]] = 1
     scores = np.array([11 - c["position"] if c["position"] in range(1, 11) else 0 for c in results])
-    normal = design.T @ design + 10 * np.eye(len(index))
-    exact = np.linalg.solve(normal, design.T @ (scores - scores.mean()))
+    normal, totals = 10 * np.eye(len(index)), np.zeros(len(index))
+    for pair, excess in zip(pairs, scores - scores.mean()):
+        both = [index[entity] for entity in pair]
+        normal[np.ix_(both, both)] += 1
+        totals[both] += excess
+    exact = np.linalg.solve(normal, totals)
 
     fitted = tuples(queries.driver_team_effects(spark, folder))
     assert sorted(row[:3] for row in fitted) == sorted((*key, n) for key, n in entries.items())

@@ -32,7 +32,9 @@ def scores():
 def test_scan_matches_a_pass_over_each_sorted_group(spark, scores):
     measures = {
         "so_far": ordered.running_sum("id"),
-        "total": ordered.group_sum("id"),
+        "total": ordered.group_total("sum", "id"),
+        "highest": ordered.running_max("id"),
+        "lowest": ordered.group_total("min", "id"),
         "before": ordered.previous_value("score"),
         "leader": ordered.first_value("id"),
     }
@@ -42,10 +44,9 @@ def test_scan_matches_a_pass_over_each_sorted_group(spark, scores):
         group = [row for row in scores if row[1] == team]
         group.sort(key=lambda row: (row[2] is None, -(row[2] or 0), row[0]))
         ids = [row[0] for row in group]
-        expected += [
-            (*row, sum(ids[: place + 1]), sum(ids), group[place - 1][2] if place else None, ids[0])
-            for place, row in enumerate(group)
-        ]
+        for place, row in enumerate(group):
+            so_far, before = ids[: place + 1], group[place - 1][2] if place else None
+            expected.append((*row, sum(so_far), sum(ids), max(so_far), min(ids), before, ids[0]))
     rows = spark.createDataFrame(scores, SCHEMA)
     assert_rows(ordered.scan_groups(rows, ["team"], order, measures), expected)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -13,23 +12,14 @@ from gridlake.analytics import queries as analytics
 from gridlake.models import queries as models
 from gridlake.plans import queries as plans
 from gridlake.quality import queries as quality
+from gridlake.query_index import queries_of
 from gridlake.reports import queries as reports
 from gridlake.sources import queries as sources
-from gridlake.streaming import queries as streaming
 from tests.compare import assert_same_table, duck, stated, tuples
 
 
-def queries_of(*modules):
-    return [
-        query
-        for module in modules
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
-def stated_queries(*modules):
-    return [query for query in queries_of(*modules) if query.__name__ in crosscheck.names()]
+def stated_queries(*packages):
+    return [query for name, query in queries_of(*packages).items() if name in crosscheck.names()]
 
 
 def check(rows, folder, query):
@@ -63,7 +53,7 @@ def run(spark, request, started):
     return rows_of
 
 
-READ_ONLY = stated_queries(sources, reports, quality, analytics, models)
+READ_ONLY = stated_queries("sources", "reports", "quality", "analytics", "models")
 STAMPED_LOADS = [
     (plans.ingest_circuits, "stored_circuits", "ingestion_date"),
     (plans.ingest_races, "stored_races", "ingestion_date"),
@@ -95,7 +85,7 @@ def test_query_on_the_sample(run, sample, query):
     assert check(run(query, sample), sample, query) > 0
 
 
-@pytest.mark.parametrize("query", stated_queries(plans, streaming) + READ_ONLY)
+@pytest.mark.parametrize("query", stated_queries("plans", "streaming") + READ_ONLY)
 def test_query_on_awkward_rows(run, awkward, query):
     check(run(query, awkward), awkward, query)
 
@@ -118,7 +108,10 @@ def test_load_on_awkward_rows(run, awkward, query, statement, stamp):
         analytics.teammate_head_to_head,
         analytics.qualifying_gap_to_best,
         analytics.lap_gap_to_leader,
+        analytics.race_pace_summary,
+        analytics.stint_pace,
         analytics.team_pit_stop_ranking,
+        models.tyre_wear_model,
     ],
 )
 def test_query_is_unchanged_when_groups_are_sliced(spark, awkward, query):
@@ -162,9 +155,7 @@ def test_report_rows_come_in_order(spark, sample, query, columns, order):
     assert keys == sorted(keys)
 
 
-@pytest.mark.parametrize(
-    "query", queries_of(sources, plans, reports, quality, analytics, streaming, models)
-)
+@pytest.mark.parametrize("query", list(queries_of().values()))
 def test_an_empty_archive_gives_no_rows_or_zeros(run, empty, query):
     rows = tuples(run(query, empty))
     assert len(rows) == ROWS_WITHOUT_INPUT.get(query, 0)

@@ -77,6 +77,10 @@ def test_copies_are_reduced_before_the_shuffle(spark, plan_of):
     assert "partial_max_by" in plan_of(last_by_key(copies, ["key"], "version"))
 
 
+def test_a_preview_is_cut_before_the_shuffle(spark, sample, plan_of):
+    assert "row_number(), 5, Partial" in plan_of(quality.preview_races(spark, sample))
+
+
 def test_a_hot_group_is_split_when_it_meets_its_totals(spark, plan_of):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
