@@ -214,6 +214,9 @@ def _scan_in_slices(
 ) -> DataFrame:
     slice_key = [*by, "_slice"]
     sliced = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = sliced.repartitionById(tasks, "_slice")
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     local = materialize(
         _scan_whole(sliced, slice_key, order, {**measures, "_row": running_sum("1")})

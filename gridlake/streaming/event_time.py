@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ def weekly_entries(results: DataFrame, races: Dimension) -> DataFrame:
     Results come years late and must still count, so there is no watermark. The state is one key per
     car, and the output is one row per week.
     """
-    cars = results.select(*CAR).dropDuplicates()
+    cars = thin_repeats(results.select(*CAR)).dropDuplicates()
     return (
         races.attach(cars, "race_timestamp")
         .where("race_timestamp IS NOT NULL")
@@ -66,7 +69,23 @@ def stops_with_laps(pit_stops: DataFrame, laps: DataFrame) -> DataFrame:
     )
 
 
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, without a shuffle.
+
+    A stream's `dropDuplicates` has no such step of its own, so every copy of a row would travel to
+    the one task that holds its state.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _distinct_by_day(rows: DataFrame) -> DataFrame:
     """Drop repeats. The watermark trails by a day, so one delivery may span several batches."""
-    dated = rows.withColumn("delivered", F.expr("timestamp_seconds(unix_date(file_date) * 86400L)"))
+    midnight = F.expr("timestamp_seconds(unix_date(file_date) * 86400L)")
+    dated = thin_repeats(rows.dropna(subset=list(LAP_KEY))).withColumn("delivered", midnight)
     return dated.withWatermark("delivered", "1 day").dropDuplicates()

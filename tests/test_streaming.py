@@ -58,6 +58,15 @@ def test_a_batch_that_fails_halfway_is_completed_by_the_restart(
     assert_rows(table.read(), [(2020, "Borea", 18, 0, 1)])
 
 
+def test_thinning_sheds_copies_and_keeps_every_distinct_row(spark):
+    rows = spark.range(30_000, numPartitions=2).selectExpr(
+        "IF(id < 5, id, NULL) AS number", "IF(id % 2 = 0, '', NULL) AS text"
+    )
+    thinned = event_time.thin_repeats(rows)
+    assert thinned.count() < 20
+    assert_same_table(thinned.distinct(), rows.distinct())
+
+
 def test_a_delivery_split_over_batches_pairs_each_row_once(spark, tmp_path):
     car = {"raceId": 1, "driverId": 1}
     laps = [{**car, "lap": lap, "milliseconds": 100} for lap in (1, 1, 2, 3)]
