@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake import storage
 from gridlake.functions.scoring import SCORED_PLACES, finished_within, position_score
 from gridlake.operators.joins import with_group_totals
-from gridlake.operators.ordered import count_rivals
+from gridlake.operators.ordered import count_rivals, max_group_rows
 from gridlake.operators.ridge import fit_additive_effects
 from gridlake.operators.summaries import union_all, union_labelled
 from gridlake.sources.feeds import CAR
@@ -31,7 +31,7 @@ def season_ratings(results: DataFrame) -> DataFrame:
     job over its own partition of the results.
     """
     spark = results.sparkSession
-    entries = results.select(*CAR, "race_year", "position_order").dropna(subset="position_order")
+    entries = results.select(*CAR, "race_year", "position_order").dropna()
     finishes = count_rivals(entries, ["race_id"], ["position_order"])
     finishes = finishes.withColumn("rivals", F.expr("rivals_before + rivals_tied + rivals_after"))
     finishes = storage.materialize(
@@ -41,8 +41,9 @@ def season_ratings(results: DataFrame) -> DataFrame:
         partition_by="race_year",
     )
     after_season = [spark.createDataFrame([], _RATINGS).limit(0)]
-    for (season,) in sorted(finishes.select("race_year").distinct().collect()):
-        updated = _play_season(finishes.where(f"race_year = {season}"), after_season[-1])
+    for season, most_rivals in sorted(finishes.groupBy("race_year").max("rivals").collect()):
+        crowded = most_rivals >= max_group_rows(spark)
+        updated = _play_season(finishes.where(f"race_year = {season}"), after_season[-1], crowded)
         after_season.append(storage.materialize(updated).withColumn("race_year", F.lit(season)))
     return union_all(after_season).where("races > 0")
 
@@ -62,11 +63,15 @@ def driver_and_team_effects(results: DataFrame) -> DataFrame:
     return effects.withColumnRenamed("level", "entity_id")
 
 
-def _play_season(finishes: DataFrame, ratings: DataFrame) -> DataFrame:
+def _play_season(finishes: DataFrame, ratings: DataFrame, crowded: bool) -> DataFrame:
     """Return everyone's rating after a season, and their number of `races` in it."""
     rated = finishes.join(ratings.select("driver_id", "rating"), "driver_id", "left")
     rated = rated.withColumn("rating", F.expr(f"coalesce(rating, {INITIAL_RATING})"))
-    fields = with_group_totals(rated, ["race_id"], F.expr("sum(rating) AS field_total"))
+    if crowded:
+        fields = with_group_totals(rated, ["race_id"], F.expr("sum(rating) AS field_total"))
+    else:
+        field = Window.partitionBy("race_id")
+        fields = rated.withColumn("field_total", F.sum("rating").over(field))
     expected = f"1 / (1 + pow(10, ((field_total - rating) / rivals - rating) / {RATING_SCALE}))"
     played = fields.selectExpr("driver_id", "rating", f"actual - {expected} AS surprise")
     return (

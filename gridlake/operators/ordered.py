@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridlake.operators.joins import join_groups
@@ -190,10 +190,14 @@ def median_by_group(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame
     )
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """Return the size of the largest group that one task may sort."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def _crowded_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     sizes = rows.groupBy(*by).agg(F.expr("count(*) AS _rows"))
-    return sizes.where(f"_rows > {limit}").drop("_rows")
+    return sizes.where(f"_rows > {max_group_rows(rows.sparkSession)}").drop("_rows")
 
 
 def _scan_whole(

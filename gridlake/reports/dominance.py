@@ -1,4 +1,4 @@
-"""Who dominated, judged by the mean score of their top-ten finishes.
+"""Who dominated, measured by the mean score of their top-ten finishes.
 
 Every function reads the scored mart. `total_races` therefore counts top-ten finishes, not starts,
 and so do the thresholds. Competitors are grouped by name, so namesakes are added together.

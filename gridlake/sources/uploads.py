@@ -56,7 +56,7 @@ def parse_untyped_csv(uploads: DataFrame, feed: Feed) -> DataFrame:
     return parsed.selectExpr("record.*", "string(file_date) AS file_date")
 
 
-def judge_result_lines(uploads: DataFrame) -> DataFrame:
+def validate_result_lines(uploads: DataFrame) -> DataFrame:
     """Give each non-blank uploaded result line the `reason` to reject it, or null to accept it.
 
     The reasons, in order: `malformed` JSON, a `bad_key` that is missing or no integer, and
@@ -82,16 +82,16 @@ def judge_result_lines(uploads: DataFrame) -> DataFrame:
 def screen_result_lines(uploads: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Sort uploaded result lines into a clean output and a quarantine, and return the two.
 
-    One pass writes both, as `verdict=clean` and `verdict=quarantine` within a new folder.
+    One pass writes both, as `outcome=clean` and `outcome=quarantine` within a new folder.
     """
-    judged = judge_result_lines(uploads).selectExpr(
-        "*", "IF(reason IS NULL, 'clean', 'quarantine') AS verdict"
+    validated = validate_result_lines(uploads).selectExpr(
+        "*", "IF(reason IS NULL, 'clean', 'quarantine') AS outcome"
     )
-    judged.write.partitionBy("verdict").parquet(folder)
-    stored = uploads.sparkSession.read.schema(judged.schema).parquet(folder)
+    validated.write.partitionBy("outcome").parquet(folder)
+    stored = uploads.sparkSession.read.schema(validated.schema).parquet(folder)
     return (
-        stored.where("verdict = 'clean'").drop("verdict", "reason"),
-        stored.where("verdict = 'quarantine'").drop("verdict"),
+        stored.where("outcome = 'clean'").drop("outcome", "reason"),
+        stored.where("outcome = 'quarantine'").drop("outcome"),
     )
 
 

@@ -50,12 +50,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(located).getLength()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, if absent."""
-    files, located = _locate(spark, folder)
-    files.mkdirs(located)
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
     files, located = _locate(spark, target)

@@ -23,7 +23,8 @@ from gridlake.operators.merge import upsert
 from gridlake.sources.feeds import ddl
 from gridlake.tables.database import Database, sql_literal
 
-Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+# Called as `combine(target, source, keys, source_rows=...)`, like the upserts of `operators.merge`.
+Combine = Callable[..., DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -56,7 +57,7 @@ class Footprint:
     """What merging some rows would do to the partitions of a table.
 
     Attributes:
-        incoming: The partitions that the rows fall in, each with its number of rows.
+        incoming: The partitions that the rows fall in, each with its number of keys.
         vacated: The partitions that a stored row would leave for another.
         emptied: Those of `vacated` that would have no row left.
         stored: The rows that stay in each touched partition, if they were counted on the way.
@@ -64,10 +65,10 @@ class Footprint:
     """
 
     incoming: Counter
-    vacated: frozenset = frozenset()
-    emptied: frozenset = frozenset()
-    stored: Counter | None = None
-    ambiguous: bool = False
+    vacated: frozenset
+    emptied: frozenset
+    stored: Counter | None
+    ambiguous: bool
 
 
 class AmbiguousMerge(ValueError):
@@ -205,15 +206,19 @@ class Table:
         sizes = footprint.incoming
         if not self._is_new():
             target = self.read(footprint.vacated.union(footprint.incoming))
+            source = combine(target, self._typed(source), self.spec.keys, source_rows=sizes.total())
             sizes = sizes + (footprint.stored or self.partitions_of(target))
-            source = combine(target, self._typed(source), self.spec.keys)
         self._write(source, sizes)
         self.drop_partitions(footprint.emptied)
 
     def replace_groups(self, rows: DataFrame, by: str) -> None:
         """Replace all stored rows of each `by` value in `rows`. `by` must decide the partition."""
-        footprint = Footprint(incoming=self.partitions_of(rows))
-        self.merge_within(footprint, rows, lambda old, new, _: _without(old, new, by).union(new))
+        sizes = self.partitions_of(rows)
+        if not self._is_new():
+            target = self.read(sizes)
+            rows = _without(target, rows, by).union(self._typed(rows))
+            sizes = sizes + self.partitions_of(target)
+        self._write(rows, sizes)
 
     def delete_groups(self, rows: DataFrame, by: str) -> None:
         """Delete all stored rows of each `by` value in `rows`. `by` must decide the partition."""

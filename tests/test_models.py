@@ -100,7 +100,10 @@ def test_finish_rank_matches_twenty_power_steps(spark, folder):
     assert_rows(queries.driver_finish_rank(spark, folder), zip(drivers, links.sum(axis=0), scores))
 
 
-def test_ratings_match_a_season_by_season_loop(spark, awkward):
+@pytest.mark.parametrize("fields", ["small", "crowded"])
+def test_ratings_match_a_season_by_season_loop(spark, awkward, request, fields):
+    if fields == "crowded":
+        request.getfixturevalue("crowded")
     results = stated(awkward, "calendar_results").to_pylist()
     placed = [car for car in results if car["positionOrder"] is not None]
     ratings, expected = defaultdict(lambda: 1500.0), []

@@ -12,6 +12,7 @@ from gridlake import storage
 from gridlake.analytics import queries as analytics
 from gridlake.operators.joins import with_group_totals
 from gridlake.operators.keys import last_by_key
+from gridlake.operators.merge import MAX_BROADCAST_KEYS, upsert_newest
 from gridlake.plans import history
 from gridlake.quality import queries as quality
 from gridlake.reports import queries as reports
@@ -19,7 +20,7 @@ from gridlake.session import run_together, scoped_settings
 from gridlake.sources import queries as sources
 from gridlake.sources.archive import Archive
 from gridlake.tables.schemas import RACE_RESULTS
-from tests.compare import local_path
+from tests.compare import assert_same_table, local_path
 
 
 @pytest.fixture
@@ -81,6 +82,21 @@ def test_a_preview_is_cut_before_the_shuffle(spark, sample, plan_of):
     assert "row_number(), 5, Partial" in plan_of(quality.preview_races(spark, sample))
 
 
+def test_a_merge_broadcasts_few_keys_and_shuffles_once_for_many(spark, plan_of):
+    target, source = (
+        storage.materialize(spark.range(size).selectExpr("id AS key", f"{size} AS version"))
+        for size in (1000, 10)
+    )
+    few, many = (
+        upsert_newest(target, source, ["key"], "version", source_rows)
+        for source_rows in (MAX_BROADCAST_KEYS, MAX_BROADCAST_KEYS + 1)
+    )
+    assert_same_table(few, many)
+    assert "SortMergeJoin" not in plan_of(few, "simple")
+    assert "Broadcast" not in plan_of(many, "simple")
+    assert plan_of(many, "simple").count("ReusedExchange") == 2
+
+
 def test_a_hot_group_is_split_when_it_meets_its_totals(spark, plan_of):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -74,7 +74,7 @@ def test_every_line_of_garbage_gives_exactly_one_row(upload, feed):
     lines = [line for line in re.split(r"\r?\n", body) if line.strip(" ")]
     files = upload(feed, body)
     assert uploads.parse_uploads(files, feed).toArrow().num_rows == len(lines)
-    assert uploads.judge_result_lines(files).where("reason IS NULL").isEmpty()
+    assert uploads.validate_result_lines(files).where("reason IS NULL").isEmpty()
     assert uploads.observed_json_fields(files, [feed]).count() < 10
 
 

@@ -80,8 +80,9 @@ def test_one_key_sent_to_two_partitions_is_ambiguous(database, notes):
 
 
 def test_a_merge_that_fails_while_writing_leaves_the_table_whole(database, notes):
-    def failing(target, source, keys):
-        return upsert(target, source, keys).withColumn("note", F.raise_error("task lost"))
+    def failing(target, source, keys, source_rows):
+        merged = upsert(target, source, keys, source_rows)
+        return merged.withColumn("note", F.raise_error("task lost"))
 
     table = Table(database, BY_BLOCK)
     table.merge(notes((1, 2020, "a")))
