@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.operators.joins import join_groups, with_group_totals
-from gridlake.storage import materialize
+from gridlake.storage import materialize, release
 
 HOPS_PER_PASS = 4
 PAGE_RANK_STEPS_PER_PASS = 5
@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = materialize(links.distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links, superseded = materialize(_small_star(_large_star(links))), links
+        release(superseded)
     return links.selectExpr("high AS node", "low AS component")
 
 

@@ -1,4 +1,4 @@
-"""Joins between rows and summaries of their own groups."""
+"""Joins that stay safe when a key is hot or a side is larger than expected."""
 
 from __future__ import annotations
 
@@ -7,6 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure stored rows of plain columns, and have them broadcast if they are small enough.
+
+    Spark guesses sizes from files, which understates whatever compresses well.
+    """
+    texts = [F.octet_length(rows[name]) for name, kind in rows.dtypes if kind == "string"]
+    width = sum((F.coalesce(text, F.lit(0)) for text in texts), F.lit(8 * (len(rows.columns) + 1)))
+    size = rows.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -7,9 +7,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     """Return the Hadoop file system that serves `path`, and the path in Hadoop's form."""
@@ -117,21 +120,27 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
-    return _store(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder, mode="append", partitionBy=partition_by)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _SCRATCH_TABLES[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _SCRATCH_TABLES.pop(table, None):
+            files, own_folder = _locate(table.sparkSession, folder)
+            files.delete(own_folder, True)
+            files.cancelDeleteOnExit(own_folder)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize rows for the length of a block, so that a long-running job leaves none behind."""
-    folder = scratch_folder(rows.sparkSession, "staged")
-    files, own_folder = _locate(rows.sparkSession, folder)
+    table = materialize(rows)
     try:
-        yield _store(rows, folder)
+        yield table
     finally:
-        files.delete(own_folder, True)
-        files.cancelDeleteOnExit(own_folder)
-
-
-def _store(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(folder, mode="append", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        release(table)
