@@ -19,6 +19,22 @@ def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def count_copies(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Return each distinct row of two tables with its `left_rows` and `right_rows`; nulls match."""
+    sides = left.selectExpr("*", "true AS _left").unionByName(
+        right.selectExpr("*", "false AS _left")
+    )
+    return sides.groupBy(*left.columns).agg(
+        F.expr("count_if(_left) AS left_rows"), F.expr("count_if(NOT _left) AS right_rows")
+    )
+
+
+def checksum(rows: DataFrame) -> tuple:
+    """Return the number of rows and the sum of their hashes, which no reordering changes."""
+    hashed = "CAST(xxhash64(to_json(struct(*)), *) AS DECIMAL(38))"
+    return tuple(rows.selectExpr("count(*)", f"sum({hashed})").first())
+
+
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return counts, mean, sample standard deviation and range of numeric columns, in one scan."""
     profiles = [

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.operators.snapshots import Dimension, SnapshotHistory
-from gridlake.operators.summaries import union_labelled
+from gridlake.operators.summaries import union_all, union_labelled
+from gridlake.session import split_hot_keys
 from gridlake.sources.feeds import DIMENSION_KEYS, DIMENSIONS, FEEDS, Feed
+from gridlake.sources.raw import RawZone
+from gridlake.storage import exists, materialize
 
 UPLOADS_SCHEMA = "fileId BIGINT, feed STRING, file_name STRING, body STRING, file_date DATE"
 
@@ -28,7 +31,7 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+        self.spark = split_hot_keys(spark)
         self.folder = str(folder).rstrip("/")
         self._rows: dict[Feed, DataFrame] = {}
         self._dates: dict[Feed, list[date]] = {}
@@ -49,6 +52,13 @@ class Archive:
         reader = self.spark.read.schema(UPLOADS_SCHEMA)
         return reader.parquet(f"{self.folder}/landing_files.parquet")
 
+    def race_clubs(self) -> DataFrame | None:
+        """Read the `club_id` that holds each `race_id`, if the archive has that register."""
+        path = f"{self.folder}/race_clubs.parquet"
+        if not exists(self.spark, path):
+            return None
+        return self.spark.read.parquet(path).selectExpr("raceId AS race_id", "clubId AS club_id")
+
     def dates(self, *feeds: Feed) -> list[date]:
         """List in order the dates on which any of the feeds was delivered.
 
@@ -89,3 +99,24 @@ class Archive:
         """Read one delivery of a feed, just as its raw files would give it."""
         rows = self.rows(feed).where(F.col("file_date") == file_date)
         return feed.as_delivered(rows.drop("file_date"))
+
+
+class RawArchive(Archive):
+    """The deliveries of a raw zone, seen as an archive. Each feed is parsed once, on first use."""
+
+    def __init__(self, raw: RawZone) -> None:
+        super().__init__(raw.spark, raw.root)
+        self.raw = raw
+        delivered = {file_date: raw.delivered(file_date) for file_date in raw.dates()}
+        self._dates = {feed: [day for day in delivered if feed in delivered[day]] for feed in FEEDS}
+
+    def rows(self, feed: Feed) -> DataFrame:
+        """Read all deliveries of a feed, with the delivered field names."""
+        if feed not in self._rows:
+            none = self.spark.createDataFrame([], archive_schema(feed)).limit(0)
+            sent = [
+                self.raw.read(feed, day).withColumn("file_date", F.lit(day))
+                for day in self._dates[feed]
+            ]
+            self._rows[feed] = materialize(union_all([none, *sent]))
+        return self._rows[feed]

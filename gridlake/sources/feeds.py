@@ -33,9 +33,9 @@ JSON_DIALECT = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-# The CSV feeds with a header hold free text, so a quoted field may span lines. Such files and JSON
-# documents are read by one task each; the other two formats also split within a file.
-CSV_WITH_HEADER = FileFormat("csv", {**CSV_DIALECT, "header": "true", "multiLine": "true"})
+# CSV is read line by line, so that a damaged line spoils no other. A JSON document is read by one
+# task; the other formats also split within a file.
+CSV_WITH_HEADER = FileFormat("csv", {**CSV_DIALECT, "header": "true"})
 CSV_LINES = FileFormat("csv", CSV_DIALECT)
 JSON_LINES = FileFormat("json", JSON_DIALECT)
 JSON_DOCUMENTS = FileFormat("json", {**JSON_DIALECT, "multiLine": "true"})

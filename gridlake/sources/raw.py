@@ -2,26 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake import storage
-from gridlake.sources.feeds import CSV_LINES, CSV_WITH_HEADER, FEEDS, JSON_DOCUMENTS, Feed
+from gridlake.operators.summaries import union_all
+from gridlake.sources.feeds import FEEDS, JSON_DOCUMENTS, Feed
 
 # A file that cannot be split is read by a single task, so such files are written small.
 ROWS_PER_DOCUMENT = 10_000
-ROWS_PER_HEADED_CSV = 500_000
+
+# The subfolder of a CSV feed for rows that hold a line break. Only there may a field span lines.
+MULTILINE = "multiline"
 
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_files(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """Read a file or folder against a feed's schema. A mistyped value becomes null."""
-    return spark.read.load(path, feed.format.source, feed.schema, **feed.format.options)
+    """Read a file or folder against a feed's schema. A mistyped value becomes null.
+
+    A damaged line costs one row. A JSON document that is cut off would cost all of its rows, so
+    reading it is an error.
+    """
+    rows = union_all(
+        spark.read.load(part, feed.format.source, feed.schema, **options)
+        for part, options in file_parts(spark, feed, path).items()
+    )
+    if feed.format is JSON_DOCUMENTS:
+        readable = " OR ".join(f"{name} IS NOT NULL" for name in feed.fields)
+        problem = "raise_error(concat('unreadable JSON document: ', _metadata.file_path))"
+        rows = rows.where(f"IF({readable}, true, {problem})")
+    return rows
+
+
+def file_parts(spark: SparkSession, feed: Feed, path: str) -> dict[str, Mapping[str, str]]:
+    """Return each path under which a feed has files, with the options that read them."""
+    parts = {path: feed.format.options}
+    if feed.format.source == "csv" and storage.find(spark, path, MULTILINE):
+        parts[f"{path}/{MULTILINE}"] = {**feed.format.options, "multiLine": "true", "lineSep": "\n"}
+    return parts
 
 
 def write_files(rows: DataFrame, feed: Feed, folder: str, split_by: Sequence[str] = ()) -> None:
@@ -30,19 +53,28 @@ def write_files(rows: DataFrame, feed: Feed, folder: str, split_by: Sequence[str
     if feed.format is JSON_DOCUMENTS:
         documents = _as_documents(rows, feed, split_by)
         documents.write.partitionBy(*split_by).option("maxRecordsPerFile", 1).text(folder)
-        return
-    if feed.format is CSV_LINES:
-        rows = rows.withColumns({name: _one_line(name) for name in feed.fields_of_type("STRING")})
-    writer = rows.write.partitionBy(*split_by).options(**feed.format.options, **_KEEP_SPACES)
-    if feed.format is CSV_WITH_HEADER:
-        writer = writer.option("maxRecordsPerFile", ROWS_PER_HEADED_CSV)
-    writer.save(folder, feed.format.source)
-
-
-def _one_line(field: str) -> Column:
-    """Refuse text with a line break, which a splittable file would read back as two rows."""
-    problem = f"raise_error('{field} holds a line break, which this format cannot carry')"
-    return F.expr(rf"IF(contains({field}, '\n') OR contains({field}, '\r'), {problem}, {field})")
+    elif feed.format.source == "csv":
+        _write_csv(rows, feed, folder, split_by)
+    else:
+        rows.write.partitionBy(*split_by).options(**feed.format.options).json(folder)
+
+
+def _write_csv(rows: DataFrame, feed: Feed, folder: str, split_by: Sequence[str]) -> None:
+    """Write both kinds of row in one scan, and then put those with line breaks below the others."""
+    spark = rows.sparkSession
+    folder = storage.absolute(spark, folder)
+    if storage.exists(spark, folder):
+        raise FileExistsError(folder)
+    draft = f"{storage.scratch_folder(spark, 'csv', folder.rpartition('/')[0])}/files"
+    texts = F.concat_ws("", *feed.fields_of_type("STRING"))
+    writer = rows.withColumn("broken", texts.contains("\n") | texts.contains("\r")).write
+    writer = writer.options(**feed.format.options, **_KEEP_SPACES)
+    writer.partitionBy(*split_by, "broken").csv(draft)
+    for broken, place in (("false", ""), ("true", f"/{MULTILINE}")):
+        for part in storage.find(spark, draft, "*/" * len(split_by) + f"broken={broken}"):
+            subfolders = part.removeprefix(draft).rpartition("/")[0]
+            storage.move(spark, part, f"{folder}{subfolders}{place}")
+    storage.touch(spark, f"{folder}/_SUCCESS")
 
 
 def _as_documents(rows: DataFrame, feed: Feed, split_by: Sequence[str]) -> DataFrame:
@@ -76,11 +108,22 @@ class RawZone:
         """Return where a feed lies within a delivery."""
         return f"{self.root}/{file_date}/{feed.path}"
 
+    def dates(self) -> list[date]:
+        """List in order the dates that have a folder."""
+        folders = storage.find(self.spark, self.root, "????-??-??")
+        return sorted(date.fromisoformat(folder.rpartition("/")[2]) for folder in folders)
+
     def delivered(self, file_date: date, feeds: Sequence[Feed] = FEEDS) -> list[Feed]:
-        """List which of the feeds came with a delivery; none if its folder is missing."""
+        """List which of the feeds came with a delivery; none if it is missing or withdrawn."""
+        if storage.exists(self.spark, f"{self.root}/withdrawn/{file_date}"):
+            return []
         present = storage.list_names(self.spark, f"{self.root}/{file_date}")
         return [feed for feed in feeds if feed.path in present]
 
+    def withdraw(self, file_date: date) -> None:
+        """Record that a delivery was retracted. Its files stay, but count as missing."""
+        storage.touch(self.spark, f"{self.root}/withdrawn/{file_date}")
+
     def read(self, feed: Feed, file_date: date) -> DataFrame:
         """Read one feed of one delivery."""
         return read_files(self.spark, feed, self.path(feed, file_date))

@@ -6,17 +6,18 @@ WITH documents AS (
     FROM landing_files
     WHERE feed IN ('pit_stops', 'qualifying') AND regexp_matches(body, '\S')
 ), items AS (
-    SELECT feed, file_date, file_name,
-           unnest(CASE json_type(document) WHEN 'ARRAY' THEN document -> '$[*]'
-                                           ELSE [document] END) AS item
-    FROM documents
+    SELECT feed, file_date, fileId, file_name, unnest(parts) AS item,
+           generate_subscripts(parts, 1)::INT AS line_no
+    FROM (SELECT *, CASE json_type(document) WHEN 'ARRAY' THEN document -> '$[*]'
+                                             ELSE [document] END AS parts
+          FROM documents)
 ), records AS (
     SELECT feed, file_date, fileId, line_no, line,
            CASE WHEN json_type(TRY_CAST(line AS JSON)) = 'OBJECT' THEN line END AS record
     FROM uploaded_lines
     WHERE feed IN ('constructors', 'drivers', 'results')
     UNION ALL BY NAME
-    SELECT feed, file_date, file_name, item::VARCHAR AS record
+    SELECT feed, file_date, fileId, line_no, file_name, item::VARCHAR AS record
     FROM items
     WHERE item IS NULL OR json_type(item) = 'OBJECT'
 )

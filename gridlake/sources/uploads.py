@@ -1,8 +1,8 @@
 """Parsing uploaded files that are held as text, one file per row of a table.
 
 Uploads have the columns `fileId`, `feed`, `file_name`, `body` and `file_date`. They are parsed
-where they are read, by Spark's own CSV and JSON parsers and without a shuffle. Bad input never
-fails: a bad value becomes null on its own, and an unreadable line or document is one row of nulls.
+where they are read, by built-in functions and without a shuffle. Bad input never fails: a bad value
+becomes null on its own, and an unreadable line or document is one row of nulls.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.session import scoped_settings
 from gridlake.sources.feeds import (
-    CSV_DIALECT,
     CSV_WITH_HEADER,
     JSON_DIALECT,
     JSON_DOCUMENTS,
@@ -21,21 +21,37 @@ from gridlake.sources.feeds import (
     Feed,
     ddl,
 )
+from gridlake.storage import materialize
+
+# A quoted CSV field ends at a quote that precedes a comma or, if none closes it, with its line.
+_QUOTED = r'"((?:[^"]++|"")*+)(?:"(?=,|\z)|\z)'
+
+# How a CSV field must be written to count as a value of each type.
+_INTEGER = r"[+-]?[0-9]+"
+_WRITTEN_AS = {
+    "INT": _INTEGER,
+    "BIGINT": _INTEGER,
+    "DOUBLE": r"[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?",
+    "DATE": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
 
-_PARSER_MAX_FIELDS = 20_480
 _LINES = r"split(body, '\r?\n')"
 _FILLED_LINES = f"filter({_LINES}, line -> trim(line) != '')"
 
 
 def parse_uploads(uploads: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    """Parse a feed's uploads against its schema, adding the `keep` columns and `file_date`."""
+    """Parse a feed's uploads against its schema, adding `keep` and `file_date`.
+
+    `keep` holds SQL over the file's columns, the `offset` of the record in its file, and the
+    `record` itself, which is null if it was unreadable.
+    """
     files = uploads.where(F.col("feed") == feed.name)
     if feed.format is JSON_DOCUMENTS:
         records = _document_objects(files)
     else:
         records = _filled_lines(files, skip=1 if feed.format is CSV_WITH_HEADER else 0)
     if feed.format.source == "csv":
-        parsed = records.withColumn("record", _from_csv("line", feed.fields))
+        parsed = _with_csv(records, feed.fields)
     else:
         parsed = _with_json(records, "record", "line", f"STRUCT<{feed.schema}>")
     fractions = feed.fields_of_type("FLOAT", "DOUBLE")
@@ -52,8 +68,7 @@ def parse_untyped_csv(uploads: DataFrame, feed: Feed) -> DataFrame:
     """Split every line of a CSV feed's uploads, headers too, into text columns `_c0`, `_c1`, ..."""
     fields = {f"_c{index}": "STRING" for index in range(len(feed.fields))}
     lines = _filled_lines(uploads.where(F.col("feed") == feed.name))
-    parsed = lines.withColumn("record", _from_csv("line", fields))
-    return parsed.selectExpr("record.*", "string(file_date) AS file_date")
+    return _with_csv(lines, fields).selectExpr("record.*", "string(file_date) AS file_date")
 
 
 def validate_result_lines(uploads: DataFrame) -> DataFrame:
@@ -97,6 +112,12 @@ def screen_result_lines(uploads: DataFrame, folder: str) -> tuple[DataFrame, Dat
 
 def observed_json_fields(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Count the top-level fields and value types in JSON-lines uploads, declared or not."""
+    # As in the typed readers, the last value of a repeated field counts.
+    with scoped_settings(uploads.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(_count_fields(uploads, feeds))
+
+
+def _count_fields(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     declared = [f"{feed.name}.{name}" for feed in feeds for name in feed.fields]
     lines = _filled_lines(uploads.where(F.col("feed").isin([feed.name for feed in feeds])))
     members = """IF(try_variant_get(parsed, '$.complete', 'BOOLEAN'),
@@ -122,24 +143,41 @@ def _document_objects(files: DataFrame) -> DataFrame:
     """Give one `line` per object of a document that is an array, and any other document whole."""
     parsed = _with_json(files.where(r"body RLIKE r'\S'"), "items", "body", "ARRAY<STRING>")
     objects = "coalesce(filter(items, item -> startswith(item, '{')), array(body))"
-    return parsed.selectExpr("* EXCEPT (body, items)", f"explode({objects}) AS line")
-
-
-def _from_csv(line: str, fields: Mapping[str, str]) -> Column:
-    """Parse a CSV line. Spark fails on thousands of surplus fields, so a long line sheds them."""
-    declared = rf'(?s)\A((?:(?:"[^"]*+")*+[^,]*+,){{{len(fields)}}}).*'
-    fitted = f"""IF(octet_length({line}) < {_PARSER_MAX_FIELDS}, {line},
-                    regexp_replace({line}, r'{declared}', '$1'))"""
-    return F.from_csv(F.expr(fitted), ddl(fields), CSV_DIALECT)
+    return parsed.selectExpr("* EXCEPT (body, items)", f"posexplode({objects}) AS (offset, line)")
+
+
+def _with_csv(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add each `line` as a typed `record`, by one rule for lines of any length."""
+    unquoted = rf"""IF(f RLIKE r'\A{_QUOTED}',
+                       replace(regexp_extract(f, r'{_QUOTED}', 1), '""', '"'), f)"""
+    quote_aware = rf"regexp_extract_all(',' || line, r',({_QUOTED}|[^,]*+)', 1)"
+    texts = f"""IF(contains(line, '"'),
+                   transform(slice({quote_aware}, 1, {len(fields)}), f -> {unquoted}),
+                   split(line, ',', {len(fields) + 1}))"""
+
+    def typed(text: str, kind: str) -> str:
+        if kind == "STRING":
+            return f"nullif({text}, '')"
+        return rf"IF({text} RLIKE r'\A{_WRITTEN_AS[kind]}\z', try_cast({text} AS {kind}), NULL)"
+
+    record = [
+        f"{typed(f'get(texts, {place})', kind)} AS {name}"
+        for place, (name, kind) in enumerate(fields.items())
+    ]
+    return lines.withColumn("texts", F.expr(texts)).withColumn(
+        "record", F.expr(f"struct({', '.join(record)})")
+    )
 
 
 def _enveloped(text: str) -> Column:
     """Wrap JSON text as the `value` of an object whose last member is `complete`.
 
     Spark's parsers stop after the first value and ignore what follows it. They reach that last
-    member only if the text was one whole value and nothing more.
+    member only if a comma follows the value, and the text makes an array of one only if none does.
+    Both hold just for a text that is one whole value and nothing more.
     """
-    return F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone, F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}')))
 
 
 def _with_json(rows: DataFrame, name: str, text: str, kind: str) -> DataFrame:

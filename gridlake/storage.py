@@ -40,11 +40,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(located))
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """List the paths under a folder that match a glob pattern."""
+def find(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """Return the paths under a folder that match a glob pattern, each with its size in bytes."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     files, located = _locate(spark, f"{literal}/{pattern}")
-    return [entry.getPath().toString() for entry in files.globStatus(located) or []]
+    return {entry.getPath().toString(): entry.getLen() for entry in files.globStatus(located) or []}
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -63,6 +63,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file and its folders, unless the file is there already."""
+    files, located = _locate(spark, path)
+    files.createNewFile(located)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It is written under a hidden name first, so it appears whole."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"

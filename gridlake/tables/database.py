@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake import storage
 from gridlake.sources.feeds import Feed
+from gridlake.sources.raw import file_parts
+
+# The name of an empty file in each folder that the library made, followed by the application's id.
+_MARKER = "_made_by_gridlake_in_"
 
 
 def sql_literal(value: object) -> str:
@@ -47,49 +52,60 @@ class Database:
         return f"{self.name}.{_identifier(table)}"
 
     def create(self) -> None:
-        """Create the database if the catalog lacks it, noting whether its folder is new."""
-        comment = "" if storage.exists(self.spark, self.location) else self._made_here
+        """Create the database if the catalog lacks it, and mark its folder if that is new."""
+        if not storage.exists(self.spark, self.location):
+            storage.touch(self.spark, self._own_marker)
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.name} COMMENT {sql_literal(comment)} "
-            f"LOCATION {sql_literal(self.location)}"
+            f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {sql_literal(self.location)}"
         )
 
     def check_resettable(self) -> None:
-        """Raise PermissionError unless the database is absent or this application made its folder.
-
-        A drop takes the whole folder with it, so discarding older data is left to its owner.
-        """
-        catalog = self.spark.catalog
+        """Raise PermissionError unless the database is absent or this library made its folder."""
+        spark, catalog = self.spark, self.spark.catalog
         if catalog.databaseExists(self.name):
-            resettable = catalog.getDatabase(self.name).description == self._made_here
-        else:
-            resettable = not storage.exists(self.spark, self.location)
-        if not resettable:
-            raise PermissionError(
-                f"{self.location} was not made by this application; to discard it, "
-                f"run DROP DATABASE {self.name} CASCADE yourself"
-            )
+            known_at = storage.absolute(spark, catalog.getDatabase(self.name).locationUri)
+            if known_at != storage.absolute(spark, self.location):
+                raise PermissionError(f"the database {self.name} belongs to {known_at}")
+        if storage.exists(spark, self.location):
+            if not storage.find(spark, self.location, f"{_MARKER}*"):
+                raise PermissionError(f"{self.location} is not a layer that gridlake made")
 
     def reset(self) -> None:
-        """Drop the database with its tables and their data, and create it again, empty."""
+        """Drop the database with its tables, and create it again at the same location, empty.
+
+        Its files are deleted only if this application made the folder. An older one is kept
+        beside it as `<location>.retired-<time>`, for its owner to discard.
+        """
         self.check_resettable()
+        if storage.exists(self.spark, self._own_marker):
+            self.create()
+        elif storage.exists(self.spark, self.location):
+            retired = f"{self.location}.retired-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
+            storage.move(self.spark, self.location, retired)
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
         self.create()
 
     def register_feed(self, feed: Feed, path: str) -> str:
-        """Define, or define again, an external table over a feed's raw files. Return its name."""
+        """Define, or define again, an external table over a feed's raw files. Return its name.
+
+        CSV rows that span lines need other options. If there are any, the name is that of a view
+        over the external tables `<name>_part0` and `<name>_part1`.
+        """
         self.create()
-        table = self.qualified(feed.name)
-        catalog = self.spark.catalog
-        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
-            raise PermissionError(f"{table} is not external, so replacing it would delete its data")
-        options = ", ".join(f"{k} {sql_literal(v)}" for k, v in feed.format.options.items())
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({feed.schema}) USING {feed.format.source} "
-            f"OPTIONS ({options}) LOCATION {sql_literal(path)}"
-        )
-        return table
+        name, parts = self.qualified(feed.name), file_parts(self.spark, feed, path)
+        tables = [name] if len(parts) == 1 else [f"{name}_part{n}" for n in range(len(parts))]
+        for table in dict.fromkeys([name, *tables]):
+            self._forget(table)
+        for table, (folder, options) in zip(tables, parts.items()):
+            listed = ", ".join(f"{key} {sql_literal(value)}" for key, value in options.items())
+            self.spark.sql(
+                f"CREATE TABLE {table} ({feed.schema}) USING {feed.format.source} "
+                f"OPTIONS ({listed}) LOCATION {sql_literal(folder)}"
+            )
+        if tables != [name]:
+            rows = " UNION ALL ".join(f"SELECT * FROM {table}" for table in tables)
+            self.spark.sql(f"CREATE VIEW {name} AS {rows}")
+        return name
 
     def save_managed(self, table: str, rows: DataFrame) -> DataFrame:
         """Store a query as a managed Parquet table, replacing any of that name. Read it back."""
@@ -105,6 +121,14 @@ class Database:
         rows.write.saveAsTable(self.qualified(table), "parquet", path=path)
         return self.spark.table(self.qualified(table))
 
+    def _forget(self, table: str) -> None:
+        """Take a view or an external table out of the catalog, which leaves all files."""
+        if self.spark.catalog.tableExists(table):
+            kind = self.spark.catalog.getTable(table).tableType
+            if kind not in ("EXTERNAL", "VIEW"):
+                raise PermissionError(f"{table} is not external, so a drop would delete its data")
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+
     @property
-    def _made_here(self) -> str:
-        return f"Created by gridlake in application {self.spark.sparkContext.applicationId}"
+    def _own_marker(self) -> str:
+        return f"{self.location}/{_MARKER}{self.spark.sparkContext.applicationId}"

@@ -187,7 +187,7 @@ def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
         return {
             **dict(zip(("raceId", "driverId", "lap"), key)),
             "position": pick(None, 1, 2, 5),
-            "time": pick(None, "", "\\N", '1,"2"', " 1:00.000"),
+            "time": pick(None, "", "\\N", '1,"2"', " 1:00.000", "1:30.000\r"),
             "milliseconds": pick(*[100] * 12, 101, 104, 107, 108, pick(None, 0, 99, 2**31 - 1)),
         }
 

@@ -62,10 +62,51 @@ def test_any_text_survives_landing(spark, tmp_path, feed):
     assert_same_table(raw.read_files(spark, feed, str(tmp_path / "feed")), rows)
 
 
-def test_a_line_break_in_a_lap_is_refused_rather_than_split(spark, tmp_path):
-    laps = spark.createDataFrame([(1, 1, 1, 1, "1:30\n.000", 1)], feeds.LAP_TIMES.schema)
-    with pytest.raises(Exception, match="line break"):
-        raw.write_files(laps, feeds.LAP_TIMES, str(tmp_path / "laps"))
+@pytest.mark.parametrize("times", [["1:30\n.000"], ["1:30.000\r", "1:31.000"]])
+def test_a_line_break_in_a_lap_survives_landing(spark, database, tmp_path, times):
+    laps = spark.createDataFrame([(1, 1, 1, 1, time, 1) for time in times], feeds.LAP_TIMES.schema)
+    folder = str(tmp_path / "laps")
+    raw.write_files(laps, feeds.LAP_TIMES, folder)
+    assert_same_table(raw.read_files(spark, feeds.LAP_TIMES, folder), laps)
+    for _ in range(2):
+        assert_same_table(spark.table(database.register_feed(feeds.LAP_TIMES, folder)), laps)
+
+
+@pytest.mark.parametrize(("header_end", "first_name"), [("\n", '"Unclosed'), ("\r\n", "Plain")])
+def test_a_damaged_line_spoils_no_other_row_of_a_calendar(deliver, header_end, first_name):
+    lines = [f"{n},2020,1,1,{'Cup' if n else first_name},2020-05-03,\\N,u" for n in range(100)]
+    body = ",".join(feeds.RACES.fields) + header_end + "\n".join(lines)
+    assert_rows(deliver(feeds.RACES, WEEK_1, body).select("race_id"), zip(range(100)))
+
+
+def test_a_raw_document_that_is_cut_off_fails_its_load(lake, deliver):
+    with pytest.raises(Exception, match="unreadable JSON document: .*pit_stops.json"):
+        deliver(feeds.PIT_STOPS, WEEK_1, '[{"raceId": 1, "lap": 3},\n{"raceId": 1, "la')
+    assert not lake.table(feeds.PIT_STOPS).exists()
+
+
+def test_short_and_long_csv_lines_parse_alike(upload):
+    fields = ["a," * 50, "a," * 15_000, 'a""' * 15_000]
+    lines = [f'1,"{field}' for field in fields]
+    lines += [f'1,"{field}",x' + ",y" * 30_000 for field in fields]
+    parsed = uploads.parse_untyped_csv(upload(feeds.CIRCUITS, "\n".join(lines)), feeds.CIRCUITS)
+    expected = [(field.replace('""', '"'), third) for third in (None, "x") for field in fields]
+    assert_rows(parsed.select("_c1", "_c2"), expected)
+
+
+def test_text_after_a_json_object_makes_the_line_malformed(upload):
+    whole = '{"resultId":1,"raceId":2,"driverId":3,"constructorId":4}'
+    lines = [whole + rest for rest in (',"points":5', ',"complete":true}', "]", ",1")]
+    files = upload(feeds.RESULTS, "\n".join(lines))
+    assert_rows(uploads.validate_result_lines(files).select("reason"), [("malformed",)] * 4)
+    assert_rows(uploads.parse_uploads(files, feeds.RESULTS).select("resultId"), [(None,)] * 4)
+    assert uploads.observed_json_fields(files, [feeds.RESULTS]).isEmpty()
+
+
+def test_drift_counts_an_object_with_a_repeated_field_once(upload):
+    files = upload(feeds.RESULTS, '{"resultId":1,"x":1,"x":2}')
+    seen = uploads.observed_json_fields(files, [feeds.RESULTS])
+    assert_rows(seen.select("field", "records"), [("resultId", 1), ("x", 1)])
 
 
 @pytest.mark.parametrize("feed", [feeds.LAP_TIMES, feeds.DRIVERS, feeds.RESULTS])
@@ -131,9 +172,9 @@ def test_a_bad_csv_field_is_null_on_its_own(upload):
 
 
 def test_a_coordinate_must_be_a_finite_number(upload):
-    body = "header\n1,,,,,NaN,Inf\n2,,,,,-1.5,1e2"
+    body = "header\n1,,,,,NaN,Inf\n2,,,,,-1.5,1e2\n3,,,,,51.5d,12F\n4,,,,,0x1p3,1e999"
     circuits = uploads.parse_uploads(upload(feeds.CIRCUITS, body), feeds.CIRCUITS)
-    assert_rows(circuits.select("lat", "lng"), [(None, None), (-1.5, 100)])
+    assert_rows(circuits.select("lat", "lng"), [(-1.5, 100), *[(None, None)] * 3])
 
 
 @pytest.mark.parametrize(
@@ -145,6 +186,7 @@ def test_a_coordinate_must_be_a_finite_number(upload):
         (" \n", []),
         ('[{"lap": 3}, {"la', [(None, None)]),
         ('{"lap": 3}, {"lap": 4}', [(None, None)]),
+        ('[{"lap":1},{"lap":2}],"total":2', [(None, None)]),
     ],
 )
 def test_documents_give_a_row_per_object_or_one_null_row(upload, body, expected):
