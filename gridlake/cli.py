@@ -9,8 +9,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.plans import ingest, transform, weekly
+from gridlake.plans import ingest, maintenance, transform, weekends, weekly
 from gridlake.plans.restore import backfill, land_archive
+from gridlake.quality.stored import check_lakehouse
 from gridlake.query_index import queries_of
 from gridlake.reports import dominance
 from gridlake.reports.dominance import DRIVERS_OF_THE_DECADE, TEAMS_OF_ALL_TIME, TEAMS_OF_THE_DECADE
@@ -70,8 +71,21 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
         case "process":
             weekly.process_delivery(lake, options.window_end, options.data_source, options.rerun)
         case "replay":
-            log = weekly.replay_windows(lake, options.start, options.end, options.data_source)
+            weeks = (options.start, options.end)
+            log = weekly.replay_windows(lake, *weeks, options.data_source, options.rerun)
             return log.orderBy("file_date", "table_name")
+        case "weekends":
+            weekends.refresh_race_weekends(lake, options.file_date)
+        case "compact":
+            logger.info("partitions rewritten: %s", maintenance.compact(lake, options.before))
+        case "reset":
+            lake.reset()
+        case "withdraw":
+            weekly.withdraw_delivery(lake, options.file_date, options.data_source, options.yes)
+        case "check":
+            findings = check_lakehouse(spark, lake.root)
+            faulty = findings.where("missing_rows + surplus_rows + duplicate_keys > 0")
+            return faulty.orderBy("table_name", "race_id")
         case "runs":
             return lake.run_history().orderBy("logged_at", ascending=False)
         case "totals":
@@ -108,10 +122,21 @@ def _parser() -> argparse.ArgumentParser:
     transforming.add_argument("file_date", type=date.fromisoformat)
     processing = command("process", "run or resume the weekly job", loads)
     processing.add_argument("window_end", type=datetime.fromisoformat)
-    processing.add_argument("--rerun", action="store_true", help="repeat finished steps too")
     replaying = command("replay", "run the weekly job for each week of a range", loads, prints)
     replaying.add_argument("start", type=datetime.fromisoformat)
     replaying.add_argument("end", type=datetime.fromisoformat)
+    for running in (processing, replaying):
+        running.add_argument("--rerun", action="store_true", help="repeat finished steps too")
+    summing_up = command("weekends", "refresh the weekend mart from an ingested delivery on")
+    summing_up.add_argument("file_date", type=date.fromisoformat)
+    compacting = command("compact", "fold recent merges into their tables")
+    compacting.add_argument("--before", type=date.fromisoformat, help="spare later deliveries")
+    resetting = command("reset", "empty the processed and presentation layers")
+    withdrawing = command("withdraw", "rebuild the lakehouse without one delivery", loads)
+    withdrawing.add_argument("file_date", type=date.fromisoformat)
+    for drastic in (resetting, withdrawing):
+        drastic.add_argument("--yes", action="store_true", required=True, help="confirm it")
+    command("check", "list the races whose stored rows differ from the raw deliveries", prints)
     command("runs", "list the outcome of every step, newest first", prints)
     command("totals", "count every stored table", prints)
     command("report", "run a dominance report", prints).add_argument("report", choices=REPORTS)

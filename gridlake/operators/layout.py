@@ -29,3 +29,14 @@ def cluster_for_write(
     salts = F.coalesce(*[F.when(F.col(partition).eqNullSafe(v), n) for v, n in hot.items()])
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
     return salted.hint("rebalance", partition, "_salt").drop("_salt")
+
+
+def cluster_into_files(rows: DataFrame, partition: str, files: Mapping[object, int]) -> DataFrame:
+    """Deal each partition's rows evenly to at most its number of `files`, one task for each."""
+    several = {value: count for value, count in files.items() if count > 1}
+    listed = [F.lit(part) for value, count in several.items() for part in (str(value), count)]
+    name = F.coalesce(F.col(partition).cast("string"), F.lit(str(None)))
+    salt = F.pmod(F.xxhash64("*"), F.create_map(*listed)[name]) if several else F.lit(0)
+    usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, 2 * sum(several.values()))
+    return rows.withColumn("_salt", salt).repartition(tasks, partition, "_salt").drop("_salt")

@@ -3,9 +3,7 @@
 Keys compare with plain equality, so a row with a null in its key never matches. A merge never
 deletes. The source must hold each key once, which `keys.split_ambiguous` can ensure.
 
-Given the exact number of `source_rows`, a merge broadcasts the source's keys if they are few, so
-that the target is not shuffled for the join, and otherwise rules a broadcast out. Spark's own guess
-goes by file size, which understates keys that compress well.
+A stored table applies these only to its `matched_rows`, since all its other rows stay as they are.
 """
 
 from __future__ import annotations
@@ -21,60 +19,46 @@ from gridlake.operators.keys import has_key, last_by_key
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], source_rows: int | None = None
+def matched_rows(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], source_rows: int
 ) -> DataFrame:
-    """Replace matched rows whole, insert new ones and keep the rest."""
-    kept = target.join(_keys_of(source, keys, source_rows), list(keys), "left_anti")
-    return kept.unionByName(source).selectExpr(*target.columns)
+    """Keep the target's rows whose key is among the exactly `source_rows` of the source.
 
+    Few keys of fixed width are broadcast, so that the target is not shuffled, and otherwise a
+    broadcast is ruled out. Spark's own guess goes by file size, which understates keys that
+    compress well.
+    """
+    sent = source.where(has_key(keys)).selectExpr(*keys)
+    few = source_rows <= MAX_BROADCAST_KEYS and "string" not in dict(sent.dtypes).values()
+    return join_groups(target, sent.hint("broadcast" if few else "merge"), keys, "left_semi")
 
-def upsert_batch(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    same_batch: Column,
-    source_rows: int | None = None,
-) -> DataFrame:
-    """Upsert so that applying a batch twice equals applying it once.
 
-    Rows with a null in their key cannot match, so a plain upsert would insert them on every
-    attempt. Those left by an earlier attempt, which `same_batch` recognises, are replaced.
-    """
-    return upsert(target.where(has_key(keys) | ~same_batch), source, keys, source_rows)
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace matched rows whole, insert new ones and keep the rest."""
+    kept = target.join(source.where(has_key(keys)).selectExpr(*keys), list(keys), "left_anti")
+    return kept.unionByName(source).selectExpr(*target.columns)
 
 
 def upsert_newest(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    version: str,
-    source_rows: int | None = None,
+    target: DataFrame, source: DataFrame, keys: Sequence[str], version: str
 ) -> DataFrame:
     """Keep each key's row with the greatest `version`, whichever side holds it.
 
     The outcome is the same for any order or repetition of batches. Keys must not be null.
     """
-    kept, matched = _split_by_match(target, _keys_of(source, keys, source_rows))
-    return kept.union(last_by_key(matched.unionByName(source), keys, version))
+    return last_by_key(target.unionByName(source), keys, version)
 
 
 def upsert_selective(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    updated: Sequence[str],
-    now: Column,
-    source_rows: int | None = None,
+    target: DataFrame, source: DataFrame, keys: Sequence[str], updated: Sequence[str], now: Column
 ) -> DataFrame:
     """Change only the `updated` columns of matched rows, and insert new rows whole.
 
     A match takes the source's values, nulls too, and has its `updated_date` set to `now`.
     """
-    kept, matched = _split_by_match(target, _keys_of(source, keys, source_rows))
     values = [column for column in target.columns if column not in keys]
     packed = f"struct({', '.join(values)})"
-    both = matched.selectExpr(*keys, f"{packed} AS _old").join(
+    both = target.selectExpr(*keys, f"{packed} AS _old").join(
         source.selectExpr(*keys, f"{packed} AS _new"), list(keys), "full"
     )
 
@@ -87,7 +71,7 @@ def upsert_selective(
             value = F.when(F.expr("_old IS NOT NULL AND _new IS NOT NULL"), now).otherwise(value)
         return value.alias(column)
 
-    return kept.union(both.select(*map(merged, target.columns)))
+    return both.select(*map(merged, target.columns))
 
 
 def merge_all(batches: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
@@ -107,24 +91,6 @@ def merge_timeline(batches: DataFrame, keys: Sequence[str], batch: str, until: s
     return versions.selectExpr(*keys, batch, until, "_values.*").selectExpr(*batches.columns, until)
 
 
-def _keys_of(source: DataFrame, keys: Sequence[str], source_rows: int | None) -> DataFrame:
-    sent = source.where(has_key(keys)).selectExpr(*keys)
-    if source_rows is None:
-        return sent
-    return sent.hint("broadcast" if source_rows <= MAX_BROADCAST_KEYS else "merge")
-
-
-def _split_by_match(target: DataFrame, sent: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the target into the many rows that stay as they are and the few whose key was sent.
-
-    The two joins share one broadcast of the keys or, if those are too many, one shuffle.
-    """
-    return (
-        join_groups(target, sent, sent.columns, "left_anti"),
-        join_groups(target, sent, sent.columns, "left_semi"),
-    )
-
-
 def _accepted_versions(batches: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
     """Give one row per key and batch. `_keyless` sets each row that cannot match apart from all."""
     values = F.struct(*[column for column in batches.columns if column not in (*keys, batch)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
@@ -16,8 +17,13 @@ from gridlake.sources.feeds import CAR, FEEDS, RESULTS, Feed
 from gridlake.sources.raw import RawZone
 from gridlake.tables.lakehouse import Lakehouse
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_DATA_SOURCE = "timing_api"
 
+# The step that is logged last, once every feed of a delivery is stored.
+SIGN_OFF = "sign_off"
+
 _HIGHEST_ID = 2**63 - 1
 
 
@@ -84,6 +90,8 @@ def ingest_delivery(
         # A feed that arrives late makes the marts already built for this delivery stale.
         lake.transform_log.reopen(file_date)
         lake.ingest_log.run(file_date, steps)
+    if delivered:
+        lake.ingest_log.run(file_date, {SIGN_OFF: lambda: logger.info("ingested %s", file_date)})
     return delivered
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.times import as_utc
 from gridlake.operators.keys import split_ambiguous
-from gridlake.operators.merge import upsert_batch
 from gridlake.session import run_together
 from gridlake.storage import staged
+from gridlake.tables.merged import Footprint, MergedTable
 from gridlake.tables.schemas import quarantine_of
-from gridlake.tables.table import Footprint, Table
+from gridlake.tables.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -28,27 +28,25 @@ def clock(now: datetime | None = None) -> Column:
 
 
 def merge_delivery(
-    table: Table,
+    table: MergedTable,
     rows: DataFrame,
     file_date: date,
-    before_write: Callable[[Footprint], None] | None = None,
+    measure: Callable[[DataFrame], Footprint] | None = None,
 ) -> None:
     """Upsert a delivery's rows so that a second attempt adds nothing, even where keys are null.
 
     Nothing says which of two rows with one key is right. Both go to the table's quarantine, and any
-    stored row stays. `before_write` is told what the merge will touch while the table is unchanged.
+    stored row stays. `measure` may stand in for the table's `footprint`, which precedes any write.
     """
     quarantine = Table(table.database, quarantine_of(table.spec))
-    combine = partial(upsert_batch, same_batch=F.col("file_date") == str(file_date))
     with staged(rows) as rows:
-        footprint = table.footprint(rows)
-        if before_write:
-            before_write(footprint)
+        footprint = (measure or table.footprint)(rows)
         if footprint.ambiguous:
             logger.info("delivery %s: ambiguous rows go to %s", file_date, quarantine.name)
             accepted, rejected = split_ambiguous(rows, table.spec.keys)
-            set_aside = partial(quarantine.overwrite, rejected)
+            set_aside = partial(quarantine.write_partition, str(file_date), rejected)
         else:
             accepted, set_aside = rows, partial(quarantine.drop_partitions, [str(file_date)])
-        merge = partial(table.merge_within, footprint, accepted, combine)
+        merge = partial(table.merge_within, footprint, accepted, delivery=file_date)
+        table.database.create()
         run_together(table.spark, operator.call, [merge, set_aside])

@@ -88,3 +88,22 @@ def standings(race_results: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("sum(points) AS total_points"), count_wins().alias("wins")
     )
     return rank_standings(totals, ["race_year"], census=race_results)
+
+
+def standings_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """List the standings that were `added`, `removed` or `changed`; a null in a key is a value."""
+    values = {"points": "total_points", "wins": "wins", "rank": "rank"}
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(F.struct(*keys).alias("key"), F.struct(*values.values()).alias(side))
+
+    return (
+        packed(old, "old")
+        .join(packed(new, "new"), "key", "full")
+        .where("NOT old <=> new")
+        .selectExpr(
+            "key.*",
+            "IF(old IS NULL, 'added', IF(new IS NULL, 'removed', 'changed')) AS change",
+            *[f"{side}.{values[v]} AS {side}_{v}" for v in values for side in ("old", "new")],
+        )
+    )

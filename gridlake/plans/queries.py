@@ -6,17 +6,18 @@ returns what was stored. The scratch tables last until the application ends.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.functions.times import WINDOW_ANCHOR, as_utc, due_time, window_ends
-from gridlake.operators.summaries import union_labelled
-from gridlake.plans import drill, history, ingest, marts, transform, weekly
+from gridlake.functions.times import WINDOW_ANCHOR, WINDOW_LENGTH, as_utc, due_time, window_ends
+from gridlake.operators.summaries import checksum, count_copies, union_labelled
+from gridlake.plans import club_uploads, drill, history, ingest, marts, transform, weekends, weekly
 from gridlake.plans.restore import backfill, land_archive
+from gridlake.reporting import report
+from gridlake.session import run_together
 from gridlake.sources import feeds
 from gridlake.sources.archive import Archive
 from gridlake.sources.feeds import Feed
@@ -24,15 +25,16 @@ from gridlake.storage import materialize
 from gridlake.tables import schemas
 from gridlake.tables.database import Database
 from gridlake.tables.lakehouse import Lakehouse
+from gridlake.tables.merged import TARGET_FILE_BYTES, MergedTable
 from gridlake.tables.run_log import SUCCESS
 from gridlake.tables.table import Table, TableSpec
 
-logger = logging.getLogger(__name__)
-
-# Default parameters: the delivery that brought all history, a weekly one, and the backfill's end.
+# Default parameters. The first delivery brought all history.
 HISTORY_WINDOW_END = due_time(date(2021, 3, 21))
 WEEKLY_DELIVERY = date(2021, 4, 18)
 REPLAY_END = due_time(date(2021, 4, 25))
+LATE_DELIVERY = date(2021, 3, 28)
+RETRACTED_DELIVERY = date(2021, 4, 11)
 
 _MART_FEEDS = (*feeds.DIMENSIONS, feeds.RESULTS)
 
@@ -140,7 +142,7 @@ def calculated_race_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     needed = (*marts.SCORED_DIMENSIONS, feeds.RESULTS)
     for file_date in _ingest_in_order(Archive(spark, sf_dir), lake, needed):
-        transform.refresh_scored_results(lake, file_date, due_time(file_date))
+        transform.refresh_scored_results(lake, file_date)
     return lake.mart(schemas.SCORED_RESULTS).read()
 
 
@@ -176,16 +178,106 @@ def replay_weekly_deliveries(
     return weekly.replay_windows(lake, start, end)
 
 
+def rerun_week_range(
+    spark: SparkSession,
+    sf_dir: str,
+    first_end: datetime = due_time(LATE_DELIVERY),
+    last_end: datetime = REPLAY_END,
+) -> DataFrame:
+    """Rerun a range of weeks whose first delivery came late, and count what that changes."""
+    archive, lake = Archive(spark, sf_dir), Lakehouse.scratch(spark)
+    late = as_utc(first_end).date()
+    on_time = {moment.date() for moment in window_ends(WINDOW_ANCHOR, last_end)} - {late}
+    land_archive(archive, lake.raw, file_dates=on_time)
+    weekly.replay_windows(lake, WINDOW_ANCHOR, last_end)
+    before = run_together(spark, lambda table: materialize(_timeless(table)), lake.tables())
+
+    land_archive(archive, lake.raw, file_dates=[late])
+    lake = drill.restart(lake)
+    weekly.replay_windows(lake, first_end - WINDOW_LENGTH, last_end, rerun=True)
+    changes = {
+        table.spec.name: count_copies(old, _timeless(table)).selectExpr(
+            "sum(left_rows) AS rows_before",
+            "sum(right_rows) AS rows_after",
+            "sum(greatest(right_rows - left_rows, 0)) AS rows_added",
+            "sum(greatest(left_rows - right_rows, 0)) AS rows_removed",
+        )
+        for old, table in zip(before, lake.tables())
+    }
+    return union_labelled(changes, "table_name").fillna(0)
+
+
+def withdraw_delivery(
+    spark: SparkSession, sf_dir: str, file_date: date = RETRACTED_DELIVERY
+) -> DataFrame:
+    """Rebuild a lakehouse without a retracted delivery, and list the standings that change."""
+    lake = Lakehouse.scratch(spark)
+    file_dates = [moment.date() for moment in window_ends(WINDOW_ANCHOR, REPLAY_END)]
+    land_archive(Archive(spark, sf_dir), lake.raw, file_dates=file_dates)
+    weekly.replay_windows(lake, WINDOW_ANCHOR, REPLAY_END)
+
+    lake, spec = drill.restart(lake), schemas.DRIVER_STANDINGS
+    before = materialize(lake.mart(spec).read())
+    weekly.withdraw_delivery(lake, file_date, confirmed=True)
+    return marts.standings_changes(before, lake.mart(spec).read(), spec.keys)
+
+
+def race_weekend_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Maintain one row per car and race with its result, qualifying, laps and stops."""
+    archive, lake = Archive(spark, sf_dir), Lakehouse.scratch(spark)
+    for file_date in archive.dates(*feeds.FACTS):
+        ingest.ingest_delivery(lake, file_date, source=archive, feeds=feeds.FACTS)
+        weekends.refresh_race_weekends(lake, file_date)
+    return lake.mart(schemas.RACE_WEEKENDS).read()
+
+
+def compact_fact_tables(
+    spark: SparkSession, sf_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Load the facts, compact each before and after its last delivery, and count rows and files."""
+    archive, lake = Archive(spark, sf_dir), Lakehouse.scratch(spark)
+
+    def load_and_compact(feed: Feed) -> tuple[str, DataFrame]:
+        table, dates = lake.table(feed), archive.dates(feed)
+        for file_dates in (dates[:-1], dates[-1:]):
+            for file_date in file_dates:
+                ingest.ingest_feed(lake, feed, file_date, source=archive)
+            files_before, rows_before = _data_files(table), checksum(table.read())
+            if table.compact(target_bytes) and checksum(table.read()) != rows_before:
+                raise RuntimeError(f"compaction changed the rows of {table.name}")
+        files = _data_files(table)
+        value = "position" if feed is feeds.QUALIFYING else "milliseconds"
+        return feed.name, table.read().selectExpr(
+            "count(*) AS row_count",
+            "count(DISTINCT race_id) AS races",
+            f"{spark.read.parquet(*files).count() if files else 0}L AS rows_in_files",
+            f"sum({value}) AS value_sum",
+            f"{len(files_before)}L AS files_before",
+            f"{len(files)}L AS files_after",
+        )
+
+    archive.dates(*feeds.FACTS)
+    lake.processed.create()
+    return union_labelled(dict(run_together(spark, load_and_compact, feeds.FACTS)), "table_name")
+
+
+def load_uploaded_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the clubs' uploads of all eight feeds, and account for the records of every file."""
+    uploads = Archive(spark, sf_dir).uploads()
+    return club_uploads.load_uploads(uploads, Database.scratch(spark, "uploads"))
+
+
 def resume_failed_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Process every delivery, stopping and restarting the last one twice, and total the tables."""
     lake = Lakehouse.scratch(spark)
     windows = [due_time(day) for day in land_archive(Archive(spark, sf_dir), lake.raw)]
-    within_ingestion = (feeds.LAP_TIMES.name, feeds.QUALIFYING.name)
+    within_ingestion = (feeds.LAP_TIMES.name, feeds.QUALIFYING.name, ingest.SIGN_OFF)
     before_standings = [spec.name for spec in schemas.STANDINGS]
     for window_end in windows:
         if window_end == windows[-1]:
-            drill.process_until(lake, window_end, within_ingestion)
-            drill.process_until(lake, window_end, before_standings)
+            for steps in (within_ingestion, before_standings):
+                failed = drill.process_until(lake, window_end, steps)
+                report(f"delivery {window_end.date()} was stopped in {', '.join(failed)}")
             lake = drill.restart(lake)
         weekly.process_delivery(lake, window_end)
     return lake.totals().drop("seasons")
@@ -279,11 +371,22 @@ def _maintain_standings(archive: Archive, spec: TableSpec) -> DataFrame:
         transform.refresh_race_results(lake, file_date)
         transform.refresh_standings(lake, spec, file_date)
     stored = lake.mart(spec).read()
-    per_season = stored.groupBy("race_year").count().orderBy(F.desc("race_year")).collect()
-    logger.info("%s rows per season, newest first: %s", spec.name, dict(per_season))
+    per_season = sorted(stored.groupBy("race_year").count().collect(), reverse=True)
+    report(f"{spec.name} rows per season, newest first: {dict(per_season)}")
     return stored
 
 
 def _deliveries(archive: Archive, feed: Feed) -> Iterator[DataFrame]:
     for file_date in archive.dates(feed):
         yield archive.history(feed).where(F.col("file_date") == file_date)
+
+
+def _timeless(table: Table | MergedTable) -> DataFrame:
+    """Read a table without the columns that hold the time of loading."""
+    stamp = "created_date" if table.spec is schemas.RACE_RESULTS else "ingestion_date"
+    return table.read().drop(stamp)
+
+
+def _data_files(table: MergedTable) -> list[str]:
+    parts = (table.base, table.changes)
+    return [path for part in parts for files in part.files().values() for path in files]

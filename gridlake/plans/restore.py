@@ -10,14 +10,15 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from gridlake.plans import history, marts
-from gridlake.plans.ingest import DEFAULT_DATA_SOURCE
+from gridlake.plans.ingest import DEFAULT_DATA_SOURCE, SIGN_OFF
 from gridlake.plans.loading import clock
+from gridlake.plans.maintenance import seal
 from gridlake.session import run_together
 from gridlake.sources.archive import Archive
 from gridlake.sources.feeds import FEEDS, Feed
 from gridlake.sources.raw import RawZone
 from gridlake.tables.lakehouse import Lakehouse
-from gridlake.tables.schemas import RACE_RESULTS, SCORED_RESULTS, STANDINGS
+from gridlake.tables.schemas import MARTS, RACE_RESULTS, RACE_SEASONS, SCORED_RESULTS, STANDINGS
 
 
 def land_archive(
@@ -48,19 +49,30 @@ def backfill(archive: Archive, lake: Lakehouse, data_source: str = DEFAULT_DATA_
     def fill_processed(feed: Feed) -> None:
         audit = {"data_source": F.lit(data_source), "ingestion_date": clock()}
         rows = feed.as_delivered(history.stored(archive, feed))
-        lake.table(feed).overwrite(rows.withColumns(audit))
+        table = lake.table(feed)
+        write = table.fill if table.spec.merged else table.overwrite
+        write(rows.withColumns(audit))
 
     def fill_results_and_standings() -> None:
         mart = lake.mart(RACE_RESULTS)
-        mart.overwrite(history.race_results(archive))
+        mart.fill(history.race_results(archive))
+        lake.mart(RACE_SEASONS).overwrite(mart.read().select(*RACE_SEASONS.columns).distinct())
         for spec in STANDINGS:
             lake.mart(spec).overwrite(marts.standings(mart.read(), spec.keys))
 
     def fill_scored() -> None:
-        lake.mart(SCORED_RESULTS).overwrite(history.scored_results(archive))
+        lake.mart(SCORED_RESULTS).fill(history.scored_results(archive))
 
-    archive.dates(*FEEDS)
+    def log_as_done(file_date: date) -> None:
+        feeds = [feed.name for feed in archive.delivered(file_date)]
+        seal(lake, file_date)
+        lake.ingest_log.credit(file_date, [*feeds, SIGN_OFF])
+        lake.transform_log.credit(file_date, [spec.name for spec in MARTS])
+
+    dates = archive.dates(*FEEDS)
     lake.processed.create()
     lake.presentation.create()
     jobs = [fill_results_and_standings, fill_scored, *(partial(fill_processed, f) for f in FEEDS)]
     run_together(lake.spark, operator.call, jobs)
+    for file_date in dates:
+        log_as_done(file_date)

@@ -1,4 +1,4 @@
-"""Stateful streams keyed on event time. Each function maps streams to a stream."""
+"""Stateful streams keyed on event time."""
 
 from __future__ import annotations
 
@@ -28,20 +28,25 @@ WEEKLY_ENTRIES = TableSpec(
 )
 
 
-def weekly_entries(results: DataFrame, races: Dimension) -> DataFrame:
-    """Count cars by the weekly window in which their race started, each once. Use complete mode.
+def entries_by_race(results: DataFrame) -> DataFrame:
+    """Count each race's cars, once each however often they are sent. Use complete mode.
 
-    Results come years late and must still count, so there is no watermark. The state is one key per
-    car, and the output is one row per week.
+    Results come years late and must still count, so there is no watermark, and the state keeps one
+    key per car. Counts are summed before their shuffle, so a huge field fills no task.
     """
     cars = thin_repeats(results.select(*CAR)).dropDuplicates()
+    return cars.groupBy("race_id").agg(F.expr("count(*) AS entries"))
+
+
+def weekly_entries(entries: DataFrame, races: Dimension) -> DataFrame:
+    """Sum a batch of `entries_by_race` by the weekly window in which each race started."""
     return (
-        races.attach(cars, "race_timestamp")
+        races.attach(entries, "race_timestamp")
         .where("race_timestamp IS NOT NULL")
         .withColumns(window_columns("race_timestamp"))
         .groupBy("window_start", "window_end")
         .agg(
-            F.expr("count(*) AS entries"),
+            F.expr("sum(entries) AS entries"),
             F.expr("min(race_timestamp) AS first_start"),
             F.expr("max(race_timestamp) AS last_start"),
         )
@@ -52,20 +57,28 @@ def stops_with_laps(pit_stops: DataFrame, laps: DataFrame) -> DataFrame:
     """Pair each version of a stop with each version of its lap delivered within a week of it.
 
     Deliveries must arrive in date order. Watermarks then let go of rows too old to match again.
+    Few laps end in a stop, so laps are held only by the join, and lose their repeats as pairs.
     """
-    stops, timed = _distinct_by_day(pit_stops).alias("s"), _distinct_by_day(laps).alias("l")
+    stops, timed = _by_day(pit_stops).dropDuplicates().alias("s"), _by_day(laps).alias("l")
     reach = f"INTERVAL {MATCH_WITHIN_DAYS * 24} HOURS"
     same_lap = " AND ".join(f"s.{key} = l.{key}" for key in LAP_KEY)
     close = f"s.delivered >= l.delivered - {reach} AND s.delivered <= l.delivered + {reach}"
-    return stops.join(timed, F.expr(f"{same_lap} AND {close}")).selectExpr(
-        *[f"s.{key}" for key in LAP_KEY],
-        "s.stop",
-        "s.milliseconds AS stop_ms",
-        "s.file_date AS stop_file_date",
+    pairs = stops.join(timed, F.expr(f"{same_lap} AND {close}")).selectExpr(
+        "s.*",
         "l.position",
+        "l.time AS lap_time",
         "l.milliseconds AS lap_ms",
         "l.file_date AS lap_file_date",
-        "bigint(l.milliseconds) - s.milliseconds AS driving_ms",
+    )
+    return pairs.dropDuplicates().selectExpr(
+        *LAP_KEY,
+        "stop",
+        "milliseconds AS stop_ms",
+        "file_date AS stop_file_date",
+        "position",
+        "lap_ms",
+        "lap_file_date",
+        "bigint(lap_ms) - milliseconds AS driving_ms",
     )
 
 
@@ -84,8 +97,8 @@ def thin_repeats(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def _distinct_by_day(rows: DataFrame) -> DataFrame:
-    """Drop repeats. The watermark trails by a day, so one delivery may span several batches."""
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Add a watermark that trails by a day, so that one delivery may span several batches."""
     midnight = F.expr("timestamp_seconds(unix_date(file_date) * 86400L)")
-    dated = thin_repeats(rows.dropna(subset=list(LAP_KEY))).withColumn("delivered", midnight)
-    return dated.withWatermark("delivered", "1 day").dropDuplicates()
+    dated = rows.dropna(subset=list(LAP_KEY)).withColumn("delivered", midnight)
+    return dated.withWatermark("delivered", "1 day")

@@ -31,9 +31,16 @@ STATE_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """Stream the Parquet files of a feed that appear under a folder, with processed names."""
+def read_stream(
+    spark: SparkSession, feed: Feed, folder: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files of a feed that appear under a folder, with processed names.
+
+    A batch takes at most `batch_bytes`, by default a full state partition's worth for each core.
+    """
+    batch_bytes = batch_bytes or MAX_PARTITION_BYTES * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(archive_schema(feed)).option("recursiveFileLookup", True)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # By default a file source ignores files that are a week older than the newest it has seen.
     return feed.conform(reader.option("maxFileAge", "36500d").parquet(folder))
 

@@ -21,11 +21,19 @@ from gridlake.operators.snapshots import Dimension
 from gridlake.plans.history import newest_first_id
 from gridlake.plans.marts import standings
 from gridlake.sources.feeds import CAR, LAP_KEY, LAP_TIMES
+from gridlake.tables.merged import MergedTable
 from gridlake.tables.schemas import BY_RACE_BLOCK, stored_fields
 from gridlake.tables.table import Table, TableSpec
 
+# A batch writes only its own rows. They are folded into the table after this many batches.
+BATCHES_PER_COMPACTION = 100
+
 LIVE_LAPS = TableSpec(
-    "live_lap_times", {**stored_fields(LAP_TIMES), "file_date": "STRING"}, LAP_KEY, **BY_RACE_BLOCK
+    "live_lap_times",
+    {**stored_fields(LAP_TIMES), "file_date": "STRING"},
+    LAP_KEY,
+    merged=True,
+    **BY_RACE_BLOCK,
 )
 TIMING_BOARD = TableSpec(
     "timing_board",
@@ -40,6 +48,7 @@ TIMING_BOARD = TableSpec(
         "total_ms": "BIGINT",
     },
     CAR,
+    merged=True,
     **BY_RACE_BLOCK,
 )
 LIVE_RESULTS = TableSpec(
@@ -56,10 +65,11 @@ LIVE_RESULTS = TableSpec(
     },
     CAR,
     partition_by="race_year",
+    merged=True,
 )
 
 
-def lap_upserts(laps: DataFrame, live_laps: Table) -> DataStreamWriter:
+def lap_upserts(laps: DataFrame, live_laps: MergedTable) -> DataStreamWriter:
     """Keep a `LIVE_LAPS` table at the newest version of every lap."""
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -68,19 +78,20 @@ def lap_upserts(laps: DataFrame, live_laps: Table) -> DataStreamWriter:
     return laps.writeStream.foreachBatch(on_batch)
 
 
-def timing_board(laps: DataFrame, live_laps: Table, board: Table) -> DataStreamWriter:
+def timing_board(laps: DataFrame, live_laps: MergedTable, board: MergedTable) -> DataStreamWriter:
     """Keep a `TIMING_BOARD` table current, publishing after each batch the cars that it changed."""
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         if blocks := _merge_newest(live_laps, batch, "file_date"):
             cars = batch.select(*CAR).distinct()
             board.merge(car_progress(live_laps.read(blocks).join(cars, list(CAR), "left_semi")))
+            _compact_when_due(board)
 
     return laps.writeStream.foreachBatch(on_batch)
 
 
 def team_standings(
-    results: DataFrame, races: Dimension, teams: Dimension, live_results: Table, table: Table
+    results: DataFrame, races: Dimension, teams: Dimension, live_results: MergedTable, table: Table
 ) -> DataStreamWriter:
     """Keep team standings current, recomputing after each batch the seasons that it touched.
 
@@ -109,7 +120,14 @@ def car_progress(laps: DataFrame) -> DataFrame:
     )
 
 
-def _merge_newest(table: Table, batch: DataFrame, version: str) -> set:
+def _merge_newest(table: MergedTable, batch: DataFrame, version: str) -> set:
     """Merge a batch so that the greatest `version` of each key wins. Return its partitions."""
     newest = last_by_key(batch.selectExpr(*table.spec.columns), table.spec.keys, version)
-    return set(table.merge(newest, partial(upsert_newest, version=version)).incoming)
+    footprint = table.merge(newest, partial(upsert_newest, version=version), moved_from=())
+    _compact_when_due(table)
+    return set(footprint.incoming)
+
+
+def _compact_when_due(table: MergedTable) -> None:
+    if len(table.generations()) >= BATCHES_PER_COMPACTION:
+        table.compact()

@@ -14,6 +14,7 @@ from gridlake.sources.feeds import CONSTRUCTORS, LAP_TIMES, PIT_STOPS, RACES, RE
 from gridlake.streaming import event_time, live_tables
 from gridlake.streaming.inbox import Inbox, replay
 from gridlake.tables.database import Database
+from gridlake.tables.merged import MergedTable, open_table
 from gridlake.tables.schemas import CONSTRUCTOR_STANDINGS
 from gridlake.tables.table import Table, TableSpec
 
@@ -49,9 +50,14 @@ def stream_weekly_race_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     archive = Archive(spark, sf_dir)
     results = Inbox(archive, RESULTS)
     (table,) = _tables(spark, event_time.WEEKLY_ENTRIES)
-    weeks = event_time.weekly_entries(results.stream(), archive.latest(RACES))
-    job = weeks.writeStream.outputMode("complete")
-    replay(job.foreachBatch(lambda batch, _: table.overwrite(batch)), [results])
+    races = archive.latest(RACES)
+
+    def publish(entries: DataFrame, _batch_id: int) -> None:
+        with storage.staged(entries) as entries:
+            table.overwrite(event_time.weekly_entries(entries, races))
+
+    job = event_time.entries_by_race(results.stream()).writeStream.outputMode("complete")
+    replay(job.foreachBatch(publish), [results])
     return table.read()
 
 
@@ -65,6 +71,6 @@ def stream_pit_stop_laps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(pairs.schema).parquet(folder)
 
 
-def _tables(spark: SparkSession, *specs: TableSpec) -> list[Table]:
+def _tables(spark: SparkSession, *specs: TableSpec) -> list[Table | MergedTable]:
     database = Database.scratch(spark, "live")
-    return [Table(database, spec) for spec in specs]
+    return [open_table(database, spec) for spec in specs]

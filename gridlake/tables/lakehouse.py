@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from gridlake import storage
 from gridlake.operators.snapshots import Dimension
 from gridlake.operators.summaries import union_all, union_labelled
+from gridlake.session import split_hot_keys
 from gridlake.sources.feeds import DIMENSION_KEYS, DIMENSIONS, FEEDS, Feed
 from gridlake.sources.raw import RawZone
 from gridlake.tables.database import Database
+from gridlake.tables.merged import MergedTable, open_table
 from gridlake.tables.run_log import RunLog
-from gridlake.tables.schemas import MARTS, PROCESSED
+from gridlake.tables.schemas import MARTS, PROCESSED, RACE_WEEKENDS
 from gridlake.tables.table import Table, TableSpec
 
 
@@ -27,7 +30,7 @@ class Lakehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = "racing") -> None:
-        self.spark = spark
+        self.spark = split_hot_keys(spark)
         self.root = storage.absolute(spark, str(root))
         self.raw = RawZone(spark, f"{self.root}/raw")
         self.processed = Database(spark, f"{name}_processed", f"{self.root}/processed")
@@ -41,43 +44,60 @@ class Lakehouse:
         """Open a lakehouse under database names never used before, by default in a new folder."""
         return cls(spark, root or storage.scratch_folder(spark, "lake"), f"lake_{uuid4().hex[:12]}")
 
-    def table(self, feed: Feed) -> Table:
+    def table(self, feed: Feed) -> Table | MergedTable:
         """Return the processed table of a feed."""
-        return Table(self.processed, PROCESSED[feed])
+        return open_table(self.processed, PROCESSED[feed])
 
-    def mart(self, spec: TableSpec) -> Table:
+    def mart(self, spec: TableSpec) -> Table | MergedTable:
         """Return a table of the presentation layer."""
-        return Table(self.presentation, spec)
+        return open_table(self.presentation, spec)
 
-    def tables(self) -> list[Table]:
-        """Return the eight processed tables and the four marts."""
+    def tables(self) -> list[Table | MergedTable]:
+        """Return the eight processed tables and the four marts of the weekly job."""
         return [*map(self.table, FEEDS), *map(self.mart, MARTS)]
 
+    def merged_tables(self) -> list[MergedTable]:
+        """Return the tables that are merged by key, as far as they exist."""
+        tables = [*self.tables(), self.mart(RACE_WEEKENDS)]
+        return [table for table in tables if table.spec.merged and table.exists()]
+
     def dimensions(self, feeds: Sequence[Feed] = DIMENSIONS) -> dict[Feed, Dimension]:
         """Return processed dimensions as they are stored now."""
         return {feed: Dimension(self.table(feed).read(), DIMENSION_KEYS[feed]) for feed in feeds}
 
     def attach(self) -> None:
         """Make every stored table known to the catalog, so that SQL can read it."""
-        for table in self.tables():
+        for table in [*self.tables(), self.mart(RACE_WEEKENDS)]:
             if table.exists():
                 table.create()
 
+    def check_resettable(self) -> None:
+        """Raise PermissionError if either layer's folder was not made by this library."""
+        self.processed.check_resettable()
+        self.presentation.check_resettable()
+
     def reset(self) -> None:
         """Empty the processed and presentation layers ahead of a full reload. Raw files stay.
 
-        Either both layers are reset or, if one is older than this application, neither is.
+        Either both layers are reset or neither is. See `Database.reset` for their old files.
         """
-        self.processed.check_resettable()
+        self.check_resettable()
         self.presentation.reset()
         self.processed.reset()
 
+    def require_raw_files(self, file_dates: Iterable[date]) -> None:
+        """Raise FileNotFoundError unless every feed that these deliveries loaded is still there."""
+        for file_date in file_dates:
+            loaded, present = self.ingest_log.statuses(file_date), self.raw.delivered(file_date)
+            if gone := [feed.name for feed in FEEDS if feed.name in loaded and feed not in present]:
+                raise FileNotFoundError(f"delivery {file_date} has no raw {', '.join(gone)}")
+
     def run_history(self) -> DataFrame:
         """Return the recorded outcome of every step of every delivery."""
         logs = {"processed": self.ingest_log.read(), "presentation": self.transform_log.read()}
         return union_labelled(logs, "layer")
 
-    def totals(self, tables: Iterable[Table] | None = None) -> DataFrame:
+    def totals(self, tables: Iterable[Table | MergedTable] | None = None) -> DataFrame:
         """Return control totals of stored tables: `row_count`, `seasons` and `points_sum`.
 
         Every table gets a row, even an absent one. All are summed in a single shuffle, and a total

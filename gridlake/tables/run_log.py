@@ -47,6 +47,11 @@ class RunLog:
     spark: SparkSession
     folder: str
 
+    def dates(self) -> list[date]:
+        """List in order the deliveries for which any step has been tried."""
+        folders = storage.list_names(self.spark, f"{self.folder}/steps")
+        return [date.fromisoformat(name) for name in folders]
+
     def statuses(self, file_date: date) -> dict[str, str]:
         """Return the latest status of each step that has been tried for a delivery."""
         return {step: status for step, _, status in self._entries(file_date)}
@@ -86,6 +91,11 @@ class RunLog:
         if errors:
             raise DeliveryFailed(file_date, errors) from next(iter(errors.values()))
 
+    def credit(self, file_date: date, steps: Iterable[str]) -> None:
+        """Record as finished the steps of a new delivery whose work was done in another way."""
+        for step in steps:
+            self._record(file_date, step, 1, SUCCESS)
+
     def reopen(self, file_date: date) -> None:
         """Mark every step of a delivery as pending, so that the next run repeats them all."""
         for step, written in Counter(step for step, _, _ in self._entries(file_date)).items():

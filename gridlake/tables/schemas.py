@@ -17,7 +17,7 @@ BY_RACE_BLOCK = {
     "partition_value": f"coalesce(int(pmod(race_id DIV {RACES_PER_BLOCK}, {MAX_RACE_BLOCKS})), -1)",
 }
 
-_AUDIT = {"data_source": "STRING", "file_date": "STRING", "ingestion_date": "TIMESTAMP"}
+AUDIT = {"data_source": "STRING", "file_date": "STRING", "ingestion_date": "TIMESTAMP"}
 _NOT_STORED = ("url", "statusId")
 
 
@@ -31,12 +31,13 @@ def stored_fields(feed: Feed) -> dict[str, str]:
 
 
 def _dimension(feed: Feed, **retyped: str) -> TableSpec:
-    return TableSpec(feed.name, {**stored_fields(feed), **retyped, **_AUDIT}, snapshot=True)
+    return TableSpec(feed.name, {**stored_fields(feed), **retyped, **AUDIT}, snapshot=True)
 
 
 def _fact(feed: Feed, keys: tuple[str, ...]) -> TableSpec:
-    columns = {**stored_fields(feed), **_AUDIT}
-    return TableSpec(feed.name, columns, keys, sort_by=("file_date", "race_id"), **BY_RACE_BLOCK)
+    columns = {**stored_fields(feed), **AUDIT}
+    order = ("file_date", "race_id")
+    return TableSpec(feed.name, columns, keys, sort_by=order, merged=True, **BY_RACE_BLOCK)
 
 
 def _standings(name: str, *competitor: str) -> TableSpec:
@@ -103,6 +104,13 @@ RACE_RESULTS = TableSpec(
     keys=("race_id", "driver_name"),
     partition_by="race_year",
     sort_by=("file_date", "race_id"),
+    merged=True,
+)
+# Every season under which a delivery has offered a race to `RACE_RESULTS`.
+RACE_SEASONS = TableSpec(
+    "race_seasons",
+    {"race_id": "BIGINT", "race_year": "INT", "file_date": "STRING"},
+    partition_by="file_date",
 )
 DRIVER_STANDINGS = _standings("driver_standings", "driver_name", "driver_nationality")
 CONSTRUCTOR_STANDINGS = _standings("constructor_standings", "team")
@@ -122,6 +130,26 @@ SCORED_RESULTS = TableSpec(
     },
     keys=feeds.CAR,
     sort_by=("race_year",),
+    merged=True,
+    delivered="date_from_unix_date(int(unix_seconds(nvl(updated_date, created_date)) DIV 86400))",
+    **BY_RACE_BLOCK,
+)
+RACE_WEEKENDS = TableSpec(
+    "race_weekends",
+    {
+        **dict.fromkeys((*feeds.CAR, "constructor_id"), "BIGINT"),
+        **dict.fromkeys(("qualifying_position", "grid", "position"), "INT"),
+        "points": "FLOAT",
+        "laps": "BIGINT",
+        "best_lap_ms": "INT",
+        "stops": "BIGINT",
+        "first_stop_lap": "INT",
+        "pit_ms": "BIGINT",
+        "file_date": "STRING",
+        "created_date": "TIMESTAMP",
+    },
+    keys=feeds.CAR,
+    merged=True,
     **BY_RACE_BLOCK,
 )
 STANDINGS = (DRIVER_STANDINGS, CONSTRUCTOR_STANDINGS)

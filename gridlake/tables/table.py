@@ -1,32 +1,29 @@
-"""Typed Parquet tables in the catalog, and their incremental maintenance.
+"""Typed, partitioned Parquet tables in the catalog.
 
-Plain Parquet has no MERGE, so a change is a join followed by a dynamic overwrite of the partitions
-it touches. Spark writes the new files aside and swaps them in only when every task has succeeded,
-so a lost executor or a failed job leaves the table as it was. A table must have one writer at a
-time. The swap itself is not atomic; if it is cut off, the next write says so and stops.
+Every change is an append or a dynamic overwrite of whole partitions. Spark writes the new files
+aside and swaps them in only when every task has succeeded, so a lost executor or a failed job
+leaves the table as it was. A table must have one writer at a time. The swap itself is not atomic;
+if it is cut off, the next write says so and stops. For changes by key, see `tables.merged`.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake import storage
 from gridlake.operators.joins import join_groups
-from gridlake.operators.keys import has_key
-from gridlake.operators.layout import cluster_for_write
-from gridlake.operators.merge import upsert
+from gridlake.operators.layout import cluster_for_write, cluster_into_files
 from gridlake.sources.feeds import ddl
 from gridlake.tables.database import Database, sql_literal
 
-# Called as `combine(target, source, keys, source_rows=...)`, like the upserts of `operators.merge`.
-Combine = Callable[..., DataFrame]
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SOLE_PARTITION = "part"
 
 
 @dataclass(frozen=True)
@@ -35,12 +32,15 @@ class TableSpec:
 
     Attributes:
         columns: Column names and types, in order. Written rows are cast to these.
-        keys: The columns on which rows are merged.
-        partition_by: The partition column. It must have a bounded number of values.
+        keys: The columns that identify a row.
+        partition_by: The partition column. It must have a bounded number of values. A table
+            without one gets a constant, since Spark can swap only partitions safely.
         partition_value: SQL that derives an INT partition column from the key, if it is none of
             `columns`.
         sort_by: The order of rows within files, which lets readers skip row groups.
         snapshot: Whether an overwrite replaces the whole table rather than single partitions.
+        merged: Whether rows are merged in by key, which takes a `MergedTable`.
+        delivered: SQL for the date of the delivery that last wrote a row.
     """
 
     name: str
@@ -50,29 +50,39 @@ class TableSpec:
     partition_value: str | None = None
     sort_by: Sequence[str] = ()
     snapshot: bool = False
+    merged: bool = False
+    delivered: str = "file_date"
 
+    def __post_init__(self) -> None:
+        if not self.partition_by:
+            object.__setattr__(self, "partition_by", _SOLE_PARTITION)
+            object.__setattr__(self, "partition_value", "0")
 
-@dataclass(frozen=True)
-class Footprint:
-    """What merging some rows would do to the partitions of a table.
-
-    Attributes:
-        incoming: The partitions that the rows fall in, each with its number of keys.
-        vacated: The partitions that a stored row would leave for another.
-        emptied: Those of `vacated` that would have no row left.
-        stored: The rows that stay in each touched partition, if they were counted on the way.
-        ambiguous: Whether any rows share a null-free key. Such rows count in none of the above.
-    """
-
-    incoming: Counter
-    vacated: frozenset
-    emptied: frozenset
-    stored: Counter | None
-    ambiguous: bool
-
+    @property
+    def partition(self) -> str:
+        """SQL for the partition of a row that has the declared columns."""
+        return self.partition_value or self.partition_by
 
-class AmbiguousMerge(ValueError):
-    """Several source rows share one merge key, so no outcome of the merge would be right."""
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The columns as they are stored, with the partition column last."""
+        values = {name: kind for name, kind in self.columns.items() if name != self.partition_by}
+        return {**values, self.partition_by: self.columns.get(self.partition_by, "INT")}
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Select the declared columns by name, and cast them."""
+        return rows.selectExpr(*[f"CAST({c} AS {kind}) AS {c}" for c, kind in self.columns.items()])
+
+    def stored_form(self, rows: DataFrame) -> DataFrame:
+        """Line rows up with the stored columns, since an insert binds by position."""
+        *values, partition = self.stored_columns
+        return self.typed(rows).selectExpr(*values, f"{self.partition} AS {partition}")
+
+    def within(self, partitions: Collection) -> Column:
+        """Say whether a stored row lies in one of the partitions."""
+        column = F.col(self.partition_by)
+        listed = column.isin(sorted(value for value in partitions if value is not None))
+        return listed | column.isNull() if None in partitions else listed
 
 
 @dataclass(frozen=True)
@@ -107,136 +117,95 @@ class Table:
         """Create the empty table if absent. Files that the catalog has forgotten are adopted."""
         if self.spark.catalog.tableExists(self.name):
             return
-        spec = self.spec
-        columns = dict(spec.columns)
-        if spec.partition_value:
-            columns[spec.partition_by] = "INT"
-        # As a table option the mode holds for every writer, whatever its session's setting is.
-        clauses = f"OPTIONS (partitionOverwriteMode '{'static' if spec.snapshot else 'dynamic'}')"
-        if spec.partition_by:
-            clauses += f" PARTITIONED BY ({spec.partition_by})"
         adopted = storage.exists(self.spark, self.location)
-        if adopted:
-            clauses += f" LOCATION {sql_literal(self.location)}"
         self.database.create()
+        # As a table option the mode holds for every writer, whatever its session's setting is.
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING parquet {clauses}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.stored_columns)}) "
+            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"PARTITIONED BY ({self.spec.partition_by}) "
+            + (f"LOCATION {sql_literal(self.location)}" if adopted else "")
         )
-        if adopted and spec.partition_by:
+        if adopted:
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """Read the declared columns, of all or some partitions. An absent table reads as empty."""
         if not self.exists():
-            return self.spark.sql(self._no_rows(self.spec.columns))
+            return self.spark.sql(_no_rows(self.spec.columns))
         self.create()
         rows = self.spark.table(self.name)
         if partitions is not None:
-            rows = rows.where(self._within(partitions))
+            rows = rows.where(self.spec.within(partitions))
         return rows.selectExpr(*self.spec.columns)
 
+    def partitions(self) -> set:
+        """List the partitions that the catalog knows."""
+        if not self.exists():
+            return set()
+        self.create()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {self._partition_named(folder) for (folder,) in listed}
+
+    def files(self) -> dict[object, dict[str, int]]:
+        """Return the path and size of each data file, by partition."""
+        found: dict[object, dict[str, int]] = {}
+        for path, size in storage.find(self.spark, self.location, "*=*/part-*").items():
+            found.setdefault(self._partition_named(path.split("/")[-2]), {})[path] = size
+        return found
+
     def partitions_of(self, rows: DataFrame) -> Counter:
         """Count rows by the partition in which they would be stored."""
-        return Counter(dict(rows.groupBy(F.expr(self._partition)).count().collect()))
+        placed = rows.selectExpr(f"{self.spec.partition} AS place")
+        return Counter(dict(placed.groupBy("place").count().collect()))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to a partitioned table."""
-        self._write(rows, self.partitions_of(rows), overwrite=False)
+        """Add rows to the table."""
+        self._insert(self._clustered(rows, self.partitions_of(rows)), overwrite=False)
 
-    def overwrite(self, rows: DataFrame, vacated: Collection = ()) -> None:
+    def overwrite(
+        self, rows: DataFrame, vacated: Collection = (), sizes: Counter | None = None
+    ) -> None:
         """Replace a snapshot table whole, or else just the partitions that the rows fall in.
 
         `vacated` names further partitions to replace, which are cleared if no row falls in them.
+        `sizes` may give the rows per partition, so that hot ones are spread.
         """
-        emptied = set(vacated)
-        if emptied:
-            remaining = self._stored_form(rows).where(self._within(vacated))
-            emptied.difference_update(self.partitions_of(remaining))
-        self._write(rows)
-        self.drop_partitions(emptied)
-
-    def merge(self, source: DataFrame, combine: Combine = upsert) -> Footprint:
-        """Merge rows in by key, with a function of `operators.merge`, and say what that touched.
-
-        Raises:
-            AmbiguousMerge: If source rows share a key. Nothing is written then.
-        """
-        with storage.staged(source) as source:
-            footprint = self.footprint(source)
-            if footprint.ambiguous:
-                raise AmbiguousMerge(f"rows for {self.name} share a key {tuple(self.spec.keys)}")
-            self.merge_within(footprint, source, combine)
-        return footprint
-
-    def footprint(self, source: DataFrame) -> Footprint:
-        """Check the source's keys and find the partitions that its merge touches, in one job.
-
-        Stored keys are read only if a row can change partition, that is, if the partition column is
-        an ordinary column outside the key. The job returns a few rows per partition.
-        """
-        spec, keys = self.spec, list(self.spec.keys)
-        arrivals = (
-            source.groupBy(*keys, F.when(~has_key(keys), F.expr(self._partition)).alias("_apart"))
-            .agg(F.expr("count(*) AS _rows"), F.expr(f"first({self._partition}) AS _to"))
-            .withColumn("_clash", has_key(keys) & F.expr("_rows > 1"))
-        )
-        events = arrivals.selectExpr("_to AS part", "IF(_clash, 'clashes', 'arrives') AS event")
-        can_move = not (spec.partition_value or spec.partition_by in keys or self._is_new())
-        if can_move:
-            matched = self.read().join(arrivals.where("NOT _clash"), keys, "left")
-            fate = f"IF(_rows IS NULL OR _to <=> {self._partition}, 'stays', 'leaves')"
-            events = events.union(matched.selectExpr(self._partition, fate))
-        found = events.groupBy("part", "event").count().collect()
-        arrives, stays, leaves, clashes = (
-            Counter({part: rows for part, event, rows in found if event == wanted})
-            for wanted in ("arrives", "stays", "leaves", "clashes")
-        )
-        return Footprint(
-            incoming=arrives,
-            vacated=frozenset(leaves),
-            emptied=frozenset(leaves).difference(arrives, stays),
-            stored=Counter({part: stays[part] for part in arrives | leaves}) if can_move else None,
-            ambiguous=bool(clashes),
-        )
+        self._replace(self._clustered(rows, sizes), vacated)
 
-    def merge_within(self, footprint: Footprint, source: DataFrame, combine: Combine) -> None:
-        """Merge unambiguous rows whose footprint is known, rewriting no other partition."""
-        if not footprint.incoming:
-            return
-        sizes = footprint.incoming
-        if not self._is_new():
-            target = self.read(footprint.vacated.union(footprint.incoming))
-            source = combine(target, self._typed(source), self.spec.keys, source_rows=sizes.total())
-            sizes = sizes + (footprint.stored or self.partitions_of(target))
-        self._write(source, sizes)
-        self.drop_partitions(footprint.emptied)
+    def rewrite(self, rows: DataFrame, files: Mapping[object, int]) -> None:
+        """Replace the given partitions with their `rows`, in at most so many files each."""
+        stored = cluster_into_files(self.spec.stored_form(rows), self.spec.partition_by, files)
+        self._replace(self._sorted(stored), files)
+
+    def write_partition(self, value: object, rows: DataFrame, overwrite: bool = True) -> None:
+        """Write rows to one partition from the tasks that hold them, without a shuffle."""
+        placed = rows.withColumn(self.spec.partition_by, F.lit(value))
+        self._insert(self._sorted(self.spec.stored_form(placed)), overwrite)
 
     def replace_groups(self, rows: DataFrame, by: str) -> None:
         """Replace all stored rows of each `by` value in `rows`. `by` must decide the partition."""
         sizes = self.partitions_of(rows)
-        if not self._is_new():
+        if self.partitions():
             target = self.read(sizes)
-            rows = _without(target, rows, by).union(self._typed(rows))
+            rows = _without(target, rows, by).union(self.spec.typed(rows))
             sizes = sizes + self.partitions_of(target)
-        self._write(rows, sizes)
+        self.overwrite(rows, sizes=sizes)
 
     def delete_groups(self, rows: DataFrame, by: str) -> None:
         """Delete all stored rows of each `by` value in `rows`. `by` must decide the partition."""
-        if self._is_new():
-            return
-        touched = self.partitions_of(rows)
-        others = _without(self.read(touched), rows, by)
-        sizes = self.partitions_of(others)
-        self._write(others, sizes)
-        self.drop_partitions(touched.keys() - sizes.keys())
+        if self.partitions():
+            touched = self.partitions_of(rows)
+            others = _without(self.read(touched), rows, by)
+            self.overwrite(others, touched, self.partitions_of(others))
 
     def drop_partitions(self, partitions: Collection) -> None:
         """Take whole partitions out of the table. A missing table or partition is no error."""
-        if not partitions or self._is_new():
+        if not partitions or not (present := self.partitions().intersection(partitions)):
             return
         if self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
-            self._empty_partitions(partitions)
-        clauses = ", ".join(map(self._partition_clause, partitions))
+            self._empty_partitions(present)
+        clauses = ", ".join(map(self._partition_clause, present))
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
     def _empty_partitions(self, partitions: Collection) -> None:
@@ -248,54 +217,39 @@ class Table:
         session.conf.set("spark.sql.legacy.skipTypeValidationOnAlterPartition", "true")
         for value in partitions:
             clause = self._partition_clause(_NULL_PARTITION if value is None else value)
-            session.sql(f"INSERT OVERWRITE {self.name} {clause} {self._no_rows(values)}")
+            session.sql(f"INSERT OVERWRITE {self.name} {clause} {_no_rows(values)}")
 
     def _partition_clause(self, value: object) -> str:
         return f"PARTITION ({self.spec.partition_by} = {sql_literal(value)})"
 
-    @property
-    def _partition(self) -> str:
-        """SQL for the partition of a row that has the declared columns."""
-        return self.spec.partition_value or self.spec.partition_by
-
-    def _is_new(self) -> bool:
-        """Say from the catalog alone whether a partitioned table has never received a row."""
-        if not self.exists():
-            return True
-        self.create()
-        return not self.spark.sql(f"SHOW PARTITIONS {self.name}").take(1)
-
-    def _within(self, partitions: Collection) -> Column:
-        column = F.col(self.spec.partition_by)
-        listed = column.isin(sorted(value for value in partitions if value is not None))
-        return listed | column.isNull() if None in partitions else listed
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        columns = self.spec.columns
-        return rows.selectExpr(*[f"CAST({c} AS {kind}) AS {c}" for c, kind in columns.items()])
-
-    def _stored_form(self, rows: DataFrame) -> DataFrame:
-        """Line rows up by name with the stored columns, since an insert binds by position."""
-        spec = self.spec
-        if not spec.partition_by:
-            return self._typed(rows)
-        values = [name for name in spec.columns if name != spec.partition_by]
-        partition = f"{spec.partition_value or spec.partition_by} AS {spec.partition_by}"
-        return self._typed(rows).selectExpr(*values, partition)
-
-    def _write(self, rows: DataFrame, sizes: Counter | None = None, overwrite: bool = True) -> None:
+    def _partition_named(self, folder: str) -> object:
+        text = unquote(folder.partition("=")[2])
+        if text == _NULL_PARTITION:
+            return None
+        return int(text) if self.spec.stored_columns[self.spec.partition_by] == "INT" else text
+
+    def _clustered(self, rows: DataFrame, sizes: Counter | None) -> DataFrame:
+        stored = self.spec.stored_form(rows)
+        if self.spec.partition_by == _SOLE_PARTITION:
+            return stored
+        return self._sorted(cluster_for_write(stored, self.spec.partition_by, sizes))
+
+    def _sorted(self, stored: DataFrame) -> DataFrame:
+        return stored.sortWithinPartitions(self.spec.partition_by, *self.spec.sort_by)
+
+    def _replace(self, stored: DataFrame, vacated: Collection) -> None:
+        """Each write names its files anew, so a partition that keeps its files received no row."""
+        before = self.files() if self.spec.snapshot or vacated else {}
+        self._insert(stored, overwrite=True)
+        if before:
+            unwritten = {value for value, now in self.files().items() if now == before.get(value)}
+            self.drop_partitions(unwritten if self.spec.snapshot else unwritten & set(vacated))
+
+    def _insert(self, stored: DataFrame, overwrite: bool) -> None:
         self.create()
         self._refuse_interrupted_swap()
-        stored, partition = self._stored_form(rows), self.spec.partition_by
-        # The shuffle has all input read before a snapshot's old files go, so bad input cannot
-        # leave the table empty.
-        if partition:
-            stored = cluster_for_write(stored, partition, sizes)
-            stored = stored.sortWithinPartitions(partition, *self.spec.sort_by)
-        else:
-            stored = stored.hint("rebalance")
         stored.write.insertInto(self.name, overwrite)
-        if rows.sparkSession is not self.spark:
+        if stored.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name)
 
     def _refuse_interrupted_swap(self) -> None:
@@ -306,10 +260,10 @@ class Table:
                 f"in {marker.rpartition('/')[0]} into place and remove that folder, then run again"
             )
 
-    @staticmethod
-    def _no_rows(columns: Mapping[str, str]) -> str:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-        return f"SELECT {nulls} WHERE false"
+
+def _no_rows(columns: Mapping[str, str]) -> str:
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return f"SELECT {nulls} WHERE false"
 
 
 def _without(rows: DataFrame, others: DataFrame, by: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridlake import crosscheck
-from gridlake.sources.feeds import FEEDS
+from gridlake.tables.merged import MergedTable
 from gridlake.tables.table import Table
 
 Rows = DataFrame | pa.Table
@@ -20,8 +20,9 @@ Rows = DataFrame | pa.Table
 def duck(folder: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of an archive."""
     with duckdb.connect() as connection:
-        for name in [*(feed.name for feed in FEEDS), "landing_files"]:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -62,8 +63,10 @@ def local_path(location: str) -> Path:
     return Path(location.removeprefix("file:"))
 
 
-def files_by_partition(table: Table) -> dict[str, set[str]]:
+def files_by_partition(table: Table | MergedTable) -> dict[str, set[str]]:
     """List a table's data files. Each write names its files anew, so equal names mean untouched."""
+    if isinstance(table, MergedTable):
+        return files_by_partition(table.base) | files_by_partition(table.changes)
     folders = local_path(table.location).glob("*=*")
     return {folder.name: {file.name for file in folder.glob("*.parquet")} for folder in folders}
 

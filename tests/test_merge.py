@@ -36,7 +36,6 @@ def test_upsert_replaces_whole_rows_and_never_matches_null(spark):
     once = merge.upsert(target, source.select("batch", "value", "id"), ["id"])
     assert_rows(once, expected)
     assert_rows(merge.upsert(once, source, ["id"]), [*expected, (None, "c", 2)])
-    assert_rows(merge.upsert_batch(once, source, ["id"], F.col("batch") == 2), expected)
 
 
 def test_an_older_version_never_beats_a_newer_one(spark):

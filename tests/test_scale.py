@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from gridlake import storage
 from gridlake.analytics import queries as analytics
+from gridlake.operators import graph, joins
 from gridlake.operators.joins import with_group_totals
 from gridlake.operators.keys import last_by_key
-from gridlake.operators.merge import MAX_BROADCAST_KEYS, upsert_newest
+from gridlake.operators.merge import MAX_BROADCAST_KEYS, matched_rows
 from gridlake.plans import history
 from gridlake.quality import queries as quality
 from gridlake.reports import queries as reports
@@ -68,9 +69,11 @@ def test_uploads_are_parsed_without_a_shuffle(spark, sample, plan_of):
 
 def test_reading_some_seasons_prunes_the_others(spark, lake, awkward, plan_of):
     mart = lake.mart(RACE_RESULTS)
-    mart.overwrite(history.race_results(Archive(spark, awkward)))
+    mart.fill(history.race_results(Archive(spark, awkward)))
+    mart.merge(mart.read().where("driver_name = 'A Z'"))
     plan = plan_of(mart.read({2019, 2020}))
     assert re.search(r"PartitionFilters: .*race_year.* IN \(2019,2020\)", plan)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_copies_are_reduced_before_the_shuffle(spark, plan_of):
@@ -88,13 +91,13 @@ def test_a_merge_broadcasts_few_keys_and_shuffles_once_for_many(spark, plan_of):
         for size in (1000, 10)
     )
     few, many = (
-        upsert_newest(target, source, ["key"], "version", source_rows)
+        matched_rows(target, source, ["key"], source_rows)
         for source_rows in (MAX_BROADCAST_KEYS, MAX_BROADCAST_KEYS + 1)
     )
     assert_same_table(few, many)
     assert "SortMergeJoin" not in plan_of(few, "simple")
     assert "Broadcast" not in plan_of(many, "simple")
-    assert plan_of(many, "simple").count("ReusedExchange") == 2
+    assert plan_of(many, "simple").partition("Initial Plan")[0].count("Exchange") == 2
 
 
 def test_a_hot_group_is_split_when_it_meets_its_totals(spark, plan_of):
@@ -115,6 +118,30 @@ def test_scratch_tables_lie_in_the_folder_that_the_cluster_names(spark):
     assert local_path(storage.shared_folder(spark)) in local_path(file).parents
 
 
+def test_a_broadcast_follows_the_measured_bytes(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    for letters, broadcast in ((1, True), (1000, False)):
+        names = spark.range(100).selectExpr("id", f"repeat('a', {letters}) AS name")
+        joined = spark.range(10**9).join(joins.broadcast_if_small(names), "id")
+        assert ("Broadcast" in plan_of(joined)) == broadcast
+
+
+def test_loops_keep_only_the_scratch_tables_that_their_result_reads(spark):
+    def scratch_tables():
+        return len(storage.find(spark, storage.shared_folder(spark), "gridlake-rows-*"))
+
+    before = scratch_tables()
+    chain = graph.connected_components(spark.range(30).selectExpr("id AS a", "id + 1 AS b"))
+    assert scratch_tables() == before + 1 and chain.where("component = 0").count() == 30
+
+
+def test_a_session_of_the_callers_own_splits_hot_keys(spark, empty):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    Archive(session, empty)
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,6 +9,7 @@ from gridlake.sources.archive import Archive
 from gridlake.sources.feeds import CONSTRUCTORS, LAP_TIMES, PIT_STOPS, RACES, RESULTS
 from gridlake.streaming import event_time, live_tables
 from gridlake.streaming.inbox import Inbox, read_stream, replay
+from gridlake.tables.merged import MergedTable
 from gridlake.tables.schemas import CONSTRUCTOR_STANDINGS
 from gridlake.tables.table import Table
 from tests import archives
@@ -21,13 +22,18 @@ def run_once(job, checkpoint):
     job.start().awaitTermination()
 
 
-def test_deliveries_that_arrive_newest_first_give_the_same_tables(spark, database, awkward):
+def test_deliveries_that_arrive_newest_first_give_the_same_tables(
+    spark, database, awkward, monkeypatch
+):
+    monkeypatch.setattr(live_tables, "BATCHES_PER_COMPACTION", 2)
     inbox = Inbox(Archive(spark, awkward), LAP_TIMES)
-    laps, board = Table(database, live_tables.LIVE_LAPS), Table(database, live_tables.TIMING_BOARD)
+    laps = MergedTable(database, live_tables.LIVE_LAPS)
+    board = MergedTable(database, live_tables.TIMING_BOARD)
     job = live_tables.timing_board(inbox.stream(), laps, board)
     replay(job, [inbox], order=sorted(inbox.waiting, reverse=True))
     assert_same_table(laps.read(), stated(awkward, "stream_lap_times_upsert"))
     assert_same_table(board.read(), stated(awkward, "stream_driver_race_progress"))
+    assert len(laps.generations()) == len(board.generations()) == 1
 
 
 def test_a_batch_that_fails_halfway_is_completed_by_the_restart(
@@ -42,7 +48,8 @@ def test_a_batch_that_fails_halfway_is_completed_by_the_restart(
     ]
     archive = Archive(spark, archives.write(tmp_path / "archive", **feeds))
     inbox = Inbox(archive, RESULTS)
-    live, table = Table(database, live_tables.LIVE_RESULTS), Table(database, CONSTRUCTOR_STANDINGS)
+    live = MergedTable(database, live_tables.LIVE_RESULTS)
+    table = Table(database, CONSTRUCTOR_STANDINGS)
     races, teams = archive.latest(RACES), archive.latest(CONSTRUCTORS)
     job = live_tables.team_standings(inbox.stream(), races, teams, live, table)
 
@@ -82,3 +89,13 @@ def test_a_delivery_split_over_batches_pairs_each_row_once(spark, tmp_path):
             archives.write_table(tmp_path / feed.name / f"{part}.parquet", feed.fields, [row])
         run_once(job, tmp_path / "checkpoint")
     assert_rows(spark.read.parquet(output).select("lap", "driving_ms"), [(1, 79), (2, 78), (3, 77)])
+
+
+def test_a_backlog_is_read_in_batches_of_bounded_size(spark, tmp_path):
+    (tmp_path / "laps").mkdir()
+    for lap in range(3):
+        archives.write_table(tmp_path / "laps" / f"{lap}.parquet", LAP_TIMES.fields, [{"lap": lap}])
+    sizes, laps = [], read_stream(spark, LAP_TIMES, str(tmp_path / "laps"), batch_bytes=1)
+    job = laps.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    run_once(job, tmp_path / "checkpoint")
+    assert sizes == [1, 1, 1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,9 +13,11 @@ from gridlake import storage
 from gridlake.operators import layout
 from gridlake.operators.merge import upsert
 from gridlake.session import scoped_settings
-from gridlake.sources.feeds import LAP_TIMES
+from gridlake.sources.feeds import LAP_TIMES, ddl
+from gridlake.tables.merged import AmbiguousMerge, MergedTable
 from gridlake.tables.schemas import BY_RACE_BLOCK, MAX_RACE_BLOCKS
-from gridlake.tables.table import AmbiguousMerge, Table, TableSpec
+from gridlake.tables.table import Table, TableSpec
+from tests.archives import WEEK_1, WEEK_2, WEEK_4, WEEK_5
 from tests.compare import assert_rows, assert_same_table, files_by_partition, local_path
 
 COLUMNS = {"race_id": "BIGINT", "race_year": "INT", "note": "STRING"}
@@ -41,19 +44,66 @@ def test_rows_are_aligned_by_name_and_cast(spark, database):
 
 
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
-def test_a_merge_leaves_the_files_of_other_partitions(spark, database, notes, session_mode):
-    table = Table(database, BY_BLOCK)
+def test_a_merge_writes_only_its_own_rows(spark, database, notes, session_mode):
+    table = MergedTable(database, BY_BLOCK)
     with scoped_settings(spark, {"spark.sql.sources.partitionOverwriteMode": session_mode}):
         table.merge(notes((1, 2020, "a"), (1001, 2020, "b"), (1002, 2020, "c")))
-        before = files_by_partition(table)
+        history = files_by_partition(table.base)
         table.merge(notes((1001, 2020, None), (2001, 2021, "d"), (None, 2021, "e")))
-    after = files_by_partition(table)
-    assert after["race_block=0"] == before["race_block=0"]
-    assert after["race_block=1"] != before["race_block=1"]
-    assert_rows(
-        table.read().drop("race_year"),
-        [(1, "a"), (1001, None), (1002, "c"), (2001, "d"), (None, "e")],
-    )
+    assert files_by_partition(table.base) == history
+    assert table.changes.read().count() == 3
+    expected = [(1, "a"), (1001, None), (1002, "c"), (2001, "d"), (None, "e")]
+    assert_rows(table.read().drop("race_year"), expected)
+    assert_rows(spark.sql(f"SELECT race_id, note FROM {table.name}"), expected)
+
+
+def test_merges_equal_plain_upserts_through_undo_and_interrupted_compaction(
+    spark, database, monkeypatch
+):
+    rng = random.Random(5)
+    table = MergedTable(database, replace(BY_SEASON, columns={**COLUMNS, "file_date": "STRING"}))
+    states = {}
+    for day in (WEEK_1, WEEK_2, WEEK_4, WEEK_5):
+        keys = [*rng.sample(range(12), 7), None, None]
+        rows = [(key, rng.choice([None, 2019, 2020]), rng.choice("ab"), str(day)) for key in keys]
+        sent = spark.createDataFrame(rows, ddl(table.spec.columns)).coalesce(1)
+        states[day] = upsert(states[max(states)], sent, ["race_id"]) if states else sent
+        for _ in range(2 if day == WEEK_2 else 1):
+            table.merge(sent, delivery=day)
+        assert_same_table(table.read(), states[day])
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "drop_partitions", lambda *_: 1 / 0)
+        table.compact(before=WEEK_5)
+    assert_same_table(table.read(), states[WEEK_5])
+    table.compact(before=WEEK_5)
+    assert_same_table(table.read(), states[WEEK_5])
+    table.undo_since(WEEK_5)
+    assert table.generations() == []
+    assert_same_table(table.base.read(), states[WEEK_4])
+
+
+def test_compaction_rewrites_only_changed_or_splintered_partitions(spark, database, notes):
+    table = MergedTable(database, BY_BLOCK)
+    table.merge(notes((1, 2020, "a"), (1001, 2020, "b"), (2001, 2020, "c")))
+    table.base.append(notes((2002, 2020, "d")))
+    table.merge(notes((1001, 2020, "e")))
+    untouched = files_by_partition(table)["race_block=0"]
+    assert table.compact() == {1, 2}
+    files = files_by_partition(table)
+    assert files["race_block=0"] == untouched and [len(own) for own in files.values()] == [1, 1, 1]
+    assert table.compact() == set() and files_by_partition(table) == files
+    assert_rows(spark.read.parquet(table.base.location).select("note"), zip("aecd"))
+
+
+def test_compaction_cuts_a_large_partition_into_files_of_the_target_size(spark, database):
+    table = MergedTable(database, BY_SEASON)
+    for rows in (1, 20_000):
+        columns = ("id AS race_id", "2020 AS race_year", "sha(string(id)) AS note")
+        table.merge(spark.range(rows).selectExpr(*columns))
+    table.compact(target_bytes=200_000)
+    sizes = table.base.files()[2020].values()
+    assert len(sizes) > 1 and min(sizes) > 100_000 and table.read().count() == 20_000
 
 
 def test_a_snapshot_replaces_every_partition(spark, database, notes):
@@ -65,7 +115,7 @@ def test_a_snapshot_replaces_every_partition(spark, database, notes):
 
 
 def test_an_ambiguous_or_empty_merge_changes_nothing(database, notes):
-    table = Table(database, BY_BLOCK)
+    table = MergedTable(database, BY_BLOCK)
     table.merge(notes((1, 2020, "a")))
     before = files_by_partition(table)
     table.merge(notes())
@@ -76,35 +126,35 @@ def test_an_ambiguous_or_empty_merge_changes_nothing(database, notes):
 
 def test_one_key_sent_to_two_partitions_is_ambiguous(database, notes):
     with pytest.raises(AmbiguousMerge):
-        Table(database, BY_SEASON).merge(notes((1, 2019, "a"), (1, 2020, "a")))
+        MergedTable(database, BY_SEASON).merge(notes((1, 2019, "a"), (1, 2020, "a")))
 
 
 def test_a_merge_that_fails_while_writing_leaves_the_table_whole(database, notes):
-    def failing(target, source, keys, source_rows):
-        merged = upsert(target, source, keys, source_rows)
+    def failing(target, source, keys):
+        merged = upsert(target, source, keys)
         return merged.withColumn("note", F.raise_error("task lost"))
 
-    table = Table(database, BY_BLOCK)
+    table = MergedTable(database, BY_BLOCK)
     table.merge(notes((1, 2020, "a")))
     with pytest.raises(Exception, match="task lost"):
         table.merge(notes((2, 2020, "b")), failing)
     assert_rows(table.read(), [(1, 2020, "a")])
 
 
-def test_a_swap_that_was_cut_off_stops_the_next_merge(database, notes):
+def test_a_swap_that_was_cut_off_stops_the_next_write(database, notes):
     table = Table(database, BY_BLOCK)
-    table.merge(notes((1, 2020, "a")))
+    table.overwrite(notes((1, 2020, "a")))
     notes((1, 2020, "b")).write.parquet(f"{table.location}/.spark-staging-1")
     with pytest.raises(OSError, match="cut off"):
-        table.merge(notes((2, 2020, "c")))
+        table.overwrite(notes((2, 2020, "c")))
 
 
 def test_a_merge_leaves_no_staged_rows_behind(spark, database, notes):
     def staged_folders():
-        return storage.find(spark, storage.shared_folder(spark), "gridlake-staged-*")
+        return storage.find(spark, storage.shared_folder(spark), "gridlake-rows-*")
 
     before = staged_folders()
-    Table(database, BY_BLOCK).merge(notes((1, 2020, "a")))
+    MergedTable(database, BY_BLOCK).merge(notes((1, 2020, "a")))
     assert staged_folders() == before
 
 
@@ -117,16 +167,33 @@ def test_a_snapshot_that_fails_to_load_leaves_the_last_one(database, notes, part
     assert_rows(table.read(), [(1, 2020, "a")])
 
 
+@pytest.mark.parametrize("partition_by", [None, "race_year"])
+def test_a_snapshot_that_fails_in_its_last_stage_leaves_the_last_one(spark, database, partition_by):
+    columns = {"race_year": "INT", "day": "DATE"}
+    table = Table(database, TableSpec("days", columns, partition_by=partition_by, snapshot=True))
+    table.overwrite(spark.sql("SELECT 2020 AS race_year, NULL AS day"))
+    # Under this setting it is the Parquet writer itself that refuses so early a date.
+    refusing = {"spark.sql.parquet.datetimeRebaseModeInWrite": "EXCEPTION"}
+    with scoped_settings(spark, refusing), pytest.raises(Exception, match="ANCIENT"):
+        table.overwrite(spark.sql("SELECT 2020 AS race_year, DATE'1000-01-01' AS day"))
+    assert_rows(table.read(), [(2020, None)])
+    table.overwrite(table.read().limit(0))
+    assert table.read().isEmpty()
+
+
 @pytest.mark.parametrize("reopened", [False, True])
 def test_a_key_that_moves_leaves_nothing_behind(database, notes, reopened):
     def open_as(name):
-        return Table(replace(database, name=f"{database.name}_{name}"), BY_SEASON)
+        return MergedTable(replace(database, name=f"{database.name}_{name}"), BY_SEASON)
 
     open_as("first").merge(notes((1, 2018, "a"), (2, 2019, "b"), (3, 2019, "c"), (4, None, "d")))
     moved = [(1, 2020, "a"), (2, 2020, "b"), (4, 2020, "d")]
     footprint = open_as("second" if reopened else "first").merge(notes(*moved))
-    assert (footprint.vacated, footprint.emptied) == ({2018, 2019, None}, {2018, None})
+    assert footprint.vacated == {2018, 2019, None}
     assert_rows(open_as("third").read(), [*moved, (3, 2019, "c")])
+    open_as("third").compact()
+    assert open_as("third").base.partitions() == {2019, 2020}
+    assert_rows(open_as("fourth").read(), [*moved, (3, 2019, "c")])
 
 
 def test_groups_are_replaced_or_deleted_whole(database, notes):
@@ -206,6 +273,16 @@ def test_reset_refuses_a_folder_that_it_did_not_make(database):
     assert older.exists()
 
 
+def test_reset_keeps_the_files_of_an_earlier_application_aside(database, notes):
+    Table(database, BY_BLOCK).overwrite(notes((1, 2020, "a")))
+    (marker,) = local_path(database.location).glob("_made_by_gridlake_in_*")
+    marker.rename(marker.with_name("_made_by_gridlake_in_an-earlier-application"))
+    reopened = replace(database, name=f"{database.name}_reopened")
+    reopened.reset()
+    assert not Table(reopened, BY_BLOCK).exists()
+    assert list(marker.parents[1].glob("processed.retired-*/notes/race_block=0/*.parquet"))
+
+
 def test_raw_files_cannot_take_the_name_of_a_managed_table(database, notes, tmp_path):
     kept = database.save_managed(LAP_TIMES.name, notes((1, 2020, "a")))
     with pytest.raises(PermissionError):
