@@ -22,27 +22,30 @@ from gridlake.operators.ordered import (
 )
 from gridlake.operators.snapshots import Dimension
 from gridlake.sources.feeds import CAR, LAP_KEY
+from gridlake.storage import materialize
 
 # The sketch's rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
-def race_pace(laps: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def race_pace(laps: DataFrame) -> DataFrame:
     """Summarise each car's race: best and median lap, consistency, laps led and places gained."""
     before = {"lap_before": previous_value("lap"), "position_before": previous_value("position")}
-    timed = laps.selectExpr(*LAP_KEY, "position", "milliseconds")
-    steps = scan_groups(timed, CAR, ["lap"], before, census or laps)
+    timed = materialize(laps.selectExpr(*LAP_KEY, "position", "milliseconds"))
+    steps = scan_groups(timed, CAR, ["lap"], before, timed)
     gained = "IF(lap_before + 1L = lap, greatest(bigint(position_before) - position, 0), 0)"
-    return steps.groupBy(*CAR).agg(
+    totals = steps.groupBy(*CAR).agg(
         F.expr("count(*) AS laps"),
         F.expr("count_if(position = 1) AS laps_led"),
         F.expr("min(milliseconds) AS best_ms"),
         F.expr("min(nvl2(milliseconds, struct(milliseconds, lap), NULL)).lap AS best_lap"),
-        F.expr("median(milliseconds) AS median_ms"),
         F.expr("stddev_samp(milliseconds) AS stddev_ms"),
         F.expr(f"sum({gained}) AS places_gained"),
     )
+    *first, spread, places = totals.columns
+    with_medians = totals.join(median_by_group(timed, CAR, "milliseconds"), list(CAR), "left")
+    return with_medians.selectExpr(*first, "median AS median_ms", spread, places)
 
 
 def race_trace(laps: DataFrame, census: DataFrame | None = None) -> DataFrame:

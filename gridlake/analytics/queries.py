@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.analytics import laps, results, seasons
+from gridlake.analytics import laps, race_control, results, seasons
 from gridlake.plans import history
 from gridlake.sources.archive import Archive
 from gridlake.sources.feeds import LAP_TIMES, RACES, RESULTS
@@ -56,8 +56,7 @@ def qualifying_gap_to_best(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def race_pace_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarise every car's race from its laps."""
-    archive = Archive(spark, sf_dir)
-    return laps.race_pace(history.stored_laps(archive), archive.history(LAP_TIMES))
+    return laps.race_pace(history.stored_laps(Archive(spark, sf_dir)))
 
 
 def lap_gap_to_leader(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,6 +72,19 @@ def stint_pace(spark: SparkSession, sf_dir: str) -> DataFrame:
     return laps.stints(history.stored_laps(archive), stops, history.timing_census(archive))
 
 
+def on_track_overtakes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count the passes that each car makes and suffers on the track, pit stops aside."""
+    archive = Archive(spark, sf_dir)
+    return race_control.overtakes(history.stored_laps(archive), history.stored_pit_stops(archive))
+
+
+def caution_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the stretches in which a race's whole field was slowed, and the time that they cost."""
+    archive = Archive(spark, sf_dir)
+    stops = history.stored_pit_stops(archive)
+    return race_control.caution_periods(history.stored_laps(archive), stops)
+
+
 def team_pit_stop_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank the pit crews of each season by their median stop time."""
     archive = Archive(spark, sf_dir)

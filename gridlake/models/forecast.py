@@ -13,26 +13,32 @@ from gridlake.storage import materialize
 LAST_SEASON_WEIGHT = 0.5
 PRIOR_RACES = 2
 
-# Where a club's races are numbered in calendar order, this is the same for all of its season.
-_SERIES = "try_subtract(race_id, round) AS series"
 
-
-def final_standings(results: DataFrame, races: DataFrame) -> DataFrame:
+def final_standings(
+    results: DataFrame, races: DataFrame, clubs: DataFrame | None = None
+) -> DataFrame:
     """Forecast each driver's points and rank at the end of the latest season that has results.
 
     The forecast is the `points` so far plus `form`, in points per race, times the expected
-    `races_left`. `results` has one row per car, with its `race_year` and `round`.
+    `races_left`. `results` has one row per car, with its `race_year` and `round`. `clubs` may give
+    the `club_id` that holds each race. Ids are only ever compared, so their order does not matter.
     """
+
+    def with_club(rows: DataFrame) -> DataFrame:
+        if clubs is None:
+            return rows.withColumn("club_id", F.expr("bigint(NULL)"))
+        return rows.join(clubs, "race_id", "left")
+
     entries = materialize(
-        results.selectExpr(
-            "race_id", "driver_id", "race_year", "round", _SERIES, "coalesce(points, 0F) AS points"
+        with_club(results).selectExpr(
+            "race_id", "driver_id", "race_year", "round", "club_id", "nvl(points, 0F) AS points"
         )
     )
     season = entries.selectExpr("coalesce(max(race_year), 0)").first()[0]
     recent = entries.where(f"race_year >= {season - 1}")
     forecasts = (
         _form(recent, season)
-        .join(_races_left(recent, races, season), "driver_id")
+        .join(_races_left(recent, with_club(races), season), "driver_id")
         .selectExpr(f"{season} AS race_year", "*", "points + form * races_left AS forecast_points")
     )
     return rank_within(forecasts, [], ["forecast_points"], descending=True, name="forecast_rank")
@@ -55,43 +61,47 @@ def _form(recent: DataFrame, season: int) -> DataFrame:
 def _races_left(recent: DataFrame, races: DataFrame, season: int) -> DataFrame:
     """Estimate how many of the calendar's races without results each driver will start.
 
-    The calendar does not say which club holds a race, so two estimates are blended: the open races
-    in the driver's own series of race ids, and those of an average club at the driver's round. The
-    first is trusted as far as drivers have in fact stayed within one series. Both are scaled by the
-    share of races that the driver has attended.
+    A driver has the open races of each club in the share that they have attended its races so far.
+    One of no known club races on to the round at which their last season ended or, if they had
+    none or are past it, as long as an average club that has reached their round.
     """
     entries = recent.where(f"race_year = {season}")
     finished = entries.selectExpr("race_id", "true AS run").distinct()
     calendar = races.where(f"race_year = {season} AND round IS NOT NULL")
     calendar = calendar.join(finished, "race_id", "left")
     tally = "struct(count(*) AS held, count(run) AS run, count_if(run IS NULL) AS open)"
-    by_series = calendar.groupBy(F.expr(_SERIES)).agg(F.expr(f"{tally} AS own"))
+    by_club = calendar.where("club_id IS NOT NULL").groupBy("club_id")
     by_round = calendar.groupBy("round").agg(F.expr(f"{tally} AS races"))
     rounds = by_round.selectExpr("map_from_entries(sort_array(collect_list(struct(round, races))))")
-    trust = (
-        recent.groupBy("driver_id", "race_year")
-        .agg(F.expr("count(series) AS starts"), F.expr("count(DISTINCT series) AS series"))
-        .where("starts > 1")
-        .selectExpr("coalesce(sum(starts - series) / sum(starts - 1), 0)")
-    )
-    drivers = entries.groupBy("driver_id").agg(
+    memberships = entries.groupBy("driver_id", "club_id").agg(
         F.expr("count(*) AS starts"),
         F.expr("min(round) AS first_round"),
         F.expr("max(round) AS last_round"),
-        F.expr("max(struct(round, series)).series AS series"),
     )
-    in_own_series = "coalesce(own.open, 0) / greatest(own.run, starts)"
+    drivers = (
+        join_groups(memberships, by_club.agg(F.expr(f"{tally} AS own")), ["club_id"], "left")
+        .groupBy("driver_id")
+        .agg(
+            F.expr("sum(starts * own.open / greatest(own.run, starts)) AS in_own_clubs"),
+            F.expr("sum(starts) AS starts"),
+            F.expr("min(first_round) AS first_round"),
+            F.expr("max(last_round) AS last_round"),
+        )
+    )
     in_average_club = (
-        f"{_average_rounds('open', '>', 'last_round')} "
+        f"starts * {_average_rounds('open', '>', 'last_round')} "
         f"/ greatest({_average_rounds('run', '>=', 'first_round')}, starts)"
     )
+    ahead = "IF(r.key > last_round AND r.key <= usual_end, r.value.open / r.value.held, 0)"
+    as_last_season = f"""IF(usual_end >= last_round,
+        aggregate(map_entries(rounds), 0D, (total, r) -> total + {ahead})
+        * least(starts / (last_round - bigint(first_round) + 1), 1), NULL)"""
+    last_season = recent.where(f"race_year < {season}").groupBy("driver_id")
+    races_left = f"coalesce(in_own_clubs, {as_last_season}, {in_average_club}) AS races_left"
     return (
-        join_groups(drivers, by_series, ["series"], "left")
-        .withColumns({"rounds": rounds.scalar(), "trust": trust.scalar()})
-        .selectExpr(
-            "driver_id",
-            f"starts * (trust * {in_own_series} + (1 - trust) * {in_average_club}) AS races_left",
-        )
+        drivers.join(last_season.agg(F.expr("max(round) AS usual_end")), "driver_id", "left")
+        .withColumn("rounds", rounds.scalar())
+        .selectExpr("driver_id", races_left)
     )
 
 

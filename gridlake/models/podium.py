@@ -64,7 +64,7 @@ def quality(chances: DataFrame) -> Quality:
     if outcomes < 2:
         return Quality(None, error)
     labelled = chances.selectExpr("probability AS rawPrediction", "double(podium) AS label")
-    return Quality(BinaryClassificationEvaluator().evaluate(labelled), error)
+    return Quality(BinaryClassificationEvaluator(numBins=0).evaluate(labelled), error)
 
 
 def _examples(results: DataFrame) -> DataFrame:

@@ -49,5 +49,5 @@ def _centres(drivers: DataFrame, clusters: int) -> list[tuple[float, ...]]:
             search = KMeans(k=clusters, initMode=start, seed=seed, weightCol="weight")
             model = search.setMaxIter(200).setTol(1e-6).fit(points)
             if all(model.summary.clusterSizes):
-                break
-    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+                return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    raise ArithmeticError(f"k-means left a cluster empty in each of {len(_STARTS)} starts")

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.models import forecast, network, podium, profiles, strength, tyres
 from gridlake.plans import history
+from gridlake.reporting import report
 from gridlake.sources.archive import Archive
 from gridlake.sources.feeds import RACES, RESULTS
 
-logger = logging.getLogger(__name__)
-
 
 def teammate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the drivers who can be compared with each other through chains of equal cars."""
@@ -41,10 +38,10 @@ def driver_team_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def predict_podium(spark: SparkSession, sf_dir: str, last_training_year: int = 2018) -> DataFrame:
-    """Predict podiums in the seasons after the training years, and log how good that is."""
+    """Predict podiums in the seasons after the training years, and report how good that is."""
     results = history.calendar_results(Archive(spark, sf_dir))
     chances = podium.podium_chances(results, last_training_year)
-    logger.info("podium model after %s: %s", last_training_year, podium.quality(chances))
+    report(f"podium model after {last_training_year}: {podium.quality(chances)}")
     return chances
 
 
@@ -63,4 +60,5 @@ def tyre_wear_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def forecast_final_standings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forecast each driver's final points and rank from form and the races still to come."""
     archive = Archive(spark, sf_dir)
-    return forecast.final_standings(history.calendar_results(archive), archive.latest(RACES).rows)
+    results, races = history.calendar_results(archive), archive.latest(RACES).rows
+    return forecast.final_standings(results, races, archive.race_clubs())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.operators.joins import join_groups, with_group_totals
+from gridlake.operators.summaries import union_all
 from gridlake.storage import materialize, release
 
 HOPS_PER_PASS = 4
@@ -46,20 +47,27 @@ def hops_from(source: int, memberships: DataFrame) -> DataFrame:
         ).distinct()
     )
     node_type = memberships.schema["node"].dataType
-    reached = memberships.sparkSession.range(1, numPartitions=1).select(
+    frontier = memberships.sparkSession.range(1, numPartitions=1).select(
         F.lit(source).cast(node_type).alias("node"), F.expr("0 AS hops")
     )
     fewest = F.expr("min(hops) AS hops")
-    frontier, depth = reached, 0
-    while not frontier.isEmpty():
+    rings, depth = [frontier], 0
+    while True:
         for _ in range(HOPS_PER_PASS):
             entered = join_groups(links, frontier, ["node"]).groupBy("clique").agg(fewest)
             spread = join_groups(links, entered, ["clique"])
             frontier = spread.groupBy("node").agg(F.expr("min(hops + cost) AS hops"))
-        reached = materialize(reached.union(frontier).groupBy("node").agg(fewest))
+        reached = materialize(frontier)
+        rings.append(reached.where(f"hops > {depth}"))
         depth += HOPS_PER_PASS
         frontier = reached.where(f"hops = {depth}")
-    return reached
+        if frontier.isEmpty():
+            release(links)
+            return union_all(rings)
+        # Settled nodes leave the links, so later passes get cheaper and never find them again.
+        unsettled = links.join(reached.where(f"hops < {depth}"), "node", "left_anti")
+        links, superseded = materialize(unsettled), links
+        release(superseded)
 
 
 def page_rank(links: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
@@ -89,13 +97,17 @@ def page_rank(links: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
         .groupBy("node", "target")
         .agg(F.expr("sum(share) AS share"))
     )
+    release(counted)
 
     scores = moves.where("node IS NULL AND target IS NULL").selectExpr("node", "1D AS score")
+    saved = scores
     for step in range(1, steps + 1):
         flows = join_groups(moves, scores, ["node"])
         scores = flows.groupBy(F.expr("target AS node")).agg(F.expr("sum(share * score) AS score"))
         if step % PAGE_RANK_STEPS_PER_PASS == 0 or step == steps:
             scores = materialize(scores)
+            release(saved)
+            saved = scores
     pool = scores.where("node IS NULL").select("score").scalar()
     return nodes.join(scores, "node", "left").select(
         "node", "links_in", (F.expr("coalesce(score, 0)") + pool / size).alias("score")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.operators.joins import join_groups, with_group_totals
-from gridlake.storage import materialize
+from gridlake.storage import materialize, release
 
 MAX_ITERATIONS = 1000
 
@@ -54,8 +54,11 @@ def fit_additive_effects(
 
 
 def _solve(cells: DataFrame, state: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    saved = state
     for _ in range(MAX_ITERATIONS):
         state = materialize(_with_product(cells, state, penalty))
+        release(saved)
+        saved = state
         # The next residual's norm is expanded into these sums, so one pass serves the iteration.
         worst, norm, curvature, cross, product_norm = state.selectExpr(
             "coalesce(max(abs(residual)), 0)",

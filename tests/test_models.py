@@ -196,13 +196,18 @@ def test_few_distinct_drivers_still_fill_the_clusters(spark, kinds):
     assert {row.cluster for row in typed} == set(range(min(kinds, 4)))
 
 
-def test_the_forecast_beats_standing_still_on_a_held_out_half_season(spark, sample):
+@pytest.mark.parametrize("with_register", [True, False])
+def test_the_forecast_beats_standing_still_however_races_are_numbered(spark, sample, with_register):
     archive = Archive(spark, sample)
     results = history.calendar_results(archive)
     known = results.where("race_year < 2019 OR (race_year = 2019 AND round <= 4)")
     season = results.where("race_year = 2019")
     final = season.groupBy("driver_id").agg(F.sum("points").alias("final"))
-    forecasts = forecast.final_standings(known, archive.latest(RACES).rows)
+    inputs = [known, archive.latest(RACES).rows, archive.race_clubs()][: 2 + with_register]
+    forecasts = forecast.final_standings(*inputs)
+    renumbered = [rows.withColumn("race_id", F.xxhash64("race_id")) for rows in inputs]
+    same = forecast.final_standings(*renumbered)
+    assert_same_table(same.drop("forecast_rank"), forecasts.drop("forecast_rank"))
     rows = forecasts.join(final, "driver_id").toPandas()
     assert set(rows.race_year) == {2019} and (rows.forecast_points >= rows.points).all()
     assert (rows.forecast_rank == rows.forecast_points.rank(method="min", ascending=False)).all()
@@ -211,6 +216,11 @@ def test_the_forecast_beats_standing_still_on_a_held_out_half_season(spark, samp
     assert error < 0.6 * naive
 
 
+def test_the_podium_model_reports_its_quality(spark, empty, capsys):
+    queries.predict_podium(spark, empty)
+    assert "podium model after 2018: Quality(" in capsys.readouterr().err
+
+
 def test_a_finished_season_is_forecast_as_it_stands(spark):
     schema = "race_id INT, driver_id INT, race_year INT, round INT, points FLOAT"
     results = spark.createDataFrame([(1, 1, 2020, 1, 25.0), (2, 2, 2020, None, None)], schema)

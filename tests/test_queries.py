@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -15,6 +16,7 @@ from gridlake.quality import queries as quality
 from gridlake.query_index import queries_of
 from gridlake.reports import queries as reports
 from gridlake.sources import queries as sources
+from tests import archives
 from tests.compare import assert_same_table, duck, stated, tuples
 
 
@@ -64,6 +66,7 @@ STAMPED_LOADS = [
     (plans.ingest_lap_times, "stored_lap_times", "ingestion_date"),
     (plans.ingest_qualifying, "stored_qualifying", "ingestion_date"),
     (plans.race_results, "stored_race_results", "created_date"),
+    (plans.race_weekend_mart, "stored_race_weekends", "created_date"),
 ]
 ROWS_WITHOUT_INPUT = {
     sources.register_raw_tables: 8,
@@ -74,13 +77,15 @@ ROWS_WITHOUT_INPUT = {
     plans.resume_failed_delivery: 12,
     plans.reset_and_reload: 12,
     plans.backfill_from_archive: 12,
+    plans.rerun_week_range: 12,
+    plans.compact_fact_tables: 4,
     reports.season_count_views: 2,
     quality.profile_feed_columns: 13,
     analytics.approx_distinct_drivers: 1,
 }
 
 
-@pytest.mark.parametrize("query", [plans.process_delivery, *READ_ONLY])
+@pytest.mark.parametrize("query", [plans.process_delivery, plans.load_uploaded_files, *READ_ONLY])
 def test_query_on_the_sample(run, sample, query):
     assert check(run(query, sample), sample, query) > 0
 
@@ -118,11 +123,38 @@ def test_query_is_unchanged_when_groups_are_sliced(spark, awkward, query):
     assert check(query(spark, awkward), awkward, query) > 0
 
 
+@pytest.mark.usefixtures("crowded")
+@pytest.mark.parametrize("query", [analytics.on_track_overtakes, analytics.caution_periods])
+def test_a_large_field_with_ties_and_slow_laps_when_sliced(spark, tmp_path, query):
+    chance = random.Random(4)
+    pace = {1: 300, 4: 150, 5: 160, 7: 120, 9: 200, 11: 200}
+    laps = [
+        {
+            **{"raceId": 1, "driverId": driver, "lap": lap},
+            "position": chance.choice([None, -(2**31), 2**31 - 1, *range(30)]),
+            "milliseconds": pace.get(lap, 100) + chance.choice([0, 0, 0, 0, 7, -500]),
+        }
+        for driver in range(40)
+        for lap in range(1, 18)
+        if lap != 10 and chance.random() < 0.9
+    ]
+    stops = [{"raceId": 1, "driverId": driver, "lap": driver % 9} for driver in range(40)]
+    folder = archives.write(tmp_path, lap_times=laps, pit_stops=stops)
+    assert check(query(spark, folder), folder, query) >= 3
+
+
 @pytest.mark.usefixtures("crowded")
 def test_ranking_is_unchanged_when_sliced(spark, sample):
     assert check(reports.ranked_drivers(spark, sample), sample, reports.ranked_drivers) > 3
 
 
+def test_compacted_files_hold_exactly_the_stored_rows(spark, awkward):
+    totals = plans.compact_fact_tables(spark, awkward).toArrow()
+    files = ["files_before", "files_after"]
+    assert_same_table(totals.drop_columns(files), stated(awkward, "compacted_fact_totals"))
+    assert all(before > after for before, after in tuples(totals.select(files)))
+
+
 def test_both_published_tables_hold_the_whole_mart(spark, awkward):
     published = reports.publish_race_results(spark, awkward).drop("created_date")
     for kind in ("managed", "external"):
