@@ -11,12 +11,13 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure stored rows of plain columns, and have them broadcast if they are small enough.
+    """Measure stored rows of numbers, texts and lists of numbers, and broadcast them if small.
 
     Spark guesses sizes from files, which understates whatever compresses well.
     """
-    texts = [F.octet_length(rows[name]) for name, kind in rows.dtypes if kind == "string"]
-    width = sum((F.coalesce(text, F.lit(0)) for text in texts), F.lit(8 * (len(rows.columns) + 1)))
+    parts = [F.octet_length(rows[name]) for name, kind in rows.dtypes if kind == "string"]
+    parts += [8 * (F.array_size(rows[name]) + 2) for name, kind in rows.dtypes if "array" in kind]
+    width = sum((F.coalesce(part, F.lit(0)) for part in parts), F.lit(8 * (len(rows.columns) + 1)))
     size = rows.agg(F.sum(width)).first()[0] or 0
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
 

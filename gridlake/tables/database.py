@@ -53,6 +53,8 @@ class Database:
 
     def create(self) -> None:
         """Create the database if the catalog lacks it, and mark its folder if that is new."""
+        if self.spark.catalog.databaseExists(self.name):
+            return
         if not storage.exists(self.spark, self.location):
             storage.touch(self.spark, self._own_marker)
         self.spark.sql(

@@ -114,11 +114,21 @@ class MergedTable:
         if not self.generations():
             return self.base.read(partitions)
         self.create()
-        rows = self.spark.table(self.name)
-        if partitions is not None:
-            rows = rows.where(self.spec.within(partitions))
+        rows = self.spark.table(self.name).where(self.spec.within(partitions))
         return rows.selectExpr(*self.spec.columns)
 
+    def written_by(self, delivery: date) -> DataFrame:
+        """Read the current rows of one delivery. If it was merged last, history is not read."""
+        newest = self.generations()[-1:]
+        if newest and _delivery_of(newest[0]) == str(delivery):
+            return self.changes.read(newest).where("NOT removed").selectExpr(*self.spec.columns)
+        return self.read().where(f"{self.spec.delivered} = '{delivery}'")
+
+    def versions(self, partitions: Collection) -> DataFrame:
+        """Read every stored version of the rows of some partitions, which takes no join."""
+        changed = self.changes.read().where(self.spec.within(partitions))
+        return self.base.read(partitions).union(changed.selectExpr(*self.spec.columns))
+
     def fill(self, rows: DataFrame, sizes: Counter | None = None) -> None:
         """Write the first rows of an empty table."""
         self.create()
@@ -193,7 +203,7 @@ class MergedTable:
             places = rows.selectExpr(*keys, f"{spec.partition} AS _to")
             matched = self.read(footprint.vacated).join(places, keys)
             left_behind = matched.where(f"NOT _to <=> {spec.partition}")
-        self.change(rows, left_behind, delivery)
+        self._add_generation(rows, left_behind, delivery)
 
     def change(
         self, rows: DataFrame, removed: DataFrame | None = None, delivery: date | None = None
@@ -201,14 +211,8 @@ class MergedTable:
         """Store unambiguous `rows`, and take out the stored rows `removed`, in one step."""
         if self._is_empty():
             self.fill(rows)
-            return
-        changed = self.spec.stored_form(rows).withColumn("removed", F.lit(False))
-        if removed is not None:
-            gone = self.spec.stored_form(removed).withColumn("removed", F.lit(True))
-            changed = changed.union(gone)
-        number = int(max(self.generations(), default="0").partition("-")[0]) + 1
-        self.create()
-        self.changes.write_partition(f"{number:06}-{delivery or ''}", changed)
+        else:
+            self._add_generation(rows, removed, delivery)
 
     def undo_since(self, delivery: date) -> None:
         """Undo the merges of a delivery and of all later ones; none may have been compacted."""
@@ -247,6 +251,17 @@ class MergedTable:
             self.changes.drop_partitions([generation])
         return set(due)
 
+    def _add_generation(
+        self, rows: DataFrame, removed: DataFrame | None, delivery: date | None
+    ) -> None:
+        changed = self.spec.stored_form(rows).withColumn("removed", F.lit(False))
+        if removed is not None:
+            gone = self.spec.stored_form(removed).withColumn("removed", F.lit(True))
+            changed = changed.union(gone)
+        number = int(max(self.generations(), default="0").partition("-")[0]) + 1
+        self.create()
+        self.changes.write_partition(f"{number:06}-{delivery or ''}", changed)
+
     def _is_empty(self) -> bool:
         return not self.base.partitions() and not self.generations()
 

@@ -78,9 +78,14 @@ class TableSpec:
         *values, partition = self.stored_columns
         return self.typed(rows).selectExpr(*values, f"{self.partition} AS {partition}")
 
-    def within(self, partitions: Collection) -> Column:
-        """Say whether a stored row lies in one of the partitions."""
+    def within(self, partitions: Collection | None) -> Column:
+        """Say whether a stored row lies in one of the partitions, or by default in any.
+
+        Spark sizes a partitioned table only under such a filter, and else takes it to be huge.
+        """
         column = F.col(self.partition_by)
+        if partitions is None:
+            return column.isNull() | column.isNotNull()
         listed = column.isin(sorted(value for value in partitions if value is not None))
         return listed | column.isNull() if None in partitions else listed
 
@@ -134,9 +139,7 @@ class Table:
         if not self.exists():
             return self.spark.sql(_no_rows(self.spec.columns))
         self.create()
-        rows = self.spark.table(self.name)
-        if partitions is not None:
-            rows = rows.where(self.spec.within(partitions))
+        rows = self.spark.table(self.name).where(self.spec.within(partitions))
         return rows.selectExpr(*self.spec.columns)
 
     def partitions(self) -> set:
