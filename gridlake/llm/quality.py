@@ -155,12 +155,10 @@ def _pseudo_labels(
     seed: int,
 ) -> pa.Table:
     """Score every unlabelled document, and draw each teacher's quota from those it is sure of."""
-    opinions = F.create_map(
-        *[part for view in VIEWS for part in (F.lit(view), _log_odds(view, models[view]))]
-    )
+    opinions = ", ".join(f"'{view}', {view}_odds" for view in VIEWS)
     sure = (
-        unlabelled.withColumn("opinions", opinions)
-        .selectExpr("doc_id", *VIEWS, "explode(opinions) AS (teacher, log_odds)")
+        unlabelled.withColumns({f"{view}_odds": _log_odds(view, models[view]) for view in VIEWS})
+        .selectExpr("doc_id", *VIEWS, f"stack({len(VIEWS)}, {opinions}) AS (teacher, log_odds)")
         .where(F.abs("log_odds") >= float(np.log(confidence / (1 - confidence))))
         .selectExpr("doc_id", *VIEWS, "teacher", "int(log_odds > 0) AS label")
     )

@@ -82,11 +82,11 @@ class SecretModel:
         if self.formats:
             shortest = min(known.min_chars for known in self.formats)
             # Up to two characters of a token may be padding, and a full stop is not its end.
-            candidate = f"[A-Za-z0-9+/_.-]{{{shortest - 3},}}[A-Za-z0-9+/_-]={{0,2}}"
-            for row, match in _matches(texts, candidate):
-                log_odds, kind = max(self._scores(match[0]), default=(-math.inf, None))
+            for row, match in _matches(texts, f"[A-Za-z0-9+/_.-]{{{shortest - 2},}}={{0,2}}"):
+                start, token = match.start(), match[0].rstrip(".")
+                log_odds, kind = max(self._scores(token), default=(-math.inf, None))
                 if log_odds >= self.min_log_odds:
-                    found[row].append(Span(LEARNED, *match.span(), kind, log_odds))
+                    found[row].append(Span(LEARNED, start, start + len(token), kind, log_odds))
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
     def _scores(self, token: str) -> Iterator[tuple[float, str]]:

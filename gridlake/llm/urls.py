@@ -19,6 +19,9 @@ from gridlake.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# No domain name, and so no rule, has more labels than this.
+_MAX_DOMAIN_LABELS = 127
+
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _IS = r"""\s*=\s*["']?"""
 _TARGET = r"""([^"'\s>]+)"""
@@ -138,7 +141,7 @@ def _apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         F.regexp_extract("address", "^[^/?]*", 0).alias("host"),
         F.regexp_extract("address", "^[^/?]*([^?]*)", 1).alias("path"),
     )
-    labels = "sequence(1, size(split(host, '[.]')))"
+    labels = f"sequence(1, least(size(split(host, '[.]')), {_MAX_DOMAIN_LABELS}))"
     domains = F.expr(f"transform({labels}, n -> substring_index(host, '.', -n))")
     fits = parts.withColumn("domain", F.explode(domains)).join(patterns, "domain")
     return (

@@ -57,6 +57,7 @@ def test_a_learned_format_is_found_where_no_name_gives_it_away(spark):
     rows = [(n, f"{prose(n, 50)} api_key: {made_up_key(n)} {prose(-n, 9)}") for n in range(100)]
     rows += [(n, f"é {made_up_key(n)}. {prose(n, 30)}") for n in range(100, 200)]
     harmless = ["kalominesutarivozidakalominesuta", "1234567-" * 4, "a_long_module_name.and_more"]
+    harmless.append(f"{'.' * 300_000} {'k' * 300_000}")
     rows += [(200 + n, text) for n, text in enumerate(harmless)]
     docs = documents(spark, rows)
     found = dict(scan_secrets(docs, learn_formats(docs)).collect())
