@@ -6,7 +6,7 @@ XOR of its digests and the XOR of their checksums. Its size therefore has a boun
 text. Subtracting two fingerprints cancels the paragraphs that they share. A cell that is left with
 one digest gives it away, and taking that digest out of its other cells lays more of them bare.
 
-Everything here is a column expression of built-in functions, so it needs no shuffle and no Python.
+Sketching and peeling are column expressions of built-in functions, with no shuffle and no Python.
 A paragraph is a non-empty line, and counts once however often it is repeated.
 """
 
@@ -33,6 +33,24 @@ def fingerprint_documents(docs: DataFrame, cells: int = TABLE_CELLS) -> DataFram
     return sketched.select("doc_id", fingerprint(F.col("sketch")).alias("fingerprint"))
 
 
+def compare_versions(old: DataFrame, new: DataFrame, cells: int = TABLE_CELLS) -> DataFrame:
+    """Return each `doc_id` of two versions of a corpus with what `compare_sketches` finds.
+
+    Only sketches are shuffled, never texts. A document that one version lacks counts as empty
+    there. Rows without an id are left out, and rows that share one count as any one of them.
+    """
+
+    def sketches(docs: DataFrame, name: str) -> DataFrame:
+        named = docs.where("doc_id IS NOT NULL")
+        sketched = named.select("doc_id", sketch(F.col("text"), cells).alias(name))
+        return sketched.dropDuplicates(["doc_id"])
+
+    empty = sketch(F.lit(""), cells)
+    changes = compare_sketches(F.coalesce("old", empty), F.coalesce("new", empty))
+    both = sketches(old, "old").join(sketches(new, "new"), "doc_id", "full")
+    return both.withColumn("changes", changes).select("doc_id", "changes.*")
+
+
 def sketch(text: Column, cells: int = TABLE_CELLS) -> Column:
     """Sketch a text of any length in tables of `cells` cells; null counts as the empty text.
 

@@ -81,6 +81,22 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select(*first, F.crc32("ids").alias("ids_crc32"), *rest)
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
+    """Join stored pieces into one row per sequence: its padded `ids`, and its pieces' `lengths`."""
+    ordered = "sort_array(collect_list(struct(offset, length, ids))) AS pieces"
+    joined = "aggregate(pieces.ids, X'', (so_far, more) -> concat(so_far, more))"
+    padding = pad_id.to_bytes(4, "little").hex()
+    return (
+        pieces.groupBy("step_id", "worker", "sequence_id", "tier")
+        .agg(F.expr(ordered))
+        .selectExpr(
+            "* EXCEPT (pieces)",
+            f"rpad({joined}, 4 * tier, X'{padding}') AS ids",
+            "pieces.length AS lengths",
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Piece:
     """Consecutive tokens of one document."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridlake.llm.fingerprints import (
     compare_fingerprints,
     compare_sketches,
+    compare_versions,
     fingerprint,
     fingerprint_documents,
     sketch,
@@ -74,3 +75,13 @@ def test_fingerprints_of_odd_documents(spark):
     assert prints[7] == prints[8] != prints[9] != prints[None]
     assert prints[6].count(",") == 47
     assert fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def test_two_versions_of_a_corpus(spark):
+    old = documents(spark, [(1, "a\nb"), (1, "a\nb"), (2, "gone"), (None, "x")])
+    new = documents(spark, [(1, "b\nc"), (3, None), (None, "y")])
+    assert sorted(row[:4] for row in compare_versions(old, new).collect()) == [
+        (1, [*digests("a")], [*digests("c")], 1 / 3),
+        (2, [*digests("gone")], [], 0),
+        (3, [], [], 1),
+    ]

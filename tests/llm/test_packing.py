@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from gridlake.llm import tokens
-from gridlake.llm.packing import Piece, Stock, pack_documents, with_checksums
+from gridlake.llm.packing import Piece, Stock, assemble_sequences, pack_documents, with_checksums
 from tests.llm.corpora import documents, odd_documents, plan_of, prose
 
 
@@ -91,6 +91,14 @@ def test_a_long_window_is_filled_from_shorter_tiers_before_anything_is_cut():
     assert windows == [(16, [11, 3, 2]), (4, [4])]
 
 
+def test_sequences_are_assembled_in_order_and_padded(spark):
+    docs = documents(spark, [(1, "a"), (2, "b c d"), (3, None)]).coalesce(1)
+    (sequence,) = assemble_sequences(pack_documents(docs, tiers=[10]), pad_id=7).collect()
+    a, b, c, d = Tokenizer.from_file(tokenizer_file()).encode("a b c d").ids
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [b, c, d, 2, a, 2, 2, 7, 7, 7]
+    assert sequence.lengths == [4, 2, 1]
+
+
 def test_no_documents_and_bad_tiers(spark):
     assert pack_documents(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
