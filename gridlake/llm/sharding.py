@@ -30,8 +30,9 @@ class ShardPlan:
     Attributes:
         shards: Each `shard` with its `prefix`, local `depth`, `shard_docs` and `shard_bytes`, and
             whether it is `oversized`.
-        directory: The `shard` of each `slot`, a prefix of `depth` bits. Empty slots have no row.
-        depth: The length of the longest prefix.
+        directory: The `owners` of each `slot`, a prefix of `depth` bits. That is one shard, except
+            around a huge document, where splits go deeper than the directory is worth doubling.
+        depth: The directory's depth, which gives it at most four slots for each shard.
     """
 
     shards: DataFrame
@@ -62,21 +63,22 @@ def plan_shards(docs: DataFrame, max_bytes: int = 16 << 20) -> ShardPlan:
         pending = entries.join(unsettled, _prefix(F.col("hash"), bottom) == F.col("shard"), "semi")
 
     shards = materialize(_leaves(reduce(DataFrame.union, passes), max_bytes))
-    depths = [depth for (depth,) in shards.select("depth").distinct().collect()] or [0]
-    slots = entries.select(_prefix(F.col("hash"), max(depths)).alias("slot")).distinct()
-    owners = F.array(*[F.shiftright("slot", max(depths) - depth) for depth in depths])
-    directory = materialize(
-        slots.withColumn("shard", F.explode(owners)).join(shards, "shard", "semi")
-    )
     release(entries, *passes)
-    return ShardPlan(shards, directory, max(depths))
+    count, deepest = shards.selectExpr("count(*)", "coalesce(max(depth), 0)").first()
+    depth = min(deepest, count.bit_length() + 1)
+    return ShardPlan(shards, materialize(_directory(shards, depth)), depth)
 
 
 def assign_shards(docs: DataFrame, plan: ShardPlan) -> DataFrame:
-    """Add or replace the column `shard`; null for a document whose slot the plan has empty."""
-    docs, directory = docs.drop("shard"), plan.directory
-    in_slot = _prefix(_hash(docs), plan.depth) == directory["slot"]
-    return docs.join(broadcast_if_small(directory), in_slot, "left").drop(directory["slot"])
+    """Add or replace the column `shard`; null for a new document whose bucket was empty."""
+    directory, hashed = plan.directory, _hash(docs)
+    in_slot = _prefix(hashed, plan.depth) == directory["slot"]
+    own = F.filter(directory["owners"], lambda shard: F.bin(hashed).startswith(F.bin(shard)))
+    return (
+        docs.join(broadcast_if_small(directory), in_slot, "left")
+        .withColumn("shard", F.get(own, 0))
+        .drop(directory["slot"], directory["owners"])
+    )
 
 
 def write_shards(docs: DataFrame, plan: ShardPlan, folder: str) -> DataFrame:
@@ -130,3 +132,12 @@ def _leaves(buckets: DataFrame, max_bytes: int) -> DataFrame:
             f"shard_bytes > {max_bytes} AS oversized",
         )
     )
+
+
+def _directory(shards: DataFrame, depth: int) -> DataFrame:
+    """Point every slot that a shard's prefix covers, or lies within, at that shard."""
+    first, following = (f"shiftleft({shard}, {depth} - depth)" for shard in ("shard", "shard + 1"))
+    slots = f"""IF(depth <= {depth}, sequence({first}, {following} - 1),
+                   array(shiftright(shard, depth - {depth})))"""
+    listed = shards.selectExpr("shard", f"explode({slots}) AS slot")
+    return listed.groupBy("slot").agg(F.expr("collect_list(shard) AS owners"))

@@ -16,7 +16,7 @@ SYLLABLES = ("ka", "lo", "mi", "ne", "su", "ta", "ri", "vo", "pé", "ñu", "zi",
 # Names that the operators use for columns of their own.
 CLASHING = (
     "bucket part row seed positions fingerprint component_id start length ids score keep label "
-    "content metadata blank language place hash bytes slot depth secrets spans dropped_id sketch"
+    "content metadata blank language place hash bytes slot depth secrets spans dropped_id owners"
 ).split()
 
 Doc = tuple[int | None, str | None]

@@ -41,6 +41,14 @@ def test_growth_splits_only_the_shards_that_overflow(spark):
     assert 0 < sum(after[key] != shard for key, shard in before.items()) < 150
 
 
+def test_a_huge_document_does_not_blow_up_the_directory(spark):
+    rows = [(key, "x" * (1 if key else 9000)) for key in range(3000)]
+    plan = plan_shards(documents(spark, rows), 5000)
+    assert plan.shards.selectExpr("max(depth)").first()[0] >= 10
+    assert plan.directory.count() <= 4 * plan.shards.count()
+    assert assigned(spark, rows, 5000) == plain_shards(rows, 5000)
+
+
 def test_written_shards_hold_every_odd_row(spark, tmp_path):
     docs = documents(spark, [(*row, "old") for row in odd_documents()], "shard string")
     plan = plan_shards(docs, 1000)
