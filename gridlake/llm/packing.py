@@ -6,7 +6,8 @@ steps, after Yao et al., "Hierarchical Balance Packing" (2025):
 
 1. Route each document to the shortest context-size tier that holds it.
 2. Pack each tier, longest documents first.
-3. Fill the gaps of its windows from the shorter tiers, cutting a document only if none fits.
+3. Fill the gaps of its windows from the shorter tiers. A window that whole documents cannot fill
+   grows to the next tier, and only in the longest is a document cut to fit.
 4. Group windows of one tier and of similar attention cost into steps with equal token counts.
 
 Windows are filled to the last token, so nothing could be gained by moving text between tasks. Each
@@ -156,14 +157,7 @@ class Stock:
         """Empty the stock into full windows. The remainder stays, unless this pool is the last."""
         for level, tier in reversed(list(enumerate(self.tiers))):
             while self.lengths[tier]:
-                window = Window(tier)
-                for source in self.tiers[level::-1]:
-                    while length := self._best_fit(source, window.gap):
-                        window.add(self._take(length))
-                if window.gap and self.pieces:
-                    head, rest = self._take(min(self.pieces)).cut(window.gap)
-                    window.add(head)
-                    self.route(rest)
+                window = self._fill(level)
                 if window.gap and not last:
                     for piece in window.pieces:
                         self.route(piece)
@@ -171,6 +165,21 @@ class Stock:
                 window.tier = self._tier_of(window.tokens)
                 yield window
 
+    def _fill(self, level: int) -> Window:
+        """Fill a window from one tier and then from the shorter ones, as far as the stock lasts."""
+        window = Window(self.tiers[level])
+        for size in self.tiers[level:]:
+            window.tier = size
+            for source in self.tiers[level::-1]:
+                while length := self._best_fit(source, window.gap):
+                    window.add(self._take(length))
+            if not window.gap or not self.pieces:
+                return window
+        head, rest = self._take(min(self.pieces)).cut(window.gap)
+        window.add(head)
+        self.route(rest)
+        return window
+
     def _best_fit(self, tier: int, gap: int) -> int | None:
         """Choose the longest piece that fits, preferring one whose own gap needs no cut."""
         lengths = self.lengths[tier]

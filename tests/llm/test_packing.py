@@ -91,6 +91,13 @@ def test_a_long_window_is_filled_from_shorter_tiers_before_anything_is_cut():
     assert windows == [(16, [11, 3, 2]), (4, [4])]
 
 
+def test_a_short_window_grows_rather_than_cut_a_document():
+    stock = Stock([4, 12])
+    for key in range(4):
+        stock.route(Piece(key, 0, 3, np.arange(3)))
+    assert [(window.tier, len(window.pieces)) for window in stock.pack(last=True)] == [(12, 4)]
+
+
 def test_sequences_are_assembled_in_order_and_padded(spark):
     docs = documents(spark, [(1, "a"), (2, "b c d"), (3, None)]).coalesce(1)
     (sequence,) = assemble_sequences(pack_documents(docs, tiers=[10]), pad_id=7).collect()
