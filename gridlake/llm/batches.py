@@ -78,6 +78,12 @@ def bucket_count(rows: DataFrame, values: int, bucket_values: int = 1 << 20) ->
     return max(values // bucket_values + 1, 2 * partitions)
 
 
+def scatter(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Hash 64-bit keys to buckets, so that keys which are alike spread over all of them."""
+    bits = keys.view(np.uint64)
+    return (((bits ^ (bits >> 32)) * 0x9E3779B97F4A7C15) >> 24).view(np.int64) % buckets
+
+
 def run_edges(values: np.ndarray) -> np.ndarray:
     """Return the index at which each run of equal values starts, and the end of the last."""
     edge = np.ones(len(values) + 1, bool)

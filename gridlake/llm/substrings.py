@@ -7,6 +7,8 @@ up by a digest of its exact words, and the windows that repeat are merged into m
 
 Occurrences are counted and never paired, so a passage in a third of all documents costs no more
 than any other. A probe takes four bytes in the shuffle, and a task sends it once per chunk of text.
+Windows are told apart by their bucket and 64 more bits, so a false repeat is expected about once in
+ten million million windows.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from gridlake.llm.batches import (
     map_buckets,
     map_texts,
     run_edges,
+    scatter,
 )
 from gridlake.llm.corpus import texts_of
 from gridlake.llm.words import Words, rolling_hashes
@@ -72,8 +75,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         indexed = np.ones(len(starts), bool)
         return _deal_places(hashes, keys.astype(np.int64), doc_ids, positions, indexed, buckets)
 
-    anchors = _repeated_places(texts, probe_blocks, "int")
-    repeats = _repeated_places(texts.join(anchors, "doc_id"), extend_anchors, "long")
+    anchors = _repeated_places(texts, probe_blocks, "int", buckets)
+    repeats = _repeated_places(texts.join(anchors, "doc_id"), extend_anchors, "long", buckets)
     return map_texts(
         texts.join(repeats, "doc_id", "left"),
         lambda chunk: _cut(chunk, window),
@@ -104,7 +107,7 @@ def _deal_places(
 
     by_hash = (hashes % buckets).astype(np.int64)
     settled = repeated[indexed]
-    place_buckets = np.where(settled, doc_ids[indexed] % 2147483647 % buckets, by_hash[indexed])
+    place_buckets = np.where(settled, scatter(doc_ids[indexed], buckets), by_hash[indexed])
     used = np.sort(pc.unique(np.concatenate([by_hash[probes], place_buckets])))
     places = {
         "keys": np.where(settled, 0, keys[indexed]),
@@ -120,7 +123,7 @@ def _deal_places(
 
 
 def _repeated_places(
-    texts: DataFrame, dealer: Callable[[pa.RecordBatch], Columns], key_type: str
+    texts: DataFrame, dealer: Callable[[pa.RecordBatch], Columns], key_type: str, buckets: int
 ) -> DataFrame:
     """Return by `doc_id` the `positions` of the indexed places whose key occurs more than once."""
 
@@ -133,9 +136,16 @@ def _repeated_places(
     ) -> Columns:
         seen = np.sort(np.concatenate([probes, keys[~settled]]))
         hits = np.flatnonzero(settled | np.isin(keys, seen[1:][seen[1:] == seen[:-1]]))
-        hits = hits[np.argsort(doc_ids[hits], kind="stable")]
-        edges = run_edges(doc_ids[hits])
-        return {"doc_id": doc_ids[hits[edges[:-1]]], "positions": as_lists(positions[hits], edges)}
+        homes = scatter(doc_ids[hits], buckets)
+        used = np.unique(homes)
+        lists = deal(used, homes, doc_ids=doc_ids[hits], positions=positions[hits])
+        return {"bucket": used, **lists}
+
+    def gather(doc_ids: np.ndarray, positions: np.ndarray) -> Columns:
+        order = np.argsort(doc_ids, kind="stable")
+        edges = run_edges(doc_ids[order])
+        owners = doc_ids[order[edges[:-1]]]
+        return {"doc_id": owners, "positions": as_lists(positions[order], edges)}
 
     dealt = map_texts(
         texts,
@@ -143,8 +153,8 @@ def _repeated_places(
         f"bucket long, probes array<{key_type}>, keys array<{key_type}>, "
         "settled array<boolean>, doc_ids array<long>, positions array<int>",
     )
-    found = map_buckets(dealt, look_up, "doc_id long, positions array<int>")
-    return found.groupBy("doc_id").agg(F.expr("flatten(collect_list(positions)) AS positions"))
+    found = map_buckets(dealt, look_up, "bucket long, doc_ids array<long>, positions array<int>")
+    return map_buckets(found, gather, "doc_id long, positions array<int>")
 
 
 def _windows_around(

@@ -6,13 +6,11 @@ import random
 import re
 from collections import Counter
 
-import duckdb
 import pytest
 
-from gridlake import crosscheck
 from gridlake.llm import queries
 from gridlake.llm.substrings import remove_repeats
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, stated
 from tests.llm.corpora import documents, odd_documents, prose
 
 
@@ -76,7 +74,5 @@ def test_different_texts_under_one_id_do_not_fail(spark):
 
 
 def test_the_report_equals_its_sql(spark, sample):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample}/documents.parquet").create_view("documents")
-        expected = connection.sql(crosscheck.statement("words_outside_repeats")).to_arrow_table()
+    expected = stated(sample, "words_outside_repeats")
     assert_same_table(queries.words_outside_repeats(spark, sample), expected)
