@@ -97,4 +97,5 @@ def register_raw_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
                 FROM {table}"""
         )
 
+    database.create()
     return union_labelled(dict(run_together(spark, land_and_count, FEEDS)), "table_name")

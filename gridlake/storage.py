@@ -64,9 +64,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file and its folders, unless the file is there already."""
+    """Write an empty marker file, and create its folders. Several threads may do so at once."""
     files, located = _locate(spark, path)
-    files.createNewFile(located)
+    files.create(located, True).close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
