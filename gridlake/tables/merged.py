@@ -102,18 +102,21 @@ class MergedTable:
         """Create the empty table if absent. Files that the catalog has forgotten are adopted."""
         if not self.spark.catalog.tableExists(self.name):
             self.base.create()
+            self.changes.forget_empty_partitions()
             self.changes.create()
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._current_rows()}")
 
     def generations(self) -> list[str]:
         """List the merges that have not been compacted, oldest first, as `<number>-<delivery>`."""
+        if not self.exists():
+            return []
+        self.create()
         return sorted(self.changes.partitions())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """Read the current rows of all or some partitions. An absent table reads as empty."""
         if not self.generations():
             return self.base.read(partitions)
-        self.create()
         rows = self.spark.table(self.name).where(self.spec.within(partitions))
         return rows.selectExpr(*self.spec.columns)
 
@@ -244,7 +247,6 @@ class MergedTable:
 
         due = {place: file_count(place) for place in [*changed, *splintered]}
         if due:
-            self.create()
             rows = self.spark.sql(self._current_rows(through=max(folded, default="")))
             self.base.rewrite(rows.where(self.spec.within(due)), due)
         for generation in folded:
@@ -259,7 +261,6 @@ class MergedTable:
             gone = self.spec.stored_form(removed).withColumn("removed", F.lit(True))
             changed = changed.union(gone)
         number = int(max(self.generations(), default="0").partition("-")[0]) + 1
-        self.create()
         self.changes.write_partition(f"{number:06}-{delivery or ''}", changed)
 
     def _is_empty(self) -> bool:

@@ -208,8 +208,16 @@ class Table:
             return
         if self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
             self._empty_partitions(present)
-        clauses = ", ".join(map(self._partition_clause, present))
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+        self._forget(present)
+
+    def forget_empty_partitions(self) -> None:
+        """Take partitions without rows out of the catalog, as adoption brings dropped ones back."""
+        if known := self.partitions():
+            self._forget(known.difference(self.partitions_of(self.read())))
+
+    def _forget(self, partitions: Collection) -> None:
+        if clauses := ", ".join(map(self._partition_clause, partitions)):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
     def _empty_partitions(self, partitions: Collection) -> None:
         """Overwrite partitions with no rows, since a drop keeps an adopted table's files."""

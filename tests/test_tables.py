@@ -193,6 +193,7 @@ def test_a_key_that_moves_leaves_nothing_behind(database, notes, reopened):
     assert_rows(open_as("third").read(), [*moved, (3, 2019, "c")])
     open_as("third").compact()
     assert open_as("third").base.partitions() == {2019, 2020}
+    assert open_as("fourth").generations() == []
     assert_rows(open_as("fourth").read(), [*moved, (3, 2019, "c")])
 
 
