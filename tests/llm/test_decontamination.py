@@ -42,7 +42,7 @@ def bare_words(text):
     return [word for word in words if word]
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(*[st.lists(st.integers(0, 2), max_size=30)] * 2, st.integers(1, 4))
 def test_tiles_equal_brute_force(item, doc, min_match):
     assert lay_tiles(item, dict(enumerate(doc)), min_match) == plain_tiles(item, doc, min_match)

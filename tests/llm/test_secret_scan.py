@@ -35,7 +35,7 @@ def made_up_key(seed, prefix="zq_live_"):
     return prefix + "".join(random.Random(seed).choices(string.ascii_letters + string.digits, k=24))
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from(PARTS), max_size=25))
 def test_rules_equal_plain_patterns(parts):
     text = "".join(parts)
