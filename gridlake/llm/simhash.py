@@ -12,6 +12,7 @@ bits. For a radius of 3 that makes about 570 variants in place of 2,081, and los
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -30,6 +31,7 @@ from gridlake.llm.batches import (
     map_buckets,
     map_texts,
     run_edges,
+    scatter,
 )
 from gridlake.llm.corpus import texts_of, without
 from gridlake.llm.words import Words, enumerate_ranges
@@ -109,41 +111,74 @@ def link_neighbours(distinct: DataFrame, radius: int) -> DataFrame:
         raise ValueError(f"radius must be between 0 and {MAX_RADIUS}")
     ball = np.concatenate([_masks(bits) for bits in range(radius // 2 + 1)])
     bridges = _masks(radius // 2 + 1) if radius % 2 else ball[:0]
-    masks = np.concatenate([ball, bridges])
     expected = len(ball) + (len(bridges) >> (radius // 2 + 1))
     buckets = bucket_count(distinct, distinct.count() * expected)
 
     def emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        step = VARIANTS_AT_ONCE // len(masks)
+        step = VARIANTS_AT_ONCE // (len(ball) + len(bridges))
         for batch in batches:
             for first in range(0, len(batch), step):
                 prints = batch["fingerprint"][first : first + step].to_numpy()
-                wanted = (prints[:, None] & masks) == masks
-                wanted[:, : len(ball)] = True
-                rows, flips = np.nonzero(wanted)
-                bucket_of = _scatter(prints[rows] ^ masks[flips]) % buckets
-                used = np.unique(bucket_of)
-                yield {"bucket": used, **deal(used, bucket_of, prints=prints[rows], flips=flips)}
-
-    def collide(prints: np.ndarray, flips: np.ndarray) -> Columns:
-        variants = prints ^ masks[flips]
-        order = np.argsort(variants)
-        edges = run_edges(variants[order])
-        members, in_ball = prints[order], flips[order] < len(ball)
-        lowest = np.minimum.reduceat(np.where(in_ball, members, np.iinfo(np.int64).max), edges[:-1])
-        hubs = np.repeat(lowest, np.diff(edges))
-        has_hub = np.repeat(np.logical_or.reduceat(in_ball, edges[:-1]), np.diff(edges))
-        linked = has_hub & (members != hubs)
-        return {"a": np.minimum(members, hubs)[linked], "b": np.maximum(members, hubs)[linked]}
-
-    # A variant travels as its fingerprint and the number of its mask, which compresses better.
+                yield _deal_variants(prints, ball, bridges, buckets)
+
     variants = map_batches(
         distinct.select("fingerprint").repartition(buckets // 4 + 1, "fingerprint"),
         emit_variants,
-        "bucket long, prints array<long>, flips array<int>",
+        "bucket long, prints array<long>, flips array<short>, keys array<int>, clears array<short>",
     )
-    pairs = map_buckets(variants, collide, "a long, b long").distinct()
-    return pairs.where(f"bit_count(a ^ b) <= {radius}")
+    pairs = map_buckets(variants, partial(_collide, ball, bridges), "a long, b long").distinct()
+    close = pairs.where(f"bit_count(a ^ b) <= {radius}")
+    return close.join(distinct, F.expr("b = fingerprint"), "left_semi")
+
+
+def _deal_variants(
+    prints: np.ndarray, ball: np.ndarray, bridges: np.ndarray, buckets: int
+) -> Columns:
+    """Deal the variants of some fingerprints to buckets, each with the number of its mask.
+
+    One in the ball travels as its fingerprint. The far more numerous bridges travel as short keys.
+    """
+    owners, flips = np.divmod(np.arange(len(prints) * len(ball)), len(ball))
+    in_ball = scatter(prints[owners] ^ ball[flips], buckets)
+    sources, clears = np.nonzero((prints[:, None] & bridges) == bridges)
+    bridged = prints[sources] ^ bridges[clears]
+    beyond = scatter(bridged, buckets)
+    used = np.union1d(in_ball, beyond)
+    return {
+        "bucket": used,
+        **deal(used, in_ball, prints=prints[owners], flips=flips),
+        **deal(used, beyond, keys=_short_keys(bridged), clears=clears.astype(np.int16)),
+    }
+
+
+def _collide(
+    ball: np.ndarray,
+    bridges: np.ndarray,
+    prints: np.ndarray,
+    flips: np.ndarray,
+    keys: np.ndarray,
+    clears: np.ndarray,
+) -> Columns:
+    """Pair the lowest fingerprint `a` whose ball holds a variant with each other `b` that meets it.
+
+    A bridge's fingerprint is recovered by undoing its mask. Where two variants merely share a short
+    key, that gives one which no document has, and verification drops it.
+    """
+    variants = prints ^ ball[flips]
+    order = np.lexsort((prints, variants))
+    edges = run_edges(variants[order])
+    hubs = order[edges[:-1]]
+    by_key, wanted = np.argsort(keys), _short_keys(variants[hubs])
+    first, last = (np.searchsorted(keys[by_key], wanted, side) for side in ("left", "right"))
+    met, bridge = enumerate_ranges(first, last - first)
+    far_ends = variants[hubs[met]] ^ bridges[clears[by_key[bridge]].view(np.uint16)]
+    a = prints[np.concatenate([np.repeat(hubs, np.diff(edges)), hubs[met]])]
+    b = np.concatenate([prints[order], far_ends])
+    return {"a": a[a != b], "b": b[a != b]}
+
+
+def _short_keys(variants: np.ndarray) -> np.ndarray:
+    return ((variants.view(np.uint64) * 0xC2B2AE3D27D4EB4F) >> 32).astype(np.int32)
 
 
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -163,9 +198,3 @@ def _masks(bits: int) -> np.ndarray:
     """List the 64-bit words that have exactly `bits` bits set."""
     masks = [sum(1 << bit for bit in chosen) for chosen in combinations(range(64), bits)]
     return np.array(masks, np.uint64).view(np.int64)
-
-
-def _scatter(variants: np.ndarray) -> np.ndarray:
-    """Hash variants to non-negative numbers, so that those of a crowd spread over all buckets."""
-    mixed = variants.view(np.uint64)
-    return (((mixed ^ (mixed >> 32)) * 0x9E3779B97F4A7C15) >> 24).view(np.int64)

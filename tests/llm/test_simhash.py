@@ -47,6 +47,14 @@ def test_links_connect_exactly_what_all_pairs_would(spark, radius):
     assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, radius))
 
 
+def test_variants_that_only_share_a_short_key_link_nothing(spark, monkeypatch):
+    monkeypatch.setattr("gridlake.llm.simhash._short_keys", lambda v: (v & 63).astype("int32"))
+    rng = random.Random(0)
+    prints = [0, 7, *(rng.getrandbits(63) for _ in range(20))]
+    links = link_neighbours(table(spark, zip(prints), "fingerprint long"), 3).collect()
+    assert {frozenset(link) for link in links} == {frozenset([0, 7])}
+
+
 def test_a_crowd_is_not_listed_pair_by_pair(spark):
     prints = range(1 << 10)
     links = link_neighbours(table(spark, zip(prints), "fingerprint long"), 3).collect()
