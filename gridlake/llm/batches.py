@@ -9,10 +9,11 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 2 << 20
 
 Columns = Mapping[str, Any]
@@ -23,11 +24,21 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session's owner has chosen a size.
+
+    Every task holds several copies of a batch outside the heap, and the default is 64 MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into chunks with about `size` bytes of `text`, without cutting any text."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, end in pairwise(run_edges(np.cumsum(lengths) // size)):
+        for start, end in pairwise(run_edges(edges_of(lengths)[:-1] // size)):
             yield batch.slice(start, end - start)
 
 
@@ -40,7 +51,10 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, target)
+        # Workers are reused, and would otherwise keep the peak of every job that they have run.
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.automata import ALPHABET, Automaton, infer_automaton, log_likelihood
-from gridlake.llm.batches import Columns, map_texts, text_bytes
+from gridlake.llm.batches import Columns, limit_batches, map_texts, text_bytes
 from gridlake.llm.corpus import texts_of
 
 # Each kind's pattern, whose group is the secret, and the fewest characters that a secret has.
@@ -167,6 +167,7 @@ def redact_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
         has_secrets = pa.array([bool(own) for own in spans], pa.bool_())
         return pc.replace_with_mask(texts, has_secrets, pa.array(changed, texts.type))
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn("text", redacted(F.col("text").cast("string")))
 
 
