@@ -83,13 +83,16 @@ def map_buckets(dealt: DataFrame, work: Callable[..., Columns], schema: str) ->
         values = {name: pc.list_flatten(lists[name]).to_numpy() for name in names}
         return pa.Table.from_pydict(work(**values), target)
 
-    return dealt.groupBy("bucket").applyInArrow(run, schema)
+    # Hashing the bucket numbers would give some tasks several buckets more than others.
+    numbered = dealt.withColumn("bucket", dealt["bucket"].cast("int"))
+    in_turn = numbered.repartitionById(_shuffle_partitions(dealt), "bucket")
+    return in_turn.groupBy("bucket").applyInArrow(run, schema)
 
 
 def bucket_count(rows: DataFrame, values: int, bucket_values: int = 1 << 20) -> int:
-    """Return enough buckets to keep each small, and to give every shuffle partition some."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(values // bucket_values + 1, 2 * partitions)
+    """Return enough buckets to keep each small, and as many for every shuffle partition."""
+    partitions = _shuffle_partitions(rows)
+    return partitions * (values // (bucket_values * partitions) + 1)
 
 
 def scatter(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -123,3 +126,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = texts.buffers()
     edges = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
