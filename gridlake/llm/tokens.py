@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -16,6 +18,9 @@ from gridlake.llm.words import Words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_REMEMBERED_WORDS = 1 << 20
 _IDS = pa.list_(pa.uint32())
+_PLAIN_WORD = "^(?P<letters>[a-zß-öø-ÿ]+)(?P<marks>[!-&(-/:;?]*)$"
+
+Encode = Callable[[pa.Array], pa.ListArray]
 
 
 def load_encoder(path: str | None = None) -> SimpleNamespace:
@@ -30,7 +35,7 @@ def load_encoder(path: str | None = None) -> SimpleNamespace:
     tokenizer.no_padding()
     return SimpleNamespace(
         tokenizer=tokenizer,
-        by_word=_ignores_spacing(tokenizer),
+        by_word=_reads_bare_words(tokenizer),
         words=pa.array([], pa.string()),
         ids=pa.array([], _IDS),
     )
@@ -40,32 +45,45 @@ def encode(encoder: SimpleNamespace, texts: pa.Array) -> pa.ListArray:
     """Return the ids of each text, exactly as the tokenizer gives them without special tokens."""
     if not encoder.by_word:
         return _tokenize(encoder.tokenizer, texts, batch=16)
+
+    def encode_distinct(words: pa.Array) -> pa.ListArray:
+        return _word_by_word(_simplified(words), partial(_recall, encoder))
+
+    return _word_by_word(texts, encode_distinct)
+
+
+def _reads_bare_words(tokenizer: Tokenizer) -> bool:
+    """Say whether a tokenizer marks word ends, and ignores case and the spacing of punctuation."""
+    spaced, bare = tokenizer.encode_batch(["\tAb, Cé!?\r\n\v\f", "ab , cé !?"], False, False)
+    return bool(getattr(tokenizer.model, "end_of_word_suffix", None)) and spaced.ids == bare.ids
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Write plain words in lower case and apart from their punctuation, to meet fewer new ones."""
+    parts = pc.extract_regex(pc.ascii_lower(words), _PLAIN_WORD)
+    return pc.coalesce(pc.binary_join_element_wise(*parts.flatten(), " "), words)
+
+
+def _word_by_word(texts: pa.Array, encode_distinct: Encode) -> pa.ListArray:
     words = Words.split(texts)
     coded = words.values.dictionary_encode()
-    ids = _recall(encoder, coded.dictionary).take(coded.indices)
+    ids = encode_distinct(coded.dictionary).take(coded.indices)
     return as_lists(ids.flatten(), edges_of(ids.value_lengths().to_numpy())[words.edges])
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Say whether a tokenizer marks word ends and drops white space, so words stand alone."""
-    marks_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
-    return marks_ends and not tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
-
-
 def _recall(encoder: SimpleNamespace, words: pa.Array) -> pa.ListArray:
     """Return the ids of distinct words, tokenizing only those that are not remembered."""
     wanted_at = pc.index_in(encoder.words, words)
-    known = wanted_at.drop_null().to_numpy()
+    known, known_ids = wanted_at.drop_null().to_numpy(), encoder.ids.filter(wanted_at.is_valid())
     new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
     new_words = words.take(new)
     new_ids = _tokenize(encoder.tokenizer, new_words, batch=4096)
-    ids = pa.concat_arrays([encoder.ids.filter(wanted_at.is_valid()), new_ids])
     if room := MAX_REMEMBERED_WORDS - len(encoder.words):
         encoder.words, encoder.ids = (
             pa.concat_arrays([encoder.words, new_words[:room]]),
             pa.concat_arrays([encoder.ids, new_ids[:room]]),
         )
-    return ids.take(np.argsort(np.concatenate([known, new])))
+    return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known, new])))
 
 
 def _tokenize(tokenizer: Tokenizer, texts: pa.Array, batch: int) -> pa.ListArray:
