@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.batches import Columns, as_lists, map_texts, text_bytes
@@ -71,7 +71,10 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = 1000) ->
         "text",
     )
     rates = [2 * docs_per_language / sizes[language] for language in languages]
-    with staged(_sample(numbered, rates, docs_per_language)) as sample:
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
+    # Each language is thinned where it lies, so that only about twice its sample is shuffled.
+    with staged(numbered.where(draw < F.lit(rates)[F.col("language")]).distinct()) as drawn:
+        sample = _lowest_hashes(drawn, len(languages), docs_per_language)
         gram_weights = _fit_bits(_count_grams(sample, len(languages)), codewords)
         trust = _bit_accuracy(sample, codewords, gram_weights)
     return LanguageModel(languages, codewords, gram_weights, trust / trust.sum(1, keepdims=True))
@@ -125,12 +128,13 @@ def decode(margins: np.ndarray, codewords: np.ndarray, bit_weights: np.ndarray)
     return odds / odds.sum(1, keepdims=True)
 
 
-def _sample(numbered: DataFrame, rates: list[float], size: int) -> DataFrame:
-    """Thin each language where it lies, so that only about twice its sample is shuffled."""
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
-    drawn = numbered.where(draw < F.lit(rates)[F.col("language")]).distinct()
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("text")))
-    return drawn.withColumn("place", place).where(F.col("place") <= size).drop("place")
+def _lowest_hashes(drawn: DataFrame, languages: int, size: int) -> DataFrame:
+    """Keep at most `size` texts of each language, without gathering them in one task."""
+    hashed = F.xxhash64("text")
+    lowest = F.slice(F.sort_array(F.collect_list(hashed)), 1, size)
+    found = dict(drawn.groupBy("language").agg(F.array_max(lowest)).collect())
+    limits = F.lit([found.get(language, 0) for language in range(languages)])
+    return drawn.where(hashed <= limits[F.col("language")])
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
