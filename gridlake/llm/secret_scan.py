@@ -16,12 +16,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.automata import ALPHABET, Automaton, infer_automaton, log_likelihood
 from gridlake.llm.batches import Columns, limit_batches, map_texts, text_bytes
 from gridlake.llm.corpus import texts_of
+from gridlake.storage import staged
 
 # Each kind's pattern, whose group is the secret, and the fewest characters that a secret has.
 RULES = {
@@ -124,18 +125,17 @@ def learn_formats(
     """
     credentials = labelled_credentials(docs) if credentials is None else credentials
     usable = rf"\A[{re.escape(ALPHABET)}]{{{MIN_CANDIDATE_CHARS},{MAX_EXAMPLE_CHARS}}}\z"
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    sample = (
-        credentials.select("kind", "value")
-        .where(F.col("kind").isNotNull() & F.col("value").rlike(usable))
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= examples_per_kind)
-    )
-    kinds = sample.groupBy("kind").agg(F.collect_list("value")).take(MAX_KINDS + 1)
-    if len(kinds) > MAX_KINDS:
-        raise ValueError(f"more than {MAX_KINDS} kinds of credential")
-    formats = tuple(_fit_format(kind, examples) for kind, examples in sorted(kinds))
+    named = credentials.where(F.col("kind").isNotNull() & F.col("value").rlike(usable))
+    with staged(named.select("kind", "value").distinct()) as examples:
+        kinds = sorted(kind for (kind,) in examples.select("kind").distinct().take(MAX_KINDS + 1))
+        if len(kinds) > MAX_KINDS:
+            raise ValueError(f"more than {MAX_KINDS} kinds of credential")
+
+        def sample(kind: str) -> list[str]:
+            drawn = examples.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value")
+            return [value for _, value in drawn.take(examples_per_kind)]
+
+        formats = tuple(_fit_format(kind, sample(kind)) for kind in kinds)
     return SecretModel(formats, _background(docs), min_log_odds)
 
 
