@@ -11,12 +11,33 @@ from pyspark.sql import functions as F
 from gridlake.functions.names import full_name, snake_case
 from gridlake.functions.times import start_timestamp
 
+# How a CSV field must be written to count as a value of each type.
+_INTEGER = r"[+-]?[0-9]+"
+_WRITTEN_AS = {
+    "INT": _INTEGER,
+    "BIGINT": _INTEGER,
+    "DOUBLE": r"[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?",
+    "DATE": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Write column names and types as a Spark schema string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def csv_value(text: str, kind: str) -> str:
+    """Return SQL that gives a CSV field its type, or null if it is not written as such a value."""
+    if kind == "STRING":
+        return f"nullif({text}, '')"
+    return rf"IF({text} RLIKE r'\A{_WRITTEN_AS[kind]}\z', try_cast({text} AS {kind}), NULL)"
+
+
+def finite(number: str) -> str:
+    """Return SQL that is null for a fraction too large for its type."""
+    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
+
+
 @dataclass(frozen=True, eq=False)
 class FileFormat:
     """A Spark data source and the options with which it reads a feed."""

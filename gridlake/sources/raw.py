@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlake import storage
 from gridlake.operators.summaries import union_all
-from gridlake.sources.feeds import FEEDS, JSON_DOCUMENTS, Feed
+from gridlake.sources.feeds import FEEDS, JSON_DOCUMENTS, Feed, csv_value, ddl, finite
 
 # A file that cannot be split is read by a single task, so such files are written small.
 ROWS_PER_DOCUMENT = 10_000
@@ -28,10 +28,15 @@ def read_files(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     A damaged line costs one row. A JSON document that is cut off would cost all of its rows, so
     reading it is an error.
     """
+    # Spark's CSV reader would take Java literals such as `51.5d` and `0x1p3` for fractions.
+    fractions = feed.fields_of_type("DOUBLE") if feed.format.source == "csv" else []
+    schema = ddl({**feed.fields, **dict.fromkeys(fractions, "STRING")})
     rows = union_all(
-        spark.read.load(part, feed.format.source, feed.schema, **options)
+        spark.read.load(part, feed.format.source, schema, **options)
         for part, options in file_parts(spark, feed, path).items()
     )
+    for name in fractions:
+        rows = rows.withColumn(name, F.expr(finite(csv_value(name, "DOUBLE"))))
     if feed.format is JSON_DOCUMENTS:
         readable = " OR ".join(f"{name} IS NOT NULL" for name in feed.fields)
         problem = "raise_error(concat('unreadable JSON document: ', _metadata.file_path))"

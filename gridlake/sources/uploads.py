@@ -19,22 +19,15 @@ from gridlake.sources.feeds import (
     JSON_DOCUMENTS,
     RESULTS,
     Feed,
+    csv_value,
     ddl,
+    finite,
 )
 from gridlake.storage import materialize
 
 # A quoted CSV field ends at a quote that precedes a comma or, if none closes it, with its line.
 _QUOTED = r'"((?:[^"]++|"")*+)(?:"(?=,|\z)|\z)'
 
-# How a CSV field must be written to count as a value of each type.
-_INTEGER = r"[+-]?[0-9]+"
-_WRITTEN_AS = {
-    "INT": _INTEGER,
-    "BIGINT": _INTEGER,
-    "DOUBLE": r"[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?",
-    "DATE": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
-}
-
 _LINES = r"split(body, '\r?\n')"
 _FILLED_LINES = f"filter({_LINES}, line -> trim(line) != '')"
 
@@ -56,9 +49,7 @@ def parse_uploads(uploads: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> D
         parsed = _with_json(records, "record", "line", f"STRUCT<{feed.schema}>")
     fractions = feed.fields_of_type("FLOAT", "DOUBLE")
     fields = [
-        f"IF(abs(record.{name}) < double('Infinity'), record.{name}, NULL) AS {name}"
-        if name in fractions
-        else f"record.{name}"
+        f"{finite(f'record.{name}')} AS {name}" if name in fractions else f"record.{name}"
         for name in feed.fields
     ]
     return parsed.selectExpr(*fields, *keep, "string(file_date) AS file_date")
@@ -154,14 +145,8 @@ def _with_csv(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     texts = f"""IF(contains(line, '"'),
                    transform(slice({quote_aware}, 1, {len(fields)}), f -> {unquoted}),
                    split(line, ',', {len(fields) + 1}))"""
-
-    def typed(text: str, kind: str) -> str:
-        if kind == "STRING":
-            return f"nullif({text}, '')"
-        return rf"IF({text} RLIKE r'\A{_WRITTEN_AS[kind]}\z', try_cast({text} AS {kind}), NULL)"
-
     record = [
-        f"{typed(f'get(texts, {place})', kind)} AS {name}"
+        f"{csv_value(f'get(texts, {place})', kind)} AS {name}"
         for place, (name, kind) in enumerate(fields.items())
     ]
     return lines.withColumn("texts", F.expr(texts)).withColumn(

@@ -79,6 +79,15 @@ def test_a_damaged_line_spoils_no_other_row_of_a_calendar(deliver, header_end, f
     assert_rows(deliver(feeds.RACES, WEEK_1, body).select("race_id"), zip(range(100)))
 
 
+def test_a_raw_coordinate_must_be_a_finite_decimal(deliver):
+    cases = {"51.5": 51.5, "-.5e1": -5.0}
+    cases |= dict.fromkeys(["51.5d", "12F", "0x1p3", "NaN", "1e999"])
+    lines = [f"{n},ref,name,town,land,{text},2.5,3,u" for n, text in enumerate(cases)]
+    stored = deliver(feeds.CIRCUITS, WEEK_1, "\n".join([",".join(feeds.CIRCUITS.fields), *lines]))
+    expected = [(n, value, 2.5) for n, value in enumerate(cases.values())]
+    assert_rows(stored.select("circuit_id", "latitude", "longitude"), expected)
+
+
 def test_a_raw_document_that_is_cut_off_fails_its_load(lake, deliver):
     with pytest.raises(Exception, match="unreadable JSON document: .*pit_stops.json"):
         deliver(feeds.PIT_STOPS, WEEK_1, '[{"raceId": 1, "lap": 3},\n{"raceId": 1, "la')
