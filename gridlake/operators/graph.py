@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.operators.joins import join_groups, with_group_totals
+from gridlake.operators.joins import join_groups
 from gridlake.operators.summaries import union_all
 from gridlake.storage import materialize, release
 
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has the two columns `a` and `b`. This alternates the large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so the number of passes
-    grows with the logarithm of a component's size rather than with its diameter.
+    grows with the logarithm of a component's size rather than with its diameter. Links are never
+    broadcast, since their files can be far smaller than they are in memory.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = materialize(links.distinct())
@@ -121,13 +122,14 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node that it knows."""
     lowest = links.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS lowest"))
-    moved = join_groups(links, lowest, ["low"], "left")
+    moved = join_groups(links, lowest.hint("merge"), ["low"], "left")
     return moved.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
-    moved = with_group_totals(links, ["high"], F.expr("min(low) AS lowest"))
+    lowest = links.groupBy("high").agg(F.expr("min(low) AS lowest"))
+    moved = join_groups(links, lowest.hint("merge"), ["high"])
     return moved.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

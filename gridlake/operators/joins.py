@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 << 20
+SALTS_PER_TASK = 4
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -36,6 +37,21 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to groups that are too many to broadcast, and spread every key over all tasks.
+
+    Rows are salted by a hash of `spread_by`. A group is copied only for the salts that its rows
+    have, so a rare key is not multiplied and a hot one is fetched a few times a task. `how` is
+    "inner" or "left", and a null key matches nothing.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS_PER_TASK * tasks)))
+    fetched = salted.select(key, "_salt").distinct().join(groups.hint("merge"), key)
+    return salted.join(fetched.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group without gathering the group in one task."""
     return join_groups(rows, rows.groupBy(*keys).agg(*totals), keys)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_STEP_TABLES: ContextVar[list[DataFrame]] = ContextVar("step_tables")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -127,19 +129,36 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder, mode="append", partitionBy=partition_by)
+    try:
+        rows.write.parquet(folder, mode="append", partitionBy=partition_by)
+    except Exception:
+        _remove_scratch(rows.sparkSession, folder)
+        raise
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _SCRATCH_TABLES[table] = folder
+    _STEP_TABLES.get([]).append(table)
     return table
 
 
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `step` returns, and remove the tables that it materialized on the way."""
+    made: list[DataFrame] = []
+    outer = _STEP_TABLES.set(made)
+    try:
+        try:
+            rows = step()
+        finally:
+            _STEP_TABLES.reset(outer)
+        return materialize(rows)
+    finally:
+        release(*made)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned. Any other DataFrame is left alone."""
     for table in tables:
         if folder := _SCRATCH_TABLES.pop(table, None):
-            files, own_folder = _locate(table.sparkSession, folder)
-            files.delete(own_folder, True)
-            files.cancelDeleteOnExit(own_folder)
+            _remove_scratch(table.sparkSession, folder)
 
 
 @contextmanager
@@ -150,3 +169,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield table
     finally:
         release(table)
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that `materialize` itself created in this run."""
+    files, own_folder = _locate(spark, folder)
+    files.delete(own_folder, True)
+    files.cancelDeleteOnExit(own_folder)

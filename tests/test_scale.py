@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -113,6 +114,36 @@ def test_a_hot_group_is_split_when_it_meets_its_totals(spark, plan_of):
         assert "skew=true" in plan_of(totalled, "simple")
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, plan_of, how):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = spark.range(9000).selectExpr(key, "id")
+    groups = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.join_salted(rows, groups, "key", spread_by="id", how=how)
+        assert "Broadcast" not in plan_of(joined)
+        placed = joined.selectExpr("key", "spark_partition_id() AS task").collect()
+    assert max(Counter(placed).values()) < 3000 / 3
+    assert_same_table(joined, rows.join(groups, "key", how))
+
+
+def test_a_step_leaves_only_its_result_even_if_it_fails(spark):
+    given = storage.materialize(spark.range(3))
+    shared = storage.shared_folder(spark)
+    before = set(storage.list_names(spark, shared))
+
+    def step(value):
+        inner = storage.materialize_step(lambda: storage.materialize(given))
+        return storage.materialize(inner).selectExpr(f"{value} AS id")
+
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        storage.materialize_step(lambda: step("1 DIV id").coalesce(1))
+    assert set(storage.list_names(spark, shared)) == before
+    result = storage.materialize_step(lambda: step("id"))
+    assert len(set(storage.list_names(spark, shared)) - before) == 1
+    assert_same_table(result, given)
+
+
 def test_scratch_tables_lie_in_the_folder_that_the_cluster_names(spark):
     (file,) = storage.materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert local_path(storage.shared_folder(spark)) in local_path(file).parents
