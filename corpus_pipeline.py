@@ -5,11 +5,14 @@ which also holds `labels` and `benchmark`. Its result is stored before the next
 lost executor costs only part of one stage. All but the last keep the columns that they were given.
 
 The filters decide by `doc_id`, so rows that share one, or that have none, stay or go together. No
-documents give no rows. Each operator says what becomes of null, empty and very long texts.
+documents give no rows. Each operator says what becomes of null, empty and very long texts. Extra
+columns, whatever their names, pass unchanged through the first four stages and are not packed.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from gridlake.llm.packing import pack_documents, with_checksums
 from gridlake.llm.quality import score_quality
 from gridlake.llm.secret_scan import learn_formats, redact_secrets
 from gridlake.llm.simhash import keep_one_per_group
-from gridlake.storage import materialize, release
+from gridlake.storage import materialize_step, release
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +62,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a corpus folder."""
+    """Apply all stages to the `documents` of a corpus folder, and keep only the last result."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs, superseded = materialize(stage(spark, docs, sf_dir)), docs
+        docs, superseded = materialize_step(partial(stage, spark, docs, sf_dir)), docs
         release(superseded)
     return docs

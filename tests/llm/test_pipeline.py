@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from gridlake.llm.tokens import load_encoder
-from gridlake.storage import materialize
+from gridlake.storage import list_names, materialize, shared_folder
 from tests.llm.corpora import documents, odd_documents, prose, table
 
 ITEM = prose(1, 30)
@@ -66,5 +66,7 @@ def test_what_is_packed_is_the_redacted_text(stages):
     assert ids == [*load_encoder().tokenizer.encode(redacted).ids, 2]
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_gives_no_rows_and_only_the_result_is_kept(spark, tmp_path):
+    before = set(list_names(spark, shared_folder(spark)))
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
+    assert len(set(list_names(spark, shared_folder(spark))) - before) == 1
