@@ -8,14 +8,15 @@ spreads over the whole component, but never overrides an explicit allow.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.operators.graph import connected_components
-from gridlake.operators.joins import join_groups
-from gridlake.storage import materialize
+from gridlake.operators.joins import broadcast_if_small, join_groups, join_salted
+from gridlake.storage import materialize, materialize_step
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -47,27 +48,18 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     blocked address, of which `blocked_alias` gives the first.
 
     A URL that is null or has no `://` has an empty host and path, is linked to nothing and is
-    allowed. Incomplete rules and links are ignored, and repeated pages stay repeated.
+    allowed. URLs may have any length. Incomplete rules and links are ignored, as are all other
+    columns. Repeated pages stay repeated, no pages give no rows, and no rules allow everything.
     """
-    edges = links.select(_address(F.col("url")).alias("a"), _address(F.col("target")).alias("b"))
-    joined = connected_components(edges)
-    members = joined.selectExpr("node AS address", "component").union(
-        joined.selectExpr("component", "component").distinct()
-    )
     visits = pages.select(
         "page_id",
         _host(F.col("url")).alias("host"),
         _part(F.col("url"), 2).alias("path"),
         _address(F.col("url")).alias("address"),
     )
-    addresses = visits.select("address").union(members.select("address"))
-    ruled = materialize(_apply_rules(addresses, rules))
-    blocked = members.join(ruled.where(F.col("verdict") == BLOCK), "address")
-    causes = blocked.groupBy("component").agg(F.expr("min(address) AS cause"))
-    aliases = join_groups(members, causes, ["component"])
-
+    decided = materialize_step(partial(_decide, visits.select("address"), rules, links))
     inherited = F.when(F.col("cause").isNull(), ALLOW).otherwise(BLOCK)
-    return join_groups(visits, ruled.join(aliases, "address", "full"), ["address"], "left").select(
+    return join_salted(visits, decided, "address", spread_by="page_id", how="left").select(
         "page_id",
         "host",
         "path",
@@ -85,6 +77,20 @@ def declared_links(pages: DataFrame) -> DataFrame:
     return written.select("url", _resolve(F.col("url"), target).alias("target"))
 
 
+def _decide(addresses: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
+    """Return each `address` that has a `rule` and `verdict`, or a blocked alias as its `cause`."""
+    edges = links.select(_address(F.col("url")).alias("a"), _address(F.col("target")).alias("b"))
+    joined = connected_components(edges)
+    members = joined.selectExpr("node AS address", "component").union(
+        joined.selectExpr("component", "component").distinct()
+    )
+    ruled = materialize(_apply_rules(addresses.union(members.select("address")), rules))
+    blocked = members.join(ruled.where(F.col("verdict") == BLOCK).hint("merge"), "address")
+    causes = blocked.groupBy("component").agg(F.expr("min(address) AS cause"))
+    aliases = join_groups(members, causes.hint("merge"), ["component"]).drop("component")
+    return ruled.join(aliases, "address", "full")
+
+
 def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, group), F.lit(""))
 
@@ -143,7 +149,8 @@ def _apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
     labels = f"sequence(1, least(size(split(host, '[.]')), {_MAX_DOMAIN_LABELS}))"
     domains = F.expr(f"transform({labels}, n -> substring_index(host, '.', -n))")
-    fits = parts.withColumn("domain", F.explode(domains)).join(patterns, "domain")
+    suffixes = parts.withColumn("domain", F.explode(domains))
+    fits = suffixes.join(broadcast_if_small(patterns), "domain")
     return (
         fits.where(F.col("path").startswith(F.col("prefix")))
         .groupBy("address")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridlake.llm.urls import declared_links, filter_urls, rule_table
@@ -54,7 +55,7 @@ def test_the_longest_rule_decides(judge):
     }
     pages = [*enumerate(cases), (0, next(iter(cases))), (None, None)]
     judged = judge(pages)
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(judged))
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast", plan_of(judged))
     assert_rows(judged, [(key, *cases[url], None) for key, url in pages])
 
 
@@ -83,6 +84,18 @@ def test_blocks_spread_to_all_aliases_but_not_over_an_explicit_allow(judge):
     assert_rows(judged, [(key, *outcome) for key, outcome in enumerate(cases.values())])
 
 
+def test_every_stored_step_is_native_and_pairs_nothing(judge, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    judge([(1, "http://a.test/")], [("http://a.test/", "http://bad.test/")])
+    assert plans and not re.search("Python|Arrow|Cartesian|NestedLoop", "".join(plans))
+
+
 def test_declared_links_are_made_absolute(spark):
     cases = {
         '<link rel="canonical" href="http://b.test/?a=1&amp;b=2">': "http://b.test/?a=1&b=2",
