@@ -36,8 +36,8 @@ from gridlake.llm.batches import (
 from gridlake.llm.corpus import texts_of, without
 from gridlake.llm.words import Words, enumerate_ranges
 from gridlake.operators.graph import connected_components
-from gridlake.operators.joins import with_group_totals
-from gridlake.storage import materialize
+from gridlake.operators.joins import join_salted
+from gridlake.storage import materialize, materialize_step
 
 SHINGLE_SEED = 42
 MAX_RADIUS = 5
@@ -49,19 +49,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Documents are linked if their fingerprints differ in at most `radius` bits, and a component is
     named by the lowest `doc_id` that links reach. Copies share one fingerprint before any variant
-    is made, so a group of copies may have any size.
+    is made, and learn their component by a salted join, so a group of copies may have any size.
 
     Null and blank texts have the fingerprint 0, and are linked like any other. Repeated rows stay
-    repeated. A row without an id takes the component of its group, or null if it is alone.
+    repeated. A row without an id takes the component of its group, or null if it is alone. Texts
+    of any length are read whole, other columns are ignored, and no documents give no rows.
     """
     prints = materialize(simhash(docs, shingle_words))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.expr("min(doc_id) AS first_id")))
-    roots = connected_components(link_neighbours(distinct, radius))
-    rooted = distinct.join(roots, F.expr("fingerprint = node"), "left").selectExpr(
-        "fingerprint", "first_id", "coalesce(component, fingerprint) AS root"
-    )
-    named = with_group_totals(rooted, ["root"], F.expr("min(first_id) AS component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = materialize_step(partial(_name_components, prints, radius))
+    grouped = join_salted(prints, named, "fingerprint", spread_by="doc_id")
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -128,7 +125,19 @@ def link_neighbours(distinct: DataFrame, radius: int) -> DataFrame:
     )
     pairs = map_buckets(variants, partial(_collide, ball, bridges), "a long, b long").distinct()
     close = pairs.where(f"bit_count(a ^ b) <= {radius}")
-    return close.join(distinct, F.expr("b = fingerprint"), "left_semi")
+    return close.join(distinct.hint("merge"), F.expr("b = fingerprint"), "left_semi")
+
+
+def _name_components(prints: DataFrame, radius: int) -> DataFrame:
+    """Return each distinct `fingerprint` with its `component_id`."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.expr("min(doc_id) AS first_id")))
+    roots = connected_components(link_neighbours(distinct, radius)).hint("merge")
+    rooted = distinct.join(roots, F.expr("fingerprint = node"), "left").selectExpr(
+        "fingerprint", "first_id", "coalesce(component, fingerprint) AS root"
+    )
+    rooted = materialize(rooted)
+    names = rooted.groupBy("root").agg(F.expr("min(first_id) AS component_id"))
+    return join_salted(rooted, names, "root", spread_by="fingerprint").drop("root", "first_id")
 
 
 def _deal_variants(

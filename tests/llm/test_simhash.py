@@ -12,8 +12,9 @@ import xxhash
 
 from gridlake.llm import queries
 from gridlake.llm.simhash import keep_one_per_group, link_neighbours, near_duplicate_groups
+from gridlake.session import scoped_settings
 from tests.compare import assert_rows
-from tests.llm.corpora import documents, odd_documents, prose, table
+from tests.llm.corpora import documents, odd_documents, plan_of, prose, table
 
 BITS = (1 << 64) - 1
 
@@ -89,3 +90,13 @@ def test_one_row_of_each_group_stays(spark):
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [-(1 << 62), 1, 4, 5, 6, 7, 9]
+
+
+def test_a_huge_group_of_copies_is_spread_over_the_tasks(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'a b', 'c d') AS text")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        groups = near_duplicate_groups(docs)
+        placed = Counter(groups.selectExpr("component_id", "spark_partition_id()").collect())
+    assert "Broadcast" not in plan_of(groups)
+    assert {component for component, _ in placed} == {0, 1} and placed.total() == 3000
+    assert max(placed.values()) < 2000 / 3
