@@ -87,8 +87,20 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and list the secrets in each document, without repeating the secrets themselves."""
+    """Count and list the secrets in each document, without repeating the secrets themselves.
+
+    A rule's span is its whole match, so that of an assignment begins with the name.
+    """
     docs = read_table(spark, folder, "documents")
+    kind_order = F.lit([*secret_scan.RULES, secret_scan.LEARNED])
+
+    def whole_match(span: Column) -> Column:
+        return F.struct(
+            (span["start"] - span["lead"]).alias("start"),
+            F.array_position(kind_order, span["kind"]).alias("precedence"),
+            span["kind"].alias("kind"),
+            span["end"].alias("end"),
+        )
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -100,7 +112,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
 
-    return secret_scan.scan_secrets(docs, secret_scan.learn_formats(docs)).select(
+    found = secret_scan.scan_secrets(docs, secret_scan.learn_formats(docs))
+    return found.withColumn("secrets", F.sort_array(F.transform("secrets", whole_match))).select(
         "doc_id",
         *map(counted, secret_scan.RULES),
         F.sha2(listed(of_kinds(*secret_scan.RULES)), 256).alias("base_sha256"),

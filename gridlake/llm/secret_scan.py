@@ -48,13 +48,17 @@ _SYMBOL_OF = np.array([ALPHABET.find(chr(byte)) + 1 for byte in range(256)], np.
 
 
 class Span(NamedTuple):
-    """A secret's place in its text, in code points, with an exclusive end."""
+    """A secret's place in its text, in code points, with an exclusive end.
+
+    `lead` counts the characters that a rule matched before the secret, such as `token = `.
+    """
 
     kind: str
     start: int
     end: int
     format: str | None = None
     log_odds: float | None = None
+    lead: int = 0
 
 
 @dataclass(frozen=True)
@@ -79,7 +83,7 @@ class SecretModel:
         """Find the secrets of each text, ordered by start and then by kind, learned ones last."""
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for row, kind, match in _rule_matches(texts):
-            found[row].append(Span(kind, *match.span(1)))
+            found[row].append(Span(kind, *match.span(1), lead=match.start(1) - match.start()))
         if self.formats:
             shortest = min(known.min_chars for known in self.formats)
             # Up to two characters of a token may be padding, and a full stop is not its end.
@@ -143,14 +147,15 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Return each `doc_id` with its `secrets`: the rules' spans, and those of learned formats.
 
     A span has a `kind`, a `start` and an exclusive `end`; spans of different kinds may overlap.
+    A rule's whole match begins `lead` characters before the secret's `start`.
     One of the kind `learned` also names its `format` and its `log_odds`. Texts are scanned whole,
     and a null text has no secrets. Every row gets an answer, repeated or not, with or without id.
     """
-    span = "struct<kind: string, start: long, end: long, format: string, log_odds: double>"
+    span = "kind: string, start: long, end: long, format: string, log_odds: double, lead: long"
     return map_texts(
         texts_of(docs),
         lambda chunk: {"doc_id": chunk["doc_id"], "secrets": model.spans(chunk["text"])},
-        f"doc_id long, secrets array<{span}>",
+        f"doc_id long, secrets array<struct<{span}>>",
     )
 
 

@@ -23,9 +23,9 @@ ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-
 PARTS = ["token", "API_Key", "ſecret", "AKIA", "0A1B2C3D", "0123abcd", *':= "😀\n']
 
 
-def plain_spans(text):
+def plain_spans(text, group=2):
     assigned = [m for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) >= 6]
-    spans = [("assign", *match.span(2)) for match in assigned]
+    spans = [("assign", *match.span(group)) for match in assigned]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -89,8 +89,17 @@ def test_the_report_equals_plain_patterns(spark, sample):
     docs = spark.read.parquet(f"{sample}/documents.parquet")
     report = queries.secret_spans(spark, sample).join(docs, "doc_id").collect()
     for row in report:
-        base = [":".join(map(str, span)) for span in plain_spans(row.text)]
+        base = [":".join(map(str, span)) for span in plain_spans(row.text, group=0)]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and "learned" not in span] == base
         assert row.n_assign + row.n_access + row.n_hex == len(base)
     assert sum(row.n_learned for row in report) > 0
+
+
+def test_the_report_gives_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    texts = ["😀 Token = 'abcdef'", f"{'a' * 24}pikey={'0' * 24}", "token=short", None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = ["assign:2:17", "hex:0:24,assign:23:54,hex:30:54", "", ""]
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
+    assert [row.base_sha256 for row in report] == digests
