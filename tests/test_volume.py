@@ -6,9 +6,12 @@ import gzip
 
 import pytest
 
+from gridlake.operators import layout
+from gridlake.plans import ingest
 from gridlake.quality import stored
 from gridlake.sources import raw
 from gridlake.sources.feeds import LAP_TIMES
+from gridlake.tables.table import Table
 from tests.archives import WEEK_1
 from tests.compare import assert_rows, assert_same_table, local_path
 
@@ -42,6 +45,19 @@ def laps(spark):
     return build
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Collect the rows last written to each table, by the table's name."""
+    insert, writes = Table._insert, {}
+
+    def noting(table, rows, overwrite):
+        writes[table.spec.name] = rows
+        insert(table, rows, overwrite)
+
+    monkeypatch.setattr(Table, "_insert", noting)
+    return writes
+
+
 def as_archived(laps):
     rows = laps.selectExpr(*laps.columns[:6], "date(file_date)")
     return rows.toDF(*LAP_TIMES.fields, "file_date")
@@ -62,3 +78,25 @@ def test_a_table_is_checked_in_one_shuffle(lake, laps, plan_of):
     findings = stored._compare(table, laps((1, 1, 1), (1, 2, 1), (None, 1, 1)))
     assert plan_of(findings).count("Exchange") == 1
     assert_rows(findings.groupBy("race_id").sum(*findings.columns[1:]), [(1, 4, 3, 1, 2, 1)])
+
+
+def test_a_first_load_is_shuffled_once_and_spreads_a_hot_race(
+    lake, laps, plan_of, written, monkeypatch
+):
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_BUNDLE", 20)
+    table, cars = lake.table(LAP_TIMES), [(driver, 1, 1) for driver in range(50)]
+    distinct = ingest._without_repeats(laps(*cars * 2), LAP_TIMES, table)
+    assert plan_of(distinct).count("Exchange") == 1
+    lake.raw.land(LAP_TIMES, as_archived(laps(*cars * 2)))
+    ingest.ingest_feed(lake, LAP_TIMES, WEEK_1)
+    assert "Exchange" not in plan_of(written["lap_times_base"])
+    assert len(table.base.files()[0]) > 1
+    assert_rows(table.read().select("driver_id", "lap", "position"), cars)
+
+
+def test_keys_counted_as_bits_are_told_apart(lake, laps):
+    table = lake.table(LAP_TIMES)
+    distinct = [(1, lap, 1) for lap in (-(2**31), -64, -1, 0, 31, 32, 63, 64, 2**31 - 1)]
+    footprint = table.footprint(laps(*distinct, *[(1, None, 1), (None, 1, 1)] * 2))
+    assert footprint.incoming == {0: 11} and not footprint.ambiguous
+    assert table.footprint(laps(*distinct, (1, 63, 2))).ambiguous
