@@ -11,8 +11,9 @@ from gridlake.plans import ingest
 from gridlake.quality import stored
 from gridlake.sources import raw
 from gridlake.sources.feeds import LAP_TIMES
+from gridlake.tables import merged
 from gridlake.tables.table import Table
-from tests.archives import WEEK_1
+from tests.archives import WEEK_1, WEEK_2
 from tests.compare import assert_rows, assert_same_table, local_path
 
 
@@ -100,3 +101,17 @@ def test_keys_counted_as_bits_are_told_apart(lake, laps):
     footprint = table.footprint(laps(*distinct, *[(1, None, 1), (None, 1, 1)] * 2))
     assert footprint.incoming == {0: 11} and not footprint.ambiguous
     assert table.footprint(laps(*distinct, (1, 63, 2))).ambiguous
+
+
+def test_many_changes_are_read_in_one_shuffle_as_the_view_shows_them(
+    spark, lake, laps, plan_of, monkeypatch
+):
+    monkeypatch.setattr(merged, "FEW_CHANGES_BYTES", 0)
+    table = lake.table(LAP_TIMES)
+    table.fill(laps((1, 1, 1), (1, 2, 1), (1, 3, 1), (None, 1, 1)))
+    for _ in range(2):
+        table.change(laps((1, 2, None), (None, 1, 2), (None, 1, 3), day=WEEK_2), laps((1, 3, 1)))
+    assert plan_of(table.read()).count("Exchange") == 1
+    expected = [(1, 1, 1), (1, 2, None), (None, 1, 1), (None, 1, 2), (None, 1, 3)]
+    for rows in (table.read(), spark.table(table.name)):
+        assert_rows(rows.select("driver_id", "lap", "position"), expected)
