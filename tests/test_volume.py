@@ -6,8 +6,9 @@ import gzip
 
 import pytest
 
+from gridlake.functions.times import WINDOW_ANCHOR, WINDOW_LENGTH
 from gridlake.operators import layout
-from gridlake.plans import ingest
+from gridlake.plans import ingest, weekly
 from gridlake.quality import stored
 from gridlake.sources import raw
 from gridlake.sources.feeds import LAP_TIMES
@@ -115,3 +116,14 @@ def test_many_changes_are_read_in_one_shuffle_as_the_view_shows_them(
     expected = [(1, 1, 1), (1, 2, None), (None, 1, 1), (None, 1, 2), (None, 1, 3)]
     for rows in (table.read(), spark.table(table.name)):
         assert_rows(rows.select("driver_id", "lap", "position"), expected)
+
+
+def test_a_replay_counts_the_tables_only_after_a_load(lake, laps, monkeypatch):
+    sent = laps((1, 1, 1), (None, 1, 1)).union(laps((1, 1, 2), (1, 2, 1), (None, 1, 1), day=WEEK_2))
+    lake.raw.land(LAP_TIMES, as_archived(sent))
+    totals, counts = lake.totals, []
+    monkeypatch.setattr(lake, "totals", lambda: counts.append(1) or totals())
+    log = weekly.replay_windows(lake, WINDOW_ANCHOR, WINDOW_ANCHOR + 3 * WINDOW_LENGTH)
+    sizes = log.where("table_name = 'lap_times'").select("status", "row_count")
+    assert_rows(sizes, [("loaded", 2), ("loaded", 4), ("skipped", 4)])
+    assert len(counts) == 2
