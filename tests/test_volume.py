@@ -9,6 +9,7 @@ import pytest
 from gridlake.functions.times import WINDOW_ANCHOR, WINDOW_LENGTH
 from gridlake.operators import layout
 from gridlake.plans import ingest, weekly
+from gridlake.plans.loading import merge_delivery
 from gridlake.quality import stored
 from gridlake.sources import raw
 from gridlake.sources.feeds import LAP_TIMES
@@ -127,3 +128,13 @@ def test_a_replay_counts_the_tables_only_after_a_load(lake, laps, monkeypatch):
     sizes = log.where("table_name = 'lap_times'").select("status", "row_count")
     assert_rows(sizes, [("loaded", 2), ("loaded", 4), ("skipped", 4)])
     assert len(counts) == 2
+
+
+@pytest.mark.usefixtures("crowded")
+def test_a_few_ambiguous_keys_are_set_aside_without_a_shuffle(lake, laps, plan_of, written):
+    table = lake.table(LAP_TIMES)
+    merge_delivery(table, laps((1, 1, 1), (1, 1, 2), (1, 2, 3)), WEEK_1)
+    for name in ("lap_times_base", "lap_times_quarantine"):
+        assert "hashpartitioning" not in plan_of(written[name])
+    assert_rows(table.read().select("position"), [(3,)])
+    assert_rows(lake.spark.table(f"{table.name}_quarantine").select("position"), [(1,), (2,)])
