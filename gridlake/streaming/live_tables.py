@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gridlake.operators.joins import broadcast_if_small
 from gridlake.operators.keys import last_by_key
 from gridlake.operators.merge import upsert_newest
 from gridlake.operators.snapshots import Dimension
 from gridlake.plans.history import newest_first_id
 from gridlake.plans.marts import standings
 from gridlake.sources.feeds import CAR, LAP_KEY, LAP_TIMES
+from gridlake.storage import staged
 from gridlake.tables.merged import MergedTable
 from gridlake.tables.schemas import BY_RACE_BLOCK, stored_fields
 from gridlake.tables.table import Table, TableSpec
@@ -33,6 +35,7 @@ LIVE_LAPS = TableSpec(
     {**stored_fields(LAP_TIMES), "file_date": "STRING"},
     LAP_KEY,
     merged=True,
+    serial="lap",
     **BY_RACE_BLOCK,
 )
 TIMING_BOARD = TableSpec(
@@ -49,6 +52,7 @@ TIMING_BOARD = TableSpec(
     },
     CAR,
     merged=True,
+    serial="driver_id",
     **BY_RACE_BLOCK,
 )
 LIVE_RESULTS = TableSpec(
@@ -83,8 +87,10 @@ def timing_board(laps: DataFrame, live_laps: MergedTable, board: MergedTable) ->
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         if blocks := _merge_newest(live_laps, batch, "file_date"):
-            cars = batch.select(*CAR).distinct()
-            board.merge(car_progress(live_laps.read(blocks).join(cars, list(CAR), "left_semi")))
+            with staged(batch.select(*CAR).distinct()) as cars:
+                races = broadcast_if_small(cars.select("race_id").distinct())
+                raced = live_laps.read_among(blocks, lambda v: v.join(races, "race_id", "semi"))
+                board.merge(car_progress(raced).join(cars.hint("merge"), list(CAR), "semi"))
             _compact_when_due(board)
 
     return laps.writeStream.foreachBatch(on_batch)

@@ -138,3 +138,14 @@ def test_a_few_ambiguous_keys_are_set_aside_without_a_shuffle(lake, laps, plan_o
         assert "hashpartitioning" not in plan_of(written[name])
     assert_rows(table.read().select("position"), [(3,)])
     assert_rows(lake.spark.table(f"{table.name}_quarantine").select("position"), [(1,), (2,)])
+
+
+def test_chosen_keys_are_picked_before_their_versions_are_shuffled(spark, lake, laps, plan_of):
+    table = lake.table(LAP_TIMES)
+    table.fill(laps((1, 1, 1), (1, 2, 1), (2, 1, 2)))
+    table.change(laps((1, 2, 5), (2, 1, 6), day=WEEK_2))
+    drivers = spark.sql("SELECT 1L AS driver_id").hint("broadcast")
+    rows = table.read_among({0}, lambda versions: versions.join(drivers, "driver_id", "semi"))
+    above, below = plan_of(rows).split("Exchange hashpartitioning")
+    assert "LeftSemi" in below and "LeftSemi" not in above
+    assert_rows(rows.select("driver_id", "lap", "position"), [(1, 1, 1), (1, 2, 5)])
