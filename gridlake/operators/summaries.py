@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from gridlake.operators.layout import bundled
 
+_HASHED_WHOLE = ("boolean", "int", "bigint", "string", "date", "timestamp")
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables with the same columns, keeping repeated rows."""
@@ -38,8 +40,17 @@ def count_copies(left: DataFrame, right: DataFrame, bundle_by: Sequence[str] = (
 
 def checksum(rows: DataFrame) -> tuple:
     """Return the number of rows and the sum of their hashes, which no reordering changes."""
-    hashed = "CAST(xxhash64(to_json(struct(*)), *) AS DECIMAL(38))"
-    return tuple(rows.selectExpr("count(*)", f"sum({hashed})").first())
+    # A hash skips nulls and the sign of a zero, so nulls are flagged and other types spelled out.
+    parts = [
+        f"{name}, {name} IS NULL" if kind in _HASHED_WHOLE else f"to_json(struct({name}))"
+        for name, kind in rows.dtypes
+    ]
+    hashed = rows.selectExpr(f"xxhash64({', '.join(parts)}) AS hash")
+    # Sums of 22-bit pieces fit in plain integers, which add much faster than wide decimals.
+    shifts = (0, 22, 44)
+    pieces = [f"nvl(sum(shiftrightunsigned(hash, {n}) & {2**22 - 1}), 0)" for n in shifts]
+    count, *sums = hashed.selectExpr("count(*)", *pieces).first()
+    return count, sum(piece << shift for piece, shift in zip(sums, shifts))
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

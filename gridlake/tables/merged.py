@@ -13,7 +13,7 @@ Until it is compacted, a merge can also be undone by dropping its generation.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from itertools import takewhile
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.operators.keys import has_key
-from gridlake.operators.layout import BUNDLE, bundled, bundled_for_write
+from gridlake.operators.layout import BUNDLE, bundled, bundled_for_write, cluster_into_files
 from gridlake.operators.merge import matched_rows
+from gridlake.operators.summaries import union_all
 from gridlake.storage import DENSE_CODEC, size_in_bytes, staged
 from gridlake.tables.database import Database
 from gridlake.tables.table import Table, TableSpec
@@ -32,6 +33,8 @@ TARGET_FILE_BYTES = 128 << 20
 
 # Up to this size on disk, the keys of a table's changes are few enough for a broadcast.
 FEW_CHANGES_BYTES = 1 << 20
+# Up to this size on disk, one task can sort all the versions in a partition.
+SMALL_PARTITION_BYTES = 4 << 20
 
 # Given the stored rows whose keys were sent, the sent rows and the keys, returns the rows to store.
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -300,18 +303,38 @@ class MergedTable:
         sizes = {place: list(files.values()) for place, files in self.base.files().items()}
         splintered = [p for p in sizes if sum(2 * size < target_bytes for size in sizes[p]) > 1]
 
-        def file_count(place: object) -> int:
-            added = changed_bytes * changed[place] // max(changed.total(), 1)
-            return max((sum(sizes.get(place, ())) + added) // target_bytes, 1)
+        def new_bytes(place: object) -> int:
+            added = changed_bytes * changed[place] // changed_rows
+            return sum(sizes.get(place, ())) + added
 
-        due = {place: file_count(place) for place in [*changed, *splintered]}
+        changed_rows = max(changed.total(), 1)
+        due = {place: new_bytes(place) for place in [*changed, *splintered]}
         if due:
-            rows = self.spark.sql(self._current_rows(through=max(folded, default="")))
-            self.base.rewrite(rows.where(self.spec.within(due)), due)
+            self.base.overwrite(self._compacted(due, folded, target_bytes), due, shuffle=False)
         for generation in folded:
             self.changes.drop_partitions([generation])
         return set(due)
 
+    def _compacted(
+        self, sizes: Mapping[object, int], generations: Collection, target_bytes: int
+    ) -> DataFrame:
+        """Return the rows of partitions of these sizes in bytes, in the tasks that write them.
+
+        A small partition sheds its old versions in that task, and a large one before, in many.
+        """
+        spec, limit = self.spec, min(SMALL_PARTITION_BYTES, target_bytes)
+        small = {place: size for place, size in sizes.items() if size <= limit}
+        files = {p: max(size // target_bytes, 1) for p, size in sizes.items() if size > limit}
+        parts = []
+        if files:
+            rows = spec.stored_form(self._current(self._history(files, generations)))
+            parts.append(cluster_into_files(rows, spec.partition_by, files).select(*spec.columns))
+        if small:
+            cores = self.spark.sparkContext.defaultParallelism
+            tasks = min(max(cores, sum(small.values()) // SMALL_PARTITION_BYTES), len(small))
+            parts.append(self._current(self._history(small, generations), [spec.partition], tasks))
+        return union_all(parts)
+
     def _add_generation(
         self, rows: DataFrame, removed: DataFrame | None, delivery: date | None
     ) -> None:
@@ -374,11 +397,11 @@ class MergedTable:
     def _is_empty(self) -> bool:
         return not self.base.partitions() and not self.generations()
 
-    def _current_rows(self, through: str | None = None) -> str:
-        """Return SQL for the rows after all merges, or after those up to one generation."""
+    def _current_rows(self) -> str:
+        """Return SQL for the rows after all merges."""
         spec = self.spec
         columns = ", ".join(spec.stored_columns)
-        merges = "generation > ''" if through is None else f"generation <= '{through}'"
+        merges = "generation > ''"
         origin = f"{self._origin} AS origin"
         identity = list(dict.fromkeys([*spec.keys, spec.partition_by]))
         same_row = " AND ".join(f"later.{c} <=> version.{c}" for c in [*identity, "origin"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridlake import storage
 from gridlake.operators.joins import join_groups
-from gridlake.operators.layout import cluster_for_write, cluster_into_files
+from gridlake.operators.layout import cluster_for_write
 from gridlake.sources.feeds import ddl
 from gridlake.tables.database import Database, sql_literal
 
@@ -94,7 +94,12 @@ class TableSpec:
         column = F.col(self.partition_by)
         if partitions is None:
             return column.isNull() | column.isNotNull()
-        listed = column.isin(sorted(value for value in partitions if value is not None))
+        values = sorted(value for value in partitions if value is not None)
+        if values and all(isinstance(value, int) for value in values):
+            # As text, thousands of values reach the JVM in one call.
+            listed = F.expr(f"{self.partition_by} IN ({', '.join(map(str, values))})")
+        else:
+            listed = column.isin(values)
         return listed | column.isNull() if None in partitions else listed
 
 
@@ -193,11 +198,6 @@ class Table:
         else:
             self._replace(self._sorted(self.spec.stored_form(rows)), vacated)
 
-    def rewrite(self, rows: DataFrame, files: Mapping[object, int]) -> None:
-        """Replace the given partitions with their `rows`, in at most so many files each."""
-        stored = cluster_into_files(self.spec.stored_form(rows), self.spec.partition_by, files)
-        self._replace(self._sorted(stored), files)
-
     def write_partition(self, value: object, rows: DataFrame, overwrite: bool = True) -> None:
         """Write rows to one partition from the tasks that hold them, without a shuffle."""
         placed = rows.withColumn(self.spec.partition_by, F.lit(value))

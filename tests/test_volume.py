@@ -8,6 +8,7 @@ import pytest
 
 from gridlake.functions.times import WINDOW_ANCHOR, WINDOW_LENGTH
 from gridlake.operators import layout
+from gridlake.operators.summaries import checksum
 from gridlake.plans import ingest, weekly
 from gridlake.plans.loading import merge_delivery
 from gridlake.quality import stored
@@ -149,3 +150,23 @@ def test_chosen_keys_are_picked_before_their_versions_are_shuffled(spark, lake,
     above, below = plan_of(rows).split("Exchange hashpartitioning")
     assert "LeftSemi" in below and "LeftSemi" not in above
     assert_rows(rows.select("driver_id", "lap", "position"), [(1, 1, 1), (1, 2, 5)])
+
+
+def test_compaction_shuffles_a_small_partition_once(lake, laps, plan_of, monkeypatch):
+    table, insert, plans = lake.table(LAP_TIMES), Table._insert, []
+    table.fill(laps((1, 1, 1), (1, 2, 1)))
+    table.change(laps((1, 2, 5), day=WEEK_2))
+
+    def noting(target, rows, overwrite):
+        plans.append(plan_of(rows))
+        insert(target, rows, overwrite)
+
+    monkeypatch.setattr(Table, "_insert", noting)
+    table.compact()
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert_rows(table.base.read().select("lap", "position"), [(1, 1), (2, 5)])
+
+
+def test_a_checksum_notices_a_moved_null_but_not_the_order(laps):
+    assert checksum(laps((1, None, 2))) != checksum(laps((1, 2, None)))
+    assert checksum(laps((1, 1, 1), (2, 2, 2))) == checksum(laps((2, 2, 2), (1, 1, 1)))
