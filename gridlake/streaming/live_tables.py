@@ -9,20 +9,19 @@ Each function returns a writer; give it a checkpoint location and a trigger, the
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridlake.operators.joins import broadcast_if_small
 from gridlake.operators.keys import last_by_key
-from gridlake.operators.merge import upsert_newest
+from gridlake.operators.layout import BUNDLE
+from gridlake.operators.merge import matched_rows, upsert_newest
 from gridlake.operators.snapshots import Dimension
 from gridlake.plans.history import newest_first_id
 from gridlake.plans.marts import standings
 from gridlake.sources.feeds import CAR, LAP_KEY, LAP_TIMES
-from gridlake.storage import staged
+from gridlake.storage import DENSE_CODEC, staged
 from gridlake.tables.merged import MergedTable
 from gridlake.tables.schemas import BY_RACE_BLOCK, stored_fields
 from gridlake.tables.table import Table, TableSpec
@@ -127,9 +126,23 @@ def car_progress(laps: DataFrame) -> DataFrame:
 
 
 def _merge_newest(table: MergedTable, batch: DataFrame, version: str) -> set:
-    """Merge a batch so that the greatest `version` of each key wins. Return its partitions."""
-    newest = last_by_key(batch.selectExpr(*table.spec.columns), table.spec.keys, version)
-    footprint = table.merge(newest, partial(upsert_newest, version=version), moved_from=())
+    """Merge a batch so that the greatest `version` of each key wins. Return its partitions.
+
+    Only a stored row that is newer than the batch's oldest can win, so a batch that arrives in
+    order is compared with none. `version` must order by `file_date` first.
+    """
+    spec, keys = table.spec, table.spec.keys
+    newest = last_by_key(table.bundle(batch.selectExpr(*spec.columns)), [BUNDLE, *keys], version)
+    with staged(spec.typed(newest), DENSE_CODEC) as rows:
+        footprint = table.footprint(rows, moved_from=(), unambiguous=True)
+        if table.exists():
+            (first_date,) = rows.selectExpr("min(file_date)").first()
+            recent = table.versions(footprint.touched).where(F.col("file_date") >= first_date)
+            rivals = recent.where(F.expr(version) > rows.selectExpr(f"min({version})").scalar())
+            if not rivals.isEmpty():
+                rivals = matched_rows(rivals, rows, keys, footprint.incoming.total())
+                rows = upsert_newest(rivals, rows, keys, version)
+        table.merge_within(footprint, rows, shuffle=False)
     _compact_when_due(table)
     return set(footprint.incoming)
 

@@ -14,6 +14,7 @@ from gridlake.plans.loading import merge_delivery
 from gridlake.quality import stored
 from gridlake.sources import raw
 from gridlake.sources.feeds import LAP_TIMES
+from gridlake.streaming import live_tables
 from gridlake.tables import merged
 from gridlake.tables.table import Table
 from tests.archives import WEEK_1, WEEK_2
@@ -170,3 +171,12 @@ def test_compaction_shuffles_a_small_partition_once(lake, laps, plan_of, monkeyp
 def test_a_checksum_notices_a_moved_null_but_not_the_order(laps):
     assert checksum(laps((1, None, 2))) != checksum(laps((1, 2, None)))
     assert checksum(laps((1, 1, 1), (2, 2, 2))) == checksum(laps((2, 2, 2), (1, 1, 1)))
+
+
+def test_only_a_late_batch_is_compared_with_stored_rows(database, laps, plan_of, written):
+    table = merged.MergedTable(database, live_tables.LIVE_LAPS)
+    for batch in (laps((1, 1, 1)), laps((1, 1, 2), day=WEEK_2)):
+        live_tables._merge_newest(table, batch, "file_date")
+    assert "Join" not in plan_of(written["live_lap_times_changes"])
+    live_tables._merge_newest(table, laps((1, 1, 1), (1, 2, 3)), "file_date")
+    assert_rows(table.read().select("lap", "position"), [(1, 2), (2, 3)])
