@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,21 +94,25 @@ def _write_csv(
 def _as_documents(rows: DataFrame, feed: Feed, split_by: Sequence[str]) -> DataFrame:
     """Pack rows into JSON arrays of at most `ROWS_PER_DOCUMENT` objects, one object per line.
 
-    Documents are cut by position rather than by value, so repeated rows cannot overfill one. An
-    input split travels as a whole, so a retried task loses no row even if it reads in a new order.
+    Documents are cut by position rather than by value, so repeated rows cannot overfill one. Each
+    task packs the rows that it read, without a shuffle.
     """
+    # Arrow gathers lists only by key, so there is a constant one in case nothing is split.
+    most, keys = ROWS_PER_DOCUMENT, [*split_by, "constant"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, most):
+                groups = pa.table(batch.slice(start, most)).group_by(keys, use_threads=False)
+                lists = groups.aggregate([("text", "list")])
+                texts = pc.binary_join(lists["text_list"], pa.scalar(",\n", batch["text"].type))
+                yield from lists.select(keys).append_column("text", texts).to_batches()
+
     objects = rows.selectExpr(
-        *split_by,
-        "spark_partition_id() AS split",
-        f"monotonically_increasing_id() DIV {ROWS_PER_DOCUMENT} AS document",
-        f"to_json(struct({', '.join(feed.fields)})) AS object",
-    )
-    return (
-        objects.repartition("split", *split_by)
-        .groupBy("split", *split_by, "document")
-        .agg(F.expr(r"concat('[\n', array_join(collect_list(object), ',\n'), '\n]') AS text"))
-        .drop("split", "document")
+        *split_by, "0 AS constant", f"to_json(struct({', '.join(feed.fields)})) AS text"
     )
+    documents = objects.mapInArrow(pack, objects.schema.toNullable())
+    return documents.selectExpr(*split_by, r"concat('[\n', text, '\n]') AS text")
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,8 @@ from gridlake.plans import ingest, weekly
 from gridlake.plans.loading import merge_delivery
 from gridlake.quality import stored
 from gridlake.sources import raw
-from gridlake.sources.feeds import LAP_TIMES
+from gridlake.sources.archive import Archive
+from gridlake.sources.feeds import LAP_TIMES, PIT_STOPS
 from gridlake.streaming import live_tables
 from gridlake.tables import merged
 from gridlake.tables.table import Table
@@ -180,3 +181,11 @@ def test_only_a_late_batch_is_compared_with_stored_rows(database, laps, plan_of,
     assert "Join" not in plan_of(written["live_lap_times_changes"])
     live_tables._merge_newest(table, laps((1, 1, 1), (1, 2, 3)), "file_date")
     assert_rows(table.read().select("lap", "position"), [(1, 2), (2, 3)])
+
+
+def test_documents_are_packed_without_a_shuffle(spark, awkward, plan_of):
+    stops = Archive(spark, awkward).rows(PIT_STOPS)
+    documents = raw._as_documents(stops, PIT_STOPS, ["file_date"])
+    assert "Exchange" not in plan_of(documents)
+    objects = f"inline(from_json(text, 'ARRAY<STRUCT<{PIT_STOPS.schema}>>'))"
+    assert_same_table(documents.selectExpr(objects, "file_date"), stops)
