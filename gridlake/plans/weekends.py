@@ -14,8 +14,9 @@ from gridlake.operators.summaries import union_all
 from gridlake.plans.history import newest_first_id
 from gridlake.plans.loading import clock
 from gridlake.sources.feeds import CAR, FACTS, LAP_TIMES, PIT_STOPS, QUALIFYING, RESULTS, Feed
-from gridlake.storage import staged
+from gridlake.storage import DENSE_CODEC, staged
 from gridlake.tables.lakehouse import Lakehouse
+from gridlake.tables.merged import MergedTable
 from gridlake.tables.schemas import RACE_WEEKENDS
 
 
@@ -26,16 +27,19 @@ def refresh_race_weekends(lake: Lakehouse, file_date: date) -> None:
     """
     mart = lake.mart(RACE_WEEKENDS)
     since = F.col("file_date") >= str(file_date)
-    sent = union_all(lake.table(feed).read().where(since).select("race_id") for feed in FACTS)
+    sent = union_all(lake.table(feed).versions().where(since).select("race_id") for feed in FACTS)
     with staged(sent.distinct()) as races:
         blocks = mart.base.partitions_of(races)
         if not blocks:
             return
         touched = broadcast_if_small(races)
-        facts = {f: lake.table(f).read(blocks).join(touched, "race_id", "semi") for f in FACTS}
-        with staged(race_weekends(facts).withColumn("created_date", clock())) as cars:
-            stored = mart.read(blocks).join(touched, "race_id", "semi")
-            mart.change(cars, stored.join(cars, list(CAR), "anti"), file_date)
+
+        def read_touched(table: MergedTable) -> DataFrame:
+            return table.read_among(blocks, lambda rows: rows.join(touched, "race_id", "semi"))
+
+        facts = {feed: read_touched(lake.table(feed)) for feed in FACTS}
+        with staged(race_weekends(facts).withColumn("created_date", clock()), DENSE_CODEC) as cars:
+            mart.change(cars, read_touched(mart).join(cars, list(CAR), "anti"), file_date)
 
 
 def race_weekends(facts: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -47,18 +51,19 @@ def race_weekends(facts: Mapping[Feed, DataFrame]) -> DataFrame:
     qualifying = last_by_key(known[QUALIFYING], CAR, newest_first_id("qualify_id")).selectExpr(
         *CAR, "position AS qualifying_position", "file_date AS qualifying_date"
     )
+    # Spark would sort all the rows to find the greatest text, but not the greatest date.
     laps = known[LAP_TIMES].groupBy(*CAR)
     laps = laps.agg(
         F.expr("count(*) AS laps"),
         F.expr("min(milliseconds) AS best_lap_ms"),
-        F.expr("max(file_date) AS lap_date"),
+        F.expr("string(max(date(file_date))) AS lap_date"),
     )
     stops = known[PIT_STOPS].groupBy(*CAR)
     stops = stops.agg(
         F.expr("count(*) AS stops"),
         F.expr("min(lap) AS first_stop_lap"),
         F.expr("sum(milliseconds) AS pit_ms"),
-        F.expr("max(file_date) AS stop_date"),
+        F.expr("string(max(date(file_date))) AS stop_date"),
     )
     cars = results.unionByName(qualifying, True).unionByName(laps, True).unionByName(stops, True)
     dates = [name for name in cars.columns if name.endswith("_date")]

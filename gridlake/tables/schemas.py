@@ -152,7 +152,9 @@ RACE_WEEKENDS = TableSpec(
         "created_date": "TIMESTAMP",
     },
     keys=feeds.CAR,
+    sort_by=feeds.CAR,
     merged=True,
+    serial="driver_id",
     **BY_RACE_BLOCK,
 )
 STANDINGS = (DRIVER_STANDINGS, CONSTRUCTOR_STANDINGS)

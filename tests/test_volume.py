@@ -9,14 +9,14 @@ import pytest
 from gridlake.functions.times import WINDOW_ANCHOR, WINDOW_LENGTH
 from gridlake.operators import layout
 from gridlake.operators.summaries import checksum
-from gridlake.plans import ingest, weekly
+from gridlake.plans import ingest, weekends, weekly
 from gridlake.plans.loading import merge_delivery
 from gridlake.quality import stored
 from gridlake.sources import raw
 from gridlake.sources.archive import Archive
 from gridlake.sources.feeds import LAP_TIMES, PIT_STOPS
 from gridlake.streaming import live_tables
-from gridlake.tables import merged
+from gridlake.tables import merged, schemas
 from gridlake.tables.table import Table
 from tests.archives import WEEK_1, WEEK_2
 from tests.compare import assert_rows, assert_same_table, local_path
@@ -189,3 +189,14 @@ def test_documents_are_packed_without_a_shuffle(spark, awkward, plan_of):
     assert "Exchange" not in plan_of(documents)
     objects = f"inline(from_json(text, 'ARRAY<STRUCT<{PIT_STOPS.schema}>>'))"
     assert_same_table(documents.selectExpr(objects, "file_date"), stops)
+
+
+def test_weekends_are_refreshed_without_reading_whole_tables(lake, laps, monkeypatch):
+    table = lake.table(LAP_TIMES)
+    with monkeypatch.context() as patch:
+        patch.delattr(merged.MergedTable, "read")
+        for day, sent in ((WEEK_1, [(1, 1, 1), (2, 1, 2)]), (WEEK_2, [(1, 1, 2), (1, 2, 2)])):
+            table.change(laps(*sent, day=day), delivery=day)
+            weekends.refresh_race_weekends(lake, day)
+    cars = lake.mart(schemas.RACE_WEEKENDS).read().select("driver_id", "laps", "file_date")
+    assert_rows(cars, [(1, 2, str(WEEK_2)), (2, 1, str(WEEK_1))])
