@@ -24,19 +24,22 @@ FIXED_SCORE_COLUMNS = ("race_year", "team_name", "driver_name")
 
 
 def describe_results(results: DataFrame, dimensions: Mapping[Feed, Dimension]) -> DataFrame:
-    """Join results to their race, circuit, driver and team. Unmatched results drop out."""
+    """Join results to their race, circuit, driver and team. Unmatched results drop out.
+
+    A race adds the most to a row, so it is looked up last, which also leaves its rows together.
+    """
+    rows = dimensions[CONSTRUCTORS].attach(results, "name AS team")
+    rows = dimensions[DRIVERS].attach(
+        rows, "name AS driver_name", "number AS driver_number", "nationality AS driver_nationality"
+    )
     rows = dimensions[RACES].attach(
-        results,
+        rows,
         "race_year",
         "circuit_id",
         "nullif(name, '') AS race_name",
         "race_timestamp AS race_date",
     )
     rows = dimensions[CIRCUITS].attach(rows, "nullif(location, '') AS circuit_location")
-    rows = dimensions[DRIVERS].attach(
-        rows, "name AS driver_name", "number AS driver_number", "nationality AS driver_nationality"
-    )
-    rows = dimensions[CONSTRUCTORS].attach(rows, "name AS team")
     return rows.selectExpr(
         *CAR,
         "race_year",
@@ -59,9 +62,9 @@ def describe_results(results: DataFrame, dimensions: Mapping[Feed, Dimension]) -
 def score_results(results: DataFrame, dimensions: Mapping[Feed, Dimension]) -> DataFrame:
     """Score the top-ten finishes 10 down to 1, and name their season, team and driver."""
     rows = results.where(f"position <= {SCORED_PLACES}")
-    rows = dimensions[RACES].attach(rows, "race_year")
-    rows = dimensions[DRIVERS].attach(rows, "name AS driver_name")
     rows = dimensions[CONSTRUCTORS].attach(rows, "name AS team_name")
+    rows = dimensions[DRIVERS].attach(rows, "name AS driver_name")
+    rows = dimensions[RACES].attach(rows, "race_year")
     return rows.withColumn("calculated_points", position_score()).selectExpr(
         *CAR, *FIXED_SCORE_COLUMNS, *CORRECTABLE_SCORE_COLUMNS, "file_date"
     )

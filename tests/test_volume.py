@@ -9,12 +9,12 @@ import pytest
 from gridlake.functions.times import WINDOW_ANCHOR, WINDOW_LENGTH
 from gridlake.operators import layout
 from gridlake.operators.summaries import checksum
-from gridlake.plans import ingest, weekends, weekly
+from gridlake.plans import ingest, marts, weekends, weekly
 from gridlake.plans.loading import merge_delivery
 from gridlake.quality import stored
 from gridlake.sources import raw
 from gridlake.sources.archive import Archive
-from gridlake.sources.feeds import LAP_TIMES, PIT_STOPS
+from gridlake.sources.feeds import LAP_TIMES, PIT_STOPS, RESULTS
 from gridlake.streaming import live_tables
 from gridlake.tables import merged, schemas
 from gridlake.tables.table import Table
@@ -200,3 +200,12 @@ def test_weekends_are_refreshed_without_reading_whole_tables(lake, laps, monkeyp
             weekends.refresh_race_weekends(lake, day)
     cars = lake.mart(schemas.RACE_WEEKENDS).read().select("driver_id", "laps", "file_date")
     assert_rows(cars, [(1, 2, str(WEEK_2)), (2, 1, str(WEEK_1))])
+
+
+@pytest.mark.usefixtures("crowded")
+@pytest.mark.parametrize("look_up", [marts.describe_results, marts.score_results])
+def test_results_meet_their_team_and_driver_before_their_race(spark, awkward, plan_of, look_up):
+    archive = Archive(spark, awkward)
+    plan = plan_of(look_up(archive.history(RESULTS), archive.latest_dimensions()))
+    places = [plan.index(f"SortMergeJoin [{key}_id") for key in ("race", "driver", "constructor")]
+    assert places == sorted(places)
