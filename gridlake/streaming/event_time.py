@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from gridlake.sources.feeds import CAR, LAP_KEY
 from gridlake.tables.table import TableSpec
 
 MATCH_WITHIN_DAYS = 7
+LAPS_PER_STRETCH = 64
 
 WEEKLY_ENTRIES = TableSpec(
     "weekly_entries",
@@ -58,16 +60,16 @@ def stops_with_laps(pit_stops: DataFrame, laps: DataFrame) -> DataFrame:
 
     Deliveries must arrive in date order. Watermarks then let go of rows too old to match again.
     Few laps end in a stop, so laps are held only by the join, and lose their repeats as pairs.
+    The cost of state goes by its rows, so the join holds one for each stretch of a car's laps.
     """
-    stops, timed = _by_day(pit_stops).dropDuplicates().alias("s"), _by_day(laps).alias("l")
+    stops = _by_day(_in_stretches(pit_stops)).dropDuplicates().alias("s")
+    timed = _by_day(pack_laps(laps)).alias("l")
     reach = f"INTERVAL {MATCH_WITHIN_DAYS * 24} HOURS"
-    same_lap = " AND ".join(f"s.{key} = l.{key}" for key in LAP_KEY)
+    same_stretch = " AND ".join(f"s.{key} = l.{key}" for key in (*CAR, "stretch"))
     close = f"s.delivered >= l.delivered - {reach} AND s.delivered <= l.delivered + {reach}"
-    pairs = stops.join(timed, F.expr(f"{same_lap} AND {close}")).selectExpr(
+    pairs = stops.join(timed, F.expr(f"{same_stretch} AND {close}")).selectExpr(
         "s.*",
-        "l.position",
-        "l.time AS lap_time",
-        "l.milliseconds AS lap_ms",
+        "inline(filter(l.laps, one -> one.lap = s.lap)) AS (pit_lap, position, lap_time, lap_ms)",
         "l.file_date AS lap_file_date",
     )
     return pairs.dropDuplicates().selectExpr(
@@ -82,6 +84,25 @@ def stops_with_laps(pit_stops: DataFrame, laps: DataFrame) -> DataFrame:
     )
 
 
+def pack_laps(laps: DataFrame) -> DataFrame:
+    """List the `laps` of each car, `stretch` and delivery within each Arrow batch.
+
+    This takes no shuffle and no state. A stretch that spans several batches gets a row from each.
+    """
+    keys = [*CAR, "stretch", "file_date"]
+    rows = _in_stretches(laps).selectExpr(*keys, "struct(lap, position, time, milliseconds) AS one")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).select(keys).append_column("row", [np.arange(len(batch))])
+            groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+            members = groups["row_list"].combine_chunks()
+            lists = pa.ListArray.from_arrays(members.offsets, batch["one"].take(members.values))
+            yield from groups.select(keys).append_column("laps", lists).to_batches()
+
+    return rows.mapInArrow(pack, rows.selectExpr(*keys, "array(one) AS laps").schema.toNullable())
+
+
 def thin_repeats(rows: DataFrame) -> DataFrame:
     """Drop the repeats within each Arrow batch, without a shuffle.
 
@@ -97,8 +118,13 @@ def thin_repeats(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
+def _in_stretches(rows: DataFrame) -> DataFrame:
+    """Keep the rows that name a lap, and add the `stretch` of consecutive laps that holds it."""
+    stretch = F.expr(f"lap DIV {LAPS_PER_STRETCH}")
+    return rows.dropna(subset=list(LAP_KEY)).withColumn("stretch", stretch)
+
+
 def _by_day(rows: DataFrame) -> DataFrame:
     """Add a watermark that trails by a day, so that one delivery may span several batches."""
     midnight = F.expr("timestamp_seconds(unix_date(file_date) * 86400L)")
-    dated = rows.dropna(subset=list(LAP_KEY)).withColumn("delivered", midnight)
-    return dated.withWatermark("delivered", "1 day")
+    return rows.withColumn("delivered", midnight).withWatermark("delivered", "1 day")

@@ -15,9 +15,11 @@ from gridlake.quality import stored
 from gridlake.sources import raw
 from gridlake.sources.archive import Archive
 from gridlake.sources.feeds import LAP_TIMES, PIT_STOPS, RESULTS
-from gridlake.streaming import live_tables
+from gridlake.streaming import event_time, live_tables
+from gridlake.streaming.inbox import read_stream
 from gridlake.tables import merged, schemas
 from gridlake.tables.table import Table
+from tests import archives
 from tests.archives import WEEK_1, WEEK_2
 from tests.compare import assert_rows, assert_same_table, local_path
 
@@ -209,3 +211,18 @@ def test_results_meet_their_team_and_driver_before_their_race(spark, awkward, pl
     plan = plan_of(look_up(archive.history(RESULTS), archive.latest_dimensions()))
     places = [plan.index(f"SortMergeJoin [{key}_id") for key in ("race", "driver", "constructor")]
     assert places == sorted(places)
+
+
+def test_the_stream_join_holds_a_row_for_each_stretch_of_laps(spark, tmp_path):
+    car, streams = {"raceId": 1, "driverId": 1}, []
+    for feed, numbers in ((PIT_STOPS, (63, 64, 500)), (LAP_TIMES, range(128))):
+        (tmp_path / feed.name).mkdir()
+        rows = [{**car, "lap": lap, "milliseconds": lap if lap % 2 else None} for lap in numbers]
+        archives.write_table(tmp_path / feed.name / "0.parquet", feed.fields, rows)
+        streams.append(read_stream(spark, feed, str(tmp_path / feed.name)))
+    job = event_time.stops_with_laps(*streams).writeStream.trigger(availableNow=True)
+    query = job.start(str(tmp_path / "pairs"), checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert max(state.numRowsTotal for state in query.recentProgress[0].stateOperators) == 3 + 2
+    pairs = spark.read.parquet(str(tmp_path / "pairs"))
+    assert_rows(pairs.select("lap", "lap_ms"), [(63, 63), (64, None)])
