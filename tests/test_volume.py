@@ -11,6 +11,7 @@ from gridlake.operators import layout
 from gridlake.operators.summaries import checksum
 from gridlake.plans import ingest, marts, weekends, weekly
 from gridlake.plans.loading import merge_delivery
+from gridlake.plans.restore import backfill
 from gridlake.quality import stored
 from gridlake.sources import raw
 from gridlake.sources.archive import Archive
@@ -226,3 +227,11 @@ def test_the_stream_join_holds_a_row_for_each_stretch_of_laps(spark, tmp_path):
     assert max(state.numRowsTotal for state in query.recentProgress[0].stateOperators) == 3 + 2
     pairs = spark.read.parquet(str(tmp_path / "pairs"))
     assert_rows(pairs.select("lap", "lap_ms"), [(63, 63), (64, None)])
+
+
+def test_a_backfill_merges_and_lays_out_facts_in_one_shuffle(
+    spark, lake, awkward, plan_of, written
+):
+    backfill(Archive(spark, awkward), lake)
+    for name in ("lap_times", "pit_stops", "qualifying"):
+        assert plan_of(written[f"{name}_base"]).count("Exchange") == 1
