@@ -5,15 +5,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.operators.joins import join_groups, with_group_totals
-from gridlake.operators.ordered import group_total, median_by_group, running_sum, scan_groups
+from gridlake.operators.joins import broadcast_if_small, join_groups, with_group_totals
+from gridlake.operators.keys import has_key
+from gridlake.operators.ordered import (
+    group_total,
+    max_group_rows,
+    median_by_group,
+    running_sum,
+    scan_groups,
+)
 from gridlake.sources.feeds import CAR, LAP_KEY
-from gridlake.storage import materialize
+from gridlake.storage import DENSE_CODEC, materialize
 
 SLOW_PERCENT = 120
+SMALL_FIELD = 64
 
 _RACE_LAP = ["race_id", "lap"]
 
@@ -21,12 +29,57 @@ _RACE_LAP = ["race_id", "lap"]
 def overtakes(laps: DataFrame, stops: DataFrame) -> DataFrame:
     """Count each car's `contested_laps`, `passes_made` and `times_passed`, pit laps aside.
 
-    A pass is a pair of cars whose order is reversed from one lap to the next, but pairs are never
-    listed. Two different places first differ in exactly one bit. So for each bit, the cars that
-    agree on all higher bits form a pack with a front and a back half, and one running count in the
-    order of the new places gives all the passes between the halves.
+    A pass is a pair of cars whose order is reversed from one lap to the next. A race with a small
+    field is shuffled once and its cars are compared directly; any other is spread over many tasks.
+    Both ways are exact, so an estimate of the field is enough to choose between them.
+    """
+    placed = materialize(laps.select(*LAP_KEY, "position"), codec=DENSE_CODEC)
+    stops = materialize(stops.select(*LAP_KEY))
+    marks = placed.selectExpr("*", "true AS timed").union(stops.selectExpr("*", "NULL", "false"))
+    too_long = f"count(*) > {max_group_rows(laps.sparkSession)}"
+    too_wide = f"approx_count_distinct(driver_id, 0.15) > {SMALL_FIELD}"
+    races = marks.groupBy("race_id").agg(F.expr(f"{too_long} OR {too_wide} AS large"))
+    large = broadcast_if_small(materialize(races.where("large").select("race_id")))
+    counted = _passes_in_small_races(join_groups(marks, large, ["race_id"], "left_anti"))
+    if large.isEmpty():
+        return counted
+    others = (join_groups(rows, large, ["race_id"], "left_semi") for rows in (placed, stops))
+    return counted.unionByName(_passes_in_large_races(*others))
+
+
+def _passes_in_small_races(marks: DataFrame) -> DataFrame:
+    """Compare each car with its field. `marks` holds laps, which are `timed`, and stops."""
+    laps = marks.repartition("race_id").groupBy(*LAP_KEY)
+    laps = laps.agg(
+        F.expr("max(position) AS position"),
+        F.expr("bool_or(timed) AS driven"),
+        F.expr("bool_and(timed) AS on_track"),
+    ).where("driven")
+    car = Window.partitionBy(*CAR).orderBy("lap")
+    follows_on = has_key(LAP_KEY) & (F.lag("lap").over(car) == F.expr("lap - 1L"))
+    contested = follows_on & F.expr("on_track AND position IS NOT NULL")
+    field = F.collect_list(F.expr("IF(start IS NULL, NULL, struct(start, position))"))
+    passed = "rival -> rival.start < start AND rival.position > position"
+    passing = "rival -> rival.start > start AND rival.position < position"
+    return (
+        laps.withColumn("start", F.when(contested, F.lag("position").over(car)))
+        .withColumn("field", field.over(Window.partitionBy(*_RACE_LAP)))
+        .groupBy(*CAR)
+        .agg(
+            F.expr("count(start) AS contested_laps"),
+            F.expr(f"sum(size(filter(field, {passed}))) AS passes_made"),
+            F.expr(f"sum(size(filter(field, {passing}))) AS times_passed"),
+        )
+    )
+
+
+def _passes_in_large_races(placed: DataFrame, stops: DataFrame) -> DataFrame:
+    """Count passes without listing pairs of cars.
+
+    Two different places first differ in exactly one bit. So for each bit, the cars that agree on
+    all higher bits form a pack with a front and a back half, and one running count in the order of
+    the new places gives all the passes between the halves.
     """
-    placed = materialize(laps.select(*LAP_KEY, "position"))
     known = placed.where("position IS NOT NULL")
     before = known.selectExpr(*CAR, "lap + 1L AS lap", "bigint(position) AS start")
     contests = _away_from_pits(known, stops).join(before, list(LAP_KEY))

@@ -6,6 +6,7 @@ import gzip
 
 import pytest
 
+from gridlake.analytics import race_control
 from gridlake.functions.times import WINDOW_ANCHOR, WINDOW_LENGTH
 from gridlake.operators import layout
 from gridlake.operators.summaries import checksum
@@ -235,3 +236,22 @@ def test_a_backfill_merges_and_lays_out_facts_in_one_shuffle(
     backfill(Archive(spark, awkward), lake)
     for name in ("lap_times", "pit_stops", "qualifying"):
         assert plan_of(written[f"{name}_base"]).count("Exchange") == 1
+
+
+def test_small_fields_take_one_shuffle_and_count_passes_as_large_ones_do(
+    spark, plan_of, monkeypatch
+):
+    grid = spark.range(600, numPartitions=2).selectExpr(
+        "IF(id < 60, 1L, 2L) AS race_id",
+        "nullif(id DIV 12, 3) AS driver_id",
+        "int(id % 12) AS lap",
+        "nullif(pmod(hash(id), 9), 0) AS position",
+    )
+    driven, stops = grid.where("hash(driver_id, lap) % 9 != 0"), grid.where("position = lap")
+    monkeypatch.setattr(race_control, "SMALL_FIELD", 1000)
+    direct = race_control.overtakes(driven, stops)
+    assert plan_of(direct).count("Exchange hashpartitioning") == 1
+    expected = race_control._passes_in_large_races(driven, stops).toArrow()
+    assert_same_table(direct, expected)
+    monkeypatch.setattr(race_control, "SMALL_FIELD", 15)
+    assert_same_table(race_control.overtakes(driven, stops), expected)
