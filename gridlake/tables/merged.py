@@ -365,7 +365,7 @@ class MergedTable:
         identity = dict.fromkeys([*spec.keys, spec.partition, self._origin])
         newest = F.max("generation").over(Window.partitionBy(BUNDLE, *map(F.expr, identity)))
         return (
-            bundled(history, by or spec.key_run, tasks)
+            bundled(history, by or spec.read_by or spec.key_run, tasks)
             .withColumn("_newest", newest)
             .where("generation = _newest AND NOT removed")
             .selectExpr(*spec.columns)

@@ -107,6 +107,7 @@ RACE_RESULTS = TableSpec(
     partition_by="race_year",
     sort_by=("file_date", "race_id"),
     merged=True,
+    read_by=("race_year", "driver_name", "IF(driver_name IS NULL, race_id, NULL)"),
 )
 # Every season under which a delivery has offered a race to `RACE_RESULTS`.
 RACE_SEASONS = TableSpec(

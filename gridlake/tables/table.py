@@ -43,6 +43,8 @@ class TableSpec:
         delivered: SQL for the date of the delivery that last wrote a row.
         serial: An integer key column whose values tend to lie close together. It affects only
             the cost of work by key, never its result.
+        read_by: SQL over the key and the partition by which a read bundles the versions of rows,
+            to suit the grouping that usually follows. By default it is `key_run`.
     """
 
     name: str
@@ -55,6 +57,7 @@ class TableSpec:
     merged: bool = False
     delivered: str = "file_date"
     serial: str | None = None
+    read_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if not self.partition_by:

@@ -10,7 +10,7 @@ from gridlake.analytics import race_control
 from gridlake.functions.times import WINDOW_ANCHOR, WINDOW_LENGTH
 from gridlake.operators import layout
 from gridlake.operators.summaries import checksum
-from gridlake.plans import ingest, marts, weekends, weekly
+from gridlake.plans import history, ingest, marts, weekends, weekly
 from gridlake.plans.loading import merge_delivery
 from gridlake.plans.restore import backfill
 from gridlake.quality import stored
@@ -255,3 +255,15 @@ def test_small_fields_take_one_shuffle_and_count_passes_as_large_ones_do(
     assert_same_table(direct, expected)
     monkeypatch.setattr(race_control, "SMALL_FIELD", 15)
     assert_same_table(race_control.overtakes(driven, stops), expected)
+
+
+@pytest.mark.usefixtures("crowded")
+def test_a_read_of_the_mart_brings_a_drivers_season_together(spark, lake, awkward, monkeypatch):
+    monkeypatch.setattr(merged, "FEW_CHANGES_BYTES", 0)
+    mart = lake.mart(schemas.RACE_RESULTS)
+    mart.fill(history.race_results(Archive(spark, awkward)))
+    mart.change(mart.read().where("position = 1"))
+    assert_same_table(mart.read(), spark.table(mart.name).select(*mart.spec.columns))
+    placed = mart.read().selectExpr("race_year", "driver_name", "spark_partition_id()").collect()
+    named = {tuple(row) for row in placed if row.driver_name is not None}
+    assert len(named) == len({row[:2] for row in named}) > 0
