@@ -10,7 +10,7 @@ from gridlake.analytics import race_control
 from gridlake.functions.times import WINDOW_ANCHOR, WINDOW_LENGTH
 from gridlake.operators import layout
 from gridlake.operators.summaries import checksum
-from gridlake.plans import history, ingest, marts, weekends, weekly
+from gridlake.plans import history, ingest, marts, transform, weekends, weekly
 from gridlake.plans.loading import merge_delivery
 from gridlake.plans.restore import backfill
 from gridlake.quality import stored
@@ -23,7 +23,7 @@ from gridlake.tables import merged, schemas
 from gridlake.tables.table import Table
 from tests import archives
 from tests.archives import WEEK_1, WEEK_2
-from tests.compare import assert_rows, assert_same_table, local_path
+from tests.compare import assert_rows, assert_same_table, local_path, stated
 
 
 @pytest.fixture
@@ -267,3 +267,14 @@ def test_a_read_of_the_mart_brings_a_drivers_season_together(spark, lake, awkwar
     placed = mart.read().selectExpr("race_year", "driver_name", "spark_partition_id()").collect()
     named = {tuple(row) for row in placed if row.driver_name is not None}
     assert len(named) == len({row[:2] for row in named}) > 0
+
+
+@pytest.mark.usefixtures("crowded")
+def test_crowded_seasons_are_ranked_without_reading_the_mart_again(
+    spark, lake, awkward, plan_of, written
+):
+    mart, spec = lake.mart(schemas.RACE_RESULTS), schemas.CONSTRUCTOR_STANDINGS
+    mart.fill(history.race_results(Archive(spark, awkward)))
+    transform.recompute_standings(lake, spec, mart.base.partitions())
+    assert "race_results" not in plan_of(written[spec.name])
+    assert_same_table(lake.mart(spec).read(), stated(awkward, spec.name))
