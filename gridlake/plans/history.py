@@ -130,7 +130,9 @@ def scored_results(archive: Archive) -> DataFrame:
     """Return the analysis mart, as if each delivery had been merged at the moment it was due."""
     dimensions = archive.dimensions(marts.SCORED_DIMENSIONS)
     versions = marts.with_whole_points(marts.score_results(delivered_results(archive), dimensions))
-    merged = versions.groupBy(*feeds.CAR).agg(
+    # A car has at most one version a delivery, so sorting to merge them early would gain nothing.
+    cars = versions.repartition(*feeds.CAR).groupBy(*feeds.CAR)
+    merged = cars.agg(
         *[F.expr(f"min_by({c}, file_date) AS {c}") for c in marts.FIXED_SCORE_COLUMNS],
         *[F.expr(f"max_by({c}, file_date) AS {c}") for c in marts.CORRECTABLE_SCORE_COLUMNS],
         F.expr("min(file_date) AS created_date"),

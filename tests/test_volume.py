@@ -278,3 +278,9 @@ def test_crowded_seasons_are_ranked_without_reading_the_mart_again(
     transform.recompute_standings(lake, spec, mart.base.partitions())
     assert "race_results" not in plan_of(written[spec.name])
     assert_same_table(lake.mart(spec).read(), stated(awkward, spec.name))
+
+
+@pytest.mark.usefixtures("crowded")
+def test_scored_versions_are_not_sorted_again_in_the_tasks_that_join_them(spark, awkward, plan_of):
+    plan = plan_of(history.scored_results(Archive(spark, awkward)))
+    assert "SortAggregate" not in plan.partition("Exchange")[2]
