@@ -16,6 +16,13 @@ Result = TypeVar("Result")
 # Split a hot join key even where that costs the next operator another shuffle.
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+# Racing rows take some 20 times their stored size in memory, too much for Spark's default tasks.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "48m",
+}
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -45,6 +52,14 @@ def split_hot_keys(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def bound_tasks(spark: SparkSession) -> SparkSession:
+    """Have any session keep its tasks small enough to sort in memory, unless it has own sizes."""
+    for key, size in _TASK_SIZES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, size)
+    return split_hot_keys(spark)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the old values back."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlake.operators.snapshots import Dimension, SnapshotHistory
 from gridlake.operators.summaries import union_all, union_labelled
-from gridlake.session import split_hot_keys
+from gridlake.session import bound_tasks
 from gridlake.sources.feeds import DIMENSION_KEYS, DIMENSIONS, FEEDS, Feed
 from gridlake.sources.raw import RawZone
 from gridlake.storage import DENSE_CODEC, exists, materialize
@@ -31,7 +31,7 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = split_hot_keys(spark)
+        self.spark = bound_tasks(spark)
         self.folder = str(folder).rstrip("/")
         self._rows: dict[Feed, DataFrame] = {}
         self._dates: dict[Feed, list[date]] = {}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridlake import storage
 from gridlake.operators.snapshots import Dimension
 from gridlake.operators.summaries import union_all, union_labelled
-from gridlake.session import split_hot_keys
+from gridlake.session import bound_tasks
 from gridlake.sources.feeds import DIMENSION_KEYS, DIMENSIONS, FEEDS, Feed
 from gridlake.sources.raw import RawZone
 from gridlake.tables.database import Database
@@ -30,7 +30,7 @@ class Lakehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = "racing") -> None:
-        self.spark = split_hot_keys(spark)
+        self.spark = bound_tasks(spark)
         self.root = storage.absolute(spark, str(root))
         self.raw = RawZone(spark, f"{self.root}/raw")
         self.processed = Database(spark, f"{name}_processed", f"{self.root}/processed")

@@ -284,3 +284,11 @@ def test_crowded_seasons_are_ranked_without_reading_the_mart_again(
 def test_scored_versions_are_not_sorted_again_in_the_tasks_that_join_them(spark, awkward, plan_of):
     plan = plan_of(history.scored_results(Archive(spark, awkward)))
     assert "SortAggregate" not in plan.partition("Exchange")[2]
+
+
+def test_tasks_are_bounded_unless_the_session_has_its_own_sizes(spark, empty):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    Archive(session, empty)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1g"
