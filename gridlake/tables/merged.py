@@ -21,6 +21,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridlake.operators.joins import broadcast_if_small
 from gridlake.operators.keys import has_key
 from gridlake.operators.layout import BUNDLE, bundled, bundled_for_write, cluster_into_files
 from gridlake.operators.merge import matched_rows
@@ -131,7 +132,7 @@ class MergedTable:
     def read_among(
         self, partitions: Collection, choose: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Read the current rows that `choose` keeps, which it must do by their keys alone.
+        """Read the current rows that `choose` keeps, which it must do by key and partition alone.
 
         It is applied to the stored versions, so only those of the chosen keys are compared.
         """
@@ -223,8 +224,7 @@ class MergedTable:
             )
         events = arrivals.selectExpr("_to AS place", "IF(_clash, 'clashes', 'arrives') AS event")
         if self._can_move and (moved_from is None or moved_from):
-            matched = self.read(moved_from).join(arrivals.where("NOT _clash"), keys)
-            leaving = matched.where(f"NOT _to <=> {spec.partition}")
+            leaving = self._leaving(moved_from, arrivals.where("NOT _clash"))
             events = events.union(leaving.selectExpr(spec.partition, "'leaves'"))
         found = events.groupBy("place", "event").count().collect()
         arrives, leaves, clashes = (
@@ -266,8 +266,7 @@ class MergedTable:
             rows = combine(stored, rows, keys)
         if footprint.vacated:
             places = rows.selectExpr(*keys, f"{spec.partition} AS _to")
-            matched = self.read(footprint.vacated).join(places, keys)
-            left_behind = matched.where(f"NOT _to <=> {spec.partition}")
+            left_behind = self._leaving(footprint.vacated, places)
         self._add_generation(rows, left_behind, delivery)
 
     def change(
@@ -315,6 +314,17 @@ class MergedTable:
             self.changes.drop_partitions([generation])
         return set(due)
 
+    def _leaving(self, partitions: Collection, arrivals: DataFrame) -> DataFrame:
+        """Read the current rows of some partitions whose keys arrive in another one, `_to`.
+
+        Few rows move, so they are first narrowed down by their leading key column alone.
+        """
+        keys, elsewhere = list(self.spec.keys), f"NOT _to <=> {self.spec.partition}"
+        leads = broadcast_if_small(arrivals.selectExpr(f"{keys[0]} AS _lead", "_to").distinct())
+        may_leave = F.expr(f"{keys[0]} = _lead AND {elsewhere}")
+        stored = self.read_among(partitions, lambda rows: rows.join(leads, may_leave, "semi"))
+        return stored.join(arrivals, keys).where(elsewhere)
+
     def _compacted(
         self, sizes: Mapping[object, int], generations: Collection, target_bytes: int
     ) -> DataFrame:

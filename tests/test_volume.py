@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import re
 
 import pytest
 
@@ -20,7 +21,7 @@ from gridlake.sources.feeds import LAP_TIMES, PIT_STOPS, RESULTS
 from gridlake.streaming import event_time, live_tables
 from gridlake.streaming.inbox import read_stream
 from gridlake.tables import merged, schemas
-from gridlake.tables.table import Table
+from gridlake.tables.table import Table, TableSpec
 from tests import archives
 from tests.archives import WEEK_1, WEEK_2
 from tests.compare import assert_rows, assert_same_table, local_path, stated
@@ -292,3 +293,16 @@ def test_tasks_are_bounded_unless_the_session_has_its_own_sizes(spark, empty):
     Archive(session, empty)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1g"
+
+
+@pytest.mark.usefixtures("crowded")
+def test_only_the_rows_of_a_moved_race_are_shuffled_to_find_what_leaves(
+    spark, database, plan_of, written
+):
+    columns = {"race": "INT", "car": "INT", "season": "INT"}
+    spec = TableSpec("cars", columns, ("race", "car"), partition_by="season")
+    table = merged.MergedTable(database, spec)
+    for rows in ([(1, 1, 2020), (1, 2, 2020), (2, 1, 2020)], [(1, 1, 2021), (2, 1, 2020)]):
+        table.merge(spark.createDataFrame(rows, list(columns)))
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan_of(written["cars_changes"]))
+    assert_rows(table.read(), [(1, 1, 2021), (1, 2, 2020), (2, 1, 2020)])
