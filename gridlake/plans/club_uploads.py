@@ -17,11 +17,15 @@ from gridlake.sources.uploads import parse_uploads
 from gridlake.storage import materialize, release
 from gridlake.tables.database import Database
 from gridlake.tables.merged import MergedTable
-from gridlake.tables.schemas import AUDIT, BY_RACE_BLOCK, PROCESSED, quarantine_of
+from gridlake.tables.schemas import AUDIT, PROCESSED, by_race_block, quarantine_of
 from gridlake.tables.table import Table, TableSpec
 
 DATA_SOURCE = "club_upload"
 
+# Uploads hold a few rows each of races from anywhere, so more blocks would only make tiny files.
+UPLOAD_BLOCKS = 32
+_BY_BLOCK = by_race_block(UPLOAD_BLOCKS)
+
 
 def upload_table(feed: Feed) -> TableSpec:
     """Return the table for a feed's uploads: all its fields, the source file and audit columns."""
@@ -29,7 +33,7 @@ def upload_table(feed: Feed) -> TableSpec:
     columns = {**fields, "file_id": "BIGINT", "file_name": "STRING", **AUDIT}
     if feed in DIMENSION_KEYS:
         return TableSpec(feed.name, columns, (DIMENSION_KEYS[feed],), merged=True)
-    return TableSpec(feed.name, columns, PROCESSED[feed].keys, merged=True, **BY_RACE_BLOCK)
+    return TableSpec(feed.name, columns, PROCESSED[feed].keys, merged=True, **_BY_BLOCK)
 
 
 def load_uploads(uploads: DataFrame, database: Database) -> DataFrame:

@@ -12,10 +12,17 @@ from gridlake.tables.table import TableSpec
 # around, which bounds their number whatever the ids are. Changing either value needs a full reload.
 RACES_PER_BLOCK = 1000
 MAX_RACE_BLOCKS = 4096
-BY_RACE_BLOCK = {
-    "partition_by": "race_block",
-    "partition_value": f"coalesce(int(pmod(race_id DIV {RACES_PER_BLOCK}, {MAX_RACE_BLOCKS})), -1)",
-}
+
+
+def by_race_block(blocks: int) -> dict[str, str]:
+    """Return the settings of a table that is partitioned into at most so many blocks of races."""
+    return {
+        "partition_by": "race_block",
+        "partition_value": f"coalesce(int(pmod(race_id DIV {RACES_PER_BLOCK}, {blocks})), -1)",
+    }
+
+
+BY_RACE_BLOCK = by_race_block(MAX_RACE_BLOCKS)
 
 AUDIT = {"data_source": "STRING", "file_date": "STRING", "ingestion_date": "TIMESTAMP"}
 _NOT_STORED = ("url", "statusId")

@@ -11,12 +11,12 @@ from gridlake.analytics import race_control
 from gridlake.functions.times import WINDOW_ANCHOR, WINDOW_LENGTH
 from gridlake.operators import layout
 from gridlake.operators.summaries import checksum
-from gridlake.plans import history, ingest, marts, transform, weekends, weekly
+from gridlake.plans import club_uploads, history, ingest, marts, transform, weekends, weekly
 from gridlake.plans.loading import merge_delivery
 from gridlake.plans.restore import backfill
 from gridlake.quality import stored
 from gridlake.sources import raw
-from gridlake.sources.archive import Archive
+from gridlake.sources.archive import UPLOADS_SCHEMA, Archive
 from gridlake.sources.feeds import LAP_TIMES, PIT_STOPS, RESULTS
 from gridlake.streaming import event_time, live_tables
 from gridlake.streaming.inbox import read_stream
@@ -306,3 +306,11 @@ def test_only_the_rows_of_a_moved_race_are_shuffled_to_find_what_leaves(
         table.merge(spark.createDataFrame(rows, list(columns)))
     assert re.search("BroadcastHashJoin .*LeftSemi", plan_of(written["cars_changes"]))
     assert_rows(table.read(), [(1, 1, 2021), (1, 2, 2020), (2, 1, 2020)])
+
+
+def test_uploads_of_scattered_races_fill_few_files(spark, database):
+    body = "\n".join(f"{1000 * race},1,1,1,1:30.000,90000" for race in range(100))
+    uploads = spark.createDataFrame([(1, "lap_times", "laps.csv", body, WEEK_1)], UPLOADS_SCHEMA)
+    assert_rows(club_uploads.load_uploads(uploads, database).select("stored"), [(100,)])
+    table = merged.MergedTable(database, club_uploads.upload_table(LAP_TIMES))
+    assert sum(map(len, table.base.files().values())) == 32
