@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.operators.joins import join_groups
 
+# The 64-bit words in the bitmap of `split_resent`, which bound its broadcast for any input.
+BITMAP_WORDS = 1 << 20
+
 
 def has_key(keys: Sequence[str]) -> Column:
     """Say whether no key column is null. Only such a row can match another in a merge."""
@@ -60,3 +63,30 @@ def split_ambiguous(
         join_groups(rows, clashes, keys, "left_anti"),
         join_groups(rows, clashes, keys, "left_semi"),
     )
+
+
+def split_resent(
+    rows: DataFrame, run: Sequence[str], serial: str, batch: str
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key surely occurs in one `batch` only, and all the others.
+
+    A key consists of the SQL expressions `run` and the lowest six bits of the integer `serial`.
+    No row is shuffled, only a 64-bit word for each run and batch. The keys that batches share are
+    hashed into a bitmap, so a collision adds a key to the others but never parts the rows of one.
+    """
+    hashed = f"xxhash64({', '.join(run)})"
+    # Mixing in the hash uses all bits of a word, also where serials are small.
+    bit = f"shiftleft(1L, int((nvl({serial}, 0) ^ shiftright({hashed}, 32)) & 63))"
+    earlier = Window.partitionBy("_run").orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    bitmap = F.broadcast(
+        rows.groupBy(F.expr(f"{hashed} AS _run"), batch)
+        .agg(F.expr(f"bit_or({bit}) AS _sent"))
+        .withColumn("_resent", F.col("_sent").bitwiseAND(F.bit_or("_sent").over(earlier)))
+        .where("_resent != 0")
+        .groupBy(F.expr(f"_run & {BITMAP_WORDS - 1} AS _word"))
+        .agg(F.expr("bit_or(_resent) AS _resent"))
+        # Without a nullable column both joins plan the bitmap alike, so it is built only once.
+        .withColumn("_resent", F.expr("coalesce(_resent, 0)"))
+    )
+    marked = F.expr(f"({hashed} & {BITMAP_WORDS - 1}) = _word AND ({bit} & _resent) != 0")
+    return rows.join(bitmap, marked, "left_anti"), rows.join(bitmap, marked, "left_semi")

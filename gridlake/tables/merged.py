@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.operators.joins import broadcast_if_small
-from gridlake.operators.keys import has_key
+from gridlake.operators.keys import has_key, split_resent
 from gridlake.operators.layout import BUNDLE, bundled, bundled_for_write, cluster_into_files
 from gridlake.operators.merge import matched_rows
 from gridlake.operators.summaries import union_all
@@ -34,6 +34,8 @@ TARGET_FILE_BYTES = 128 << 20
 
 # Up to this size on disk, the keys of a table's changes are few enough for a broadcast.
 FEW_CHANGES_BYTES = 1 << 20
+# Up to this size on disk, shuffling a whole table is quicker than first finding its corrected keys.
+SMALL_TABLE_BYTES = 16 << 20
 # Up to this size on disk, one task can sort all the versions in a partition.
 SMALL_PARTITION_BYTES = 4 << 20
 
@@ -125,9 +127,16 @@ class MergedTable:
         """Read the current rows of all or some partitions. An absent table reads as empty."""
         if not self.generations():
             return self.base.read(partitions)
-        if size_in_bytes(self.spark, self.changes.location) <= FEW_CHANGES_BYTES:
+        changed_bytes = size_in_bytes(self.spark, self.changes.location)
+        if changed_bytes <= FEW_CHANGES_BYTES:
             return self._view(partitions)
-        return self._current(self._history(partitions))
+        spec, history = self.spec, self._history(partitions)
+        stored_bytes = size_in_bytes(self.spark, self.base.location) + changed_bytes
+        if not spec.serial or stored_bytes <= SMALL_TABLE_BYTES:
+            return self._current(history)
+        # A key that was written once has no versions to compare, so its rows skip the shuffle.
+        once, resent = split_resent(history, spec.key_run, spec.serial, "generation")
+        return once.where("NOT removed").selectExpr(*spec.columns).union(self._current(resent))
 
     def read_among(
         self, partitions: Collection, choose: Callable[[DataFrame], DataFrame]

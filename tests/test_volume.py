@@ -9,7 +9,7 @@ import pytest
 
 from gridlake.analytics import race_control
 from gridlake.functions.times import WINDOW_ANCHOR, WINDOW_LENGTH
-from gridlake.operators import layout
+from gridlake.operators import keys, layout
 from gridlake.operators.summaries import checksum
 from gridlake.plans import club_uploads, history, ingest, marts, transform, weekends, weekly
 from gridlake.plans.loading import merge_delivery
@@ -127,6 +127,42 @@ def test_many_changes_are_read_in_one_shuffle_as_the_view_shows_them(
         assert_rows(rows.select("driver_id", "lap", "position"), expected)
 
 
+def test_a_large_table_shuffles_only_the_laps_that_were_sent_again(lake, laps, monkeypatch):
+    table, shuffled = lake.table(LAP_TIMES), []
+    table.fill(laps(*[(1, lap, 1) for lap in range(100)]))
+    table.change(laps((1, 70, 2), (1, 100, 1), day=WEEK_2))
+
+    def noting(rows, *how):
+        shuffled.append(rows)
+        return layout.bundled(rows, *how)
+
+    monkeypatch.setattr(merged, "size_in_bytes", lambda spark, path: 1 << 30)
+    monkeypatch.setattr(merged, "bundled", noting)
+    expected = [(lap, 2 if lap == 70 else 1) for lap in range(101)]
+    assert_rows(table.read().select("lap", "position"), expected)
+    (versions,) = shuffled
+    assert_rows(versions.select("lap", "position"), [(70, 1), (70, 2)])
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_a_large_table_reads_as_its_view_however_many_keys_collide(
+    spark, lake, laps, monkeypatch, words
+):
+    monkeypatch.setattr(merged, "size_in_bytes", lambda spark, path: 1 << 30)
+    monkeypatch.setattr(keys, "BITMAP_WORDS", words)
+    table, numbers = lake.table(LAP_TIMES), (None, -(2**31), -1, 0, 63, 64, 2**31 - 1)
+    table.fill(laps(*[(driver, lap, 1) for driver in (None, 1, 2) for lap in numbers]))
+    for position in (2, None):
+        sent = [(driver, lap, position) for driver in (None, 1, 3) for lap in numbers[::2]]
+        table.change(laps(*sent, day=WEEK_2), laps((2, 0, 1), (2, 63, 1), (position, 9, 1)))
+    table.change(laps((2, 0, 7), (4, 1, 1), day=WEEK_2))
+    shown = spark.table(table.name).select(*table.spec.columns)
+    assert shown.count() == 30
+    for partitions in (None, {0}):
+        assert_same_table(table.read(partitions), shown)
+    assert table.read({1}).isEmpty()
+
+
 def test_a_replay_counts_the_tables_only_after_a_load(lake, laps, monkeypatch):
     sent = laps((1, 1, 1), (None, 1, 1)).union(laps((1, 1, 2), (1, 2, 1), (None, 1, 1), day=WEEK_2))
     lake.raw.land(LAP_TIMES, as_archived(sent))
