@@ -10,6 +10,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A broadcast row takes some 100 bytes, so this many fill the 10 MB that Spark allows by default.
+MAX_BROADCAST_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -29,9 +32,13 @@ class Dimension:
 
 @dataclass(frozen=True)
 class SnapshotHistory(Dimension):
-    """Every full snapshot of a dimension, told apart by `file_date`. `dates` is ascending."""
+    """Every full snapshot of a dimension, told apart by `file_date`. `dates` is ascending.
+
+    `row_count` may give the rows of all snapshots together, which spares a lookup counting them.
+    """
 
     dates: tuple[date, ...]
+    row_count: int | None = None
 
     def latest(self) -> Dimension:
         """Return the newest snapshot. Its date is a literal, so the scan skips all others."""
@@ -41,9 +48,14 @@ class SnapshotHistory(Dimension):
     def attach(self, facts: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """Look each fact up in the last snapshot that is not later than its own `file_date`.
 
-        That date is worked out first, which turns the as-of lookup into an equi-join.
+        That date is worked out first, which turns the as-of lookup into an equi-join. Spark would
+        go by file size and broadcast millions of well-compressed rows, so a long history is joined
+        by sorting instead, which can spill and split hot keys.
         """
         versions = self.rows.selectExpr(self.key, "file_date AS _snapshot", *columns)
+        row_count = self.rows.count() if self.row_count is None else self.row_count
+        if row_count > MAX_BROADCAST_ROWS:
+            versions = versions.hint("merge")
         dated = facts.withColumn("_snapshot", self._date_in_force())
         return dated.join(versions, [self.key, "_snapshot"], how).drop("_snapshot")
 

@@ -35,6 +35,7 @@ class Archive:
         self.folder = str(folder).rstrip("/")
         self._rows: dict[Feed, DataFrame] = {}
         self._dates: dict[Feed, list[date]] = {}
+        self._row_counts: dict[Feed, int] = {}
 
     def rows(self, feed: Feed) -> DataFrame:
         """Read all deliveries of a feed, with the delivered field names."""
@@ -62,20 +63,23 @@ class Archive:
     def dates(self, *feeds: Feed) -> list[date]:
         """List in order the dates on which any of the feeds was delivered.
 
-        One job reads just the date column of the feeds not asked for before. The list grows with
-        the calendar, not with the data.
+        One job reads just the date column of the feeds not asked for before, and counts their rows
+        on the way. The list grows with the calendar, not with the data.
         """
         unknown = [feed for feed in feeds if feed not in self._dates]
         if unknown:
             columns = {feed.name: self.rows(feed).selectExpr("file_date") for feed in unknown}
-            found = union_labelled(columns, "feed").distinct().collect()
+            found = union_labelled(columns, "feed").groupBy("feed", "file_date").count().collect()
             for feed in unknown:
-                self._dates[feed] = [day for name, day in found if name == feed.name]
+                sizes = {day: rows for name, day, rows in found if name == feed.name}
+                self._dates[feed], self._row_counts[feed] = list(sizes), sum(sizes.values())
         return sorted({day for feed in feeds for day in self._dates[feed]})
 
     def snapshots(self, feed: Feed) -> SnapshotHistory:
         """Return every snapshot of a dimension."""
-        return SnapshotHistory(self.history(feed), DIMENSION_KEYS[feed], tuple(self.dates(feed)))
+        dates = tuple(self.dates(feed))
+        row_count = self._row_counts.get(feed)
+        return SnapshotHistory(self.history(feed), DIMENSION_KEYS[feed], dates, row_count)
 
     def latest(self, feed: Feed) -> Dimension:
         """Return the newest snapshot of a dimension."""

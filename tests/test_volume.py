@@ -17,7 +17,7 @@ from gridlake.plans.restore import backfill
 from gridlake.quality import stored
 from gridlake.sources import raw
 from gridlake.sources.archive import UPLOADS_SCHEMA, Archive
-from gridlake.sources.feeds import LAP_TIMES, PIT_STOPS, RESULTS
+from gridlake.sources.feeds import LAP_TIMES, PIT_STOPS, RACES, RESULTS
 from gridlake.streaming import event_time, live_tables
 from gridlake.streaming.inbox import read_stream
 from gridlake.tables import merged, schemas
@@ -323,6 +323,24 @@ def test_scored_versions_are_not_sorted_again_in_the_tasks_that_join_them(spark,
     assert "SortAggregate" not in plan.partition("Exchange")[2]
 
 
+@pytest.mark.parametrize(("races", "broadcast"), [(100, True), (60_000, False)])
+def test_snapshots_are_broadcast_only_if_few_however_small_their_files(
+    spark, tmp_path, plan_of, races, broadcast
+):
+    calendar = spark.range(2 * races).selectExpr(
+        "id DIV 2 AS raceId",
+        "int(2020 + id % 2) AS year",
+        f"IF(id % 2 = 0, DATE'{WEEK_1}', DATE'{WEEK_2}') AS file_date",
+    )
+    calendar.write.parquet(str(tmp_path / "races.parquet"))
+    facts = spark.range(1_200_000).selectExpr(
+        f"id % {races} AS race_id", f"date_add(DATE'{WEEK_1}', int(id % 12) - 1) AS file_date"
+    )
+    dated = Archive(spark, tmp_path).snapshots(RACES).attach(facts, "race_year")
+    assert ("BroadcastHashJoin" in plan_of(dated)) == broadcast
+    assert_rows(dated.groupBy("race_year").count(), [(2020, 700_000), (2021, 400_000)])
+
+
 def test_tasks_are_bounded_unless_the_session_has_its_own_sizes(spark, empty):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
